@@ -1,0 +1,68 @@
+"""Cases in sparse form: the common currency of all training and scoring steps."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+
+from casewise.functions.expressions import quoted
+from casewise.functions.sparse import sparse_arrays, wide_columns
+from casewise.operators.splitting import split_by_key
+from casewise.sources.storage import materialize
+
+IS_COMPLETE = "disease IS NOT NULL AND forall(feature_values, value -> value IS NOT NULL)"
+IS_MEASURED = "forall(feature_values, value -> (value > 0) IS TRUE)"
+IS_CLEAN = f"disease IS NOT NULL AND {IS_MEASURED}"
+
+
+@dataclass(frozen=True)
+class Cases:
+    """Rows of a key, ``disease``, ``feature_indices`` and ``feature_values``.
+
+    ``features`` names the positions. They are listed by name, never taken by place, so neither the
+    key nor the label can slip in among them.
+    """
+
+    rows: DataFrame
+    key: str
+    features: tuple[str, ...]
+
+    @classmethod
+    def from_wide(cls, table: DataFrame, key: str, features: Sequence[str]) -> Cases:
+        """Every row of a table with one column per feature. Null and negative cells are kept."""
+        if {key, "disease"} & set(features):
+            raise ValueError("the key and the disease cannot be features")
+        return cls(table.select(key, "disease", sparse_arrays(features)), key, tuple(features))
+
+    def complete(self) -> Cases:
+        """The cases with a disease and no null feature."""
+        return replace(self, rows=self.rows.where(IS_COMPLETE))
+
+    def measured(self) -> Cases:
+        """The cases with no null or negative feature."""
+        return replace(self, rows=self.rows.where(IS_MEASURED))
+
+    def clean(self) -> Cases:
+        """The cases with a disease and no null or negative feature."""
+        return replace(self, rows=self.rows.where(IS_CLEAN))
+
+    def presence(self) -> Cases:
+        """Clean cases with every severity reduced to 1."""
+        ones = "array_repeat(1, size(feature_indices)) AS feature_values"
+        return replace(self, rows=self.rows.drop("feature_values").selectExpr("*", ones))
+
+    def split(self) -> Cases:
+        """The cases with ``split_bucket`` and ``split_name``, decided by their key."""
+        return replace(self, rows=split_by_key(self.rows, self.key))
+
+    def materialized(self) -> Cases:
+        """The same cases read from a compact scratch table, for work that takes several passes."""
+        return replace(self, rows=materialize(self.rows))
+
+    def to_wide(self, *leading: str, positions: Iterable[int] | None = None) -> DataFrame:
+        """The ``leading`` columns, then one column for each feature or each given position."""
+        chosen = range(len(self.features)) if positions is None else positions
+        names = {position: self.features[position] for position in chosen}
+        return self.rows.selectExpr(*map(quoted, leading), *wide_columns(names))

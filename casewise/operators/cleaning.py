@@ -1,0 +1,86 @@
+"""Cleaning tables that have one column per feature."""
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
+
+from casewise.functions.expressions import named, quoted
+from casewise.functions.sparse import CASE_MARKER, marked_feature_cells, sparse_arrays
+from casewise.functions.text import distinct_plain_names
+from casewise.sources.storage import local_table
+
+
+def with_plain_names(table: DataFrame) -> DataFrame:
+    """Rename columns so that a dot or a space in a header cannot be taken for syntax."""
+    return table.toDF(*distinct_plain_names(table.columns))
+
+
+def numeric_columns(table: DataFrame, exclude: Collection[str] = ()) -> list[str]:
+    """The numeric columns in table order. Exclude the label by name: it may be numeric too."""
+    numeric = (field.name for field in table.schema if isinstance(field.dataType, NumericType))
+    return [name for name in numeric if name not in exclude]
+
+
+def cast_to_double(table: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Cast the columns in one projection. A value that is not a number becomes null."""
+    return _rewrite(table, columns, "try_cast({} AS double)")
+
+
+def fill_missing(table: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Replace nulls in the columns with 0."""
+    return _rewrite(table, columns, "coalesce({}, 0)")
+
+
+def missing_values(table: DataFrame, symptoms: Sequence[str], ignored: Collection[str]) -> DataFrame:
+    """Nulls and negative values of ``disease`` and each symptom column, from one scan.
+
+    ``sole_cause_rows`` are the cases whose only null is in that column, leaving the ``ignored``
+    columns aside: those that dropping the column would win back.
+    """
+    names = ["disease", *symptoms]
+    counted = [no for no, name in enumerate(names) if name not in ignored]
+    not_counted = ", ".join(map(str, {CASE_MARKER, *range(len(names))} - set(counted)))
+    tallies = (
+        table.selectExpr("*", "if(disease IS NULL, NULL, 0) AS disease_cell")
+        .select(sparse_arrays(["disease_cell", *symptoms]))
+        .selectExpr(
+            "*",
+            f"""size(filter(feature_indices, (no, place) ->
+                feature_values[place] IS NULL AND no NOT IN ({not_counted})
+            )) AS nulls""",
+        )
+        .select("nulls", marked_feature_cells())
+        .groupBy("feature_no")
+        .agg(
+            *named(
+                cells="count(*)",
+                nulls="count_if(feature_value IS NULL)",
+                negatives="count_if(feature_value < 0)",
+                sole="count_if(feature_value IS NULL AND nulls = 1)",
+            )
+        )
+    )
+    by_column = {row.feature_no: row[1:] for row in tallies.collect()}
+    case_count = by_column.get(CASE_MARKER, (0,))[0]
+    report = []
+    for no, name in enumerate(names):
+        _, nulls, negatives, sole = by_column.get(no, (0, 0, 0, 0))
+        share = nulls / case_count if case_count else None
+        report.append((name, nulls, share, negatives, 0 if name in ignored else sole))
+    return local_table(
+        table.sparkSession,
+        report,
+        "column_name string, null_rows bigint, null_share double, negative_rows bigint, "
+        "sole_cause_rows bigint",
+    )
+
+
+def _rewrite(table: DataFrame, columns: Collection[str], template: str) -> DataFrame:
+    chosen = set(columns)
+    return table.selectExpr(
+        *(
+            f"{template.format(quoted(name))} AS {quoted(name)}" if name in chosen else quoted(name)
+            for name in table.columns
+        )
+    )

@@ -1,0 +1,84 @@
+"""Means, covariances and co-occurrence counts of all features, and principal components.
+
+Each task multiplies its own rows into matrices of features by features, and Spark adds those up
+cell by cell. What is shuffled and collected depends on the number of features only.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from casewise.functions.batches import dense_rows, slices
+from casewise.functions.expressions import sums
+from casewise.operators.cases import Cases
+from casewise.operators.scoring import LinearModel
+
+
+@dataclass(frozen=True)
+class Moments:
+    """A constant feature has exactly 0 in its row and column of the sample ``covariance``."""
+
+    means: np.ndarray
+    covariance: np.ndarray
+    both_present: np.ndarray
+
+
+def feature_moments(clean: Cases) -> Moments:
+    width = len(clean.features) + 1
+    # Measuring from an actual case instead of from 0 keeps large, steady values from cancelling.
+    # The extra feature measures 1 in every case; its products are the count and the plain sums.
+    origin = np.append(np.zeros(width - 1), -1.0)
+    rows = clean.rows.select("feature_indices", "feature_values")
+    for case in rows.take(1):
+        origin[case.feature_indices] = case.feature_values
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products, together = np.zeros((width, width)), np.zeros((width, width), np.int64)
+        for batch in batches:
+            for part in slices(batch, width):
+                values = dense_rows(part["feature_indices"], part["feature_values"], width)
+                present = (values > 0).astype(np.float32)
+                together += (present.T @ present).astype(np.int64)
+                values -= origin
+                products += values.T @ values
+        a, b = np.nonzero(np.triu((products != 0) | (together != 0)))
+        yield pa.record_batch(
+            {"a": a, "b": b, "product": products[a, b], "together": together[a, b]}
+        )
+
+    cells = (
+        rows.mapInArrow(multiply, "a bigint, b bigint, product double, together bigint")
+        .groupBy("a", "b")
+        .agg(*sums("product", "together"))
+        .toArrow()
+    )
+    a, b, product, together = (column.to_numpy() for column in cells.columns)
+    products, both_present = np.zeros((width, width)), np.zeros((width, width), np.int64)
+    products[a, b] = products[b, a] = product
+    both_present[a, b] = both_present[b, a] = together
+
+    count, totals = max(products[-1, -1], 1), products[-1, :-1]
+    scatter = products[:-1, :-1] - np.outer(totals, totals) / count
+    means = origin[:-1] + totals / count
+    return Moments(means, scatter / max(count - 1, 1), both_present[:-1, :-1])
+
+
+@dataclass(frozen=True)
+class Components:
+    """The leading eigenvalues, and the map from a case to its centred coordinates."""
+
+    variances: np.ndarray
+    projection: LinearModel
+
+
+def leading_components(moments: Moments, count: int) -> Components:
+    """The ``count`` largest components, each signed so that its largest loading is positive."""
+    variances, vectors = np.linalg.eigh(moments.covariance)
+    variances, loadings = variances[::-1][:count], vectors[:, ::-1][:, :count]
+    largest = np.abs(loadings).argmax(axis=0)
+    loadings = loadings * np.sign(loadings[largest, np.arange(len(variances))])
+    return Components(np.maximum(variances, 0), LinearModel(-moments.means @ loadings, loadings))

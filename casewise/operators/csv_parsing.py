@@ -1,0 +1,152 @@
+"""Parsing and judging raw CSV lines of labelled cases.
+
+Nearly every field of a line is a zero. One regular expression finds the other fields and steps
+over the runs of zeros between them, so the work after it grows with a case's symptoms, not with
+the width of the file. Unlike ``from_csv``, this also tells a short line from empty last fields,
+and an empty field from an unreadable one.
+"""
+
+from __future__ import annotations
+
+import csv
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from casewise.functions.expressions import evaluated_once
+from casewise.functions.text import distinct_plain_names
+from casewise.operators.cases import Cases
+
+LINE_COLUMNS = ("line_id", "file_name", "line_no")
+
+# A decimal number with an optional exponent and outer spaces.
+DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+
+# A field that opens with a quote: the quoted text, then anything up to the next comma.
+# A quote that never closes takes the rest of the line.
+_QUOTED_FIELD = r'"((?:[^"]++|"")*+)"?([^,]*+)'
+
+
+@dataclass(frozen=True)
+class CsvLayout:
+    """The fields of a line: the disease as field 0, then ``symptoms`` from field 1."""
+
+    symptoms: tuple[str, ...]
+    ignored_fields: tuple[int, ...] = ()
+
+    @classmethod
+    def from_header(cls, header: str, ignored_columns: Collection[str] = ()) -> CsvLayout:
+        names = distinct_plain_names(header_fields(header)[1:], (*LINE_COLUMNS, "disease"))
+        ignored = (no for no, name in enumerate(names, start=1) if name in ignored_columns)
+        return cls(tuple(names), tuple(ignored))
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        numbered = enumerate(self.symptoms, start=1)
+        return tuple(name for no, name in numbered if no not in self.ignored_fields)
+
+
+def header_fields(header: str) -> list[str]:
+    return next(csv.reader([header]))
+
+
+def with_fields(lines: DataFrame, skip_decimal_zeros: bool) -> DataFrame:
+    """Add ``field_count`` and ``fields``, the unquoted ``(no, text)`` of the fields of a line.
+
+    After the first field, those written as ``0`` are left out, and on request ``0.0`` too.
+    """
+    zeros = r"(?:(?:0,)++|0\.0,)*+" if skip_decimal_zeros else "(?:0,)*+"
+    piece = rf"(?!\z)(?:{_QUOTED_FIELD}|[^,]*+),?{zeros}"
+    pieces = lines.selectExpr("*", f"regexp_extract_all(csv_text || ',', r'{piece}', 0) AS pieces")
+    heads = pieces.selectExpr(
+        "*",
+        f"""transform(pieces, piece -> if(
+            startswith(piece, '"'),
+            regexp_extract(piece, r'{_QUOTED_FIELD}', 0),
+            substring_index(piece, ',', 1)
+        )) AS heads""",
+    )
+    # Without its ".0", every zero that follows the head of a piece takes two bytes.
+    starts = heads.selectExpr(
+        "*",
+        """aggregate(
+            zip_with(pieces, heads, (piece, head) -> 1 + shiftright(
+                octet_length(replace(piece, '.0')) - octet_length(replace(head, '.0')), 1
+            )),
+            array(0),
+            (starts, width) -> array_append(starts, element_at(starts, -1) + width)
+        ) AS starts""",
+    )
+    return starts.selectExpr(
+        *lines.columns,
+        "element_at(starts, -1) AS field_count",
+        f"""transform(heads, (head, place) -> named_struct('no', starts[place], 'text', if(
+            startswith(head, '"'),
+            replace(regexp_extract(head, r'{_QUOTED_FIELD}', 1), '""', '"')
+                || regexp_extract(head, r'{_QUOTED_FIELD}', 2),
+            head
+        ))) AS fields""",
+    )
+
+
+def judge_lines(lines: DataFrame, layout: CsvLayout, need_disease: bool = True) -> DataFrame:
+    """Give each data line a ``verdict``, and each 'ok' line its disease and sparse features.
+
+    The verdict is the first that applies of 'malformed' (no text or the wrong number of fields),
+    'no_disease', 'missing_value' (an empty feature), 'bad_value' (a feature that is not a finite,
+    non-negative decimal number) and 'ok'. Ignored fields may hold anything.
+    """
+    skipped = ", ".join(map(str, (0, *layout.ignored_fields)))
+    position = "field.no - 1" + "".join(f" - int(field.no > {no})" for no in layout.ignored_fields)
+    cells = with_fields(lines.where("line_no <> 1"), skip_decimal_zeros=True).selectExpr(
+        *lines.columns,
+        "field_count",
+        "fields[0].text AS label",
+        f"""transform(filter(fields, field -> field.no NOT IN ({skipped})), field -> named_struct(
+            'position', {position},
+            'is_empty', field.text = '',
+            'value', CASE
+                WHEN field.text = '1' THEN 1D
+                WHEN field.text RLIKE r'{DECIMAL}' THEN try_cast(field.text AS double)
+            END
+        )) AS cells""",
+    )
+    judged = cells.select(
+        *lines.columns,
+        evaluated_once(
+            verdict=f"""CASE
+                WHEN field_count IS DISTINCT FROM {len(layout.symptoms) + 1} THEN 'malformed'
+                WHEN {need_disease} AND label = '' THEN 'no_disease'
+                WHEN array_contains(cells.is_empty, true) THEN 'missing_value'
+                WHEN forall(cells.value, value -> value >= 0 AND value < double('inf')) THEN 'ok'
+                ELSE 'bad_value'
+            END""",
+            label="label",
+            present="filter(cells, cell -> cell.value > 0)",
+        ),
+    )
+    return judged.selectExpr(
+        *lines.columns,
+        "verdict",
+        "if(verdict = 'ok', label, NULL) AS disease",
+        "if(verdict = 'ok', present.position, NULL) AS feature_indices",
+        "if(verdict = 'ok', present.value, NULL) AS feature_values",
+    )
+
+
+def accepted_cases(judged: DataFrame, layout: CsvLayout) -> Cases:
+    """The 'ok' lines among judged ones, as cases keyed by ``line_id``."""
+    rows = judged.where("verdict = 'ok'")
+    rows = rows.select("line_id", "disease", "feature_indices", "feature_values")
+    return Cases(rows, "line_id", layout.features)
+
+
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """The other lines, with their text and the reason."""
+    return judged.where("verdict <> 'ok'").selectExpr(*LINE_COLUMNS, "csv_text", "verdict AS reason")
+
+
+def without_accepted_text(judged: DataFrame) -> DataFrame:
+    """Judged lines at a fraction of their size: only rejected ones keep their text."""
+    return judged.selectExpr("* EXCEPT (csv_text)", "if(verdict = 'ok', NULL, csv_text) AS csv_text")

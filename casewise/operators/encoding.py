@@ -1,0 +1,99 @@
+"""Turning typed symptom reports into the features that the classifiers use."""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casewise.functions.expressions import named
+from casewise.functions.text import symptom_term
+from casewise.operators.cases import Cases
+from casewise.sources.storage import local_table
+
+# A catalog row stands for a column of a table, so a longer catalog is a mistake.
+MAX_CATALOG_ROWS = 100_000
+
+# Visit 0 collects the reports whose visit is unknown.
+HAS_KNOWN_VISIT = "visit_id <> 0"
+
+PRESENT_FEATURES = "sort_array(collect_set(feature_no))"
+
+
+@dataclass(frozen=True)
+class Catalog:
+    """Which feature each known term stands for, and the order of the features."""
+
+    feature_of_term: Mapping[str, str]
+    features: tuple[str, ...]
+
+    @classmethod
+    def from_table(cls, catalog: DataFrame, ignored_columns: Collection[str] = ()) -> Catalog:
+        rows = catalog.select("column_no", "symptom_column", "header_name").take(
+            MAX_CATALOG_ROWS + 1
+        )
+        if len(rows) > MAX_CATALOG_ROWS:
+            raise ValueError(f"the symptom catalog has more than {MAX_CATALOG_ROWS} rows")
+        terms = {term: name for _, name, term in sorted(rows) if name not in ignored_columns}
+        return cls(terms, tuple(dict.fromkeys(terms.values())))
+
+    def in_order_of(self, features: Sequence[str]) -> Catalog:
+        """The same terms, numbered by a model's feature order. Other features match nothing."""
+        return replace(self, features=tuple(features))
+
+    def match(self, reports: DataFrame) -> DataFrame:
+        """Add ``feature_no``, null for a report whose text is not a known term."""
+        positions = {name: no for no, name in enumerate(self.features)}
+        pairs = [(term, positions.get(name)) for term, name in self.feature_of_term.items()]
+        terms = local_table(reports.sparkSession, pairs, "term string, feature_no int")
+        return reports.withColumn("term", symptom_term()).join(F.broadcast(terms), "term", "left")
+
+
+def encode_visits(visits: DataFrame, reports: DataFrame, catalog: Catalog) -> Cases:
+    """Every visit, with a 1 for each symptom reported and its number of ``unmatched_reports``.
+
+    Reports are reduced to one row per visit before the join. That row holds a set of at most all
+    features, and unmatched reports are counted in two steps, so a visit with a large share of the
+    reports burdens no single task.
+    """
+    reported = (
+        catalog.match(reports.where("visit_id IS NOT NULL"))
+        .groupBy("visit_id")
+        .agg(
+            *named(
+                present=PRESENT_FEATURES,
+                unmatched="count(DISTINCT if(feature_no IS NULL, report_id, NULL))",
+            )
+        )
+    )
+    rows = visits.join(reported, "visit_id", "left").selectExpr(
+        *visits.columns,
+        "coalesce(unmatched, 0) AS unmatched_reports",
+        "coalesce(present, array()) AS feature_indices",
+    )
+    return Cases(rows, "visit_id", catalog.features).presence()
+
+
+def reported_terms(reports: DataFrame) -> DataFrame:
+    """The reports that have a non-empty ``term``."""
+    return reports.withColumn("term", symptom_term()).where("trim(symptom_text) <> ''")
+
+
+def vocabulary(reports: DataFrame, size: int) -> DataFrame:
+    """The ``size`` terms mentioned in most visits, with ``term_index`` and ``visit_count``."""
+    counts = (
+        reported_terms(reports.where(HAS_KNOWN_VISIT))
+        .groupBy("term")
+        .agg(*named(visit_count="count(DISTINCT visit_id)"))
+    )
+    return (
+        counts.orderBy(F.desc("visit_count"), "term")
+        .limit(size)
+        .selectExpr(
+            "term",
+            "row_number() OVER (ORDER BY visit_count DESC, term) - 1 AS term_index",
+            "visit_count",
+        )
+    )

@@ -1,0 +1,32 @@
+"""Tallying a model's answers on the held-out rows of prepared cases."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from casewise.operators.classes import TOP_CLASSES, PreparedCases
+from casewise.operators.metrics import confusion_counts
+from casewise.sources.storage import local_table
+
+
+def tally_answers(prepared: PreparedCases, predictions: DataFrame | None) -> np.ndarray:
+    """The confusion matrix of ``class_index`` by ``predicted_index``, at least ten classes wide."""
+    class_count = len(prepared.classes)
+    matrix = np.zeros((class_count, max(class_count, TOP_CLASSES)), np.int64)
+    if predictions is not None:
+        for cell in confusion_counts(predictions, "class_index", "predicted_index").collect():
+            matrix[cell.actual, cell.predicted] = cell.cases
+    return matrix
+
+
+def class_report(prepared: PreparedCases, matrix: np.ndarray) -> DataFrame:
+    """Each class with its row counts and, as ``predicted``, its row of the confusion matrix."""
+    rows = [
+        (no, kept.disease, kept.train_rows, kept.test_rows, matrix[no].tolist())
+        for no, kept in enumerate(prepared.classes)
+    ]
+    return local_table(
+        prepared.rows.sparkSession,
+        rows,
+        "class_index int, disease string, train_rows bigint, test_rows bigint, "
+        "predicted array<bigint>",
+    )

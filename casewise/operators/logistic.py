@@ -1,0 +1,105 @@
+"""Multinomial logistic regression with an elastic-net penalty, fitted by MLlib."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+
+from casewise.operators.classes import PreparedCases, keep_classes
+from casewise.operators.scoring import LinearModel
+from casewise.operators.training_set import weighted_patterns
+
+# The optimiser sends all coefficients to every task in each pass and keeps about twenty copies.
+MAX_COEFFICIENTS = 10_000_000
+
+# Class scores per task and pass below which another task costs more than it saves.
+SCORES_PER_TASK = 250_000
+
+
+@dataclass(frozen=True)
+class Penalty:
+    """``strength * (l1_share * sum|w| + (1 - l1_share) / 2 * sum(w^2))``.
+
+    ``w`` is a coefficient times its feature's sample standard deviation in the training rows.
+    """
+
+    strength: float
+    l1_share: float
+
+
+# The default fit: its penalty and its number of iterations.
+HEAVY_PENALTY = Penalty(strength=0.3, l1_share=0.8)
+SHORT_FIT_ITERATIONS = 10
+
+# The default leaves hardly any coefficient standing; this one gives a usable classifier.
+LIGHT_PENALTY = Penalty(strength=0.01, l1_share=0.0)
+
+
+@dataclass(frozen=True)
+class LogisticFit:
+    """A model on the features' own scale, and the objective before and after each iteration."""
+
+    model: LinearModel
+    objectives: tuple[float, ...]
+
+    @property
+    def objective(self) -> float:
+        """The mean training log loss plus the penalty."""
+        return self.objectives[-1]
+
+    @property
+    def nonzero_coefficients(self) -> int:
+        return int(np.count_nonzero(self.model.weights))
+
+
+class LogisticTrainer:
+    """Fits any number of models to the training rows, of which there must be some."""
+
+    def __init__(self, prepared: PreparedCases):
+        self._shape = (len(prepared.features), len(prepared.classes))
+        self._trained = [no for no, kept in enumerate(prepared.classes) if kept.train_rows]
+        if math.prod(self._shape) > MAX_COEFFICIENTS:
+            raise ValueError(
+                f"more than {MAX_COEFFICIENTS} coefficients: trim the classes or use naive Bayes"
+            )
+        # MLlib takes every number below the highest label for a class, so close the gaps.
+        rows = keep_classes(prepared.train, [prepared.classes[no].disease for no in self._trained])
+        patterns = weighted_patterns(rows, len(self._trained), len(prepared.features))
+        count, squares = patterns.selectExpr("count(*)", "sum(weight * weight)").first()
+
+        # MLlib divides a weighted variance by n - sum(weight^2) / n, where repeated rows call for
+        # n - 1. The true deviation is its own times this ratio.
+        total = prepared.train_rows
+        self._deviation_ratio = math.sqrt(max(total - squares / total, 0) / max(total - 1, 1))
+
+        cores = patterns.sparkSession.sparkContext.defaultParallelism
+        tasks = min(cores, count * len(self._trained) // SCORES_PER_TASK)
+        is_too_coarse = tasks > patterns.rdd.getNumPartitions()
+        self._patterns = patterns.repartition(tasks) if is_too_coarse else patterns
+
+    def fit(
+        self, penalty: Penalty, max_iterations: int = 500, tolerance: float = 1e-6
+    ) -> LogisticFit:
+        intercepts, weights = np.full(self._shape[1], -np.inf), np.zeros(self._shape)
+        if len(self._trained) == 1:
+            intercepts[self._trained] = 0
+            return LogisticFit(LinearModel(intercepts, weights), (0.0,))
+
+        l1 = penalty.strength * penalty.l1_share * self._deviation_ratio
+        l2 = penalty.strength * (1 - penalty.l1_share) * self._deviation_ratio**2
+        fitted = LogisticRegression(
+            family="multinomial",
+            regParam=l1 + l2,
+            elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,
+            maxIter=max_iterations,
+            tol=tolerance,
+            weightCol="weight",
+            # Each block of rows gets a dense matrix of class scores; keep that one small.
+            maxBlockSizeInMB=min(1.0, 10 / len(self._trained)),
+        ).fit(self._patterns)
+        intercepts[self._trained] = fitted.interceptVector.toArray()
+        weights[:, self._trained] = fitted.coefficientMatrix.toArray().T
+        return LogisticFit(LinearModel(intercepts, weights), tuple(fitted.summary.objectiveHistory))

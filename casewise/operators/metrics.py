@@ -1,0 +1,133 @@
+"""Classification metrics.
+
+Predictions are read once, into confusion counts: ``cases`` per group, ``actual`` and ``predicted``
+class. Every metric is a function of that small table. Any integer is a class.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casewise.functions.expressions import named, sums
+from casewise.operators.roc import area_under_roc
+
+METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "roc_auc")
+
+# Results this close are a tie when the best one is named.
+BEST_DECIMALS = 9
+
+
+def confusion_counts(
+    rows: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Count the rows in which both classes are known."""
+    return (
+        rows.selectExpr(*by, f"{actual} AS actual", f"{predicted} AS predicted")
+        .where("actual IS NOT NULL AND predicted IS NOT NULL")
+        .groupBy(*by, "actual", "predicted")
+        .agg(*named(cases="count(*)"))
+    )
+
+
+def wide_confusion(counts: DataFrame, class_count: int, prefix: str, by: Sequence[str]) -> DataFrame:
+    """Per group, a row for each ``actual`` class from 0 and a column for each predicted one.
+
+    The columns are ``PREFIX_0`` and so on, then ``PREFIX_other``, whatever the data holds.
+    """
+    last = class_count - 1
+    column = f"if(predicted BETWEEN 0 AND {last}, predicted, {class_count})"
+    width = class_count + 1
+    return (
+        counts.where(f"actual BETWEEN 0 AND {last}")
+        .groupBy(*by, *named(cell=f"actual * {width} + {column}"))
+        .agg(*sums("cases"))
+        .groupBy(*by)
+        .agg(*named(cells="map_from_entries(collect_list(struct(cell, cases)))"))
+        .selectExpr("*", f"explode(sequence(0, {last})) AS actual")
+        .selectExpr(
+            *by,
+            "actual",
+            *(
+                f"coalesce(cells[actual * {width} + {no}], 0) AS {prefix}_{name}"
+                for no, name in enumerate([*range(class_count), "other"])
+            ),
+        )
+    )
+
+
+def class_metrics(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Counts, precision, recall and F1 of each ``class_no`` that is actual or predicted.
+
+    A ratio whose divisor is 0 is 0. ``predicted_above_zero`` counts the cases predicted as the
+    class whose actual class is above 0.
+    """
+    tallies = ("actual_cases", "right_cases", "predicted_cases", "predicted_above_zero")
+    both_sides = f"""stack(2,
+        actual, cases, if(actual = predicted, cases, 0), 0L, 0L,
+        predicted, 0L, 0L, cases, if(actual > 0, cases, 0)
+    ) AS (class_no, {", ".join(tallies)})"""
+    return (
+        counts.selectExpr(*by, both_sides)
+        .groupBy(*by, "class_no")
+        .agg(*sums(*tallies))
+        .selectExpr(
+            "*",
+            "coalesce(try_divide(right_cases, predicted_cases), 0) AS class_precision",
+            "coalesce(try_divide(right_cases, actual_cases), 0) AS class_recall",
+            "2 * right_cases / (actual_cases + predicted_cases) AS class_f1",
+        )
+    )
+
+
+def accuracy_and_f1(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``cases``, ``right_cases``, ``accuracy`` and ``weighted_f1`` of each group."""
+    return (
+        class_metrics(counts, by)
+        .groupBy(*by)
+        .agg(
+            *named(
+                cases="sum(actual_cases)",
+                right_cases="sum(right_cases)",
+                accuracy="sum(right_cases) / sum(actual_cases)",
+                weighted_f1="sum(actual_cases * class_f1) / sum(actual_cases)",
+            )
+        )
+    )
+
+
+def summary_metrics(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``cases`` and the five ``METRICS`` of each group, classes weighted by their actual share.
+
+    ``roc_auc`` takes the predicted index for a score and every class above 0 for positive. It is
+    what a binary evaluator reports when given class numbers, and depends on the numbering; prefer
+    :func:`casewise.operators.roc.one_vs_rest_auc` where there are real scores.
+    """
+    classes = class_metrics(counts, by).selectExpr(
+        *by,
+        "class_no AS score",
+        # Of 32-bit classes, at most 65,536 share a range, and there are at most as many ranges.
+        "shiftright(class_no, 16) AS range_no",
+        "predicted_above_zero AS positives",
+        "predicted_cases - predicted_above_zero AS negatives",
+        "actual_cases AS cases",
+        "right_cases",
+        "actual_cases * class_precision AS precision_sum",
+        "actual_cases * class_f1 AS f1_sum",
+    )
+    totals = area_under_roc(classes, by, ["cases", "right_cases", "precision_sum", "f1_sum"])
+    return totals.selectExpr(
+        *by,
+        "cases",
+        "right_cases / cases AS accuracy",
+        "precision_sum / cases AS weighted_precision",
+        "right_cases / cases AS weighted_recall",
+        "f1_sum / cases AS weighted_f1",
+        "auc AS roc_auc",
+    )
+
+
+def mark_best(metrics: DataFrame, name: str) -> DataFrame:
+    """Add ``is_best``: true for the highest weighted F1, and among equals for the lowest name."""
+    best = metrics.selectExpr(f"min(struct(-round(weighted_f1, {BEST_DECIMALS}), {name})).{name}")
+    return metrics.withColumn("is_best", F.col(name) == best.scalar())

@@ -1,0 +1,166 @@
+"""Multinomial naive Bayes as an aggregation.
+
+The model depends on the data only through each class's number of cases and the sums of its
+features. Those are added up inside the scanning tasks, so a dominant disease causes no skew, and
+they can be added and subtracted afterwards: one pass yields the models of all folds, feature
+subsets and smoothing values. The parameters equal those of MLlib's ``NaiveBayes``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from casewise.functions.expressions import name_at, named
+from casewise.functions.sparse import CASE_MARKER, marked_feature_cells
+from casewise.operators.cases import Cases
+from casewise.operators.classes import TOP_CLASSES, PreparedCases, commonest
+from casewise.operators.scoring import LinearModel
+
+# Laplace smoothing, added to every class count and every feature sum.
+SMOOTHING = 1.0
+
+
+def feature_sums(rows: DataFrame, by: Sequence[str], trains: str = "true") -> DataFrame:
+    """Per group and ``feature_no``: all ``cells``, and ``feature_sum`` over the training rows.
+
+    The row numbered ``CASE_MARKER`` counts the group's cases. Works on streams too.
+    """
+    return (
+        rows.select(*by, *named(trains=trains), marked_feature_cells())
+        .groupBy(*by, "feature_no")
+        .agg(*named(cells="count(*)", feature_sum="sum(if(trains, feature_value, 0))"))
+    )
+
+
+def class_totals(sums: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Feature sums as one row per group: ``case_count``, ``train_rows`` and the map ``sums``."""
+    is_marker = f"feature_no = {CASE_MARKER}"
+    return sums.groupBy(*by).agg(
+        *named(
+            case_count=f"sum(cells) FILTER (WHERE {is_marker})",
+            train_rows=f"bigint(sum(feature_sum) FILTER (WHERE {is_marker}))",
+            sums=f"""map_from_entries(
+                collect_list(struct(feature_no, feature_sum)) FILTER (WHERE NOT {is_marker})
+            )""",
+        )
+    )
+
+
+def disease_totals(rows: DataFrame, trains: str = "true") -> DataFrame:
+    """:func:`class_totals` of every disease."""
+    return class_totals(feature_sums(rows, ["disease"], trains), ["disease"])
+
+
+@dataclass(frozen=True)
+class ClassSums:
+    """The totals of a bounded set of classes: ``rows[c]`` and ``sums[feature, c]``."""
+
+    rows: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def from_totals(
+        cls, totals: Iterable[tuple[int, Row]], class_count: int, feature_count: int
+    ) -> ClassSums:
+        rows, sums = np.zeros(class_count), np.zeros((feature_count, class_count))
+        for class_index, total in totals:
+            rows[class_index] = total.train_rows
+            sums[list(total.sums), class_index] = list(total.sums.values())
+        return cls(rows, sums)
+
+    def __sub__(self, other: ClassSums) -> ClassSums:
+        return ClassSums(self.rows - other.rows, self.sums - other.sums)
+
+    def model(
+        self, smoothing: float = SMOOTHING, features: Sequence[int] | None = None
+    ) -> LinearModel:
+        """The model over the classes that have rows, using all features or just the given ones."""
+        if (self.sums < 0).any():
+            raise ValueError("multinomial naive Bayes needs non-negative features")
+        trained = self.rows > 0
+        counts = self.rows[trained] + smoothing
+        log_priors = np.full(len(self.rows), -np.inf)
+        log_priors[trained] = np.log(counts / counts.sum())
+
+        used = slice(None) if features is None else list(features)
+        smoothed = self.sums[used] + smoothing
+        log_likelihoods = np.zeros_like(self.sums)
+        log_likelihoods[used] = np.log(smoothed / smoothed.sum(axis=0))
+        return LinearModel(log_priors, log_likelihoods)
+
+
+def training_sums(prepared: PreparedCases) -> ClassSums:
+    """The totals of the training rows."""
+    totals = class_totals(feature_sums(prepared.train, ["class_index"]), ["class_index"])
+    indexed = ((total.class_index, total) for total in totals.collect())
+    return ClassSums.from_totals(indexed, len(prepared.classes), len(prepared.features))
+
+
+def fold_sums(prepared: PreparedCases, folded: DataFrame, folds: int) -> list[ClassSums]:
+    """For each ``fold_no`` of the ``folded`` rows, the totals of all other folds."""
+    by = ["fold_no", "class_index"]
+    totals = class_totals(feature_sums(folded, by), by).collect()
+    own = [
+        ClassSums.from_totals(
+            ((total.class_index, total) for total in totals if total.fold_no == fold_no),
+            len(prepared.classes),
+            len(prepared.features),
+        )
+        for fold_no in range(folds)
+    ]
+    whole = ClassSums(sum(fold.rows for fold in own), sum(fold.sums for fold in own))
+    return [whole - fold for fold in own]
+
+
+def top_class_sums(
+    clean: Cases, trains: str = "true", limit: int = TOP_CLASSES
+) -> tuple[list[str], ClassSums]:
+    """The commonest diseases and their totals, trimming after the aggregation to scan only once."""
+    totals = commonest(disease_totals(clean.rows, trains), limit)
+    sums = ClassSums.from_totals(enumerate(totals), len(totals), len(clean.features))
+    return [total.disease for total in totals], sums
+
+
+def model_table(totals: DataFrame, feature_count: int, smoothing: float = SMOOTHING) -> DataFrame:
+    """Class totals of any number of classes, with their ``intercept`` and ``weights``."""
+    return _with_normalisers(totals, feature_count, smoothing).selectExpr(
+        *totals.columns,
+        "log_prior AS intercept",
+        f"""transform(array_repeat(0, {feature_count}), (zero, feature_no) ->
+            ln((coalesce(sums[feature_no], zero) + {smoothing}D) / smoothed_total)
+        ) AS weights""",
+    )
+
+
+def parameter_table(
+    totals: DataFrame, features: Sequence[str], smoothing: float = SMOOTHING
+) -> DataFrame:
+    """One row of parameters per disease and feature that occurs in it."""
+    return (
+        _with_normalisers(totals, len(features), smoothing)
+        .selectExpr("*", "explode(sums) AS (feature_no, feature_sum)")
+        .withColumn("symptom_column", name_at(features, "feature_no"))
+        .selectExpr(
+            "disease",
+            "symptom_column",
+            "train_rows AS class_rows",
+            "feature_sum",
+            "log_prior",
+            f"ln((feature_sum + {smoothing}D) / smoothed_total) AS log_likelihood",
+        )
+    )
+
+
+def _with_normalisers(totals: DataFrame, feature_count: int, smoothing: float) -> DataFrame:
+    trained = totals.where("train_rows > 0")
+    smoothed_rows = F.expr(f"train_rows + {smoothing}D")
+    all_rows = trained.agg(F.sum(smoothed_rows)).scalar()
+    smoothed_total = f"aggregate(map_values(sums), {smoothing * feature_count}D, (a, b) -> a + b)"
+    return trained.withColumns(
+        {"log_prior": F.ln(smoothed_rows / all_rows), "smoothed_total": F.expr(smoothed_total)}
+    )

@@ -1,0 +1,146 @@
+"""The likeliest classes of each case under a linear model with any number of classes.
+
+The model is a table with one row per class: ``disease``, ``intercept`` and ``weights``. If it is
+small, every task gets all of it and the cases are not shuffled. A larger one is applied as a block
+matrix product: each task meets one block of classes with one shard of cases and keeps only the
+block's best classes and its share of the normalising sum.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from casewise.functions.batches import lists_to_matrix, slices
+from casewise.operators.cases import Cases
+from casewise.operators.scoring import LinearModel, best_class, log_sum_exp
+
+# The most weights (64 MB) and about the most cases that one task holds at a time.
+BLOCK_WEIGHTS = 8_000_000
+SHARD_CASES = 500_000
+
+TIE_DECIMALS = 9
+
+
+def likeliest_classes(
+    cases: Cases,
+    classes: DataFrame,
+    tie_order: str,
+    places: int = 1,
+    keep: Sequence[str] = (),
+    decimals: int | None = None,
+    block_weights: int = BLOCK_WEIGHTS,
+) -> DataFrame:
+    """Per case and ``place_no``: ``predicted_disease`` and its ``probability`` among all classes.
+
+    The case's key and ``keep`` columns come along. Of tied classes, the one with the lowest value
+    in the model's column ``tie_order`` goes first; that value is returned as ``tie_order``. With
+    ``decimals``, log scores are rounded to that many before they are compared.
+    """
+    classes = classes.selectExpr(f"{tie_order} AS tie_order", "disease", "intercept", "weights")
+    rows = cases.rows.select(cases.key, *keep, "feature_indices", "feature_values")
+    ranker = _Ranker((cases.key, *keep), places, decimals)
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*rows.dtypes[:-2], classes.dtypes[0]])
+    schema += ", predicted_disease string, place_no int, score double, log_total double"
+
+    blocks = math.ceil(classes.count() * max(len(cases.features), 1) / block_weights)
+    if blocks <= 1:
+        model = classes.toArrow()
+        ranked = rows.mapInArrow(lambda batches: ranker.rank(batches, model), schema)
+    else:
+        ranked = _rank_in_blocks(rows, classes, ranker, schema, blocks)
+    return ranked.selectExpr(
+        *ranker.carried,
+        "place_no",
+        "tie_order",
+        "predicted_disease",
+        "exp(score - log_total) AS probability",
+    )
+
+
+@dataclass(frozen=True)
+class _Ranker:
+    carried: tuple[str, ...]
+    places: int
+    decimals: int | None
+
+    def rank(
+        self, batches: Iterable[pa.RecordBatch], classes: pa.Table
+    ) -> Iterator[pa.RecordBatch]:
+        if not classes.num_rows:
+            return
+        classes = classes.sort_by("tie_order")
+        labels = classes.select(["tie_order", "disease"]).to_struct_array().combine_chunks()
+        weights = np.ascontiguousarray(lists_to_matrix(classes["weights"]).T)
+        model = LinearModel(classes["intercept"].to_numpy(), weights)
+        for batch in batches:
+            for part in slices(batch, len(labels)):
+                yield from self._top_places(part, model.scores(part), labels)
+
+    def _top_places(
+        self, cases: pa.RecordBatch, scores: np.ndarray, labels: pa.StructArray
+    ) -> Iterator[pa.RecordBatch]:
+        log_total = log_sum_exp(scores)
+        remaining = scores.copy() if self.decimals is None else scores.round(self.decimals)
+        every_row = np.arange(len(scores))
+        for place_no in range(1, min(self.places, len(labels)) + 1):
+            best = best_class(remaining)
+            remaining[every_row, best] = -np.inf
+            yield pa.record_batch(
+                {
+                    **{name: cases[name] for name in self.carried},
+                    "tie_order": labels.field("tie_order").take(best),
+                    "predicted_disease": labels.field("disease").take(best),
+                    "place_no": np.full(len(best), place_no, np.int32),
+                    "score": scores[every_row, best],
+                    "log_total": log_total,
+                }
+            )
+
+
+def _rank_in_blocks(
+    rows: DataFrame, classes: DataFrame, ranker: _Ranker, schema: str, blocks: int
+) -> DataFrame:
+    key = ranker.carried[0]
+    shards = max(1, math.ceil(rows.count() / SHARD_CASES))
+    case_tiles = rows.selectExpr(
+        "*",
+        f"int(pmod(xxhash64({key}), {shards})) AS shard",
+        f"explode(sequence(0, {blocks - 1})) AS block",
+    )
+    class_tiles = classes.selectExpr(
+        "*",
+        f"explode(sequence(0, {shards - 1})) AS shard",
+        f"int(pmod(xxhash64(disease), {blocks})) AS block",
+    )
+
+    def rank_tile(cases: pa.Table, block: pa.Table) -> pa.Table:
+        ranked = list(ranker.rank(cases.to_batches(), block))
+        return pa.Table.from_batches(ranked) if ranked else pa.table({})
+
+    finalists = (
+        case_tiles.groupBy("shard", "block")
+        .cogroup(class_tiles.groupBy("shard", "block"))
+        .applyInArrow(rank_tile, schema)
+    )
+    case = f"PARTITION BY {key}"
+    decimals = TIE_DECIMALS if ranker.decimals is None else ranker.decimals
+    return (
+        finalists.selectExpr("*", f"max(log_total) OVER ({case}) AS highest")
+        .selectExpr(
+            *ranker.carried,
+            "tie_order",
+            "predicted_disease",
+            "score",
+            f"row_number() OVER ({case} ORDER BY round(score, {decimals}) DESC, tie_order)"
+            " AS place_no",
+            f"highest + ln(sum(if(place_no = 1, exp(log_total - highest), 0)) OVER ({case}))"
+            " AS log_total",
+        )
+        .where(f"place_no <= {ranker.places}")
+    )

@@ -1,0 +1,112 @@
+"""ROC curves and the areas under them, one class against the rest.
+
+The area is the chance that a positive outscores a negative, ties counting half. Rows are first
+counted per distinct score, so tied scores never pile up in one task, and the sorted scores are
+processed range by range.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from casewise.functions.expressions import named, sums
+from casewise.operators.running_totals import running_sum, running_totals, with_ranges
+
+# The estimate stands each side's scores in for QUANTILES values, each within 1 / SKETCH_ACCURACY
+# of its rank. Either side then shifts the area by at most 1 / (2 * QUANTILES) + 1 / SKETCH_ACCURACY.
+QUANTILES = 500
+SKETCH_ACCURACY = 2000
+
+
+def score_counts(rows: DataFrame, label: str, scores: str, by: Sequence[str] = ()) -> DataFrame:
+    """``positives`` and ``negatives`` per group, ``class_no`` and distinct ``score``.
+
+    Element k of the array ``scores`` scores class k; a row is positive for its ``label``.
+    """
+    return (
+        _class_scores(rows, label, scores, by)
+        .groupBy(*by, "class_no", "score")
+        .agg(*named(positives="count_if(is_positive)", negatives="count_if(NOT is_positive)"))
+    )
+
+
+def area_under_roc(counts: DataFrame, by: Sequence[str], also_sum: Sequence[str] = ()) -> DataFrame:
+    """``positives``, ``negatives`` and ``auc`` per group; ``auc`` is null if either count is 0.
+
+    ``counts`` has one row per group and ``score``, and a ``range_no`` that never falls as the
+    score rises. Wins are counted inside each range first, then between the ranges.
+    """
+    range_key = [*by, "range_no"]
+    totals = sums("positives", "negatives", "wins", *also_sum)
+    up_to_score = running_sum("negatives", range_key, ["score"])
+    up_to_range = running_sum("negatives", by, ["range_no"])
+    return (
+        counts.selectExpr("*", f"positives * ({up_to_score} - negatives / 2) AS wins")
+        .groupBy(*range_key)
+        .agg(*totals)
+        .selectExpr("* EXCEPT (wins)", f"wins + positives * double({up_to_range} - negatives) AS wins")
+        .groupBy(*by)
+        .agg(*totals)
+        .selectExpr("* EXCEPT (wins)", "try_divide(wins, double(positives) * negatives) AS auc")
+    )
+
+
+def one_vs_rest_auc(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The exact area of each class in :func:`score_counts`."""
+    curve = [*by, "class_no"]
+    return area_under_roc(with_ranges(counts, [*curve, "score"]), curve)
+
+
+def curve_points(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One point per distinct score in :func:`score_counts`, from the highest score down."""
+    curve = [*by, "class_no"]
+    amounts = {"points": "1", "positives": "positives", "negatives": "negatives"}
+    return running_totals(counts, ["-score"], amounts, by=curve).selectExpr(
+        *curve,
+        "running_points AS point_no",
+        "score AS threshold",
+        "running_positives AS true_positives",
+        "running_negatives AS false_positives",
+        "try_divide(running_positives, total_positives) AS true_positive_rate",
+        "try_divide(running_negatives, total_negatives) AS false_positive_rate",
+    )
+
+
+def estimated_auc(rows: DataFrame, label: str, scores: str, by: Sequence[str] = ()) -> DataFrame:
+    """Exact counts and ``auc_estimate`` per class, from one pass that shuffles only sketches.
+
+    Positives and negatives each get a quantile sketch. Its error is one of rank, so the bound of
+    0.003 holds however the scores are scaled, tied or crowded, and however rare a class is.
+    """
+    curve = [*by, "class_no"]
+    ranks = ", ".join(f"{(no + 0.5) / QUANTILES}D" for no in range(QUANTILES))
+    quantiles = f"percentile_approx(score, array({ranks}), {SKETCH_ACCURACY})"
+    summaries = (
+        _class_scores(rows, label, scores, by)
+        .groupBy(*curve)
+        .agg(
+            *named(
+                positive_rows="count_if(is_positive)",
+                negative_rows="count_if(NOT is_positive)",
+                positive_scores=f"{quantiles} FILTER (WHERE is_positive)",
+                negative_scores=f"{quantiles} FILTER (WHERE NOT is_positive)",
+            )
+        )
+    )
+    summary = [*curve, "positive_rows", "negative_rows"]
+    counts = (
+        summaries.selectExpr(
+            *summary, "stack(2, true, positive_scores, false, negative_scores) AS (is_positive, side)"
+        )
+        .selectExpr(*summary, "is_positive", "explode(side) AS score")
+        .groupBy(*summary, "score")
+        .agg(*named(positives="count_if(is_positive)", negatives="count_if(NOT is_positive)"))
+    )
+    return area_under_roc(counts.selectExpr("*", "0 AS range_no"), summary).selectExpr(
+        *curve, "positive_rows AS positives", "negative_rows AS negatives", "auc AS auc_estimate"
+    )
+
+
+def _class_scores(rows: DataFrame, label: str, scores: str, by: Sequence[str]) -> DataFrame:
+    exploded = rows.selectExpr(*by, label, f"posexplode({scores}) AS (class_no, score)")
+    return exploded.selectExpr(*by, "class_no", "score", f"{label} = class_no AS is_positive")

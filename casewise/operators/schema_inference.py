@@ -1,0 +1,62 @@
+"""Inferring the column types of CSV lines from all of their values."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from casewise.functions.expressions import named
+from casewise.functions.text import plain_name
+from casewise.operators.csv_parsing import DECIMAL, with_fields
+from casewise.sources.storage import local_table
+
+# From narrowest to widest. A column takes the widest type among its values.
+TYPES = ("int", "bigint", "double", "string")
+
+_WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
+
+_TYPE_NO = f"""CASE
+    WHEN text = '' THEN NULL
+    WHEN text RLIKE r'{_WHOLE_NUMBER}' AND try_cast(text AS int) IS NOT NULL THEN 0
+    WHEN text RLIKE r'{_WHOLE_NUMBER}' AND try_cast(text AS bigint) IS NOT NULL THEN 1
+    WHEN text RLIKE r'{DECIMAL}' OR trim(text) = 'NaN' THEN 2
+    ELSE 3
+END"""
+
+
+def infer_columns(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+    """One row per header field, judged on the data lines that have as many fields as the header.
+
+    Equal texts of a column are counted first, so each is tested once. Field 0 is the label and
+    never a feature, whatever its type.
+    """
+    same_width = f"if(field_count = {len(header)}, fields, NULL)"
+    summaries = (
+        with_fields(lines.where("line_no <> 1"), skip_decimal_zeros=False)
+        .selectExpr(f"inline({same_width})")
+        .groupBy("no", "text")
+        .agg(*named(cells="count(*)"))
+        .groupBy("no")
+        .agg(
+            *named(
+                cells="sum(cells)", empty="sum(if(text = '', cells, 0))", type_no=f"max({_TYPE_NO})"
+            )
+        )
+    )
+    by_field = {row.no: row[1:] for row in summaries.collect()} if header else {}
+    line_count = by_field.get(0, (0,))[0]
+
+    columns = []
+    for no, name in enumerate(header):
+        cells, empty, type_no = by_field.get(no, (0, 0, None))
+        if type_no is not None:
+            kind = TYPES[type_no]
+        else:
+            has_plain_zeros = cells < line_count
+            kind = "int" if has_plain_zeros else "string"
+        columns.append((no, name, plain_name(name), empty, kind, no > 0 and kind != "string"))
+    return local_table(
+        lines.sparkSession,
+        columns,
+        "field_no int, header_name string, column_name string, empty_cells bigint, "
+        "inferred_type string, is_numeric_feature boolean",
+    )

@@ -1,0 +1,117 @@
+"""Applying linear classifiers: naive Bayes and logistic regression both score this way."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from casewise.functions.batches import matrix_to_lists, slices, sparse_product
+
+# Sums of the same terms in another order differ in their last bits. Log scores this close count as
+# equal, and the lowest class wins.
+TIE_TOLERANCE = 1e-9
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """Log score of class ``c``: ``intercepts[c] + features @ weights[:, c]``.
+
+    A class without training rows has the intercept minus infinity, and so probability 0.
+    """
+
+    intercepts: np.ndarray
+    weights: np.ndarray
+
+    def scores(self, cases: pa.RecordBatch) -> np.ndarray:
+        product = sparse_product(cases["feature_indices"], cases["feature_values"], self.weights)
+        return np.add(product, self.intercepts, out=product)
+
+    def sliced_scores(self, cases: pa.StructArray) -> Iterator[np.ndarray]:
+        batch = pa.RecordBatch.from_struct_array(cases)
+        return (self.scores(part) for part in slices(batch, len(self.intercepts)))
+
+
+def best_class(scores: np.ndarray) -> np.ndarray:
+    """Along the last axis, the first position whose score ties with the highest."""
+    is_best = scores >= scores.max(axis=-1, keepdims=True) - TIE_TOLERANCE
+    return is_best.argmax(axis=-1).astype(np.int32)
+
+
+def log_sum_exp(scores: np.ndarray) -> np.ndarray:
+    """Per row, the logarithm of the sum of the exponentials, safe from overflow."""
+    highest = scores.max(axis=1)
+    return highest + np.log(np.exp(scores - highest[:, None]).sum(axis=1))
+
+
+def predicted_classes(models: Sequence[LinearModel]) -> Column:
+    """An array with each model's predicted class, for comparing models in one pass."""
+    model_count = len(models)
+    stacked = LinearModel(
+        np.concatenate([model.intercepts for model in models]),
+        np.hstack([model.weights for model in models]),
+    )
+
+    @F.arrow_udf("array<int>")
+    def classify(cases: pa.Array) -> pa.Array:
+        best = [
+            best_class(scores.reshape(len(scores), model_count, -1))
+            for scores in stacked.sliced_scores(cases)
+        ]
+        return matrix_to_lists(np.concatenate(best))
+
+    return classify(_features())
+
+
+def with_prediction(rows: DataFrame, model: LinearModel) -> DataFrame:
+    """Add ``predicted_index``."""
+    return rows.withColumn("predicted_index", predicted_classes([model])[0])
+
+
+def with_probabilities(rows: DataFrame, model: LinearModel) -> DataFrame:
+    """Add ``predicted_index`` and ``probabilities``, the posterior of every class."""
+
+    @F.arrow_udf("predicted_index int, probabilities array<double>")
+    def classify(cases: pa.Array) -> pa.Array:
+        scores = np.concatenate(list(model.sliced_scores(cases)))
+        probabilities = np.exp(scores - log_sum_exp(scores)[:, None])
+        return pa.StructArray.from_arrays(
+            [best_class(scores), matrix_to_lists(probabilities)],
+            ["predicted_index", "probabilities"],
+        )
+
+    return rows.withColumn("answer", classify(_features())).select(*rows.columns, "answer.*")
+
+
+def count_correct(
+    rows: DataFrame, models: Sequence[LinearModel], by: Sequence[str] = ()
+) -> DataFrame:
+    """``test_rows`` and ``correct_rows`` for each ``model_no`` and group."""
+    return (
+        rows.select(
+            *by, "class_index", F.posexplode(predicted_classes(models)).alias("model_no", "answer")
+        )
+        .groupBy("model_no", *by)
+        .agg(
+            F.expr("count(*) AS test_rows"),
+            F.expr("count_if(answer = class_index) AS correct_rows"),
+        )
+    )
+
+
+def linear_map(model: LinearModel) -> Column:
+    """The raw scores as an array: any affine map of the features, such as a projection."""
+
+    @F.arrow_udf("array<double>")
+    def apply(cases: pa.Array) -> pa.Array:
+        return matrix_to_lists(np.concatenate(list(model.sliced_scores(cases))))
+
+    return apply(_features())
+
+
+def _features() -> Column:
+    return F.expr("struct(feature_indices, feature_values)")

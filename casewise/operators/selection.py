@@ -1,0 +1,176 @@
+"""Scoring and choosing features.
+
+All counts run over the cells that are not 0. What holds for the zeros, which are nearly all cells,
+follows by subtraction from the class totals.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casewise.functions.expressions import named, sums
+from casewise.functions.sparse import CASE_MARKER, feature_cells, marked_feature_cells
+from casewise.operators.cases import Cases
+from casewise.operators.classes import PreparedCases
+from casewise.sources.storage import materialize
+
+# Scores this close count as equal, and the feature that comes first in the table wins.
+CHI_SQUARE_DECIMALS = 6
+IMPURITY_TOLERANCE = 1e-9
+
+# Step k of the greedy search collects up to 2^(k-1) counts per feature and class.
+MAX_GREEDY_STEPS = 12
+
+
+@dataclass(frozen=True)
+class ChiSquare:
+    feature_no: int
+    statistic: float = 0.0
+    degrees_of_freedom: int = 0
+
+
+def rank_by_chi_square(
+    rows: DataFrame, class_rows: Sequence[int], feature_count: int
+) -> list[ChiSquare]:
+    """Pearson's statistic of each feature's distinct values against the class, best first.
+
+    ``class_rows`` counts the ``rows`` by ``class_index``. A feature may have any number of values:
+    their terms are added up in Spark, and one row per feature is collected.
+    """
+    totals = {f"class_{no}": count for no, count in enumerate(class_rows) if count}
+    shares = {name: count / sum(class_rows) for name, count in totals.items()}
+    observed = {f"class_{no}": f"count_if(class_index = {no})" for no in range(len(class_rows))}
+    terms = " + ".join(
+        f"pow({name} - cases * {share}D, 2) / (cases * {share}D)" for name, share in shares.items()
+    )
+    by_feature = (
+        rows.select("class_index", feature_cells())
+        .groupBy("feature_no", "feature_value")
+        .agg(*named(cases="count(*)", **observed))
+        .groupBy("feature_no")
+        .agg(*named(value_count="count(*)", statistic=f"sum({terms})"), *sums(*totals))
+    )
+
+    scores = [ChiSquare(feature_no) for feature_no in range(feature_count)]
+    for row in by_feature.collect():
+        statistic, value_count = row.statistic, row.value_count
+        zeros = np.array([count - row[name] for name, count in totals.items()])
+        if zeros.any():
+            expected = zeros.sum() * np.array(list(shares.values()))
+            statistic += float(((zeros - expected) ** 2 / expected).sum())
+            value_count += 1
+        if freedom := (value_count - 1) * (len(totals) - 1):
+            scores[row.feature_no] = ChiSquare(row.feature_no, statistic, freedom)
+    return sorted(scores, key=lambda score: -round(score.statistic, CHI_SQUARE_DECIMALS))
+
+
+def impurity_mass(class_rows: np.ndarray) -> np.ndarray:
+    """Rows times Gini impurity for class counts along the last axis; 0 for an empty set."""
+    rows = class_rows.sum(axis=-1)
+    return rows - (class_rows**2).sum(axis=-1) / np.maximum(rows, 1)
+
+
+@dataclass(frozen=True)
+class GreedyStep:
+    feature_no: int
+    group_count: int
+    impurity: float
+
+
+def select_greedily(prepared: PreparedCases, steps: int) -> list[GreedyStep]:
+    """Add, step by step, the feature whose presence best splits the groups of those chosen so far.
+
+    Each step is one aggregation over the distinct presence patterns that scores all candidates.
+    """
+    if steps > MAX_GREEDY_STEPS:
+        raise ValueError(f"the greedy search takes at most {MAX_GREEDY_STEPS} steps")
+    patterns = materialize(
+        prepared.rows.groupBy("class_index", "feature_indices").agg(*named(cases="count(*)"))
+    )
+    taken: list[GreedyStep] = []
+    for _ in range(min(steps, len(prepared.features))):
+        chosen = [step.feature_no for step in taken]
+        whole, present = _presence_by_group(patterns, chosen, prepared)
+        sides = np.concatenate([present, whole - present])
+        impurity = impurity_mass(sides).sum(axis=0) / whole.sum()
+        impurity[chosen] = np.inf
+        best = int(np.argmax(impurity <= impurity.min() + IMPURITY_TOLERANCE))
+        group_count = int(sides[:, best].any(axis=-1).sum())
+        taken.append(GreedyStep(best, group_count, float(impurity[best])))
+    return taken
+
+
+def _presence_by_group(
+    patterns: DataFrame, chosen: Sequence[int], prepared: PreparedCases
+) -> tuple[np.ndarray, np.ndarray]:
+    """Counts indexed by group, feature and class: of all cases, and of those with the feature."""
+    bits = (
+        f"if(array_contains(feature_indices, {no}), {1 << bit}, 0)" for bit, no in enumerate(chosen)
+    )
+    cells = (
+        patterns.selectExpr("*", f"{' + '.join(bits) or '0'} AS group_no")
+        .selectExpr("*", f"explode(array_prepend(feature_indices, {CASE_MARKER})) AS feature_no")
+        .groupBy("group_no", "feature_no", "class_index")
+        .agg(*sums("cases"))
+        .toArrow()
+    )
+    group_no, feature_no, class_index, cases = (column.to_numpy() for column in cells.columns)
+    counts = np.zeros((1 << len(chosen), len(prepared.features) + 1, len(prepared.classes)))
+    counts[group_no, feature_no - CASE_MARKER, class_index] = cases
+    return counts[:, :1], counts[:, 1:]
+
+
+@dataclass(frozen=True)
+class ColumnVerdict:
+    name: str
+    sample_variance: float
+    verdict: str
+    copy_of: str | None = None
+
+
+def find_redundant(cases: Cases) -> list[ColumnVerdict]:
+    """Call each integer column 'constant', a 'copy' of an earlier one, or one to 'keep'.
+
+    Columns are not compared in pairs. Each gets a 128-bit fingerprint of all its cells, keyed by
+    the unique case key, and its exact sums; a single differing case changes the fingerprint.
+    """
+    by_value = (
+        cases.rows.select(cases.key, marked_feature_cells())
+        .groupBy("feature_no", "feature_value")
+        .agg(
+            *named(
+                cases="count(*)",
+                low_bits=f"bit_xor(xxhash64({cases.key}, feature_value))",
+                high_bits=f"bit_xor(xxhash64(feature_value, {cases.key}))",
+            )
+        )
+    )
+    by_feature = by_value.groupBy("feature_no").agg(
+        F.expr("sum(cast(cases AS decimal(20)) * feature_value)"),
+        F.expr("sum(cast(cases AS decimal(20)) * feature_value * feature_value)"),
+        F.expr("bit_xor(low_bits)"),
+        F.expr("bit_xor(high_bits)"),
+    )
+    summaries = {row.feature_no: tuple(map(int, row[1:])) for row in by_feature.collect()}
+    if not summaries:
+        return []
+
+    count = summaries[CASE_MARKER][0]
+    first_with: dict[tuple[int, ...], str] = {}
+    verdicts = []
+    for feature_no, name in enumerate(cases.features):
+        summary = summaries.get(feature_no, (0, 0))
+        spread = count * summary[1] - summary[0] ** 2
+        original = first_with.setdefault(summary, name)
+        if spread == 0:
+            verdicts.append(ColumnVerdict(name, 0.0, "constant"))
+        elif original == name:
+            verdicts.append(ColumnVerdict(name, spread / (count * (count - 1)), "keep"))
+        else:
+            verdicts.append(ColumnVerdict(name, spread / (count * (count - 1)), "copy", original))
+    return verdicts

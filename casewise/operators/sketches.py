@@ -1,0 +1,51 @@
+"""Estimates from mergeable summaries of fixed size."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casewise.functions.expressions import named
+from casewise.operators.cases import Cases
+from casewise.operators.classes import class_counts
+
+# 2^14 registers give a relative standard error of 0.8%.
+HLL_PRECISION = 14
+
+# A frequent-items sketch that tracks k items miscounts by at most about 3.5 / k of all rows.
+FREQUENT_ITEMS_ERROR = 3.5
+
+# The tasks' sketches are merged in this many groups first, so that no task merges them all.
+MERGE_GROUPS = 256
+
+
+def distinct_patterns(cases: Cases) -> DataFrame:
+    """Each disease's exact ``case_count`` and estimated number of distinct feature vectors."""
+    sketch = f"hll_sketch_agg(xxhash64(feature_indices, feature_values), {HLL_PRECISION})"
+    return class_counts(
+        cases.rows, pattern_estimate=f"least(count(*), hll_sketch_estimate({sketch}))"
+    )
+
+
+def frequent_items(rows: DataFrame, item: str, min_share: float, error: float) -> DataFrame:
+    """The values of a non-null text column that fill ``min_share`` of the rows or more.
+
+    Each ``count_estimate`` is within ``error`` times the number of rows, and no value with a share
+    below ``min_share - error`` is reported.
+    """
+    tracked = math.ceil(FREQUENT_ITEMS_ERROR / (error / 2))
+    most = math.ceil(1 / (min_share - error))
+    partial = (
+        rows.select(item, (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(*named(sketch=f"approx_top_k_accumulate({item}, {tracked})", total="count(*)"))
+    )
+    merged = partial.agg(
+        *named(sketch=f"approx_top_k_combine(sketch, {tracked})", total="sum(total)")
+    )
+    return (
+        merged.where("total > 0")
+        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {most}))")
+        .where(f"count >= total * {min_share - error / 2}D")
+        .selectExpr(f"item AS {item}", "count AS count_estimate")
+    )

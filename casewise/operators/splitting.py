@@ -1,0 +1,39 @@
+"""Splitting rows into training and test rows."""
+
+from pyspark.sql import DataFrame
+
+from casewise.functions.expressions import quoted
+
+# The seed and the training share of every split.
+SEED = 1234
+TRAIN_PERCENT = 80
+
+IS_TRAIN = "split_name = 'train'"
+IS_TEST = "split_name = 'test'"
+
+
+def split_by_key(
+    rows: DataFrame, key: str, train_percent: int = TRAIN_PERCENT, seed: int = SEED
+) -> DataFrame:
+    """Add ``split_bucket`` (0 to 99) and ``split_name``, both functions of the key alone.
+
+    A row stays on its side whatever the file layout and however the table grows. The bucket comes
+    from MD5, so that any other tool can reproduce it.
+    """
+    digest = f"md5('{seed}:' || string({quoted(key)}))"
+    bucket = f"int(bigint(conv(left({digest}, 8), 16, 10)) % 100) AS split_bucket"
+    side = f"if(split_bucket < {train_percent}, 'train', 'test') AS split_name"
+    return rows.selectExpr("*", bucket).selectExpr("*", side)
+
+
+def split_at_random(
+    rows: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int = SEED
+) -> DataFrame:
+    """Add ``split_name`` by one independent draw per row, for tables without a key.
+
+    Labelling rows in one pass, unlike sampling each side apart, cannot lose a row or put it on
+    both sides. The draws follow the order of rows in a partition, so apply this directly to a file
+    scan, whose order a retried task repeats.
+    """
+    side = f"if(rand({seed}) * 100 < {train_percent}, 'train', 'test') AS split_name"
+    return rows.selectExpr("*", side)

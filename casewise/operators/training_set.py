@@ -1,0 +1,56 @@
+"""Training rows in the form that MLlib's iterative learners read."""
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from casewise.functions.expressions import named
+from casewise.functions.sparse import ml_vector
+from casewise.sources.storage import scratch_folder
+
+CONCURRENT_FITS = 4
+
+Setting = TypeVar("Setting")
+Fit = TypeVar("Fit")
+
+
+def weighted_patterns(rows: DataFrame, class_count: int, feature_count: int) -> DataFrame:
+    """Each distinct pair of ``label`` and ``features`` once, with its row count as ``weight``.
+
+    Cases repeat one another heavily, and more so as the data grows. Merging the repeats costs one
+    aggregation, leaves the fitted model as it is, and shrinks every later pass.
+    """
+    patterns = (
+        rows.groupBy("class_index", "feature_indices", "feature_values")
+        .agg(*named(weight="double(count(*))"))
+        .select(
+            *named(label="double(class_index)"),
+            ml_vector(feature_count).alias("features"),
+            "weight",
+        )
+    )
+    # Stating the sizes saves MLlib the passes in which it would find them.
+    label_sizes = {"ml_attr": {"type": "nominal", "num_vals": max(class_count, 2)}}
+    schema = (
+        StructType()
+        .add("label", "double", metadata=label_sizes)
+        .add("features", VectorUDT(), metadata={"ml_attr": {"num_attrs": feature_count}})
+        .add("weight", "double")
+    )
+    folder = scratch_folder(rows.sparkSession) / "patterns"
+    folder.write(patterns)
+    return folder.read(schema)
+
+
+def fit_each(
+    spark: SparkSession, fit: Callable[[Setting], Fit], settings: Sequence[Setting]
+) -> list[Fit]:
+    """Fit several settings side by side, so that one's pauses between passes serve another."""
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(fit), each) for each in settings]
+        return [future.result() for future in started]

@@ -1,0 +1,135 @@
+"""Gini decision trees, grown by MLlib and read back as plain nodes."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from casewise.functions.sparse import ml_vector
+from casewise.operators.classes import PreparedCases
+from casewise.operators.training_set import weighted_patterns
+from casewise.sources.storage import scratch_folder
+
+MAX_DEPTH = 5
+
+# MLlib looks for thresholds in about MAX_BINS squared rows, and keeps only as many bins as a
+# feature has values. A high limit thus costs symptom data nothing and overlooks no rare symptom.
+MAX_BINS = 4096
+
+
+@dataclass(frozen=True)
+class Node:
+    """Node ``i`` sends values up to its threshold to node ``2i``, others to ``2i + 1``."""
+
+    node_id: int
+    class_rows: tuple[int, ...]
+    feature_no: int | None = None
+    threshold: float | None = None
+
+    @property
+    def is_leaf(self) -> bool:
+        return self.feature_no is None
+
+    @property
+    def depth(self) -> int:
+        return self.node_id.bit_length() - 1
+
+    @property
+    def rows(self) -> int:
+        return sum(self.class_rows)
+
+    @property
+    def impurity(self) -> float:
+        return 1 - sum(count * count for count in self.class_rows) / self.rows**2
+
+    @property
+    def correct_rows(self) -> int:
+        return max(self.class_rows)
+
+    @property
+    def predicted_index(self) -> int:
+        return self.class_rows.index(self.correct_rows)
+
+
+@dataclass(frozen=True)
+class Tree:
+    spark: SparkSession
+    model: DecisionTreeClassificationModel
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted_index`` and ``leaf_no``, the case's place in :attr:`leaves`."""
+        vectors = rows.withColumn("features", ml_vector(self.model.numFeatures))
+        return self.model.transform(vectors).selectExpr(
+            *rows.columns, "int(prediction) AS predicted_index", "int(leaf) AS leaf_no"
+        )
+
+    @cached_property
+    def nodes(self) -> dict[int, Node]:
+        """All nodes by id, each before its left and then its right subtree."""
+        # The saved form of the model is MLlib's one public view of its nodes.
+        folder = scratch_folder(self.spark) / "tree"
+        self.model.save(folder.path)
+        saved = {row.id: row for row in (folder / "data").read(_SAVED_NODE).collect()}
+        return {node.node_id: node for node in _walk(saved, saved[0], node_id=1)}
+
+    @cached_property
+    def leaves(self) -> list[Node]:
+        return [node for node in self.nodes.values() if node.is_leaf]
+
+    def ancestor(self, node: Node, depth: int) -> Node:
+        """Where the node's cases end in this tree cut off at ``depth``.
+
+        Splits are chosen greedily from the top, so the cut tree is one grown to that depth.
+        """
+        return self.nodes[node.node_id >> max(node.depth - depth, 0)]
+
+    def conditions(self, node: Node, features: Sequence[str]) -> list[str]:
+        """The answers that lead from the root to the node, such as ``heel_chill>0.5``."""
+        answers = []
+        for depth in range(node.depth):
+            parent, child = self.ancestor(node, depth), self.ancestor(node, depth + 1)
+            comparison = ">" if child.node_id % 2 else "<="
+            answers.append(f"{features[parent.feature_no]}{comparison}{parent.threshold}")
+        return answers
+
+    def worth(self, split: Node) -> float:
+        """A split's training rows times the drop in impurity that it brings."""
+        children = (self.nodes[2 * split.node_id], self.nodes[2 * split.node_id + 1])
+        after = sum(child.rows * child.impurity for child in children)
+        return max(split.rows * split.impurity - after, 0.0)
+
+
+def fit_tree(prepared: PreparedCases, max_depth: int = MAX_DEPTH) -> Tree:
+    """Grow a tree on the training rows, of which there must be some."""
+    learner = DecisionTreeClassifier(
+        maxDepth=max_depth,
+        maxBins=MAX_BINS,
+        impurity="gini",
+        weightCol="weight",
+        leafCol="leaf",
+        probabilityCol="",
+        rawPredictionCol="",
+        seed=0,
+    )
+    patterns = weighted_patterns(prepared.train, len(prepared.classes), len(prepared.features))
+    return Tree(patterns.sparkSession, learner.fit(patterns))
+
+
+_SAVED_NODE = (
+    "id int, impurityStats array<double>, leftChild int, rightChild int, "
+    "split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>"
+)
+
+
+def _walk(saved: dict[int, Row], row: Row, node_id: int) -> Iterator[Node]:
+    class_rows = tuple(round(weight) for weight in row.impurityStats)
+    if row.leftChild < 0:
+        yield Node(node_id, class_rows)
+        return
+    yield Node(node_id, class_rows, row.split.featureIndex, row.split.leftCategoriesOrThreshold[0])
+    yield from _walk(saved, saved[row.leftChild], 2 * node_id)
+    yield from _walk(saved, saved[row.rightChild], 2 * node_id + 1)

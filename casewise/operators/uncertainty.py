@@ -1,0 +1,89 @@
+"""How far a classifier's measured quality, or its lead over another, could be chance."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casewise.functions.batches import matrix_to_lists
+from casewise.functions.expressions import named
+from casewise.operators.metrics import accuracy_and_f1
+from casewise.operators.splitting import SEED
+
+# With this many resamples, a bound's own error is about an eighth of the metric's deviation.
+RESAMPLES = 500
+
+# Rounding hides the last bits of a sum, which depend on the order in which its terms arrive.
+STABLE_DECIMALS = 12
+
+
+def bootstrap_intervals(
+    counts: DataFrame, by: Sequence[str], resamples: int = RESAMPLES, seed: int = SEED
+) -> DataFrame:
+    """95% intervals of accuracy and weighted F1 from confusion counts, by the Poisson bootstrap.
+
+    Drawing every case Poisson(1) times draws a confusion cell of n cases Poisson(n) times. The
+    cells are resampled instead of the cases, so the cost does not grow with the log. Each cell
+    seeds its own draws, which makes the result independent of partitioning.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def observed_and_drawn(cases: pa.Array, seeds: pa.Array) -> pa.Array:
+        sizes = cases.to_numpy()
+        drawn = [
+            np.random.default_rng(cell_seed).poisson(size, resamples)
+            for size, cell_seed in zip(sizes, seeds.to_numpy().view(np.uint64), strict=True)
+        ]
+        return matrix_to_lists(np.column_stack([sizes, drawn]))
+
+    cell = [*by, "actual", "predicted"]
+    draws = observed_and_drawn("cases", F.xxhash64(*cell, F.lit(seed)))
+    resampled = counts.select(*cell, F.posexplode(draws).alias("resample_no", "cases"))
+    values = accuracy_and_f1(resampled.where("cases > 0"), [*by, "resample_no"]).unpivot(
+        [*by, "resample_no", "cases"], ["accuracy", "weighted_f1"], "metric_name", "value"
+    )
+    observed, drawn = "FILTER (WHERE resample_no = 0)", "FILTER (WHERE resample_no > 0)"
+    return values.groupBy(*by, "metric_name").agg(
+        *named(
+            cases=f"max(cases) {observed}",
+            metric_value=f"round(max(value) {observed}, {STABLE_DECIMALS})",
+            lower_bound=f"round(percentile(value, 0.025) {drawn}, {STABLE_DECIMALS})",
+            upper_bound=f"round(percentile(value, 0.975) {drawn}, {STABLE_DECIMALS})",
+        )
+    )
+
+
+def paired_comparison(verdicts: DataFrame, case: str, classifier: str) -> DataFrame:
+    """McNemar's comparison of every two classifiers ``a`` < ``b`` on the cases that both judged.
+
+    ``verdicts`` has one row per case and classifier, with ``is_right``. Cases are not joined with
+    themselves. Each is reduced to its outcome, the list of who judged it and who was right; equal
+    outcomes are counted; and only the few distinct outcomes are spread over pairs of classifiers.
+    """
+    outcomes = (
+        verdicts.groupBy(case)
+        .agg(*named(outcome=f"sort_array(collect_list(struct({classifier} AS name, is_right)))"))
+        .where("size(outcome) > 1")
+        .groupBy("outcome")
+        .agg(*named(cases="count(*)"))
+    )
+    return (
+        outcomes.selectExpr("*", "posexplode(outcome) AS (place, first)")
+        .selectExpr("cases", "first", "explode(slice(outcome, place + 2, size(outcome))) AS second")
+        .groupBy(*named(a="first.name", b="second.name"))
+        .agg(
+            *named(
+                shared="sum(cases)",
+                both_right="sum(if(first.is_right AND second.is_right, cases, 0))",
+                only_a_right="sum(if(first.is_right AND NOT second.is_right, cases, 0))",
+                only_b_right="sum(if(second.is_right AND NOT first.is_right, cases, 0))",
+            )
+        )
+        .selectExpr(
+            "*",
+            "(only_a_right - only_b_right) / shared AS accuracy_gap",
+            "try_divide(pow(only_a_right - only_b_right, 2), only_a_right + only_b_right) AS mcnemar",
+        )
+    )

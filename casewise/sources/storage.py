@@ -1,0 +1,107 @@
+"""Where results and intermediate tables are written.
+
+Everything goes to a folder that all executors share, so a lost executor costs only its running
+tasks. Nothing is ever overwritten: writing to an existing table is an error.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from casewise.session import WIDE_TABLE_SETTINGS, default_settings
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A folder on any file system that Spark can reach. It may hold one Parquet table."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def write(self, frame: DataFrame) -> DataFrame:
+        """Write a new table here and return it as read back, free of its lineage."""
+        with default_settings(frame.sparkSession, WIDE_TABLE_SETTINGS):
+            frame.write.parquet(self.path)
+        return self.read(frame.schema)
+
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        reader = self.spark.read
+        return (reader.schema(schema) if schema else reader).parquet(self.path)
+
+    def exists(self) -> bool:
+        return self._file_system().exists(self._hadoop_path())
+
+    def child_names(self) -> list[str]:
+        if not self.exists():
+            return []
+        children = self._file_system().listStatus(self._hadoop_path())
+        return [child.getPath().getName() for child in children]
+
+    def new_child(self, prefix: str) -> Folder:
+        """A child with a name that no other run uses."""
+        return self / f"{prefix}-{uuid.uuid4().hex}"
+
+    def publish_as(self, target: Folder) -> None:
+        """Give a finished folder its final name, so that readers see all of it or nothing."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._file_system().rename(self._hadoop_path(), target._hadoop_path()):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    def _file_system(self):
+        return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="casewise-"))
+        path = context.getCheckpointDir()
+    return Folder(spark, path)
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
+    """The folder that the caller chose for a job's tables, else a new one in the shared folder."""
+    if output_dir is None:
+        return shared_folder(spark).new_child("output")
+    return Folder(spark, str(output_dir))
+
+
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new, empty folder in the shared folder that is removed when the application ends."""
+    folder = shared_folder(spark).new_child("scratch")
+    file_system, path = folder._file_system(), folder._hadoop_path()
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into a scratch table, for steps that read it several times."""
+    return (scratch_folder(frame.sparkSession) / "rows").write(frame)
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A small list of tuples as a DataFrame of one partition, without starting Python workers."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
