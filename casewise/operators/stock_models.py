@@ -1,0 +1,49 @@
+"""The three classifiers as MLlib pipelines that take a wide table and answer with a disease name.
+
+Such a model consists of stock stages only, so any Spark application, in any language, can load and
+apply it without this package.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
+from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
+
+from casewise.operators.logistic import HEAVY_PENALTY, SHORT_FIT_ITERATIONS
+from casewise.operators.naive_bayes import SMOOTHING
+from casewise.operators.tree import MAX_DEPTH
+
+
+def stock_pipeline(model_name: str, features: Sequence[str], diseases: Sequence[str]) -> Pipeline:
+    """Index, assemble, classify and name the answer as ``predicted_disease``.
+
+    Every one of the ``diseases`` must have training rows: given a gap in the class numbers,
+    MLlib's naive Bayes answers with wrong ones. The fitted model needs no ``disease`` column.
+    """
+    if "disease" in features:
+        raise ValueError("the disease cannot be a feature")
+    labels = list(diseases)
+    return Pipeline(
+        stages=[
+            StringIndexerModel.from_labels(labels, "disease", "label"),
+            VectorAssembler(inputCols=list(features), outputCol="features"),
+            _learner(model_name),
+            IndexToString(inputCol="prediction", outputCol="predicted_disease", labels=labels),
+        ]
+    )
+
+
+def _learner(model_name: str) -> Estimator:
+    if model_name == "naive_bayes":
+        return NaiveBayes(modelType="multinomial", smoothing=SMOOTHING)
+    if model_name == "decision_tree":
+        return DecisionTreeClassifier(maxDepth=MAX_DEPTH, seed=0)
+    if model_name == "logistic_regression":
+        return LogisticRegression(
+            family="multinomial",
+            regParam=HEAVY_PENALTY.strength,
+            elasticNetParam=HEAVY_PENALTY.l1_share,
+            maxIter=SHORT_FIT_ITERATIONS,
+        )
+    raise ValueError(f"unknown classifier {model_name!r}")

@@ -54,7 +54,7 @@ def model_comparison_job(
 
 
 def classify_csv_files(
-    spark: SparkSession, path: str, model_name: str, output_dir: str | None = None
+    spark: SparkSession, path: str, output_dir: str | None = None, model_name: str = "naive_bayes"
 ) -> DataFrame:
     """Train and test one of the ``CLASSIFIERS`` on CSV files with a header."""
     export = read_export_files(spark, path)
