@@ -1,6 +1,7 @@
 """The command line: ``python -m casewise JOB INPUT [--output-dir FOLDER]``."""
 
 import argparse
+import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
 
@@ -19,8 +20,9 @@ from casewise.plans import (
     trees,
     visits,
 )
+from casewise.recipe import Recipe
 from casewise.session import build_session
-from casewise.sources.storage import Folder
+from casewise.storage import Folder
 from casewise.streaming import arrivals, monitoring, prediction, training
 
 JOB_MODULES = (
@@ -47,6 +49,11 @@ OPTIONS = {
     "model_name": {"help": "the classifier", "choices": list(classification.CLASSIFIERS)},
 }
 
+RECIPE_OPTIONS = {
+    choice.name: {"type": choice.type, "help": f"{choice.metadata['help']} ({choice.default})"}
+    for choice in dataclasses.fields(Recipe)
+}
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that start with a session, by name."""
@@ -62,17 +69,21 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, with a flag for each of the job's optional parameters."""
     parser = argparse.ArgumentParser(prog="casewise", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        _, source, *options = inspect.signature(job).parameters
+        _, source, *parameters = inspect.signature(job).parameters
         command.add_argument("source", metavar=source.upper())
-        for option in options:
+        flags = {option: OPTIONS[option] for option in parameters if option != "recipe"}
+        if "recipe" in parameters:
+            flags |= RECIPE_OPTIONS
+        for option, details in flags.items():
             flag = "--" + option.replace("_", "-")
-            command.add_argument(flag, default=argparse.SUPPRESS, **OPTIONS[option])
+            command.add_argument(flag, default=argparse.SUPPRESS, **details)
         command.add_argument("--save", help="write the result here instead of showing its start")
         command.set_defaults(job=job)
     return parser
@@ -81,6 +92,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, source, save = (options.pop(name) for name in ("job", "source", "save"))
+    if choices := {name: options.pop(name) for name in RECIPE_OPTIONS if name in options}:
+        options["recipe"] = Recipe(**choices)
+
     spark = build_session(f"casewise {job.__name__}")
     result = job(spark, source, **options)
     if save:

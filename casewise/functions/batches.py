@@ -1,6 +1,8 @@
 """Numpy views of the Arrow batches that Spark hands to a task."""
 
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,20 +26,27 @@ def dense_rows(indices: pa.ListArray, values: pa.ListArray, width: int) -> np.nd
     return matrix
 
 
-def sparse_product(indices: pa.ListArray, values: pa.ListArray, matrix: np.ndarray) -> np.ndarray:
-    """Sparse rows times a matrix.
-
-    Terms are added in feature order, so equal rows give equal bits in whatever batch they fall.
-    """
-    lengths = indices.value_lengths().to_numpy()
-    starts = np.cumsum(lengths) - lengths
-    features, amounts = indices.flatten().to_numpy(), values.flatten().to_numpy()
-    product = np.zeros((len(lengths), matrix.shape[1]))
-    for term in range(lengths.max(initial=0)):
-        rows = np.flatnonzero(lengths > term)
-        cells = starts[rows] + term
-        product[rows] += amounts[cells, None] * matrix[features[cells]]
-    return product
+class FeatureCells(NamedTuple):
+    """The rows of a batch in which one feature is not 0, and its values there."""
+
+    feature_no: int
+    rows: np.ndarray
+    values: np.ndarray
+
+
+def cells_by_feature(batch: pa.RecordBatch) -> list[FeatureCells]:
+    """Sparse rows turned into sparse columns, in feature order."""
+    indices = batch["feature_indices"]
+    features = indices.flatten().to_numpy()
+    order = np.argsort(features, kind="stable")
+    rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())[order]
+    values = batch["feature_values"].flatten().to_numpy().astype(float)[order]
+    bounds = np.cumsum([0, *np.bincount(features)]).tolist()
+    return [
+        FeatureCells(feature_no, rows[start:end], values[start:end])
+        for feature_no, (start, end) in enumerate(pairwise(bounds))
+        if start < end
+    ]
 
 
 def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,14 +22,13 @@ def name_at(names: Iterable[str], position: Column | str) -> Column:
     return F.get(constant_array(names, "string"), position)
 
 
-def evaluated_once(**expressions: str) -> Column:
-    """Named SQL expressions as columns that later filters read instead of recomputing.
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, with columns that later filters read instead of recomputing.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, which
-    doubles the cost of an expensive one. It leaves the output of a generator alone.
+    multiplies the cost of an expensive one. It leaves the output of a generator alone.
     """
-    fields = ", ".join(f"{sql} AS {name}" for name, sql in expressions.items())
-    return F.expr(f"inline(array(struct({fields})))")
+    return rows.select(F.inline(F.array(F.struct("*"))))
 
 
 def named(**expressions: str) -> list[Column]:

@@ -8,32 +8,37 @@ Expressions over all features are built as one SQL text, which the JVM receives
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casewise.functions.expressions import evaluated_once, quoted
+from casewise.functions.expressions import computed_once, quoted
 
 CASE_MARKER = -1
 
 
-def sparse_arrays(columns: Sequence[str]) -> Column:
-    """``feature_indices`` and ``feature_values`` of the cells that are not 0, nulls included."""
-    cells = [quoted(name) for name in columns]
-    positions = [f"if({cell} = 0, -1, {position})" for position, cell in enumerate(cells)]
-    return evaluated_once(
-        feature_indices=f"array_remove(array({', '.join(positions)}), -1)",
-        feature_values=f"array_remove(array({', '.join(cells)}), 0)",
+def to_sparse(table: DataFrame, leading: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """The ``leading`` columns, and the sparse arrays of the cells that are not 0, nulls included."""
+    cells = [quoted(name) for name in features]
+    positions = [f"if({cell} <=> 0, -1, {position})" for position, cell in enumerate(cells)]
+    sparse = table.selectExpr(
+        *map(quoted, leading),
+        f"array_remove(array({', '.join(positions)}), -1) AS feature_indices",
+        f"array_remove(array({', '.join(cells)}), 0) AS feature_values",
     )
+    return computed_once(sparse)
 
 
-def wide_columns(names_by_position: Mapping[int, str]) -> list[str]:
-    """SQL for one column per given feature, 0 where the sparse arrays leave it out."""
-    return [
-        f"coalesce(get(feature_values, int(array_position(feature_indices, {position})) - 1), 0)"
-        f" AS {quoted(name)}"
-        for position, name in names_by_position.items()
-    ]
+def to_wide(rows: DataFrame, leading: Sequence[str], names: Mapping[int, str]) -> DataFrame:
+    """The ``leading`` columns, and a column for each named position, 0 where it is left out."""
+    ends = f"array_append(feature_indices, {max(names, default=0) + 1})"
+    zeros_before = "array_repeat(0, no - coalesce(get(feature_indices, place - 1), -1) - 1)"
+    dense = f"""flatten(transform({ends}, (no, place) ->
+        array_append({zeros_before}, get(feature_values, place))
+    )) AS dense"""
+    cells = [f"get(dense, {no}) AS {quoted(name)}" for no, name in names.items()]
+    kept = [quoted(name) for name in leading]
+    return rows.selectExpr(*kept, dense).selectExpr(*kept, *cells)
 
 
 def feature_cells() -> Column:
@@ -55,11 +60,19 @@ def marked_feature_cells() -> Column:
     )
 
 
-def ml_vector(size: int) -> Column:
-    """The sparse arrays as an MLlib sparse vector, built in the JVM from its stored layout."""
-    stored = F.expr(
-        f"""to_json(named_struct('vector', named_struct(
-            'type', 0, 'size', {size}, 'indices', feature_indices, 'values', feature_values
-        )))"""
+def stored_vector(size: int) -> Column:
+    """The sparse arrays in the layout in which Spark stores an MLlib sparse vector."""
+    return F.expr(
+        f"""named_struct(
+            'type', 0Y,
+            'size', {size},
+            'indices', feature_indices,
+            'values', cast(feature_values AS array<double>)
+        )"""
     )
+
+
+def ml_vector(size: int) -> Column:
+    """The sparse arrays as an MLlib vector. Only a reader can make one without leaving the JVM."""
+    stored = F.to_json(F.struct(stored_vector(size).alias("vector")))
     return F.from_json(stored, StructType().add("vector", VectorUDT()))["vector"]

@@ -3,23 +3,26 @@
 import numpy as np
 from pyspark.sql import DataFrame
 
-from casewise.operators.classes import TOP_CLASSES, PreparedCases
-from casewise.operators.metrics import confusion_counts
-from casewise.sources.storage import local_table
+from casewise.operators.evaluation.metrics import confusion_counts
+from casewise.operators.preparation.classes import PreparedCases
+from casewise.storage import local_table
 
 
 def tally_answers(prepared: PreparedCases, predictions: DataFrame | None) -> np.ndarray:
-    """The confusion matrix of ``class_index`` by ``predicted_index``, at least ten classes wide."""
-    class_count = len(prepared.classes)
-    matrix = np.zeros((class_count, max(class_count, TOP_CLASSES)), np.int64)
+    """The confusion matrix of ``class_index`` by ``predicted_index``; zeros without predictions."""
+    matrix = np.zeros((len(prepared.classes), len(prepared.classes)), np.int64)
     if predictions is not None:
         for cell in confusion_counts(predictions, "class_index", "predicted_index").collect():
             matrix[cell.actual, cell.predicted] = cell.cases
     return matrix
 
 
-def class_report(prepared: PreparedCases, matrix: np.ndarray) -> DataFrame:
-    """Each class with its row counts and, as ``predicted``, its row of the confusion matrix."""
+def class_report(prepared: PreparedCases, matrix: np.ndarray, width: int) -> DataFrame:
+    """Each class with its row counts and, as ``predicted``, its row of the confusion matrix.
+
+    That row has ``width`` counts, however few classes the data holds.
+    """
+    matrix = np.pad(matrix, [(0, 0), (0, width - len(matrix))])
     rows = [
         (no, kept.disease, kept.train_rows, kept.test_rows, matrix[no].tolist())
         for no, kept in enumerate(prepared.classes)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewise.functions.expressions import named, sums
-from casewise.operators.roc import area_under_roc
+from casewise.operators.evaluation.roc import area_under_roc
 
 METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "roc_auc")
 
@@ -101,7 +101,7 @@ def summary_metrics(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
     ``roc_auc`` takes the predicted index for a score and every class above 0 for positive. It is
     what a binary evaluator reports when given class numbers, and depends on the numbering; prefer
-    :func:`casewise.operators.roc.one_vs_rest_auc` where there are real scores.
+    :func:`casewise.operators.evaluation.roc.one_vs_rest_auc` where there are real scores.
     """
     classes = class_metrics(counts, by).selectExpr(
         *by,

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from casewise.functions.batches import matrix_to_lists
 from casewise.functions.expressions import named
-from casewise.operators.metrics import accuracy_and_f1
-from casewise.operators.splitting import SEED
+from casewise.operators.evaluation.metrics import accuracy_and_f1
+from casewise.recipe import STANDARD
 
 # With this many resamples, a bound's own error is about an eighth of the metric's deviation.
 RESAMPLES = 500
@@ -20,7 +20,7 @@ STABLE_DECIMALS = 12
 
 
 def bootstrap_intervals(
-    counts: DataFrame, by: Sequence[str], resamples: int = RESAMPLES, seed: int = SEED
+    counts: DataFrame, by: Sequence[str], resamples: int = RESAMPLES, seed: int = STANDARD.seed
 ) -> DataFrame:
     """95% intervals of accuracy and weighted F1 from confusion counts, by the Poisson bootstrap.
 

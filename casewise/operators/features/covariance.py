@@ -14,8 +14,8 @@ import pyarrow as pa
 
 from casewise.functions.batches import dense_rows, slices
 from casewise.functions.expressions import sums
-from casewise.operators.cases import Cases
-from casewise.operators.scoring import LinearModel
+from casewise.operators.models.scoring import LinearModel
+from casewise.operators.preparation.cases import Cases
 
 
 @dataclass(frozen=True)

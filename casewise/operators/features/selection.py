@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from casewise.functions.expressions import named, sums
 from casewise.functions.sparse import CASE_MARKER, feature_cells, marked_feature_cells
-from casewise.operators.cases import Cases
-from casewise.operators.classes import PreparedCases
-from casewise.sources.storage import materialize
+from casewise.operators.preparation.cases import Cases
+from casewise.operators.preparation.classes import PreparedCases
+from casewise.storage import materialize
 
 # Scores this close count as equal, and the feature that comes first in the table wins.
 CHI_SQUARE_DECIMALS = 6

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewise.functions.expressions import named
-from casewise.operators.cases import Cases
-from casewise.operators.classes import class_counts
+from casewise.operators.preparation.cases import Cases
+from casewise.operators.preparation.classes import class_counts
 
 # 2^14 registers give a relative standard error of 0.8%.
 HLL_PRECISION = 14

@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 
 from casewise.functions.expressions import name_at, named
 from casewise.functions.sparse import CASE_MARKER, marked_feature_cells
-from casewise.operators.cases import Cases
-from casewise.operators.classes import TOP_CLASSES, PreparedCases, commonest
-from casewise.operators.scoring import LinearModel
-
-# Laplace smoothing, added to every class count and every feature sum.
-SMOOTHING = 1.0
+from casewise.operators.models.scoring import LinearModel
+from casewise.operators.preparation.cases import Cases
+from casewise.operators.preparation.classes import PreparedCases, commonest
+from casewise.recipe import STANDARD
 
 
 def feature_sums(rows: DataFrame, by: Sequence[str], trains: str = "true") -> DataFrame:
@@ -77,7 +75,7 @@ class ClassSums:
         return ClassSums(self.rows - other.rows, self.sums - other.sums)
 
     def model(
-        self, smoothing: float = SMOOTHING, features: Sequence[int] | None = None
+        self, smoothing: float = STANDARD.smoothing, features: Sequence[int] | None = None
     ) -> LinearModel:
         """The model over the classes that have rows, using all features or just the given ones."""
         if (self.sums < 0).any():
@@ -117,16 +115,16 @@ def fold_sums(prepared: PreparedCases, folded: DataFrame, folds: int) -> list[Cl
     return [whole - fold for fold in own]
 
 
-def top_class_sums(
-    clean: Cases, trains: str = "true", limit: int = TOP_CLASSES
-) -> tuple[list[str], ClassSums]:
+def top_class_sums(clean: Cases, limit: int, trains: str = "true") -> tuple[list[str], ClassSums]:
     """The commonest diseases and their totals, trimming after the aggregation to scan only once."""
     totals = commonest(disease_totals(clean.rows, trains), limit)
     sums = ClassSums.from_totals(enumerate(totals), len(totals), len(clean.features))
     return [total.disease for total in totals], sums
 
 
-def model_table(totals: DataFrame, feature_count: int, smoothing: float = SMOOTHING) -> DataFrame:
+def model_table(
+    totals: DataFrame, feature_count: int, smoothing: float = STANDARD.smoothing
+) -> DataFrame:
     """Class totals of any number of classes, with their ``intercept`` and ``weights``."""
     return _with_normalisers(totals, feature_count, smoothing).selectExpr(
         *totals.columns,
@@ -138,7 +136,7 @@ def model_table(totals: DataFrame, feature_count: int, smoothing: float = SMOOTH
 
 
 def parameter_table(
-    totals: DataFrame, features: Sequence[str], smoothing: float = SMOOTHING
+    totals: DataFrame, features: Sequence[str], smoothing: float = STANDARD.smoothing
 ) -> DataFrame:
     """One row of parameters per disease and feature that occurs in it."""
     return (

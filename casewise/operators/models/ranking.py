@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from casewise.functions.batches import lists_to_matrix, slices
-from casewise.operators.cases import Cases
-from casewise.operators.scoring import LinearModel, best_class, log_sum_exp
+from casewise.operators.models.scoring import LinearModel, best_class, log_sum_exp
+from casewise.operators.preparation.cases import Cases
 
 # The most weights (64 MB) and about the most cases that one task holds at a time.
 BLOCK_WEIGHTS = 8_000_000

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewise.functions.batches import matrix_to_lists, slices, sparse_product
+from casewise.functions.batches import FeatureCells, cells_by_feature, matrix_to_lists, slices
 
 # Sums of the same terms in another order differ in their last bits. Log scores this close count as
 # equal, and the lowest class wins.
@@ -28,8 +28,14 @@ class LinearModel:
     weights: np.ndarray
 
     def scores(self, cases: pa.RecordBatch) -> np.ndarray:
-        product = sparse_product(cases["feature_indices"], cases["feature_values"], self.weights)
-        return np.add(product, self.intercepts, out=product)
+        return self.scores_of_cells(cells_by_feature(cases), cases.num_rows)
+
+    def scores_of_cells(self, cells: Sequence[FeatureCells], case_count: int) -> np.ndarray:
+        """Terms are added in feature order, so equal cases get equal bits in whatever batch."""
+        scores = np.tile(self.intercepts, (case_count, 1))
+        for feature_no, rows, values in cells:
+            scores[rows] += values[:, None] * self.weights[feature_no]
+        return scores
 
     def sliced_scores(self, cases: pa.StructArray) -> Iterator[np.ndarray]:
         batch = pa.RecordBatch.from_struct_array(cases)

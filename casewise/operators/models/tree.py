@@ -10,16 +10,17 @@ from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionT
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from casewise.functions.sparse import ml_vector
-from casewise.operators.classes import PreparedCases
-from casewise.operators.training_set import weighted_patterns
-from casewise.sources.storage import scratch_folder
-
-MAX_DEPTH = 5
+from casewise.operators.models.training_set import distinct_cases, mllib_training_set
+from casewise.operators.preparation.classes import PreparedCases
+from casewise.storage import scratch_folder
 
 # MLlib looks for thresholds in about MAX_BINS squared rows, and keeps only as many bins as a
 # feature has values. A high limit thus costs symptom data nothing and overlooks no rare symptom.
 MAX_BINS = 4096
 
+# Training rows below which another task costs more than it saves.
+CASES_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class Node:
@@ -50,6 +51,10 @@ class Node:
     def correct_rows(self) -> int:
         return max(self.class_rows)
 
+    @property
+    def confidence(self) -> float:
+        return self.correct_rows / self.rows
+
     @property
     def predicted_index(self) -> int:
         return self.class_rows.index(self.correct_rows)
@@ -103,7 +108,7 @@ class Tree:
         return max(split.rows * split.impurity - after, 0.0)
 
 
-def fit_tree(prepared: PreparedCases, max_depth: int = MAX_DEPTH) -> Tree:
+def fit_tree(prepared: PreparedCases, max_depth: int) -> Tree:
     """Grow a tree on the training rows, of which there must be some."""
     learner = DecisionTreeClassifier(
         maxDepth=max_depth,
@@ -115,8 +120,9 @@ def fit_tree(prepared: PreparedCases, max_depth: int = MAX_DEPTH) -> Tree:
         rawPredictionCol="",
         seed=0,
     )
-    patterns = weighted_patterns(prepared.train, len(prepared.classes), len(prepared.features))
-    return Tree(patterns.sparkSession, learner.fit(patterns))
+    cases = distinct_cases(prepared.train, prepared.train_rows // CASES_PER_TASK + 1)
+    training_set = mllib_training_set(cases, len(prepared.classes), len(prepared.features))
+    return Tree(cases.sparkSession, learner.fit(training_set))
 
 
 _SAVED_NODE = (

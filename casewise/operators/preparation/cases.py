@@ -7,13 +7,17 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from casewise.functions.expressions import quoted
-from casewise.functions.sparse import sparse_arrays, wide_columns
-from casewise.operators.splitting import split_by_key
-from casewise.sources.storage import materialize
+from casewise.functions.sparse import to_sparse, to_wide
+from casewise.functions.text import distinct_plain_names
+from casewise.operators.preparation.splitting import split_by_key
+from casewise.recipe import STANDARD, Recipe
+from casewise.storage import materialize, on_all_cores
 
-IS_COMPLETE = "disease IS NOT NULL AND forall(feature_values, value -> value IS NOT NULL)"
-IS_MEASURED = "forall(feature_values, value -> (value > 0) IS TRUE)"
+# No listed value is 0, so looking for one gives false, or null if a value is null.
+_HAS_NO_NULL = "array_contains(feature_values, 0) IS NOT NULL"
+
+IS_COMPLETE = f"disease IS NOT NULL AND {_HAS_NO_NULL}"
+IS_MEASURED = f"{_HAS_NO_NULL} AND (array_min(feature_values) < 0) IS NOT TRUE"
 IS_CLEAN = f"disease IS NOT NULL AND {IS_MEASURED}"
 
 
@@ -34,7 +38,7 @@ class Cases:
         """Every row of a table with one column per feature. Null and negative cells are kept."""
         if {key, "disease"} & set(features):
             raise ValueError("the key and the disease cannot be features")
-        return cls(table.select(key, "disease", sparse_arrays(features)), key, tuple(features))
+        return cls(to_sparse(table, [key, "disease"], features), key, tuple(features))
 
     def complete(self) -> Cases:
         """The cases with a disease and no null feature."""
@@ -53,16 +57,24 @@ class Cases:
         ones = "array_repeat(1, size(feature_indices)) AS feature_values"
         return replace(self, rows=self.rows.drop("feature_values").selectExpr("*", ones))
 
-    def split(self) -> Cases:
+    def with_plain_names(self) -> Cases:
+        """The same cases with feature names that hold only letters, digits and underscores."""
+        names = distinct_plain_names(self.features, reserved=[self.key, "disease"])
+        return replace(self, features=tuple(names))
+
+    def split(self, recipe: Recipe = STANDARD) -> Cases:
         """The cases with ``split_bucket`` and ``split_name``, decided by their key."""
-        return replace(self, rows=split_by_key(self.rows, self.key))
+        return replace(self, rows=split_by_key(self.rows, self.key, recipe))
 
     def materialized(self) -> Cases:
         """The same cases read from a compact scratch table, for work that takes several passes."""
         return replace(self, rows=materialize(self.rows))
 
     def to_wide(self, *leading: str, positions: Iterable[int] | None = None) -> DataFrame:
-        """The ``leading`` columns, then one column for each feature or each given position."""
+        """The ``leading`` columns, then one column for each feature or each given position.
+
+        Meant for stored cases, which grow some fifty-fold here and are spread out beforehand.
+        """
         chosen = range(len(self.features)) if positions is None else positions
         names = {position: self.features[position] for position in chosen}
-        return self.rows.selectExpr(*map(quoted, leading), *wide_columns(names))
+        return to_wide(on_all_cores(self.rows), leading, names)

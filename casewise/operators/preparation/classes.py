@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from casewise.functions.expressions import constant_array, named
-from casewise.operators.cases import Cases
 from casewise.operators.joins import look_up
+from casewise.operators.preparation.cases import Cases
+from casewise.operators.preparation.splitting import IS_TEST, IS_TRAIN, split_by_key
 from casewise.operators.running_totals import running_totals
-from casewise.operators.splitting import IS_TEST, IS_TRAIN, split_by_key
-from casewise.sources.storage import materialize
-
-TOP_CLASSES = 10
+from casewise.recipe import STANDARD, Recipe
+from casewise.storage import materialize
 
 
 def class_counts(rows: DataFrame, **also: str) -> DataFrame:
@@ -28,7 +27,7 @@ def class_counts(rows: DataFrame, **also: str) -> DataFrame:
     return labelled.groupBy("disease").agg(*named(case_count="count(*)", **also))
 
 
-def commonest(counts: DataFrame, limit: int = TOP_CLASSES) -> list[Row]:
+def commonest(counts: DataFrame, limit: int) -> list[Row]:
     """The rows of the ``limit`` diseases with the highest ``case_count``, in class order."""
     return counts.orderBy(F.desc("case_count"), "disease").take(limit)
 
@@ -95,18 +94,18 @@ class PreparedCases(Cases):
         return self.train_rows > 0 and self.test_rows > 0
 
 
-def prepare(clean: Cases, class_limit: int = TOP_CLASSES) -> PreparedCases:
+def prepare(clean: Cases, recipe: Recipe = STANDARD) -> PreparedCases:
     """Trim clean cases to the commonest diseases, number those without gaps and split by key.
 
     Classes are counted after cleaning and numbered after trimming. The source is read once; all
     later passes read a scratch table of the sparse cases.
     """
     essentials = clean.rows.select(clean.key, "disease", "feature_indices", "feature_values")
-    rows = materialize(split_by_key(essentials, clean.key))
+    rows = materialize(split_by_key(essentials, clean.key, recipe))
     counts = class_counts(rows, train_rows=f"count_if({IS_TRAIN})")
     classes = tuple(
         KeptClass(row.disease, row.train_rows, row.case_count - row.train_rows)
-        for row in commonest(counts, class_limit)
+        for row in commonest(counts, recipe.class_limit)
     )
     kept = keep_classes(rows, [kept.disease for kept in classes])
     return PreparedCases(kept, clean.key, clean.features, classes)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from casewise.functions.expressions import named
 from casewise.functions.text import symptom_term
-from casewise.operators.cases import Cases
-from casewise.sources.storage import local_table
+from casewise.operators.preparation.cases import Cases
+from casewise.storage import local_table
 
 # A catalog row stands for a column of a table, so a longer catalog is a mistake.
 MAX_CATALOG_ROWS = 100_000

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from casewise.functions.expressions import named
 from casewise.functions.text import plain_name
-from casewise.operators.csv_parsing import DECIMAL, with_fields
-from casewise.sources.storage import local_table
+from casewise.operators.preparation.csv_parsing import DECIMAL, with_fields
+from casewise.storage import local_table
 
 # From narrowest to widest. A column takes the widest type among its values.
 TYPES = ("int", "bigint", "double", "string")
@@ -29,10 +29,10 @@ def infer_columns(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     Equal texts of a column are counted first, so each is tested once. Field 0 is the label and
     never a feature, whatever its type.
     """
-    same_width = f"if(field_count = {len(header)}, fields, NULL)"
+    same_width = f"if(field_count = {len(header)}, arrays_zip(field_nos, texts), NULL)"
     summaries = (
         with_fields(lines.where("line_no <> 1"), skip_decimal_zeros=False)
-        .selectExpr(f"inline({same_width})")
+        .selectExpr(f"inline({same_width}) AS (no, text)")
         .groupBy("no", "text")
         .agg(*named(cells="count(*)"))
         .groupBy("no")

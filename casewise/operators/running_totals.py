@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewise.functions.expressions import named
-from casewise.sources.storage import materialize
+from casewise.storage import materialize
 
+MIN_RANGE_ROWS = 5_000
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 16_384
 SAMPLES_PER_RANGE = 16
@@ -25,12 +26,15 @@ def with_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     the work is spread, never its result, and a retried task finds the same ranges.
     """
     rows = materialize(rows)
+    row_count = rows.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(RANGES_PER_PARTITION * partitions, MAX_RANGES)
-    key = "struct(" + ", ".join(f"{sql} AS k{no}" for no, sql in enumerate(order)) + ")"
+    ranges = min(row_count // MIN_RANGE_ROWS, RANGES_PER_PARTITION * partitions, MAX_RANGES)
+    if ranges <= 1:
+        return rows.withColumn("range_no", F.lit(0))
 
+    key = "struct(" + ", ".join(f"{sql} AS k{no}" for no, sql in enumerate(order)) + ")"
     keys = rows.selectExpr(f"{key} AS sort_key")
-    fraction = min(1.0, SAMPLES_PER_RANGE * ranges / max(rows.count(), 1))
+    fraction = min(1.0, SAMPLES_PER_RANGE * ranges / row_count)
     every_few = f"(key, no) -> no % {SAMPLES_PER_RANGE} = {SAMPLES_PER_RANGE - 1}"
     (sampled,) = (
         keys.sample(fraction, seed=0)

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.functions.expressions import name_at, named
-from casewise.operators import naive_bayes, roc
-from casewise.operators.classes import PreparedCases, index_classes
-from casewise.operators.metrics import BEST_DECIMALS
-from casewise.operators.ranking import likeliest_classes
-from casewise.operators.scoring import count_correct, with_probabilities
-from casewise.operators.splitting import IS_TEST, IS_TRAIN
-from casewise.plans.inputs import clean_cases, top_ten_cases
-from casewise.sources.storage import local_table, materialize, output_folder
+from casewise.operators.evaluation import roc
+from casewise.operators.evaluation.metrics import BEST_DECIMALS
+from casewise.operators.models import naive_bayes
+from casewise.operators.models.ranking import likeliest_classes
+from casewise.operators.models.scoring import count_correct, with_probabilities
+from casewise.operators.preparation.classes import PreparedCases, index_classes
+from casewise.operators.preparation.splitting import IS_TEST, IS_TRAIN
+from casewise.plans.inputs import clean_cases, kept_cases
+from casewise.recipe import STANDARD, Recipe
+from casewise.storage import local_table, materialize, output_folder
 
 FOLDS = 5
 SMOOTHING_CHOICES = (0.1, 1.0, 10.0)
@@ -24,12 +26,12 @@ SCORE_DECIMALS = 9
 
 
 def naive_bayes_parameters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
 ) -> DataFrame:
-    """The ten-disease model as a table of priors and likelihoods. Writes it as ``parameters``."""
-    cases = clean_cases(spark, data_dir).split()
-    diseases, totals = naive_bayes.top_class_sums(cases, trains=IS_TRAIN)
-    model = totals.model()
+    """The model as a table of priors and likelihoods. Writes it as ``parameters``."""
+    cases = clean_cases(spark, data_dir).split(recipe)
+    diseases, totals = naive_bayes.top_class_sums(cases, recipe.class_limit, trains=IS_TRAIN)
+    model = totals.model(recipe.smoothing)
     rows = [
         (no, name, disease, int(totals.rows[no]), int(feature_sum), model.intercepts[no], weight)
         for no, disease in enumerate(diseases)
@@ -47,10 +49,12 @@ def naive_bayes_parameters(
     return (output_folder(spark, output_dir) / "parameters").write(table)
 
 
-def naive_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def naive_bayes_predictions(
+    spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD
+) -> DataFrame:
     """Each held-out case's predicted disease, with its probability and that of the true one."""
-    kept = top_ten_cases(spark, data_dir)
-    return _test_posteriors(kept).select(
+    kept = kept_cases(spark, data_dir, recipe)
+    return _test_posteriors(kept, recipe).select(
         "case_id",
         "class_index",
         "predicted_index",
@@ -62,12 +66,14 @@ def naive_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def naive_bayes_class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def naive_bayes_class_auc(
+    spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD
+) -> DataFrame:
     """A proper multiclass ROC-AUC: each disease against the rest, scored by its probability."""
-    kept = top_ten_cases(spark, data_dir)
+    kept = kept_cases(spark, data_dir, recipe)
     if kept.train_rows:
         scores = f"transform(probabilities, p -> round(p, {SCORE_DECIMALS}))"
-        scored = _test_posteriors(kept).withColumn("scores", F.expr(scores))
+        scored = _test_posteriors(kept, recipe).withColumn("scores", F.expr(scores))
     else:
         scored = kept.test.withColumn("scores", F.array_repeat(F.lit(0.0), len(kept.classes)))
     areas = roc.one_vs_rest_auc(roc.score_counts(scored, "class_index", "scores"))
@@ -85,12 +91,14 @@ def naive_bayes_class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def naive_bayes_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def naive_bayes_cross_validation(
+    spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD
+) -> DataFrame:
     """Choose the smoothing by five-fold cross-validation.
 
     The fifteen models come from one aggregation and are tested in one more pass.
     """
-    kept = top_ten_cases(spark, data_dir)
+    kept = kept_cases(spark, data_dir, recipe)
     folded = kept.rows.selectExpr("*", f"split_bucket % {FOLDS} AS fold_no")
     training = naive_bayes.fold_sums(kept, folded, FOLDS)
     trials = [
@@ -116,14 +124,16 @@ def naive_bayes_cross_validation(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def naive_bayes_all_diseases(spark: SparkSession, data_dir: str) -> DataFrame:
+def naive_bayes_all_diseases(
+    spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD
+) -> DataFrame:
     """Train on every disease, and show how each fares and what it is mostly mistaken for.
 
     Nothing here assumes few diseases: the index, the model and the tallies all stay tables.
     """
-    cases = clean_cases(spark, data_dir).split().materialized()
+    cases = clean_cases(spark, data_dir).split(recipe).materialized()
     classes = materialize(index_classes(naive_bayes.disease_totals(cases.rows, trains=IS_TRAIN)))
-    model = naive_bayes.model_table(classes, len(cases.features))
+    model = naive_bayes.model_table(classes, len(cases.features), recipe.smoothing)
     test = replace(cases, rows=cases.rows.where(IS_TEST))
     answers = likeliest_classes(test, model, tie_order="class_index", keep=["disease"])
 
@@ -159,7 +169,7 @@ def naive_bayes_all_diseases(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.limit(0) if model.isEmpty() else report
 
 
-def _test_posteriors(kept: PreparedCases) -> DataFrame:
+def _test_posteriors(kept: PreparedCases, recipe: Recipe) -> DataFrame:
     """The test rows with the trained model's answers, or none if nothing trains."""
     test = kept.test if kept.train_rows else kept.test.limit(0)
-    return with_probabilities(test, naive_bayes.training_sums(kept).model())
+    return with_probabilities(test, naive_bayes.training_sums(kept).model(recipe.smoothing))

@@ -1,4 +1,4 @@
-"""Whole jobs: from a raw CSV export to a tested classifier of the ten commonest diseases.
+"""Whole jobs: from a raw CSV export to a tested classifier of the commonest diseases.
 
 All share one front half. The stray column is dropped, unusable lines are set aside, the rest is
 trimmed, indexed and split by ``line_id``. Models see training rows only, and never the label.
@@ -6,64 +6,75 @@ trimmed, indexed and split by ``line_id``. Models see training rows only, and ne
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.operators.classes import PreparedCases, prepare
-from casewise.operators.holdout import class_report, tally_answers
-from casewise.operators.logistic import HEAVY_PENALTY, SHORT_FIT_ITERATIONS, LogisticTrainer
-from casewise.operators.metrics import METRICS, mark_best, summary_metrics
-from casewise.operators.naive_bayes import training_sums
-from casewise.operators.scoring import with_prediction
-from casewise.operators.training_set import fit_each
-from casewise.operators.tree import fit_tree
+from casewise.operators.evaluation.holdout import class_report, tally_answers
+from casewise.operators.evaluation.metrics import METRICS, mark_best, summary_metrics
+from casewise.operators.models.logistic import LogisticTrainer, Penalty
+from casewise.operators.models.naive_bayes import training_sums
+from casewise.operators.models.scoring import with_prediction
+from casewise.operators.models.tree import fit_tree
+from casewise.operators.preparation.classes import PreparedCases, prepare
+from casewise.recipe import STANDARD, Recipe
+from casewise.session import side_by_side
 from casewise.sources.exports import Export, read_export_files, read_export_table
-from casewise.sources.storage import Folder, local_table, output_folder
+from casewise.storage import Folder, local_table, materialize, output_folder
 
 
-def naive_bayes_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and test multinomial naive Bayes, with smoothing 1, on ``case_lines``."""
+def naive_bayes_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
+) -> DataFrame:
+    """Train and test multinomial naive Bayes on ``case_lines``."""
     export = read_export_table(spark, data_dir, header_names=False)
-    return classify_export(export, "naive_bayes", output_folder(spark, output_dir))
+    return classify_export(export, "naive_bayes", output_folder(spark, output_dir), recipe)
 
 
 def decision_tree_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
 ) -> DataFrame:
-    """Train and test a Gini tree of depth 5 on ``case_lines``."""
+    """Train and test a Gini decision tree on ``case_lines``."""
     export = read_export_table(spark, data_dir, header_names=False)
-    return classify_export(export, "decision_tree", output_folder(spark, output_dir))
+    return classify_export(export, "decision_tree", output_folder(spark, output_dir), recipe)
 
 
 def logistic_regression_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
 ) -> DataFrame:
-    """Train for ten iterations and test an elastic-net logistic model on ``case_lines``."""
+    """Train, for a few iterations, and test an elastic-net logistic model on ``case_lines``."""
     export = read_export_table(spark, data_dir, header_names=False)
-    return classify_export(export, "logistic_regression", output_folder(spark, output_dir))
+    return classify_export(export, "logistic_regression", output_folder(spark, output_dir), recipe)
 
 
 def model_comparison_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
 ) -> DataFrame:
     """Train all three classifiers on one split of ``case_lines`` and name the best."""
     export = read_export_table(spark, data_dir, header_names=False)
-    return compare_on_export(export, output_folder(spark, output_dir))
+    return compare_on_export(export, output_folder(spark, output_dir), recipe)
 
 
 def classify_csv_files(
-    spark: SparkSession, path: str, output_dir: str | None = None, model_name: str = "naive_bayes"
+    spark: SparkSession,
+    path: str,
+    output_dir: str | None = None,
+    model_name: str = "naive_bayes",
+    recipe: Recipe = STANDARD,
 ) -> DataFrame:
     """Train and test one of the ``CLASSIFIERS`` on CSV files with a header."""
     export = read_export_files(spark, path)
-    return classify_export(export, model_name, output_folder(spark, output_dir))
+    return classify_export(export, model_name, output_folder(spark, output_dir), recipe)
 
 
-def compare_csv_files(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+def compare_csv_files(
+    spark: SparkSession, path: str, output_dir: str | None = None, recipe: Recipe = STANDARD
+) -> DataFrame:
     """Train all three classifiers on one split of CSV files with a header and name the best."""
-    return compare_on_export(read_export_files(spark, path), output_folder(spark, output_dir))
+    export = read_export_files(spark, path)
+    return compare_on_export(export, output_folder(spark, output_dir), recipe)
 
 
 @dataclass(frozen=True)
@@ -74,56 +85,60 @@ class Trial:
     objective: float | None = None
 
 
-def _try_naive_bayes(prepared: PreparedCases) -> Trial:
-    model = training_sums(prepared).model()
+def _try_naive_bayes(prepared: PreparedCases, recipe: Recipe) -> Trial:
+    model = training_sums(prepared).model(recipe.smoothing)
     return Trial(tally_answers(prepared, with_prediction(prepared.test, model)))
 
 
-def _try_decision_tree(prepared: PreparedCases) -> Trial:
-    return Trial(tally_answers(prepared, fit_tree(prepared).predict(prepared.test)))
+def _try_decision_tree(prepared: PreparedCases, recipe: Recipe) -> Trial:
+    tree = fit_tree(prepared, recipe.max_depth)
+    return Trial(tally_answers(prepared, tree.predict(prepared.test)))
 
 
-def _try_logistic_regression(prepared: PreparedCases) -> Trial:
-    fit = LogisticTrainer(prepared).fit(HEAVY_PENALTY, SHORT_FIT_ITERATIONS)
+def _try_logistic_regression(prepared: PreparedCases, recipe: Recipe) -> Trial:
+    fit = LogisticTrainer(prepared).fit(Penalty.of(recipe), recipe.max_iterations)
     return Trial(tally_answers(prepared, with_prediction(prepared.test, fit.model)), fit.objective)
 
 
-CLASSIFIERS: dict[str, Callable[[PreparedCases], Trial]] = {
+CLASSIFIERS: dict[str, Callable[[PreparedCases, Recipe], Trial]] = {
     "naive_bayes": _try_naive_bayes,
     "decision_tree": _try_decision_tree,
     "logistic_regression": _try_logistic_regression,
 }
 
 
-def classify_export(export: Export, model_name: str, output: Folder) -> DataFrame:
+def classify_export(
+    export: Export, model_name: str, output: Folder, recipe: Recipe = STANDARD
+) -> DataFrame:
     """One row per kept disease: its row of the confusion matrix, and the overall metrics.
 
     The logistic model also reports the ``objective`` that it reached. There are no rows if nothing
     trains. Writes ``metrics`` and ``confusion_matrix``.
     """
     train_and_test = CLASSIFIERS[model_name]
-    prepared = prepare(export.cases())
+    prepared = prepare(export.cases(), recipe)
     if prepared.train_rows:
-        trial = train_and_test(prepared)
-        report = class_report(prepared, trial.confusion)
+        trial = train_and_test(prepared, recipe)
+        report = class_report(prepared, trial.confusion, recipe.class_limit)
     else:
         trial = Trial(tally_answers(prepared, None))
-        report = class_report(prepared, trial.confusion).limit(0)
+        report = class_report(prepared, trial.confusion, recipe.class_limit).limit(0)
 
-    (output / "confusion_matrix").write(report)
-    metrics = (output / "metrics").write(_metrics(prepared, {model_name: trial})).first()
-    overall = {name: metrics[name] if metrics else None for name in METRICS}
+    metrics = _metrics(prepared, {model_name: trial})
+    written = output.write_all(confusion_matrix=report, metrics=metrics)["metrics"].first()
+    overall = {name: written[name] if written else None for name in METRICS}
     if model_name == "logistic_regression":
         overall["objective"] = trial.objective
-    return report.withColumns({name: F.lit(value).cast("double") for name, value in overall.items()})
+    return report.withColumns({name: F.lit(each).cast("double") for name, each in overall.items()})
 
 
-def compare_on_export(export: Export, output: Folder) -> DataFrame:
+def compare_on_export(export: Export, output: Folder, recipe: Recipe = STANDARD) -> DataFrame:
     """One row of test metrics per classifier, the best by weighted F1. Writes ``comparison``."""
-    prepared = prepare(export.cases())
+    prepared = prepare(export.cases(), recipe)
     names = list(CLASSIFIERS) if prepared.has_both_sides else []
-    trials = fit_each(output.spark, lambda name: CLASSIFIERS[name](prepared), names)
-    metrics = _metrics(prepared, dict(zip(names, trials, strict=True)))
+    runs = [partial(CLASSIFIERS[name], prepared, recipe) for name in names]
+    trials = dict(zip(names, side_by_side(output.spark, *runs), strict=True))
+    metrics = materialize(_metrics(prepared, trials))
     return (output / "comparison").write(mark_best(metrics, "model_name"))
 
 

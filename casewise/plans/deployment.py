@@ -4,13 +4,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.operators.cases import Cases
-from casewise.operators.classes import prepare
-from casewise.operators.cleaning import cast_to_double, numeric_columns
-from casewise.operators.stock_models import stock_pipeline
+from casewise.operators.models.stock_models import fit_stock_model
+from casewise.operators.preparation.cases import Cases
+from casewise.operators.preparation.classes import prepare
+from casewise.operators.preparation.cleaning import cast_to_double, numeric_columns
+from casewise.recipe import STANDARD, Recipe
 from casewise.sources.exports import read_typed_csv
-from casewise.sources.storage import Folder, output_folder
-from casewise.sources.tables import STRAY_COLUMN, read_table
+from casewise.sources.records import read_records
+from casewise.sources.tables import STRAY_COLUMN
+from casewise.storage import Folder, output_folder
 
 
 def export_mllib_model(
@@ -18,45 +20,47 @@ def export_mllib_model(
     data_dir: str,
     output_dir: str | None = None,
     model_name: str = "naive_bayes",
+    recipe: Recipe = STANDARD,
 ) -> DataFrame:
-    """Save a classifier of the ten commonest diseases in ``case_records`` as ``model``.
+    """Save a classifier of the commonest diseases in ``case_records`` as ``model``.
 
-    Returns the answers that the model, loaded back, gives for the held-out cases.
+    Returns the answers that the model, loaded back, gives for the test cases in ``held_out``.
     """
-    records = read_table(spark, data_dir, "case_records")
-    return export_from_table(records, model_name, output_folder(spark, output_dir))
+    output = output_folder(spark, output_dir)
+    return export_model(read_records(spark, data_dir), model_name, output, recipe)
 
 
 def export_model_from_csv(
-    spark: SparkSession, path: str, output_dir: str | None = None, model_name: str = "naive_bayes"
+    spark: SparkSession,
+    path: str,
+    output_dir: str | None = None,
+    model_name: str = "naive_bayes",
+    recipe: Recipe = STANDARD,
 ) -> DataFrame:
-    """Save a classifier of the ten commonest diseases in CSV files with a header as ``model``.
+    """Save a classifier of the commonest diseases in CSV files of unknown layout as ``model``.
 
-    The first column is the label. All others are cast before incomplete rows are dropped, so a
-    cell that is not a number costs its row and not its column. Rows are numbered as they are read,
-    which makes the split repeatable for the same files and settings only.
+    The first column is the label, and the features are the others that Spark infers to be numeric.
+    Rows are numbered as they are read, which makes the split repeatable for the same files and
+    settings only.
     """
     table = read_typed_csv(spark, path)
-    label, *symptoms = table.columns
-    table = cast_to_double(table, symptoms).withColumnRenamed(label, "disease")
-    table = table.withColumns(
-        {"disease": F.col("disease").cast("string"), "case_id": F.monotonically_increasing_id()}
+    label = table.columns[0]
+    features = numeric_columns(table, exclude=[label, "case_id", "disease", STRAY_COLUMN])
+    table = cast_to_double(table, features).withColumns(
+        {"disease": F.col(label).cast("string"), "case_id": F.monotonically_increasing_id()}
     )
-    return export_from_table(table, model_name, output_folder(spark, output_dir))
+    cases = Cases.from_wide(table, "case_id", features)
+    return export_model(cases, model_name, output_folder(spark, output_dir), recipe)
 
 
-def export_from_table(table: DataFrame, model_name: str, output: Folder) -> DataFrame:
-    """Fit and save a model on the numeric columns of a table with ``case_id`` and ``disease``."""
-    features = numeric_columns(table, exclude=["case_id", "disease", STRAY_COLUMN])
-    kept = prepare(Cases.from_wide(table, "case_id", features).clean())
+def export_model(cases: Cases, model_name: str, output: Folder, recipe: Recipe) -> DataFrame:
+    """Clean, trim and split the cases, save a model, and test it as loaded back."""
+    kept = prepare(cases.clean().with_plain_names(), recipe)
     if not kept.train_rows:
-        return table.limit(0).selectExpr("case_id", "disease", "disease AS predicted_disease")
+        return kept.rows.limit(0).selectExpr(kept.key, "disease", "disease AS predicted_disease")
 
-    train, test = (
-        Cases(side, kept.key, kept.features).to_wide("case_id", "disease")
-        for side in (kept.train, kept.test)
-    )
-    trained = [each.disease for each in kept.classes if each.train_rows]
-    stock_pipeline(model_name, features, trained).fit(train).save((output / "model").path)
-    answers = PipelineModel.load((output / "model").path).transform(test)
-    return answers.select("case_id", "disease", "predicted_disease")
+    path = (output / "model").path
+    fit_stock_model(kept, model_name, recipe).save(path)
+    held_out = Cases(kept.test, kept.key, kept.features).to_wide(kept.key, "disease")
+    answers = PipelineModel.load(path).transform((output / "held_out").write(held_out))
+    return answers.select(kept.key, "disease", "predicted_disease")

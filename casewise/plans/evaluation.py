@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.operators import metrics, roc
-from casewise.operators.uncertainty import bootstrap_intervals, paired_comparison
-from casewise.sources.storage import materialize, output_folder
+from casewise.operators.evaluation import metrics, roc
+from casewise.operators.evaluation.uncertainty import bootstrap_intervals, paired_comparison
 from casewise.sources.tables import read_table
+from casewise.storage import materialize, output_folder
 
 # The tools code diseases from 0 to 9 and log one score for each.
 TOOL_CLASSES = 10

@@ -4,19 +4,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from casewise.operators.cases import Cases
-from casewise.operators.covariance import feature_moments, leading_components
-from casewise.operators.naive_bayes import top_class_sums, training_sums
-from casewise.operators.scoring import count_correct, linear_map
-from casewise.operators.selection import (
+from casewise.operators.features.covariance import feature_moments, leading_components
+from casewise.operators.features.selection import (
     find_redundant,
     impurity_mass,
     rank_by_chi_square,
     select_greedily,
 )
-from casewise.plans.inputs import clean_cases, top_ten_cases
-from casewise.sources.storage import local_table, output_folder
-from casewise.sources.tables import read_table, symptom_columns
+from casewise.operators.models.naive_bayes import top_class_sums, training_sums
+from casewise.operators.models.scoring import count_correct, linear_map
+from casewise.plans.inputs import clean_cases, kept_cases
+from casewise.recipe import STANDARD, Recipe
+from casewise.sources.records import read_records
+from casewise.storage import local_table, output_folder
 
 SELECTED_FEATURES = 50
 GREEDY_FEATURES = 10
@@ -25,13 +25,13 @@ SUBSET_SIZES = (10, 25, 50, 100)
 
 
 def chi_square_selection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
 ) -> DataFrame:
-    """Rank the symptoms by their dependence on the ten commonest diseases and select fifty.
+    """Rank the symptoms by their dependence on the commonest diseases and select fifty.
 
     Writes ``selected_cases``: the cases of those diseases with only the selected features.
     """
-    kept = top_ten_cases(spark, data_dir)
+    kept = kept_cases(spark, data_dir, recipe)
     class_rows = [each.train_rows + each.test_rows for each in kept.classes]
     ranked = rank_by_chi_square(kept.rows, class_rows, len(kept.features)) if class_rows else []
 
@@ -48,12 +48,14 @@ def chi_square_selection(
     )
 
 
-def selected_features_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+def selected_features_naive_bayes(
+    spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD
+) -> DataFrame:
     """What selection costs: test accuracy on the best 10, 25, 50, 100 and all symptoms.
 
     Symptoms are ranked on the training rows alone. All models are tested in one pass.
     """
-    kept = top_ten_cases(spark, data_dir)
+    kept = kept_cases(spark, data_dir, recipe)
     results = []
     if kept.has_both_sides:
         class_rows = [each.train_rows for each in kept.classes]
@@ -61,16 +63,17 @@ def selected_features_naive_bayes(spark: SparkSession, data_dir: str) -> DataFra
         best_first = [score.feature_no for score in ranked]
         sizes = [*(size for size in SUBSET_SIZES if size < len(ranked)), len(ranked)]
         sums = training_sums(kept)
-        counts = count_correct(kept.test, [sums.model(features=best_first[:n]) for n in sizes])
-        results = [(sizes[row.model_no], row.test_rows, row.correct_rows) for row in counts.collect()]
+        models = [sums.model(recipe.smoothing, best_first[:size]) for size in sizes]
+        counts = count_correct(kept.test, models).collect()
+        results = [(sizes[row.model_no], row.test_rows, row.correct_rows) for row in counts]
     table = local_table(spark, results, "feature_count int, test_rows bigint, correct_rows bigint")
     return table.selectExpr("*", "correct_rows / test_rows AS accuracy")
 
 
-def gini_split_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well asking for each symptom's presence alone separates the ten commonest diseases."""
+def gini_split_gains(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
+    """How well asking for each symptom's presence alone separates the commonest diseases."""
     cases = clean_cases(spark, data_dir).presence()
-    diseases, totals = top_class_sums(cases)
+    diseases, totals = top_class_sums(cases, recipe.class_limit)
     rows = []
     for name, present in zip(cases.features, totals.sums, strict=True) if diseases else ():
         absent, count = totals.rows - present, totals.rows.sum()
@@ -89,9 +92,11 @@ def gini_split_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def greedy_symptom_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def greedy_symptom_selection(
+    spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD
+) -> DataFrame:
     """Choose, one after another, the ten symptoms that together best tell the diseases apart."""
-    kept = top_ten_cases(spark, data_dir)
+    kept = kept_cases(spark, data_dir, recipe)
     steps = select_greedily(kept, GREEDY_FEATURES) if kept.classes else []
     rows = [
         (no, kept.features[step.feature_no], step.group_count, step.impurity)
@@ -106,8 +111,7 @@ def redundant_symptom_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All symptom columns are judged, on the cases in which none is null or negative.
     """
-    records = read_table(spark, data_dir, "case_records")
-    cases = Cases.from_wide(records, "case_id", symptom_columns(records)).measured()
+    cases = read_records(spark, data_dir, keep_stray=True).measured()
     rows = [
         (column.name, column.sample_variance, column.verdict, column.copy_of)
         for column in find_redundant(cases)

@@ -7,20 +7,20 @@ point them at the ``case_lines`` table or at CSV files.
 from pyspark.sql import DataFrame, SparkSession
 
 from casewise.functions.sparse import ml_vector
-from casewise.operators.classes import prepare
-from casewise.operators.csv_parsing import (
+from casewise.operators.preparation.classes import prepare
+from casewise.operators.preparation.csv_parsing import (
     LINE_COLUMNS,
     accepted_cases,
     header_fields,
     judge_lines,
     rejected_lines,
-    without_accepted_text,
 )
-from casewise.operators.schema_inference import infer_columns
+from casewise.operators.preparation.schema_inference import infer_columns
+from casewise.recipe import STANDARD, Recipe
 from casewise.sources.exports import Export, first_header, read_export_files, read_export_table
 from casewise.sources.models import feature_order
-from casewise.sources.storage import Folder, local_table, materialize, output_folder
 from casewise.sources.tables import read_table
+from casewise.storage import Folder, local_table, materialize, output_folder
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,22 +41,27 @@ def ingest_csv_files(spark: SparkSession, path: str, output_dir: str | None = No
 
 
 def prepare_cases_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
 ) -> DataFrame:
     """From ``case_lines`` to cleaned, trimmed, indexed and split feature vectors."""
-    return prepare_export(read_export_table(spark, data_dir), output_folder(spark, output_dir))
+    export = read_export_table(spark, data_dir)
+    return prepare_export(export, output_folder(spark, output_dir), recipe)
 
 
-def prepare_csv_files(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+def prepare_csv_files(
+    spark: SparkSession, path: str, output_dir: str | None = None, recipe: Recipe = STANDARD
+) -> DataFrame:
     """From CSV files with a header to cleaned, trimmed, indexed and split feature vectors."""
-    return prepare_export(read_export_files(spark, path), output_folder(spark, output_dir))
+    return prepare_export(read_export_files(spark, path), output_folder(spark, output_dir), recipe)
 
 
 def ingest_export(export: Export, output: Folder) -> DataFrame:
     """The verdict on every data line. Writes the wide table ``accepted`` and ``rejected``."""
-    judged = materialize(without_accepted_text(judge_lines(export.lines, export.layout)))
-    (output / "accepted").write(accepted_cases(judged, export.layout).to_wide("line_id", "disease"))
-    (output / "rejected").write(rejected_lines(judged))
+    judged = materialize(judge_lines(export.lines, export.layout))
+    output.write_all(
+        accepted=accepted_cases(judged, export.layout).to_wide("line_id", "disease"),
+        rejected=rejected_lines(judged),
+    )
     return judged.selectExpr(
         *LINE_COLUMNS,
         "verdict",
@@ -66,20 +71,19 @@ def ingest_export(export: Export, output: Folder) -> DataFrame:
     )
 
 
-def prepare_export(export: Export, output: Folder) -> DataFrame:
+def prepare_export(export: Export, output: Folder, recipe: Recipe = STANDARD) -> DataFrame:
     """The usable lines of the ten commonest diseases, with class number, side and features.
 
     Writes ``train`` and ``test`` with MLlib vectors, ``class_index`` and ``feature_order``.
     """
-    prepared = prepare(export.cases())
+    prepared = prepare(export.cases(), recipe)
     labels = ["line_id", "disease", "class_index"]
     vector = ml_vector(len(prepared.features)).alias("features")
-    (output / "train").write(prepared.train.select(*labels, vector))
-    (output / "test").write(prepared.test.select(*labels, vector))
-
-    classes = local_table(
-        output.spark, enumerate(prepared.diseases), "class_index int, disease string"
+    classes = enumerate(prepared.diseases)
+    output.write_all(
+        train=prepared.train.select(*labels, vector),
+        test=prepared.test.select(*labels, vector),
+        class_index=local_table(output.spark, classes, "class_index int, disease string"),
+        feature_order=feature_order(output.spark, prepared.features),
     )
-    (output / "class_index").write(classes)
-    (output / "feature_order").write(feature_order(output.spark, prepared.features))
     return prepared.rows.select(*labels, "split_name", "feature_indices", "feature_values")

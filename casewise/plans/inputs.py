@@ -2,27 +2,24 @@
 
 from pyspark.sql import SparkSession
 
-from casewise.operators.cases import Cases
-from casewise.operators.classes import PreparedCases, prepare
-from casewise.operators.encoding import Catalog
-from casewise.sources.tables import STRAY_COLUMN, feature_columns, read_table
-
-
-def all_cases(spark: SparkSession, data_dir: str) -> Cases:
-    """``case_records`` in sparse form, without the stray column."""
-    records = read_table(spark, data_dir, "case_records")
-    return Cases.from_wide(records, "case_id", feature_columns(records))
+from casewise.operators.preparation.cases import Cases
+from casewise.operators.preparation.classes import PreparedCases, prepare
+from casewise.operators.preparation.encoding import Catalog
+from casewise.recipe import STANDARD, Recipe
+from casewise.sources.records import read_records
+from casewise.sources.tables import STRAY_COLUMN, read_table
 
 
 def clean_cases(spark: SparkSession, data_dir: str) -> Cases:
     """The cases that have a disease and no null or negative feature. Repeats count."""
-    return all_cases(spark, data_dir).clean()
+    return read_records(spark, data_dir).clean()
 
 
-def top_ten_cases(spark: SparkSession, data_dir: str) -> PreparedCases:
-    """The clean cases of the ten commonest diseases, numbered and split 80/20 by key."""
-    return prepare(clean_cases(spark, data_dir))
+def kept_cases(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> PreparedCases:
+    """The clean cases of the commonest diseases, numbered and split by key."""
+    return prepare(clean_cases(spark, data_dir), recipe)
 
 
 def symptom_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+    """The known symptom terms. The stray column's term matches nothing."""
     return Catalog.from_table(read_table(spark, data_dir, "symptom_catalog"), [STRAY_COLUMN])

@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from casewise.functions.expressions import constant_array, name_at
 from casewise.functions.sparse import feature_cells
-from casewise.operators.cases import Cases
-from casewise.operators.classes import apply_index, class_counts, index_classes
-from casewise.operators.splitting import split_at_random, split_by_key
-from casewise.plans.inputs import all_cases, top_ten_cases
-from casewise.sources.storage import materialize, output_folder
+from casewise.operators.preparation.classes import apply_index, class_counts, index_classes
+from casewise.operators.preparation.cleaning import fill_missing
+from casewise.operators.preparation.splitting import split_at_random, split_by_key
+from casewise.plans.inputs import kept_cases
+from casewise.recipe import STANDARD, Recipe
+from casewise.sources.records import read_records
 from casewise.sources.tables import read_table
+from casewise.storage import output_folder
 
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sparse vector of doubles for each case that has a disease and no null feature."""
-    cases = all_cases(spark, data_dir).complete()
+    cases = read_records(spark, data_dir).complete()
     return cases.rows.selectExpr(
         "case_id",
         "disease",
@@ -27,7 +29,7 @@ def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symptoms_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cell that is not 0. A null cell stays null: unrecorded is not absent."""
-    cases = all_cases(spark, data_dir)
+    cases = read_records(spark, data_dir)
     return cases.rows.select("case_id", feature_cells()).select(
         "case_id",
         name_at(cases.features, "feature_no").alias("symptom_column"),
@@ -42,21 +44,9 @@ def fill_missing_symptoms(
 
     Writes ``filled_cases``, the wide table without null features.
     """
-    cases = all_cases(spark, data_dir)
-    filled = materialize(
-        cases.rows.withColumn("names", constant_array(cases.features, "string")).selectExpr(
-            "case_id",
-            "disease",
-            """array_compact(zip_with(feature_indices, feature_values, (no, value) ->
-                if(value IS NULL, names[no], NULL)
-            )) AS filled_columns""",
-            "feature_indices",
-            "transform(feature_values, value -> coalesce(value, 0)) AS feature_values",
-        )
-    )
-    wide = Cases(filled, cases.key, cases.features).to_wide("case_id", "disease")
-    (output_folder(spark, output_dir) / "filled_cases").write(wide)
-    return filled.selectExpr(
+    filled = fill_missing(read_records(spark, data_dir)).materialized()
+    (output_folder(spark, output_dir) / "filled_cases").write(filled.to_wide("case_id", "disease"))
+    return filled.rows.selectExpr(
         "case_id",
         "disease",
         "filled_columns",
@@ -86,25 +76,26 @@ def label_index_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trim_to_top_classes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
 ) -> DataFrame:
-    """The clean cases of the ten commonest diseases, numbered without gaps.
+    """The clean cases of the commonest diseases, numbered without gaps.
 
     Writes ``kept_cases``, in the layout of the input.
     """
-    kept = top_ten_cases(spark, data_dir)
+    kept = kept_cases(spark, data_dir, recipe)
     (output_folder(spark, output_dir) / "kept_cases").write(kept.to_wide("case_id", "disease"))
     sizes = constant_array((each.train_rows + each.test_rows for each in kept.classes), "bigint")
     class_rows = F.get(sizes, "class_index").alias("class_rows")
     return kept.rows.select("case_id", "disease", "class_index", class_rows)
 
 
-def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every case to 'train' (80%) or 'test' by a seeded draw that needs no key."""
-    return split_at_random(read_table(spark, data_dir, "case_records").select("case_id", "disease"))
+def random_split(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
+    """Assign every case to 'train' or 'test' by a seeded draw that needs no key."""
+    cases = read_table(spark, data_dir, "case_records").select("case_id", "disease")
+    return split_at_random(cases, recipe)
 
 
-def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every case to 'train' (80%) or 'test' by its id, for good."""
+def keyed_split(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
+    """Assign every case to 'train' or 'test' by its id, for good."""
     cases = read_table(spark, data_dir, "case_records").select("case_id", "disease")
-    return split_by_key(cases, "case_id")
+    return split_by_key(cases, "case_id", recipe)

@@ -5,20 +5,22 @@ from pyspark.sql import functions as F
 
 from casewise.functions.expressions import constant_array, name_at
 from casewise.functions.sparse import CASE_MARKER
-from casewise.operators.cases import IS_CLEAN, Cases
-from casewise.operators.classes import TOP_CLASSES, class_counts
-from casewise.operators.cleaning import missing_values
-from casewise.operators.naive_bayes import feature_sums
-from casewise.operators.sketches import distinct_patterns
+from casewise.operators.features.sketches import distinct_patterns
+from casewise.operators.models.naive_bayes import feature_sums
+from casewise.operators.preparation.cases import IS_CLEAN
+from casewise.operators.preparation.classes import class_counts
+from casewise.operators.preparation.cleaning import missing_values
 from casewise.plans.inputs import clean_cases
-from casewise.sources.storage import materialize
-from casewise.sources.tables import STRAY_COLUMN, feature_columns, read_table, symptom_columns
+from casewise.recipe import STANDARD, Recipe
+from casewise.sources.records import read_records, symptom_columns
+from casewise.sources.tables import STRAY_COLUMN, read_table
+from casewise.storage import materialize
 
 
-def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row of sizes: as the cases come, after cleaning, and after trimming to ten diseases."""
+def dataset_profile(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
+    """One row of sizes: as the cases come, after cleaning, and after trimming."""
     records = read_table(spark, data_dir, "case_records")
-    cases = Cases.from_wide(records, "case_id", feature_columns(records))
+    cases = read_records(spark, data_dir)
     diseases = materialize(
         class_counts(
             cases.rows.selectExpr(
@@ -30,7 +32,7 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             symptoms="sum(symptoms)",
         )
     )
-    kept = diseases.selectExpr("clean AS kept").orderBy(F.desc("kept")).limit(TOP_CLASSES)
+    kept = diseases.selectExpr("clean AS kept").orderBy(F.desc("kept")).limit(recipe.class_limit)
     return diseases.unionByName(kept, allowMissingColumns=True).selectExpr(
         "coalesce(sum(case_count), 0) AS raw_rows",
         f"{len(symptom_columns(records))} AS raw_symptoms",
@@ -46,8 +48,7 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column: its nulls, its negative values, and the cases that it alone makes incomplete."""
-    records = read_table(spark, data_dir, "case_records")
-    return missing_values(records, symptom_columns(records), ignored=[STRAY_COLUMN])
+    return missing_values(read_records(spark, data_dir, keep_stray=True), ignored=[STRAY_COLUMN])
 
 
 def disease_symptom_profile(spark: SparkSession, data_dir: str) -> DataFrame:

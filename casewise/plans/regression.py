@@ -1,38 +1,38 @@
 """Jobs that fit, inspect and tune multinomial logistic regression on the typed table of cases."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from casewise.operators.classes import TOP_CLASSES, prepare
-from casewise.operators.logistic import (
-    HEAVY_PENALTY,
-    LIGHT_PENALTY,
-    MAX_COEFFICIENTS,
-    SHORT_FIT_ITERATIONS,
-    LogisticTrainer,
-    Penalty,
-)
-from casewise.operators.scoring import count_correct, with_probabilities
-from casewise.operators.training_set import fit_each
-from casewise.plans.inputs import clean_cases, top_ten_cases
-from casewise.sources.storage import local_table, output_folder
+from casewise.operators.models.logistic import MAX_COEFFICIENTS, LogisticTrainer, Penalty
+from casewise.operators.models.scoring import count_correct, with_probabilities
+from casewise.operators.preparation.classes import prepare
+from casewise.plans.inputs import clean_cases, kept_cases
+from casewise.recipe import STANDARD, Recipe
+from casewise.session import side_by_side
+from casewise.storage import local_table, output_folder
+
+# The standard penalty leaves hardly any coefficient standing; this one gives a usable classifier.
+LIGHT_PENALTY = Penalty(strength=0.01, l1_share=0.0)
 
 PATH_STRENGTHS = (0.3, 0.1, 0.03, 0.01)
 
-# Over hundreds of classes a pass is costly, and further ones no longer change the accuracy.
-ALL_DISEASES_TOLERANCE = 1e-3
+# Comparing models by their accuracy takes less precision, and so fewer passes, than publishing one.
+COMPARISON_TOLERANCE = 1e-4
 
 
 def logistic_coefficients(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
 ) -> DataFrame:
-    """The converged elastic-net model, to show which symptoms survive the default penalty.
+    """The converged elastic-net model, to show which symptoms survive the penalty.
 
     Writes the table as ``coefficients``.
     """
-    kept = top_ten_cases(spark, data_dir)
+    kept = kept_cases(spark, data_dir, recipe)
     rows = []
     if kept.train_rows:
-        model = LogisticTrainer(kept).fit(HEAVY_PENALTY).model
+        model = LogisticTrainer(kept).fit(Penalty.of(recipe)).model
         terms = ["(intercept)", *kept.features]
         rows = [
             (no, term, each.disease, coefficient)
@@ -47,15 +47,17 @@ def logistic_coefficients(
     return (output / "coefficients").write(local_table(spark, rows, columns))
 
 
-def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_predictions(
+    spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD
+) -> DataFrame:
     """Each held-out case's ten class probabilities under a lightly penalised model."""
-    kept = top_ten_cases(spark, data_dir)
+    kept = kept_cases(spark, data_dir, recipe)
     if not kept.train_rows:
         columns = "case_id bigint, class_index int, probabilities array<double>, predicted_index int"
         return local_table(spark, [], columns)
 
     model = LogisticTrainer(kept).fit(LIGHT_PENALTY).model
-    absent_classes = f"array_repeat(0D, {TOP_CLASSES - len(kept.classes)})"
+    absent_classes = f"array_repeat(0D, {recipe.class_limit - len(kept.classes)})"
     return with_probabilities(kept.test, model).selectExpr(
         "case_id",
         "class_index",
@@ -64,43 +66,40 @@ def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def logistic_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the default ten iterations are enough: the fit's state after each of them.
+def logistic_training_history(
+    spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD
+) -> DataFrame:
+    """Whether the iterations of a short fit are enough: its state after each of them.
 
-    ``objective_gap`` is the distance to the objective at convergence. MLlib does not expose its
-    intermediate models, but it is deterministic, so a fit stopped after k iterations yields the
-    k-th one. A fit that converges early has fewer rows.
+    Iteration 0 is the start, which knows only the class priors. ``objective_gap`` is the distance
+    to the objective at convergence. Once the fit has converged, its state repeats.
     """
-    kept = top_ten_cases(spark, data_dir)
+    kept = kept_cases(spark, data_dir, recipe)
     rows = []
     if kept.train_rows:
-        trainer = LogisticTrainer(kept)
-        converged = trainer.fit(HEAVY_PENALTY)
-        objectives = converged.objectives[: SHORT_FIT_ITERATIONS + 1]
-        stopped = fit_each(
-            spark, lambda limit: trainer.fit(HEAVY_PENALTY, limit), range(1, len(objectives))
-        )
-        nonzero = [0, *(fit.nonzero_coefficients for fit in stopped)]
-        rows = [
-            (no, objective, nonzero[no], objective - converged.objective)
-            for no, objective in enumerate(objectives)
-        ]
+        fit = LogisticTrainer(kept).fit(Penalty.of(recipe))
+        for no in range(recipe.max_iterations + 1):
+            state = fit.history[min(no, len(fit.history) - 1)]
+            gap = state.objective - fit.objective
+            rows.append((no, state.objective, state.nonzero_coefficients, gap))
     columns = "iteration_no int, objective double, nonzero_coefficients int, objective_gap double"
     return local_table(spark, rows, columns)
 
 
-def logistic_regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_regularization_path(
+    spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD
+) -> DataFrame:
     """Weaken the penalty step by step, to see where symptoms enter and accuracy recovers."""
-    kept = top_ten_cases(spark, data_dir)
+    kept = kept_cases(spark, data_dir, recipe)
     rows = []
     if kept.has_both_sides:
-        penalties = [Penalty(strength, HEAVY_PENALTY.l1_share) for strength in PATH_STRENGTHS]
-        fits = fit_each(spark, LogisticTrainer(kept).fit, penalties)
-        counts = sorted(count_correct(kept.test, [fit.model for fit in fits]).collect())
-        rows = [
-            (no + 1, PATH_STRENGTHS[no], cases, fit.objective, fit.nonzero_coefficients, right / cases)
-            for fit, (no, cases, right) in zip(fits, counts, strict=True)
-        ]
+        fit_with = partial(LogisticTrainer(kept).fit, tolerance=COMPARISON_TOLERANCE)
+        penalties = [Penalty(strength, recipe.l1_share) for strength in PATH_STRENGTHS]
+        fits = side_by_side(spark, *(partial(fit_with, penalty) for penalty in penalties))
+        counts = count_correct(kept.test, [fit.model for fit in fits])
+        for no, tested, right in sorted(counts.collect()):
+            outcome = (fits[no].objective, fits[no].nonzero_coefficients, right / tested)
+            rows.append((no + 1, PATH_STRENGTHS[no], tested, *outcome))
     return local_table(
         spark,
         rows,
@@ -109,14 +108,17 @@ def logistic_regularization_path(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def logistic_all_diseases(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_all_diseases(
+    spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD
+) -> DataFrame:
     """One lightly penalised model over every disease, and its test accuracy."""
     cases = clean_cases(spark, data_dir)
     # One class more than the trainer takes: too many diseases fail the job instead of being cut.
-    everything = prepare(cases, class_limit=MAX_COEFFICIENTS // len(cases.features) + 1)
+    class_limit = MAX_COEFFICIENTS // len(cases.features) + 1
+    everything = prepare(cases, replace(recipe, class_limit=class_limit))
     rows = []
     if everything.has_both_sides:
-        fit = LogisticTrainer(everything).fit(LIGHT_PENALTY, tolerance=ALL_DISEASES_TOLERANCE)
+        fit = LogisticTrainer(everything).fit(LIGHT_PENALTY, tolerance=COMPARISON_TOLERANCE)
         _, tested, right = count_correct(everything.test, [fit.model]).first()
         trained = sum(each.train_rows > 0 for each in everything.classes)
         rows = [(trained, everything.train_rows, tested, fit.objective, right / tested)]

@@ -1,21 +1,22 @@
-"""Jobs that grow and explain decision trees for the ten commonest diseases."""
+"""Jobs that grow and explain decision trees for the commonest diseases."""
 
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from casewise.operators.tree import fit_tree
-from casewise.plans.inputs import top_ten_cases
-from casewise.sources.storage import local_table
+from casewise.operators.joins import look_up
+from casewise.operators.models.tree import fit_tree
+from casewise.plans.inputs import kept_cases
+from casewise.recipe import STANDARD, Recipe
+from casewise.storage import local_table
 
 SWEEP_DEPTHS = (5, 10, 15, 20)
 
 
-def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The depth-5 tree as a table. Node i sends values up to its threshold to 2i, others to 2i+1."""
-    kept = top_ten_cases(spark, data_dir)
-    nodes = fit_tree(kept).nodes.values() if kept.train_rows else []
+def decision_tree_nodes(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
+    """The tree as a table. Node i sends values up to its threshold to 2i, others to 2i+1."""
+    kept = kept_cases(spark, data_dir, recipe)
+    nodes = fit_tree(kept, recipe.max_depth).nodes.values() if kept.train_rows else []
     rows = [
         (
             node.node_id,
@@ -35,32 +36,36 @@ def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def decision_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_tree_predictions(
+    spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD
+) -> DataFrame:
     """Each held-out case's predicted class, with the answers that led there.
 
     ``confidence`` is that class's share of the training rows that gave the same answers.
     """
-    kept = top_ten_cases(spark, data_dir)
+    kept = kept_cases(spark, data_dir, recipe)
     explanation = "conditions array<string>, predicted_index int, confidence double"
     if not kept.has_both_sides:
         return local_table(spark, [], f"case_id bigint, class_index int, {explanation}")
 
-    tree = fit_tree(kept)
+    tree = fit_tree(kept, recipe.max_depth)
     leaves = [
-        (no, tree.conditions(leaf, kept.features), leaf.predicted_index, leaf.correct_rows / leaf.rows)
+        (no, tree.conditions(leaf, kept.features), leaf.predicted_index, leaf.confidence)
         for no, leaf in enumerate(tree.leaves)
     ]
-    at_most_32_leaves = F.broadcast(local_table(spark, leaves, f"leaf_no int, {explanation}"))
+    explanations = local_table(spark, leaves, f"leaf_no int, {explanation}")
     routed = tree.predict(kept.test).select("case_id", "class_index", "leaf_no")
-    return routed.join(at_most_32_leaves, "leaf_no", "left").drop("leaf_no")
+    return look_up(routed, explanations, "leaf_no", spread_by="case_id").drop("leaf_no")
 
 
-def decision_tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symptom's share of the impurity that the depth-5 tree removes."""
-    kept = top_ten_cases(spark, data_dir)
+def decision_tree_importances(
+    spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD
+) -> DataFrame:
+    """Each symptom's share of the impurity that the tree removes."""
+    kept = kept_cases(spark, data_dir, recipe)
     rows = []
     if kept.train_rows:
-        tree = fit_tree(kept)
+        tree = fit_tree(kept, recipe.max_depth)
         splits, worth = Counter(), Counter()
         for node in tree.nodes.values():
             if not node.is_leaf:
@@ -71,12 +76,12 @@ def decision_tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, "symptom_column string, split_count int, importance double")
 
 
-def tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_depth_sweep(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
     """What the depth limit costs: accuracy at depths 5, 10, 15 and 20.
 
     Only the deepest tree is grown and applied; the others are that tree cut off.
     """
-    kept = top_ten_cases(spark, data_dir)
+    kept = kept_cases(spark, data_dir, recipe)
     rows = []
     if kept.has_both_sides:
         tree = fit_tree(kept, max(SWEEP_DEPTHS))

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.functions.expressions import name_at, named
-from casewise.operators import naive_bayes
-from casewise.operators.cases import Cases
-from casewise.operators.classes import keep_classes, prepare
-from casewise.operators.encoding import encode_visits, reported_terms, vocabulary
-from casewise.operators.holdout import class_report, tally_answers
-from casewise.operators.ranking import likeliest_classes
-from casewise.operators.scoring import with_prediction
-from casewise.operators.sketches import frequent_items
+from casewise.operators.evaluation.holdout import class_report, tally_answers
+from casewise.operators.features.sketches import frequent_items
+from casewise.operators.models import naive_bayes
+from casewise.operators.models.ranking import likeliest_classes
+from casewise.operators.models.scoring import with_prediction
+from casewise.operators.preparation.cases import Cases
+from casewise.operators.preparation.classes import keep_classes, prepare
+from casewise.operators.preparation.encoding import encode_visits, reported_terms, vocabulary
 from casewise.plans.inputs import clean_cases, symptom_catalog
+from casewise.recipe import STANDARD, Recipe
 from casewise.sources.models import StoredModel
-from casewise.sources.storage import Folder, materialize, output_folder
 from casewise.sources.tables import read_table
+from casewise.storage import Folder, materialize, output_folder
 
 VOCABULARY_SIZE = 376
 FREQUENT_SHARE = 0.005
@@ -52,23 +53,25 @@ def encode_symptom_reports(
     )
 
 
-def train_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_from_reports(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
     """Train and test naive Bayes on the confirmed visits of the ten commonest diseases."""
     confirmed = read_table(spark, data_dir, "visits").where("disease IS NOT NULL")
-    kept = prepare(_encode(confirmed, data_dir))
+    kept = prepare(_encode(confirmed, data_dir), recipe)
     answers = None
     if kept.train_rows:
-        answers = with_prediction(kept.test, naive_bayes.training_sums(kept).model())
-    return class_report(kept, tally_answers(kept, answers))
+        model = naive_bayes.training_sums(kept).model(recipe.smoothing)
+        answers = with_prediction(kept.test, model)
+    return class_report(kept, tally_answers(kept, answers), recipe.class_limit)
 
 
-def validate_on_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy by clinic and month of the ten-disease model, on confirmed visits it never saw."""
+def validate_on_visits(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
+    """Accuracy by clinic and month of naive Bayes, on confirmed visits of the commonest diseases."""
     cases = clean_cases(spark, data_dir)
-    diseases, totals = naive_bayes.top_class_sums(cases)
+    diseases, totals = naive_bayes.top_class_sums(cases, recipe.class_limit)
     visits = keep_classes(read_table(spark, data_dir, "visits"), diseases)
+    encoded = _encode(visits, data_dir, cases.features)
     return (
-        with_prediction(_encode(visits, data_dir, cases.features).rows, totals.model())
+        with_prediction(encoded.rows, totals.model(recipe.smoothing))
         .groupBy("clinic", *named(visit_month="trunc(date(arrived_at), 'month')"))
         .agg(
             *named(

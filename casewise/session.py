@@ -1,22 +1,36 @@
-"""Session settings that suit wide, highly compressed tables."""
+"""Session settings that suit wide, highly compressed tables, and running work side by side."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 WIDE_TABLE_SETTINGS = {
     # Rows are read across hundreds of column vectors; short vectors stay in the CPU cache.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
     # Mostly-zero tables compress about fifty-fold, so a few megabytes are worth several tasks.
-    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # The code generated for a wide table takes seconds to warm up; later jobs should find it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    **WIDE_TABLE_SETTINGS,
+}
+
+CONCURRENT_ACTIONS = 4
+
+Result = TypeVar("Result")
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and resources come from ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    chosen = {**defaults, **WIDE_TABLE_SETTINGS, **(settings or {})}
+    chosen = {**SESSION_DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
@@ -31,3 +45,10 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark work at the same time, so that one's pauses serve another."""
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in started]

@@ -1 +1 @@
-"""Readers for the input tables and CSV exports, and storage for results and models."""
+"""Readers for the input tables, CSV exports and stored models."""

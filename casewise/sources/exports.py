@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casewise.functions.expressions import named
-from casewise.operators.cases import Cases
-from casewise.operators.cleaning import with_plain_names
-from casewise.operators.csv_parsing import CsvLayout, accepted_cases, judge_lines
 from casewise.operators.joins import look_up
+from casewise.operators.preparation.cases import Cases
+from casewise.operators.preparation.cleaning import with_plain_names
+from casewise.operators.preparation.csv_parsing import CsvLayout, accepted_cases, judge_lines
 from casewise.operators.running_totals import running_sum, running_totals
-from casewise.sources.storage import materialize
 from casewise.sources.tables import STRAY_COLUMN, read_table
+from casewise.storage import materialize
 
 # A line of ``case_lines`` holds the disease and 377 symptoms; the 257th is the stray copy.
 EXPORT_SYMPTOMS = 377
@@ -64,37 +64,40 @@ def read_export_files(spark: SparkSession, path: str) -> Export:
     how Spark cuts the files into splits, and neither does a split keyed on it. Only the number of
     lines in each split is shuffled, so one huge file is still read in parallel.
     """
-    text = spark.read.text(str(path)).selectExpr(
-        "value AS csv_text",
-        "_metadata.file_name",
-        "struct(_metadata.file_path AS path, _metadata.file_block_start AS start) AS split",
-        "monotonically_increasing_id() AS position",
+    # Positions follow the splits, which change with the number of executors; so they are stored.
+    text = materialize(
+        spark.read.text(str(path)).selectExpr(
+            "value AS csv_text",
+            "_metadata.file_name",
+            "struct(_metadata.file_path AS path, _metadata.file_block_start AS start) AS split",
+            "monotonically_increasing_id() AS position",
+        )
     )
-    first_line = text.where("split.start = 0").first()
-    if first_line is None:
-        raise ValueError(f"no CSV header under {path}")
-
     splits = text.groupBy("split").agg(*named(lines="count(*)", first_position="min(position)"))
     up_to_split = running_sum("lines", ["split.path"], ["split.start"])
-    offsets = running_totals(splits, ["split"], {"lines": "lines"}).selectExpr(
-        "split",
-        "running_lines - lines - first_position + 1 AS id_offset",
-        f"{up_to_split} - lines - first_position + 1 AS line_offset",
-    )
-    lines = (
-        look_up(text, materialize(offsets), "split", spread_by="position")
-        .withColumn("header", F.lit(first_line.csv_text))
-        .selectExpr(
-            "position + id_offset AS line_id",
-            "file_name",
-            """if(position + line_offset = 1 AND csv_text <> header,
-                raise_error('the files have different headers, for one ' || split.path),
-                position + line_offset
-            ) AS line_no""",
-            "csv_text",
+    offsets = materialize(
+        running_totals(splits, ["split"], {"lines": "lines"}).selectExpr(
+            "split",
+            "running_lines - lines - first_position + 1 AS id_offset",
+            f"{up_to_split} - lines - first_position + 1 AS line_offset",
         )
     )
-    return Export(lines, CsvLayout.from_header(first_line.csv_text, [STRAY_COLUMN]))
+    first_split = offsets.orderBy("split").first()
+    if first_split is None:
+        raise ValueError(f"no CSV header under {path}")
+    header = text.where(F.col("position") == 1 - first_split.id_offset).first().csv_text
+
+    line_no = F.col("position") + F.col("line_offset")
+    mismatch = F.raise_error(F.concat(F.lit("the header differs in "), F.col("split.path")))
+    lines = look_up(text, offsets, "split", spread_by="position").select(
+        (F.col("position") + F.col("id_offset")).alias("line_id"),
+        "file_name",
+        F.when((line_no == 1) & (F.col("csv_text") != header), mismatch)
+        .otherwise(line_no)
+        .alias("line_no"),
+        "csv_text",
+    )
+    return Export(lines, CsvLayout.from_header(header, [STRAY_COLUMN]))
 
 
 def read_typed_csv(

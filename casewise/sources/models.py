@@ -8,8 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from casewise.operators.scoring import LinearModel
-from casewise.sources.storage import Folder, local_table
+from casewise.operators.models.scoring import LinearModel
+from casewise.storage import Folder, local_table
 
 _FEATURES = "feature_no int, symptom_column string"
 
@@ -44,8 +44,7 @@ class StoredModel:
         return cls((folder / "classes").read(), tuple(name for _, name in features))
 
     def save(self, folder: Folder) -> None:
-        (folder / "features").write(feature_order(folder.spark, self.features))
-        (folder / "classes").write(self.classes)
+        folder.write_all(classes=self.classes, features=feature_order(folder.spark, self.features))
 
     def to_linear(self) -> tuple[LinearModel, list[str]]:
         """The inverse of :meth:`from_linear`: the model and its diseases."""

@@ -1,6 +1,7 @@
 """The input tables. Each is ``NAME.parquet`` in one folder, as a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # The export repeats one symptom under a second name. That copy is never a feature.
 STRAY_COLUMN = "regurgitation_1"
@@ -22,26 +23,20 @@ SCHEMAS = {
 FILES_PER_BATCH = 1000
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """A table with the given schema, else with its known one, else with that of its files."""
+    schema = schema or SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
-    """A table as a stream of its files, with a declared schema."""
-    schema = SCHEMAS.get(name) or read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """A table as a stream of its files, with the given or its known schema."""
+    reader = spark.readStream.schema(schema or SCHEMAS[name])
     # The file source takes a folder or a pattern; a pattern also matches a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def symptom_columns(records: DataFrame) -> list[str]:
-    """All symptom columns of ``case_records``, in table order."""
-    return [name for name in records.columns if name not in ("case_id", "disease")]
-
-
-def feature_columns(records: DataFrame) -> list[str]:
-    """The symptom columns that models may use."""
-    return [name for name in symptom_columns(records) if name != STRAY_COLUMN]
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return reader.option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern)

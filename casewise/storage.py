@@ -10,13 +10,14 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from casewise.session import WIDE_TABLE_SETTINGS, default_settings
+from casewise.session import WIDE_TABLE_SETTINGS, default_settings, side_by_side
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,12 @@ class Folder:
             frame.write.parquet(self.path)
         return self.read(frame.schema)
 
+    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """As :meth:`write`, for several tables at the same time, each to the child of its name."""
+        writes = [partial((self / name).write, frame) for name, frame in tables.items()]
+        with default_settings(self.spark, WIDE_TABLE_SETTINGS):
+            return dict(zip(tables, side_by_side(self.spark, *writes), strict=True))
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read
         return (reader.schema(schema) if schema else reader).parquet(self.path)
@@ -99,6 +106,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return (scratch_folder(frame.sparkSession) / "rows").write(frame)
 
 
+def on_all_cores(stored: DataFrame) -> DataFrame:
+    """A stored table in at least one partition per core. Only a small one is shuffled for that."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A small list of tuples as a DataFrame of one partition, without starting Python workers."""
     schema = StructType.fromDDL(columns)

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casewise.functions.expressions import named, sums
-from casewise.operators.csv_parsing import (
+from casewise.operators.preparation.csv_parsing import (
     CsvLayout,
     accepted_cases,
     judge_lines,
     rejected_lines,
-    without_accepted_text,
 )
 from casewise.sources.exports import export_layout, first_header
-from casewise.sources.storage import Folder, local_table, output_folder
 from casewise.sources.tables import read_table, stream_table
+from casewise.storage import Folder, local_table, output_folder
 from casewise.streaming.sinks import AppendTable, create_once, run_available
 
 _TALLIES = {
@@ -38,10 +37,10 @@ def stream_csv_ingest(
     )
 
     def take_in(lines: DataFrame, batch_id: int) -> None:
-        judged = without_accepted_text(judge_lines(lines, layout)).persist()
+        judged = judge_lines(lines, layout).persist()
         try:
-            accepted.append(accepted_cases(judged, layout).to_wide("line_id", "disease"), batch_id)
             rejected.append(rejected_lines(judged), batch_id)
+            accepted.append(accepted_cases(judged, layout).to_wide("line_id", "disease"), batch_id)
             tallies.append(judged.groupBy("file_name").agg(*named(**_TALLIES)), batch_id)
         finally:
             judged.unpersist()

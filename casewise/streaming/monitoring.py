@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewise.operators.metrics import accuracy_and_f1, confusion_counts
-from casewise.sources.storage import output_folder
+from casewise.operators.evaluation.metrics import accuracy_and_f1, confusion_counts
 from casewise.sources.tables import stream_table
+from casewise.storage import output_folder
 from casewise.streaming.sinks import CurrentTable, run_available
 
 _TOOL_DAY = ["tool_name", "call_day"]

@@ -9,16 +9,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from casewise.functions.expressions import name_at, named
-from casewise.operators.cases import Cases
-from casewise.operators.csv_parsing import accepted_cases, judge_lines
-from casewise.operators.encoding import HAS_KNOWN_VISIT, PRESENT_FEATURES
-from casewise.operators.naive_bayes import top_class_sums
-from casewise.operators.scoring import LinearModel, with_probabilities
+from casewise.operators.models.naive_bayes import top_class_sums
+from casewise.operators.models.scoring import LinearModel, with_probabilities
+from casewise.operators.preparation.cases import Cases
+from casewise.operators.preparation.csv_parsing import accepted_cases, judge_lines
+from casewise.operators.preparation.encoding import HAS_KNOWN_VISIT, PRESENT_FEATURES
 from casewise.plans.inputs import clean_cases, symptom_catalog
+from casewise.recipe import STANDARD
 from casewise.sources.exports import export_layout
 from casewise.sources.models import StoredModel
-from casewise.sources.storage import Folder, local_table, output_folder
 from casewise.sources.tables import stream_table
+from casewise.storage import Folder, local_table, output_folder
 from casewise.streaming.sinks import CurrentTable, create_once, run_available
 
 _ANSWER = "predicted_disease string, probability double"
@@ -91,7 +92,7 @@ def _lasting_predictor(spark: SparkSession, data_dir: str, output: Folder) -> _P
     """The stored model, trained now if need be. None while there is nothing to train on."""
     if not (output / "model").exists():
         cases = clean_cases(spark, data_dir)
-        diseases, totals = top_class_sums(cases)
+        diseases, totals = top_class_sums(cases, STANDARD.class_limit)
         if not diseases:
             return None
         model = StoredModel.from_linear(spark, totals.model(), diseases, cases.features)

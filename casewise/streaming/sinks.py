@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from casewise.session import WIDE_TABLE_SETTINGS, default_settings
-from casewise.sources.storage import Folder
+from casewise.storage import Folder
 
 # State that is never expired must be able to outgrow the heap.
 STATE_ON_DISK = {

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.operators import naive_bayes
-from casewise.operators.cases import Cases
+from casewise.operators.models import naive_bayes
 from casewise.sources.models import StoredModel
-from casewise.sources.storage import local_table, output_folder
-from casewise.sources.tables import feature_columns, stream_table
+from casewise.sources.records import read_records
+from casewise.sources.tables import stream_table
+from casewise.storage import local_table, output_folder
 from casewise.streaming.sinks import batch_ids, consume, create_once, run_available
 
 _TOTALS = "disease string, train_rows bigint, sums map<int, bigint>"
@@ -25,8 +25,7 @@ def stream_naive_bayes_update(
     """
     output = output_folder(spark, output_dir)
     models = output / "models"
-    records = stream_table(spark, data_dir, "case_records")
-    cases = Cases.from_wide(records, "case_id", feature_columns(records)).clean()
+    cases = read_records(spark, data_dir, reader=stream_table).clean()
 
     def publish(sums: DataFrame, batch_id: int) -> None:
         totals = naive_bayes.class_totals(sums, ["disease"]).persist()

@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         # Dates must not depend on the session's zone, so the tests pick one far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -1,9 +1,9 @@
 import numpy as np
 import pytest
 
-from casewise.operators import logistic
+from casewise.operators.models import logistic
 from casewise.plans import regression
-from casewise.plans.inputs import top_ten_cases
+from casewise.plans.inputs import kept_cases
 from tests import made_up
 from tests.brute_force import (
     dense_records,
@@ -85,7 +85,7 @@ def test_merging_a_dominant_repeat_does_not_change_the_objective(spark, tmp_path
     rows = [[key, *pattern] + [0] * 14 for key, pattern in zip(made_up.keys(train=True), patterns)]
     tables = made_up.write_tables(tmp_path, {"case_records": rows})
 
-    fit = logistic.LogisticTrainer(top_ten_cases(spark, tables)).fit(logistic.Penalty(0.1, 0.5))
+    fit = logistic.LogisticTrainer(kept_cases(spark, tables)).fit(logistic.Penalty(0.1, 0.5))
 
     train, model = dense_records(tables), fit.model
     reached = logistic_objective(train, model.intercepts, model.weights, 0.1, 0.5)
