@@ -10,21 +10,34 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from casewise.functions.expressions import computed_once, quoted
 
 CASE_MARKER = -1
 
+# Most runs of this many neighbouring cells are all 0, and are passed over after one cheap test.
+CELLS_PER_RUN = 12
+
 
 def to_sparse(table: DataFrame, leading: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """The ``leading`` columns, and the sparse arrays of the cells that are not 0, nulls included."""
-    cells = [quoted(name) for name in features]
-    positions = [f"if({cell} <=> 0, -1, {position})" for position, cell in enumerate(cells)]
+    """The ``leading`` columns, and sparse arrays of the cells that are not 0, nulls included."""
+    types = {field.name: field.dataType for field in table.schema}
+    indices, values = [], []
+    for start in range(0, len(features), CELLS_PER_RUN):
+        names = features[start : start + CELLS_PER_RUN]
+        cells = [quoted(name) for name in names]
+        if all(isinstance(types[name], IntegralType) for name in names):
+            all_zero = f"({' | '.join(cells)}) = 0"
+        else:
+            all_zero = " AND ".join(f"{cell} = 0" for cell in cells)
+        positions = [f"if({cell} = 0, -1, {no})" for no, cell in enumerate(cells, start)]
+        indices.append(f"if({all_zero}, array(), array_remove(array({', '.join(positions)}), -1))")
+        values.append(f"if({all_zero}, array(), array_remove(array({', '.join(cells)}), 0))")
     sparse = table.selectExpr(
         *map(quoted, leading),
-        f"array_remove(array({', '.join(positions)}), -1) AS feature_indices",
-        f"array_remove(array({', '.join(cells)}), 0) AS feature_values",
+        f"concat({', '.join(indices)}) AS feature_indices",
+        f"concat({', '.join(values)}) AS feature_values",
     )
     return computed_once(sparse)
 

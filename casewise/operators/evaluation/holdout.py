@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from casewise.operators.evaluation.metrics import confusion_counts
-from casewise.operators.preparation.classes import PreparedCases
+from casewise.operators.preparation.trimming import PreparedCases
 from casewise.storage import local_table
 
 

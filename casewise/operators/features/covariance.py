@@ -16,6 +16,7 @@ from casewise.functions.batches import dense_rows, slices
 from casewise.functions.expressions import sums
 from casewise.operators.models.scoring import LinearModel
 from casewise.operators.preparation.cases import Cases
+from casewise.session import WIDE_TABLE_SETTINGS, default_settings
 
 
 @dataclass(frozen=True)
@@ -54,9 +55,9 @@ def feature_moments(clean: Cases) -> Moments:
         rows.mapInArrow(multiply, "a bigint, b bigint, product double, together bigint")
         .groupBy("a", "b")
         .agg(*sums("product", "together"))
-        .toArrow()
     )
-    a, b, product, together = (column.to_numpy() for column in cells.columns)
+    with default_settings(rows.sparkSession, WIDE_TABLE_SETTINGS):
+        a, b, product, together = (column.to_numpy() for column in cells.toArrow().columns)
     products, both_present = np.zeros((width, width)), np.zeros((width, width), np.int64)
     products[a, b] = products[b, a] = product
     both_present[a, b] = both_present[b, a] = together

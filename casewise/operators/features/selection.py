@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from casewise.functions.expressions import named, sums
 from casewise.functions.sparse import CASE_MARKER, feature_cells, marked_feature_cells
 from casewise.operators.preparation.cases import Cases
-from casewise.operators.preparation.classes import PreparedCases
-from casewise.storage import materialize
+from casewise.operators.preparation.trimming import PreparedCases
+from casewise.storage import fetch, materialize
 
 # Scores this close count as equal, and the feature that comes first in the table wins.
 CHI_SQUARE_DECIMALS = 6
@@ -156,7 +156,7 @@ def find_redundant(cases: Cases) -> list[ColumnVerdict]:
         F.expr("bit_xor(low_bits)"),
         F.expr("bit_xor(high_bits)"),
     )
-    summaries = {row.feature_no: tuple(map(int, row[1:])) for row in by_feature.collect()}
+    summaries = {row.feature_no: tuple(map(int, row[1:])) for row in fetch(by_feature)}
     if not summaries:
         return []
 

@@ -24,9 +24,9 @@ from casewise.operators.array_sums import sum_over_batches
 from casewise.operators.models.descent import Loss, descend
 from casewise.operators.models.scoring import LinearModel
 from casewise.operators.models.training_set import distinct_cases
-from casewise.operators.preparation.classes import PreparedCases
+from casewise.operators.preparation.trimming import PreparedCases
 from casewise.recipe import Recipe
-from casewise.storage import materialize
+from casewise.storage import fetch, materialize
 
 # The coefficients travel to every task in each pass, and the descent keeps some forty copies.
 MAX_COEFFICIENTS = 10_000_000
@@ -146,17 +146,20 @@ def _add_loss(
 
 
 def _feature_scales(prepared: PreparedCases) -> tuple[np.ndarray, np.ndarray]:
-    """Per row of coefficients: the sample deviation, and the typical value unless it is constant."""
+    """Per row of coefficients: the sample deviation and the typical value, 0 if it is constant."""
+    value = F.col("feature_value")
+    # Merging partial variances leaves a rounding error, which would make a constant seem to vary.
+    variance = F.when(F.min(value) < F.max(value), F.var_pop(value)).otherwise(0.0)
     present = (
         prepared.train.select(feature_cells())
         .groupBy("feature_no")
-        .agg(F.count("*"), F.avg("feature_value"), F.var_pop("feature_value"))
+        .agg(F.count("*"), F.avg(value), variance)
     )
     total = prepared.train_rows
     deviations, magnitudes = np.zeros((2, len(prepared.features) + 1, 1))
-    for feature_no, count, mean, variance in present.collect():
-        if scatter := count * (variance + mean * mean * (total - count) / total):
+    for feature_no, count, mean, spread in fetch(present):
+        if scatter := count * (spread + mean * mean * (total - count) / total):
             deviations[feature_no] = np.sqrt(scatter / (total - 1))
-            magnitudes[feature_no] = np.sqrt(variance + mean * mean)
+            magnitudes[feature_no] = np.sqrt(spread + mean * mean)
     magnitudes[-1] = 1
     return deviations, magnitudes

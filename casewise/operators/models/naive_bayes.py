@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from casewise.functions.expressions import name_at, named
 from casewise.functions.sparse import CASE_MARKER, marked_feature_cells
 from casewise.operators.models.scoring import LinearModel
-from casewise.operators.preparation.cases import Cases
-from casewise.operators.preparation.classes import PreparedCases, commonest
+from casewise.operators.preparation.cases import CaseSource
+from casewise.operators.preparation.classes import commonest
+from casewise.operators.preparation.trimming import PreparedCases, shortlists
 from casewise.recipe import STANDARD
 
 
@@ -115,10 +116,15 @@ def fold_sums(prepared: PreparedCases, folded: DataFrame, folds: int) -> list[Cl
     return [whole - fold for fold in own]
 
 
-def top_class_sums(clean: Cases, limit: int, trains: str = "true") -> tuple[list[str], ClassSums]:
-    """The commonest diseases and their totals, trimming after the aggregation to scan only once."""
-    totals = commonest(disease_totals(clean.rows, trains), limit)
-    sums = ClassSums.from_totals(enumerate(totals), len(totals), len(clean.features))
+def top_class_sums(
+    source: CaseSource, limit: int, trains: str = "true"
+) -> tuple[list[str], ClassSums]:
+    """The diseases with most clean cases and their totals, without storing the cases in between."""
+    for shortlist in shortlists(source, limit):
+        totals = commonest(disease_totals(shortlist.clean.rows, trains), limit)
+        if shortlist.confirms(totals, limit):
+            break
+    sums = ClassSums.from_totals(enumerate(totals), len(totals), len(source.features))
     return [total.disease for total in totals], sums
 
 

@@ -10,7 +10,7 @@ from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssemble
 
 from casewise.functions.sparse import ml_vector
 from casewise.operators.models.tree import MAX_BINS
-from casewise.operators.preparation.classes import PreparedCases
+from casewise.operators.preparation.trimming import PreparedCases
 from casewise.recipe import STANDARD, Recipe
 from casewise.storage import materialize
 

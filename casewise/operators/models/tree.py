@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from casewise.functions.sparse import ml_vector
 from casewise.operators.models.training_set import distinct_cases, mllib_training_set
-from casewise.operators.preparation.classes import PreparedCases
+from casewise.operators.preparation.trimming import PreparedCases
 from casewise.storage import scratch_folder
 
 # MLlib looks for thresholds in about MAX_BINS squared rows, and keeps only as many bins as a

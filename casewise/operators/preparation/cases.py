@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casewise.functions.sparse import to_sparse, to_wide
 from casewise.functions.text import distinct_plain_names
@@ -36,6 +37,8 @@ class Cases:
     @classmethod
     def from_wide(cls, table: DataFrame, key: str, features: Sequence[str]) -> Cases:
         """Every row of a table with one column per feature. Null and negative cells are kept."""
+        if not features:
+            raise ValueError("the table has no feature columns")
         if {key, "disease"} & set(features):
             raise ValueError("the key and the disease cannot be features")
         return cls(to_sparse(table, [key, "disease"], features), key, tuple(features))
@@ -78,3 +81,29 @@ class Cases:
         chosen = range(len(self.features)) if positions is None else positions
         names = {position: self.features[position] for position in chosen}
         return to_wide(on_all_cores(self.rows), leading, names)
+
+
+@dataclass(frozen=True)
+class CaseSource:
+    """``raw`` rows, whose ``disease`` is cheap to read, and the costly step that makes them cases.
+
+    Keeping the two apart lets a job choose its diseases before it pays for their features.
+    """
+
+    raw: DataFrame
+    features: tuple[str, ...]
+    convert: Callable[[DataFrame], Cases]
+
+    @classmethod
+    def from_wide(cls, table: DataFrame, key: str, features: Sequence[str]) -> CaseSource:
+        return cls(table, tuple(features), lambda rows: Cases.from_wide(rows, key, features))
+
+    def of_diseases(self, diseases: Sequence[str]) -> CaseSource:
+        return replace(self, raw=self.raw.where(F.col("disease").isin(*diseases)))
+
+    def then(self, step: Callable[[Cases], Cases]) -> CaseSource:
+        """The same source, with a step after the conversion that treats each case by itself."""
+        return replace(self, convert=lambda rows: step(self.convert(rows)))
+
+    def cases(self) -> Cases:
+        return self.convert(self.raw)

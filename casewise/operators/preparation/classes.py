@@ -1,24 +1,18 @@
-"""Numbering diseases by frequency and trimming cases to the commonest ones.
+"""Counting diseases and numbering them by frequency.
 
 Diseases compare as exact text. Equal counts are ordered by the bytes of the name, so that the
 numbering never depends on how the data is partitioned.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from casewise.functions.expressions import constant_array, named
 from casewise.operators.joins import look_up
-from casewise.operators.preparation.cases import Cases
-from casewise.operators.preparation.splitting import IS_TEST, IS_TRAIN, split_by_key
 from casewise.operators.running_totals import running_totals
-from casewise.recipe import STANDARD, Recipe
-from casewise.storage import materialize
+from casewise.storage import fetch, materialize
 
 
 def class_counts(rows: DataFrame, **also: str) -> DataFrame:
@@ -29,7 +23,7 @@ def class_counts(rows: DataFrame, **also: str) -> DataFrame:
 
 def commonest(counts: DataFrame, limit: int) -> list[Row]:
     """The rows of the ``limit`` diseases with the highest ``case_count``, in class order."""
-    return counts.orderBy(F.desc("case_count"), "disease").take(limit)
+    return fetch(counts.orderBy(F.desc("case_count"), "disease").limit(limit))
 
 
 def index_classes(counts: DataFrame) -> DataFrame:
@@ -43,69 +37,15 @@ def index_classes(counts: DataFrame) -> DataFrame:
 def apply_index(rows: DataFrame, index: DataFrame, key: str) -> DataFrame:
     """Add ``class_index`` and a ``label_status`` of 'known', 'unseen' or 'missing'."""
     numbers = materialize(index.select("disease", "class_index"))
-    return look_up(rows, numbers, "disease", spread_by=key).selectExpr(
-        "*",
-        """CASE WHEN disease IS NULL THEN 'missing' WHEN class_index IS NULL THEN 'unseen'
-           ELSE 'known' END AS label_status""",
+    status = (
+        F.when(F.col("disease").isNull(), "missing")
+        .when(F.col("class_index").isNull(), "unseen")
+        .otherwise("known")
     )
+    return look_up(rows, numbers, "disease", spread_by=key).withColumn("label_status", status)
 
 
 def keep_classes(rows: DataFrame, diseases: Sequence[str]) -> DataFrame:
     """The rows of the given diseases, with the disease's place in the list as ``class_index``."""
     place = F.array_position(constant_array(diseases, "string"), F.col("disease"))
     return rows.withColumn("class_index", place.cast("int") - 1).where("class_index >= 0")
-
-
-@dataclass(frozen=True)
-class KeptClass:
-    disease: str
-    train_rows: int
-    test_rows: int
-
-
-@dataclass(frozen=True)
-class PreparedCases(Cases):
-    """Cases of the kept classes, with ``class_index``, ``split_bucket`` and ``split_name``."""
-
-    classes: tuple[KeptClass, ...]
-
-    @property
-    def train(self) -> DataFrame:
-        return self.rows.where(IS_TRAIN)
-
-    @property
-    def test(self) -> DataFrame:
-        return self.rows.where(IS_TEST)
-
-    @property
-    def diseases(self) -> list[str]:
-        return [kept.disease for kept in self.classes]
-
-    @property
-    def train_rows(self) -> int:
-        return sum(kept.train_rows for kept in self.classes)
-
-    @property
-    def test_rows(self) -> int:
-        return sum(kept.test_rows for kept in self.classes)
-
-    @property
-    def has_both_sides(self) -> bool:
-        return self.train_rows > 0 and self.test_rows > 0
-
-
-def prepare(clean: Cases, recipe: Recipe = STANDARD) -> PreparedCases:
-    """Trim clean cases to the commonest diseases, number those without gaps and split by key.
-
-    Classes are counted after cleaning and numbered after trimming. The source is read once; all
-    later passes read a scratch table of the sparse cases.
-    """
-    essentials = clean.rows.select(clean.key, "disease", "feature_indices", "feature_values")
-    rows = materialize(split_by_key(essentials, clean.key, recipe))
-    counts = class_counts(rows, train_rows=f"count_if({IS_TRAIN})")
-    classes = tuple(
-        KeptClass(row.disease, row.train_rows, row.case_count - row.train_rows)
-        for row in commonest(counts, recipe.class_limit)
-    )
-    kept = keep_classes(rows, [kept.disease for kept in classes])
-    return PreparedCases(kept, clean.key, clean.features, classes)

@@ -11,7 +11,7 @@ from casewise.functions.expressions import name_at, named, quoted
 from casewise.functions.sparse import CASE_MARKER, marked_feature_cells
 from casewise.functions.text import distinct_plain_names
 from casewise.operators.preparation.cases import Cases
-from casewise.storage import local_table
+from casewise.storage import fetch, local_table
 
 
 def with_plain_names(table: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def missing_values(cases: Cases, ignored: Collection[str]) -> DataFrame:
             )
         )
     )
-    by_column = {row.feature_no: row[1:] for row in tallies.collect()}
+    by_column = {row.feature_no: row[1:] for row in fetch(tallies)}
     case_count = by_column.get(CASE_MARKER, (0,))[0]
     report = []
     for no, name in names.items():

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from casewise.functions.expressions import computed_once
 from casewise.functions.text import distinct_plain_names
-from casewise.operators.preparation.cases import Cases
+from casewise.operators.preparation.cases import Cases, CaseSource
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no")
 
@@ -51,6 +51,13 @@ def header_fields(header: str) -> list[str]:
     return next(csv.reader([header]))
 
 
+def _first_field(text: str) -> str:
+    """SQL for the first field of a text, without its quotes."""
+    inside, after = (f"regexp_extract({text}, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
+    unquoted = f"""replace({inside}, '""', '"') || {after}"""
+    return f"""if(startswith({text}, '"'), {unquoted}, substring_index({text}, ',', 1))"""
+
+
 def with_fields(lines: DataFrame, skip_decimal_zeros: bool) -> DataFrame:
     """Add ``field_count``, the unquoted ``texts`` of the fields of a line and their ``field_nos``.
 
@@ -61,20 +68,15 @@ def with_fields(lines: DataFrame, skip_decimal_zeros: bool) -> DataFrame:
         zeros = rf"{zeros}(?:(?:0\.0,)++{zeros})*+"
     piece = rf"(?!\z)(?:{_QUOTED_FIELD}|[^,]*+),?{zeros}"
 
-    is_quoted = "startswith(piece, '\"')"
-    inside, after = (f"regexp_extract(piece, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
-    unquoted = f"""replace({inside}, '""', '"') || {after}"""
-    text = f"if({is_quoted}, {unquoted}, substring_index(piece, ',', 1))"
-
     # Without its ".0", each zero that follows the first field of a piece takes two bytes.
-    plain = f"if({is_quoted}, regexp_replace(piece, r'{_QUOTED_FIELD}', ''), piece)"
+    plain = f"""if(startswith(piece, '"'), regexp_replace(piece, r'{_QUOTED_FIELD}', ''), piece)"""
     head_bytes = f"octet_length(replace(substring_index({plain}, ',', 1), '.0'))"
     width = f"1 + shiftright(octet_length(replace({plain}, '.0')) - {head_bytes}, 1)"
     return (
         lines.selectExpr("*", f"regexp_extract_all(csv_text || ',', r'{piece}', 0) AS pieces")
         .selectExpr(
             *lines.columns,
-            f"transform(pieces, piece -> {text}) AS texts",
+            f"transform(pieces, piece -> {_first_field('piece')}) AS texts",
             f"""aggregate(pieces, array(0), (starts, piece) ->
                 starts || array(element_at(starts, -1) + {width})
             ) AS starts""",
@@ -141,6 +143,14 @@ def accepted_cases(judged: DataFrame, layout: CsvLayout) -> Cases:
     return Cases(rows, "line_id", layout.features)
 
 
+def line_source(lines: DataFrame, layout: CsvLayout) -> CaseSource:
+    """The data lines, parsed no further than their disease until cases are asked for."""
+    labelled = lines.where("line_no <> 1").selectExpr("*", f"{_first_field('csv_text')} AS disease")
+    return CaseSource(
+        labelled, layout.features, lambda rows: accepted_cases(judge_lines(rows, layout), layout)
+    )
+
+
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The other lines, with their text and the reason."""
     rejected = judged.where("verdict <> 'ok'")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from casewise.functions.expressions import named
 from casewise.functions.text import plain_name
 from casewise.operators.preparation.csv_parsing import DECIMAL, with_fields
-from casewise.storage import local_table
+from casewise.storage import fetch, local_table
 
 # From narrowest to widest. A column takes the widest type among its values.
 TYPES = ("int", "bigint", "double", "string")
@@ -42,7 +42,7 @@ def infer_columns(lines: DataFrame, header: Sequence[str]) -> DataFrame:
             )
         )
     )
-    by_field = {row.no: row[1:] for row in summaries.collect()} if header else {}
+    by_field = {row.no: row[1:] for row in fetch(summaries)} if header else {}
     line_count = by_field.get(0, (0,))[0]
 
     columns = []

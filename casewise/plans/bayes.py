@@ -12,10 +12,12 @@ from casewise.operators.evaluation.metrics import BEST_DECIMALS
 from casewise.operators.models import naive_bayes
 from casewise.operators.models.ranking import likeliest_classes
 from casewise.operators.models.scoring import count_correct, with_probabilities
-from casewise.operators.preparation.classes import PreparedCases, index_classes
+from casewise.operators.preparation.classes import index_classes
 from casewise.operators.preparation.splitting import IS_TEST, IS_TRAIN
+from casewise.operators.preparation.trimming import PreparedCases
 from casewise.plans.inputs import clean_cases, kept_cases
 from casewise.recipe import STANDARD, Recipe
+from casewise.sources.records import record_source
 from casewise.storage import local_table, materialize, output_folder
 
 FOLDS = 5
@@ -29,15 +31,15 @@ def naive_bayes_parameters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
 ) -> DataFrame:
     """The model as a table of priors and likelihoods. Writes it as ``parameters``."""
-    cases = clean_cases(spark, data_dir).split(recipe)
-    diseases, totals = naive_bayes.top_class_sums(cases, recipe.class_limit, trains=IS_TRAIN)
+    source = record_source(spark, data_dir).then(lambda cases: cases.split(recipe))
+    diseases, totals = naive_bayes.top_class_sums(source, recipe.class_limit, trains=IS_TRAIN)
     model = totals.model(recipe.smoothing)
     rows = [
         (no, name, disease, int(totals.rows[no]), int(feature_sum), model.intercepts[no], weight)
         for no, disease in enumerate(diseases)
         if totals.rows[no]
         for name, feature_sum, weight in zip(
-            cases.features, totals.sums[:, no], model.weights[:, no], strict=True
+            source.features, totals.sums[:, no], model.weights[:, no], strict=True
         )
     ]
     table = local_table(

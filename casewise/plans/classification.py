@@ -18,7 +18,7 @@ from casewise.operators.models.logistic import LogisticTrainer, Penalty
 from casewise.operators.models.naive_bayes import training_sums
 from casewise.operators.models.scoring import with_prediction
 from casewise.operators.models.tree import fit_tree
-from casewise.operators.preparation.classes import PreparedCases, prepare
+from casewise.operators.preparation.trimming import PreparedCases, prepare
 from casewise.recipe import STANDARD, Recipe
 from casewise.session import side_by_side
 from casewise.sources.exports import Export, read_export_files, read_export_table
@@ -116,7 +116,7 @@ def classify_export(
     trains. Writes ``metrics`` and ``confusion_matrix``.
     """
     train_and_test = CLASSIFIERS[model_name]
-    prepared = prepare(export.cases(), recipe)
+    prepared = prepare(export.source(), recipe)
     if prepared.train_rows:
         trial = train_and_test(prepared, recipe)
         report = class_report(prepared, trial.confusion, recipe.class_limit)
@@ -134,7 +134,7 @@ def classify_export(
 
 def compare_on_export(export: Export, output: Folder, recipe: Recipe = STANDARD) -> DataFrame:
     """One row of test metrics per classifier, the best by weighted F1. Writes ``comparison``."""
-    prepared = prepare(export.cases(), recipe)
+    prepared = prepare(export.source(), recipe)
     names = list(CLASSIFIERS) if prepared.has_both_sides else []
     runs = [partial(CLASSIFIERS[name], prepared, recipe) for name in names]
     trials = dict(zip(names, side_by_side(output.spark, *runs), strict=True))

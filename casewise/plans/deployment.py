@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.operators.models.stock_models import fit_stock_model
-from casewise.operators.preparation.cases import Cases
-from casewise.operators.preparation.classes import prepare
+from casewise.operators.preparation.cases import Cases, CaseSource
 from casewise.operators.preparation.cleaning import cast_to_double, numeric_columns
+from casewise.operators.preparation.trimming import prepare
 from casewise.recipe import STANDARD, Recipe
 from casewise.sources.exports import read_typed_csv
-from casewise.sources.records import read_records
+from casewise.sources.records import record_source
 from casewise.sources.tables import STRAY_COLUMN
 from casewise.storage import Folder, output_folder
 
@@ -27,7 +27,7 @@ def export_mllib_model(
     Returns the answers that the model, loaded back, gives for the test cases in ``held_out``.
     """
     output = output_folder(spark, output_dir)
-    return export_model(read_records(spark, data_dir), model_name, output, recipe)
+    return export_model(record_source(spark, data_dir), model_name, output, recipe)
 
 
 def export_model_from_csv(
@@ -49,13 +49,13 @@ def export_model_from_csv(
     table = cast_to_double(table, features).withColumns(
         {"disease": F.col(label).cast("string"), "case_id": F.monotonically_increasing_id()}
     )
-    cases = Cases.from_wide(table, "case_id", features)
-    return export_model(cases, model_name, output_folder(spark, output_dir), recipe)
+    source = CaseSource.from_wide(table, "case_id", features)
+    return export_model(source, model_name, output_folder(spark, output_dir), recipe)
 
 
-def export_model(cases: Cases, model_name: str, output: Folder, recipe: Recipe) -> DataFrame:
+def export_model(source: CaseSource, model_name: str, output: Folder, recipe: Recipe) -> DataFrame:
     """Clean, trim and split the cases, save a model, and test it as loaded back."""
-    kept = prepare(cases.clean().with_plain_names(), recipe)
+    kept = prepare(source, recipe).with_plain_names()
     if not kept.train_rows:
         return kept.rows.limit(0).selectExpr(kept.key, "disease", "disease AS predicted_disease")
 

@@ -13,9 +13,10 @@ from casewise.operators.features.selection import (
 )
 from casewise.operators.models.naive_bayes import top_class_sums, training_sums
 from casewise.operators.models.scoring import count_correct, linear_map
+from casewise.operators.preparation.cases import Cases
 from casewise.plans.inputs import clean_cases, kept_cases
 from casewise.recipe import STANDARD, Recipe
-from casewise.sources.records import read_records
+from casewise.sources.records import read_records, record_source
 from casewise.storage import local_table, output_folder
 
 SELECTED_FEATURES = 50
@@ -32,7 +33,7 @@ def chi_square_selection(
     Writes ``selected_cases``: the cases of those diseases with only the selected features.
     """
     kept = kept_cases(spark, data_dir, recipe)
-    class_rows = [each.train_rows + each.test_rows for each in kept.classes]
+    class_rows = [each.rows for each in kept.classes]
     ranked = rank_by_chi_square(kept.rows, class_rows, len(kept.features)) if class_rows else []
 
     selected = sorted(score.feature_no for score in ranked[:SELECTED_FEATURES])
@@ -72,10 +73,10 @@ def selected_features_naive_bayes(
 
 def gini_split_gains(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
     """How well asking for each symptom's presence alone separates the commonest diseases."""
-    cases = clean_cases(spark, data_dir).presence()
-    diseases, totals = top_class_sums(cases, recipe.class_limit)
+    source = record_source(spark, data_dir).then(Cases.clean).then(Cases.presence)
+    diseases, totals = top_class_sums(source, recipe.class_limit)
     rows = []
-    for name, present in zip(cases.features, totals.sums, strict=True) if diseases else ():
+    for name, present in zip(source.features, totals.sums, strict=True) if diseases else ():
         absent, count = totals.rows - present, totals.rows.sum()
         after = (impurity_mass(absent) + impurity_mass(present)) / count
         gain = 0.0

@@ -7,7 +7,6 @@ point them at the ``case_lines`` table or at CSV files.
 from pyspark.sql import DataFrame, SparkSession
 
 from casewise.functions.sparse import ml_vector
-from casewise.operators.preparation.classes import prepare
 from casewise.operators.preparation.csv_parsing import (
     LINE_COLUMNS,
     accepted_cases,
@@ -16,6 +15,7 @@ from casewise.operators.preparation.csv_parsing import (
     rejected_lines,
 )
 from casewise.operators.preparation.schema_inference import infer_columns
+from casewise.operators.preparation.trimming import prepare
 from casewise.recipe import STANDARD, Recipe
 from casewise.sources.exports import Export, first_header, read_export_files, read_export_table
 from casewise.sources.models import feature_order
@@ -76,7 +76,7 @@ def prepare_export(export: Export, output: Folder, recipe: Recipe = STANDARD) ->
 
     Writes ``train`` and ``test`` with MLlib vectors, ``class_index`` and ``feature_order``.
     """
-    prepared = prepare(export.cases(), recipe)
+    prepared = prepare(export.source(), recipe)
     labels = ["line_id", "disease", "class_index"]
     vector = ml_vector(len(prepared.features)).alias("features")
     classes = enumerate(prepared.diseases)

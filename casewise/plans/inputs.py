@@ -3,10 +3,10 @@
 from pyspark.sql import SparkSession
 
 from casewise.operators.preparation.cases import Cases
-from casewise.operators.preparation.classes import PreparedCases, prepare
 from casewise.operators.preparation.encoding import Catalog
+from casewise.operators.preparation.trimming import PreparedCases, prepare
 from casewise.recipe import STANDARD, Recipe
-from casewise.sources.records import read_records
+from casewise.sources.records import read_records, record_source
 from casewise.sources.tables import STRAY_COLUMN, read_table
 
 
@@ -17,7 +17,7 @@ def clean_cases(spark: SparkSession, data_dir: str) -> Cases:
 
 def kept_cases(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> PreparedCases:
     """The clean cases of the commonest diseases, numbered and split by key."""
-    return prepare(clean_cases(spark, data_dir), recipe)
+    return prepare(record_source(spark, data_dir), recipe)
 
 
 def symptom_catalog(spark: SparkSession, data_dir: str) -> Catalog:

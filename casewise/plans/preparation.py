@@ -84,7 +84,7 @@ def trim_to_top_classes(
     """
     kept = kept_cases(spark, data_dir, recipe)
     (output_folder(spark, output_dir) / "kept_cases").write(kept.to_wide("case_id", "disease"))
-    sizes = constant_array((each.train_rows + each.test_rows for each in kept.classes), "bigint")
+    sizes = constant_array((each.rows for each in kept.classes), "bigint")
     class_rows = F.get(sizes, "class_index").alias("class_rows")
     return kept.rows.select("case_id", "disease", "class_index", class_rows)
 

@@ -82,4 +82,4 @@ def disease_symptom_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How varied each disease's cases are: an estimate of its distinct symptom vectors."""
-    return distinct_patterns(clean_cases(spark, data_dir))
+    return materialize(distinct_patterns(clean_cases(spark, data_dir)))

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casewise.operators.models.logistic import MAX_COEFFICIENTS, LogisticTrainer, Penalty
 from casewise.operators.models.scoring import count_correct, with_probabilities
-from casewise.operators.preparation.classes import prepare
-from casewise.plans.inputs import clean_cases, kept_cases
+from casewise.operators.preparation.trimming import prepare
+from casewise.plans.inputs import kept_cases
 from casewise.recipe import STANDARD, Recipe
 from casewise.session import side_by_side
+from casewise.sources.records import record_source
 from casewise.storage import local_table, output_folder
 
 # The standard penalty leaves hardly any coefficient standing; this one gives a usable classifier.
@@ -112,10 +113,10 @@ def logistic_all_diseases(
     spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD
 ) -> DataFrame:
     """One lightly penalised model over every disease, and its test accuracy."""
-    cases = clean_cases(spark, data_dir)
+    source = record_source(spark, data_dir)
     # One class more than the trainer takes: too many diseases fail the job instead of being cut.
-    class_limit = MAX_COEFFICIENTS // len(cases.features) + 1
-    everything = prepare(cases, replace(recipe, class_limit=class_limit))
+    class_limit = MAX_COEFFICIENTS // len(source.features) + 1
+    everything = prepare(source, replace(recipe, class_limit=class_limit))
     rows = []
     if everything.has_both_sides:
         fit = LogisticTrainer(everything).fit(LIGHT_PENALTY, tolerance=COMPARISON_TOLERANCE)

@@ -11,12 +11,14 @@ from casewise.operators.features.sketches import frequent_items
 from casewise.operators.models import naive_bayes
 from casewise.operators.models.ranking import likeliest_classes
 from casewise.operators.models.scoring import with_prediction
-from casewise.operators.preparation.cases import Cases
-from casewise.operators.preparation.classes import keep_classes, prepare
+from casewise.operators.preparation.cases import CaseSource
+from casewise.operators.preparation.classes import keep_classes
 from casewise.operators.preparation.encoding import encode_visits, reported_terms, vocabulary
+from casewise.operators.preparation.trimming import prepare
 from casewise.plans.inputs import clean_cases, symptom_catalog
 from casewise.recipe import STANDARD, Recipe
 from casewise.sources.models import StoredModel
+from casewise.sources.records import record_source
 from casewise.sources.tables import read_table
 from casewise.storage import Folder, materialize, output_folder
 
@@ -25,6 +27,9 @@ FREQUENT_SHARE = 0.005
 FREQUENT_ERROR = 0.001
 SUGGESTIONS = 3
 
+# Diseases whose log scores agree to this many decimals are suggested in the order of their names.
+SUGGESTION_DECIMALS = 8
+
 
 def symptom_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the symptom columns from the reports: the 376 terms mentioned in most visits."""
@@ -44,7 +49,7 @@ def encode_symptom_reports(
 
     Writes ``encoded_visits``, with a column of 0 or 1 for each symptom.
     """
-    encoded = _encode(read_table(spark, data_dir, "visits"), data_dir).materialized()
+    encoded = _visit_source(read_table(spark, data_dir, "visits"), data_dir).cases().materialized()
     output = output_folder(spark, output_dir)
     (output / "encoded_visits").write(encoded.to_wide("visit_id", "disease"))
     names = F.transform("feature_indices", lambda no: name_at(encoded.features, no))
@@ -56,7 +61,7 @@ def encode_symptom_reports(
 def train_from_reports(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
     """Train and test naive Bayes on the confirmed visits of the ten commonest diseases."""
     confirmed = read_table(spark, data_dir, "visits").where("disease IS NOT NULL")
-    kept = prepare(_encode(confirmed, data_dir), recipe)
+    kept = prepare(_visit_source(confirmed, data_dir), recipe)
     answers = None
     if kept.train_rows:
         model = naive_bayes.training_sums(kept).model(recipe.smoothing)
@@ -65,11 +70,11 @@ def train_from_reports(spark: SparkSession, data_dir: str, recipe: Recipe = STAN
 
 
 def validate_on_visits(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
-    """Accuracy by clinic and month of naive Bayes, on confirmed visits of the commonest diseases."""
-    cases = clean_cases(spark, data_dir)
-    diseases, totals = naive_bayes.top_class_sums(cases, recipe.class_limit)
+    """Accuracy by clinic and month of naive Bayes, on confirmed visits of its diseases."""
+    source = record_source(spark, data_dir)
+    diseases, totals = naive_bayes.top_class_sums(source, recipe.class_limit)
     visits = keep_classes(read_table(spark, data_dir, "visits"), diseases)
-    encoded = _encode(visits, data_dir, cases.features)
+    encoded = _visit_source(visits, data_dir, source.features).cases()
     return (
         with_prediction(encoded.rows, totals.model(recipe.smoothing))
         .groupBy("clinic", *named(visit_month="trunc(date(arrived_at), 'month')"))
@@ -83,7 +88,11 @@ def validate_on_visits(spark: SparkSession, data_dir: str, recipe: Recipe = STAN
 
 
 def score_new_visits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    recipe: Recipe = STANDARD,
 ) -> DataFrame:
     """The three likeliest diseases for every undiagnosed visit. Writes them as ``predictions``.
 
@@ -93,24 +102,30 @@ def score_new_visits(
     output = output_folder(spark, output_dir)
     model_folder = output / "model" if model_dir is None else Folder(spark, str(model_dir))
     if model_dir is None:
-        _train_on_all_diseases(clean_cases(spark, data_dir)).save(model_folder)
+        _train_on_all_diseases(spark, data_dir, recipe).save(model_folder)
 
     model = StoredModel.load(model_folder)
     undiagnosed = read_table(spark, data_dir, "visits").where("disease IS NULL")
-    visits = _encode(undiagnosed, data_dir, model.features)
-    ranked = likeliest_classes(visits, model.classes, "disease", places=SUGGESTIONS, decimals=8)
+    visits = _visit_source(undiagnosed, data_dir, model.features).cases()
+    ranked = likeliest_classes(
+        visits, model.classes, "disease", places=SUGGESTIONS, decimals=SUGGESTION_DECIMALS
+    )
     return (output / "predictions").write(ranked.drop("tie_order"))
 
 
-def _train_on_all_diseases(cases: Cases) -> StoredModel:
+def _train_on_all_diseases(spark: SparkSession, data_dir: str, recipe: Recipe) -> StoredModel:
+    cases = clean_cases(spark, data_dir)
     totals = materialize(naive_bayes.disease_totals(cases.rows))
-    classes = naive_bayes.model_table(totals, len(cases.features))
+    classes = naive_bayes.model_table(totals, len(cases.features), recipe.smoothing)
     return StoredModel(classes.select("disease", "intercept", "weights"), cases.features)
 
 
-def _encode(visits: DataFrame, data_dir: str, features: Sequence[str] | None = None) -> Cases:
-    """Visits as cases, with features in the given order or else in that of the catalog."""
-    spark = visits.sparkSession
-    catalog = symptom_catalog(spark, data_dir)
-    reports = read_table(spark, data_dir, "symptom_reports")
-    return encode_visits(visits, reports, catalog.in_order_of(features or catalog.features))
+def _visit_source(
+    visits: DataFrame, data_dir: str, features: Sequence[str] | None = None
+) -> CaseSource:
+    """Visits to encode by their reports, with features in the given order, else the catalog's."""
+    catalog = symptom_catalog(visits.sparkSession, data_dir)
+    if features is not None:
+        catalog = catalog.in_order_of(features)
+    reports = read_table(visits.sparkSession, data_dir, "symptom_reports")
+    return CaseSource(visits, catalog.features, lambda rows: encode_visits(rows, reports, catalog))

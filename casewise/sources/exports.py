@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from casewise.functions.expressions import named
 from casewise.operators.joins import look_up
-from casewise.operators.preparation.cases import Cases
+from casewise.operators.preparation.cases import CaseSource
 from casewise.operators.preparation.cleaning import with_plain_names
-from casewise.operators.preparation.csv_parsing import CsvLayout, accepted_cases, judge_lines
+from casewise.operators.preparation.csv_parsing import CsvLayout, line_source
 from casewise.operators.running_totals import running_sum, running_totals
 from casewise.sources.tables import STRAY_COLUMN, read_table
 from casewise.storage import materialize
@@ -24,14 +24,14 @@ STRAY_FIELD = 257
 
 @dataclass(frozen=True)
 class Export:
-    """Lines (``line_id``, ``file_name``, ``line_no``, ``csv_text``) and the layout of their fields."""
+    """Lines (``line_id``, ``file_name``, ``line_no``, ``csv_text``) and their layout."""
 
     lines: DataFrame
     layout: CsvLayout
 
-    def cases(self) -> Cases:
-        """The usable lines as clean cases."""
-        return accepted_cases(judge_lines(self.lines, self.layout), self.layout)
+    def source(self) -> CaseSource:
+        """The usable lines, as cases keyed by ``line_id``."""
+        return line_source(self.lines, self.layout)
 
 
 def first_header(lines: DataFrame) -> str | None:

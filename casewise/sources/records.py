@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from casewise.operators.preparation.cases import Cases
+from casewise.operators.preparation.cases import Cases, CaseSource
 from casewise.sources.tables import STRAY_COLUMN, read_table
 
 _LABELS = ("case_id", "disease")
@@ -18,24 +18,32 @@ def symptom_columns(records: DataFrame) -> list[str]:
     return [name for name in records.columns if name not in _LABELS]
 
 
-def read_records(
+def record_source(
     spark: SparkSession,
     data_dir: str,
     keep_stray: bool = False,
     reader: Callable[..., DataFrame] = read_table,
-) -> Cases:
-    """Every case, dirty ones too. Pass ``stream_table`` as the ``reader`` for a stream."""
+) -> CaseSource:
+    """The table, not yet made sparse. Pass ``stream_table`` as the ``reader`` for a stream."""
     stored = read_table(spark, data_dir, "case_records")
+    schema = stored.schema
     features = [name for name in symptom_columns(stored) if keep_stray or name != STRAY_COLUMN]
-    if any(stored.schema[name].dataType != IntegerType() for name in features):
-        table = reader(spark, data_dir, "case_records", stored.schema)
-        return Cases.from_wide(table, "case_id", features)
+    if any(schema[name].dataType != IntegerType() for name in features):
+        table = reader(spark, data_dir, "case_records", schema)
+        return CaseSource.from_wide(table, "case_id", features)
 
     # Asked for a wider type, the Parquet reader decodes a column in one loop instead of looking
     # each cell up in its dictionary. That takes a third off the scan.
-    widened = StructType(
-        [*(stored.schema[name] for name in _LABELS), *(StructField(n, LongType()) for n in features)]
-    )
-    cases = Cases.from_wide(reader(spark, data_dir, "case_records", widened), "case_id", features)
-    narrowed = cases.rows.withColumn("feature_values", F.col("feature_values").cast("array<int>"))
-    return replace(cases, rows=narrowed)
+    widened = [schema[name] for name in _LABELS] + [StructField(n, LongType()) for n in features]
+    table = reader(spark, data_dir, "case_records", StructType(widened))
+    return CaseSource.from_wide(table, "case_id", features).then(_narrowed)
+
+
+def read_records(spark: SparkSession, data_dir: str, keep_stray: bool = False) -> Cases:
+    """Every case, dirty ones too."""
+    return record_source(spark, data_dir, keep_stray).cases()
+
+
+def _narrowed(cases: Cases) -> Cases:
+    values = F.col("feature_values").cast("array<int>")
+    return replace(cases, rows=cases.rows.withColumn("feature_values", values))

@@ -6,6 +6,7 @@ tasks. Nothing is ever overwritten: writing to an existing table is an error.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
@@ -13,12 +14,24 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from casewise.session import WIDE_TABLE_SETTINGS, default_settings, side_by_side
 
+# Hundreds of columns that are mostly 0 are written a third faster, and no larger, if the writer
+# keeps neither a dictionary nor size statistics for each cell.
+WIDE_FILE_COLUMNS = 100
+WIDE_FILE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -32,8 +45,9 @@ class Folder:
 
     def write(self, frame: DataFrame) -> DataFrame:
         """Write a new table here and return it as read back, free of its lineage."""
+        options = WIDE_FILE_OPTIONS if len(frame.columns) > WIDE_FILE_COLUMNS else {}
         with default_settings(frame.sparkSession, WIDE_TABLE_SETTINGS):
-            frame.write.parquet(self.path)
+            frame.write.options(**options).parquet(self.path)
         return self.read(frame.schema)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -88,7 +102,8 @@ def shared_folder(spark: SparkSession) -> Folder:
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     """The folder that the caller chose for a job's tables, else a new one in the shared folder."""
     if output_dir is None:
-        return shared_folder(spark).new_child("output")
+        output_dir = shared_folder(spark).new_child("output").path
+    log.info("writing tables to %s", output_dir)
     return Folder(spark, str(output_dir))
 
 
@@ -106,6 +121,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return (scratch_folder(frame.sparkSession) / "rows").write(frame)
 
 
+def fetch(summary: DataFrame) -> list[Row]:
+    """Compute and collect a summary whose size is bounded by the features or the kept classes."""
+    with default_settings(summary.sparkSession, WIDE_TABLE_SETTINGS):
+        return summary.collect()
+
+
 def on_all_cores(stored: DataFrame) -> DataFrame:
     """A stored table in at least one partition per core. Only a small one is shuffled for that."""
     cores = stored.sparkSession.sparkContext.defaultParallelism

@@ -14,10 +14,11 @@ from casewise.operators.models.scoring import LinearModel, with_probabilities
 from casewise.operators.preparation.cases import Cases
 from casewise.operators.preparation.csv_parsing import accepted_cases, judge_lines
 from casewise.operators.preparation.encoding import HAS_KNOWN_VISIT, PRESENT_FEATURES
-from casewise.plans.inputs import clean_cases, symptom_catalog
-from casewise.recipe import STANDARD
+from casewise.plans.inputs import symptom_catalog
+from casewise.recipe import STANDARD, Recipe
 from casewise.sources.exports import export_layout
 from casewise.sources.models import StoredModel
+from casewise.sources.records import record_source
 from casewise.sources.tables import stream_table
 from casewise.storage import Folder, local_table, output_folder
 from casewise.streaming.sinks import CurrentTable, create_once, run_available
@@ -28,15 +29,19 @@ _VISIT_ANSWERS = f"visit_id bigint, symptom_count int, last_report_day date, {_A
 
 
 def stream_score_cases(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
 ) -> DataFrame:
     """Predict the disease of each arriving CSV line. Appends to ``predictions``."""
     output = output_folder(spark, output_dir)
-    predictor = _lasting_predictor(spark, data_dir, output)
+    predictor = _lasting_predictor(data_dir, output, recipe)
     if predictor is None:
         return local_table(spark, [], _CASE_ANSWERS)
 
     layout = export_layout()
+    if len(predictor.features) != len(layout.features):
+        raise ValueError(
+            f"the model has {len(predictor.features)} features, a line {len(layout.features)}"
+        )
     judged = judge_lines(stream_table(spark, data_dir, "case_lines"), layout, need_disease=False)
     answers = predictor.answer(accepted_cases(judged, layout).rows, "line_id")
     table = output / "predictions"
@@ -45,7 +50,7 @@ def stream_score_cases(
 
 
 def stream_score_visits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
 ) -> DataFrame:
     """Keep each visit's likeliest disease current in ``visits`` while its reports trickle in.
 
@@ -54,14 +59,15 @@ def stream_score_visits(
     """
     output = output_folder(spark, output_dir)
     table = CurrentTable(output / "visits", _VISIT_ANSWERS, key=["visit_id"])
-    predictor = _lasting_predictor(spark, data_dir, output)
+    predictor = _lasting_predictor(data_dir, output, recipe)
     if predictor is None:
         return table.read()
 
     def rescore(changed: DataFrame, batch_id: int) -> None:
         rows = Cases(changed, "visit_id", predictor.features).presence().rows
         rows = rows.selectExpr("*", "size(feature_indices) AS symptom_count")
-        table.upsert(predictor.answer(rows, "visit_id", "symptom_count", "last_report_day"), batch_id)
+        answers = predictor.answer(rows, "visit_id", "symptom_count", "last_report_day")
+        table.upsert(answers, batch_id)
 
     catalog = symptom_catalog(spark, data_dir).in_order_of(predictor.features)
     visits = (
@@ -88,14 +94,15 @@ class _Predictor:
         )
 
 
-def _lasting_predictor(spark: SparkSession, data_dir: str, output: Folder) -> _Predictor | None:
+def _lasting_predictor(data_dir: str, output: Folder, recipe: Recipe) -> _Predictor | None:
     """The stored model, trained now if need be. None while there is nothing to train on."""
     if not (output / "model").exists():
-        cases = clean_cases(spark, data_dir)
-        diseases, totals = top_class_sums(cases, STANDARD.class_limit)
+        source = record_source(output.spark, data_dir)
+        diseases, totals = top_class_sums(source, recipe.class_limit)
         if not diseases:
             return None
-        model = StoredModel.from_linear(spark, totals.model(), diseases, cases.features)
+        fitted = totals.model(recipe.smoothing)
+        model = StoredModel.from_linear(output.spark, fitted, diseases, source.features)
         create_once(output, "model", model.save)
     stored = StoredModel.load(output / "model")
     return _Predictor(*stored.to_linear(), stored.features)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.operators.models import naive_bayes
+from casewise.recipe import STANDARD, Recipe
 from casewise.sources.models import StoredModel
-from casewise.sources.records import read_records
+from casewise.sources.records import record_source
 from casewise.sources.tables import stream_table
 from casewise.storage import local_table, output_folder
 from casewise.streaming.sinks import batch_ids, consume, create_once, run_available
@@ -14,7 +15,7 @@ _TOTALS = "disease string, train_rows bigint, sums map<int, bigint>"
 
 
 def stream_naive_bayes_update(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
 ) -> DataFrame:
     """Keep naive Bayes for all diseases equal to one fit on every case so far.
 
@@ -25,12 +26,13 @@ def stream_naive_bayes_update(
     """
     output = output_folder(spark, output_dir)
     models = output / "models"
-    cases = read_records(spark, data_dir, reader=stream_table).clean()
+    cases = record_source(spark, data_dir, reader=stream_table).cases().clean()
 
     def publish(sums: DataFrame, batch_id: int) -> None:
         totals = naive_bayes.class_totals(sums, ["disease"]).persist()
         try:
-            model = StoredModel(naive_bayes.model_table(totals, len(cases.features)), cases.features)
+            classes = naive_bayes.model_table(totals, len(cases.features), recipe.smoothing)
+            model = StoredModel(classes, cases.features)
             if not create_once(models, f"version={batch_id}", model.save):
                 consume(totals)
         finally:
@@ -44,5 +46,5 @@ def stream_naive_bayes_update(
         totals = StoredModel.load(models / f"version={versions[-1]}").classes
     else:
         totals = local_table(spark, [], _TOTALS)
-    parameters = naive_bayes.parameter_table(totals, cases.features)
+    parameters = naive_bayes.parameter_table(totals, cases.features, recipe.smoothing)
     return parameters.withColumn("feature_sum", F.col("feature_sum").cast("bigint"))

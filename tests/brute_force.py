@@ -83,7 +83,7 @@ def logistic_minimiser(train: Dense, class_count: int, strength: float, l1_share
     current = np.zeros((z.shape[1], len(trained)))
     current[0] = np.log(truth.mean(axis=0))
     ahead = current
-    for iteration in range(600):
+    for iteration in range(3000):
         moved = ahead - step * z.T @ (softmax(z @ ahead) - truth) / len(z)
         shrunk = np.maximum(np.abs(moved[1:]) - step * strength * l1_share, 0)
         moved[1:] = np.sign(moved[1:]) * shrunk / (1 + step * strength * (1 - l1_share))

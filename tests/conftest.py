@@ -37,6 +37,13 @@ def odd(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def odd_full_width(tmp_path_factory) -> str:
+    """The odd tables, with typed cases that have the columns of the CSV lines."""
+    folder, tables = tmp_path_factory.mktemp("full_width"), made_up.full_width_tables()
+    return made_up.write_tables(folder, tables, schemas=made_up.FULL_WIDTH_SCHEMAS)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     tables = {name: [] for name in made_up.SCHEMAS} | {"symptom_catalog": made_up.catalog()}

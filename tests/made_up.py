@@ -61,19 +61,26 @@ HEADER = ",".join(
     ["disease", *("regurgitation.1" if no == 257 else f"sign {no}" for no in range(1, 378))]
 )
 
+# With these, ``case_records`` has the columns of the CSV lines.
+FULL_WIDTH_SCHEMAS = SCHEMAS | {
+    "case_records": {"case_id": "int64", "disease": "string"}
+    | dict.fromkeys(HEADER.replace(" ", "_").replace(".", "_").split(",")[1:], "int32")
+}
+
 
-def write_rows(path: Path, name: str, rows) -> None:
-    schema = pa.schema(SCHEMAS[name].items())
+def write_rows(path: Path, columns, rows) -> None:
+    schema = pa.schema(columns.items())
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
-def write_tables(folder: Path, tables, parts=range(3)) -> str:
+def write_tables(folder: Path, tables, parts=range(3), schemas=SCHEMAS) -> str:
     """Deal each table's rows over three files, and write the given ones of these."""
     for name, rows in tables.items():
         for part in parts:
-            write_rows(folder / f"{name}.parquet" / f"part-{part}.parquet", name, rows[part::3])
+            path = folder / f"{name}.parquet" / f"part-{part}.parquet"
+            write_rows(path, schemas[name], rows[part::3])
     return str(folder)
 
 
@@ -115,6 +122,19 @@ def one_side(train: bool):
     return tables
 
 
+def full_width_tables():
+    """The odd tables, with each sign of ``case_records`` in its field of the CSV lines."""
+    tables = odd_tables()
+    for row in tables["case_records"]:
+        cells = {_sign_field(no): value for no, value in enumerate(row[2:12])} | {257: row[13]}
+        row[2:] = [cells.get(field_no, 0) for field_no in range(1, 378)]
+    return tables
+
+
+def _sign_field(sign_no: int) -> int:
+    return 377 if sign_no == 9 else 1 + 41 * sign_no
+
+
 def _signs(chance, disease_no: int) -> list[int]:
     rates = {disease_no % 10: 0.97, (3 * disease_no + 1) % 10: 0.6}
     return [int(chance.random() < rates.get(no, 0.1 if no else 0)) for no in range(10)]
@@ -139,7 +159,8 @@ def _case_records(chance):
     # Columns 13 and 16 are the stray one and the near twin: one usable case tells the twins apart.
     rows[0][13], rows[0][16] = rows[0][4], 1 - rows[0][16]
 
-    dirty = [{1: None}, {1: None, 2: None}, {3: None}, {3: None, 13: None}, {4: -1}, {5: -1, 6: None}]
+    dirty = [{1: None}, {1: None, 2: None}, {3: None}, {3: None, 13: None}]
+    dirty += [{4: -1}, {5: -1, 6: None}]
     dirty += [{1: "only dirty", 7: None}] * 50 + [dict.fromkeys(range(1, 18))]
     for changes in dirty:
         rows.append([next(any_key), *(changes.get(no, rows[1][no]) for no in range(1, 18))])
@@ -155,7 +176,7 @@ def _case_lines(chance):
             present = [no for no, sign in enumerate(_signs(chance, disease_no)) if sign]
             cells = {300: "0.0", 301: "0.0", 257: chance.choice(["0", "", "same", '"a,b"', "-1"])}
             spellings = ["1"] * 12 + ["1.0", " 1 ", '"1"', "1e0", "+1", "0.5", ".5", "2."]
-            cells |= {1 + 41 * no + 7 * (no == 9): chance.choice(spellings) for no in present}
+            cells |= {_sign_field(no): chance.choice(spellings) for no in present}
             texts.append(csv_line(field, cells))
     odd_cells = ["", '""', " ", "-1", "-0", "NaN", "1e999", "Infinity", "1d", "0x1", "\t1", '"1,0"']
     odd_cells += ["00", "0.00", "10", "0.05", "3000000000", "1" + "0" * 19, 'a"b', "1 2", "."]
@@ -204,7 +225,8 @@ def _calls(chance):
     for call_id in range(700):
         tool = chance.choice([*scorers, "sharp"])
         actual = chance.choice([0, 0, 0, 1, 1, 2, 3, 9, 9, None, -70000, 12])
-        guess = 0 if tool == "constant" else chance.choice([actual] * 6 + [0, 5, 99, 2**31 - 1, None])
+        guesses = [actual] * 6 + [0, 5, 99, 2**31 - 1, None]
+        guess = 0 if tool == "constant" else chance.choice(guesses)
         scores = [scorers[tool](no == actual) for no in range(10)]
         flaws = [None, [], scores[:9], [*scores, 0.0]]
         flaws += [[bad, *scores[1:]] for bad in (None, float("nan"), float("-inf"))]
