@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -90,11 +91,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     job, source, save = (options.pop(name) for name in ("job", "source", "save"))
     if choices := {name: options.pop(name) for name in RECIPE_OPTIONS if name in options}:
-        options["recipe"] = Recipe(**choices)
+        try:
+            options["recipe"] = Recipe(**choices)
+        except ValueError as error:
+            parser.error(str(error))
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("casewise").setLevel(logging.INFO)
     spark = build_session(f"casewise {job.__name__}")
     result = job(spark, source, **options)
     if save:

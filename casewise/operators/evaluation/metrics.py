@@ -30,7 +30,9 @@ def confusion_counts(
     )
 
 
-def wide_confusion(counts: DataFrame, class_count: int, prefix: str, by: Sequence[str]) -> DataFrame:
+def wide_confusion(
+    counts: DataFrame, class_count: int, prefix: str, by: Sequence[str]
+) -> DataFrame:
     """Per group, a row for each ``actual`` class from 0 and a column for each predicted one.
 
     The columns are ``PREFIX_0`` and so on, then ``PREFIX_other``, whatever the data holds.

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from casewise.functions.expressions import named, sums
 from casewise.operators.running_totals import running_sum, running_totals, with_ranges
 
-# The estimate stands each side's scores in for QUANTILES values, each within 1 / SKETCH_ACCURACY
-# of its rank. Either side then shifts the area by at most 1 / (2 * QUANTILES) + 1 / SKETCH_ACCURACY.
+# The estimate replaces each side's scores by QUANTILES values, each within 1 / SKETCH_ACCURACY of
+# its rank. Either side then shifts the area by at most 1 / (2 * QUANTILES) + 1 / SKETCH_ACCURACY.
 QUANTILES = 500
 SKETCH_ACCURACY = 2000
 
@@ -39,12 +39,12 @@ def area_under_roc(counts: DataFrame, by: Sequence[str], also_sum: Sequence[str]
     range_key = [*by, "range_no"]
     totals = sums("positives", "negatives", "wins", *also_sum)
     up_to_score = running_sum("negatives", range_key, ["score"])
-    up_to_range = running_sum("negatives", by, ["range_no"])
+    below_range = f"double({running_sum('negatives', by, ['range_no'])} - negatives)"
     return (
         counts.selectExpr("*", f"positives * ({up_to_score} - negatives / 2) AS wins")
         .groupBy(*range_key)
         .agg(*totals)
-        .selectExpr("* EXCEPT (wins)", f"wins + positives * double({up_to_range} - negatives) AS wins")
+        .selectExpr("* EXCEPT (wins)", f"wins + positives * {below_range} AS wins")
         .groupBy(*by)
         .agg(*totals)
         .selectExpr("* EXCEPT (wins)", "try_divide(wins, double(positives) * negatives) AS auc")
@@ -94,10 +94,9 @@ def estimated_auc(rows: DataFrame, label: str, scores: str, by: Sequence[str] =
         )
     )
     summary = [*curve, "positive_rows", "negative_rows"]
+    both_sides = "stack(2, true, positive_scores, false, negative_scores) AS (is_positive, side)"
     counts = (
-        summaries.selectExpr(
-            *summary, "stack(2, true, positive_scores, false, negative_scores) AS (is_positive, side)"
-        )
+        summaries.selectExpr(*summary, both_sides)
         .selectExpr(*summary, "is_positive", "explode(side) AS score")
         .groupBy(*summary, "score")
         .agg(*named(positives="count_if(is_positive)", negatives="count_if(NOT is_positive)"))

@@ -69,6 +69,7 @@ def paired_comparison(verdicts: DataFrame, case: str, classifier: str) -> DataFr
         .groupBy("outcome")
         .agg(*named(cases="count(*)"))
     )
+    only_a, only_b = F.col("only_a_right"), F.col("only_b_right")
     return (
         outcomes.selectExpr("*", "posexplode(outcome) AS (place, first)")
         .selectExpr("cases", "first", "explode(slice(outcome, place + 2, size(outcome))) AS second")
@@ -81,9 +82,6 @@ def paired_comparison(verdicts: DataFrame, case: str, classifier: str) -> DataFr
                 only_b_right="sum(if(second.is_right AND NOT first.is_right, cases, 0))",
             )
         )
-        .selectExpr(
-            "*",
-            "(only_a_right - only_b_right) / shared AS accuracy_gap",
-            "try_divide(pow(only_a_right - only_b_right, 2), only_a_right + only_b_right) AS mcnemar",
-        )
+        .withColumn("accuracy_gap", (only_a - only_b) / F.col("shared"))
+        .withColumn("mcnemar", F.try_divide((only_a - only_b) ** 2, only_a + only_b))
     )

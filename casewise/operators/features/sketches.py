@@ -5,17 +5,17 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewise.functions.expressions import named
+from casewise.functions.expressions import named, sums
 from casewise.operators.preparation.cases import Cases
 from casewise.operators.preparation.classes import class_counts
 
 # 2^14 registers give a relative standard error of 0.8%.
 HLL_PRECISION = 14
 
-# A frequent-items sketch that tracks k items miscounts by at most about 3.5 / k of all rows.
-FREQUENT_ITEMS_ERROR = 3.5
+# A frequent-items sketch that tracks k items miscounts, or leaves out, at most 7 / k of its rows.
+FREQUENT_ITEMS_ERROR = 7
 
-# The tasks' sketches are merged in this many groups first, so that no task merges them all.
+# The tasks' sketches are merged in this many groups, so that no task merges them all.
 MERGE_GROUPS = 256
 
 
@@ -34,18 +34,16 @@ def frequent_items(rows: DataFrame, item: str, min_share: float, error: float) -
     below ``min_share - error`` is reported.
     """
     tracked = math.ceil(FREQUENT_ITEMS_ERROR / (error / 2))
-    most = math.ceil(1 / (min_share - error))
-    partial = (
+    groups = (
         rows.select(item, (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(*named(sketch=f"approx_top_k_accumulate({item}, {tracked})", total="count(*)"))
-    )
-    merged = partial.agg(
-        *named(sketch=f"approx_top_k_combine(sketch, {tracked})", total="sum(total)")
+        .agg(*named(items=f"approx_top_k({item}, {tracked}, {tracked})", group_rows="count(*)"))
     )
     return (
-        merged.where("total > 0")
-        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {most}))")
-        .where(f"count >= total * {min_share - error / 2}D")
-        .selectExpr(f"item AS {item}", "count AS count_estimate")
+        groups.selectExpr("items", "sum(group_rows) OVER () AS all_rows")
+        .selectExpr("all_rows", f"inline(items) AS ({item}, count_estimate)")
+        .groupBy(item, "all_rows")
+        .agg(*sums("count_estimate"))
+        .where(F.col("count_estimate") >= F.col("all_rows") * (min_share - error / 2))
+        .drop("all_rows")
     )

@@ -92,7 +92,7 @@ class LogisticTrainer:
     def fit(
         self, penalty: Penalty, max_iterations: int = 500, tolerance: float = 1e-6
     ) -> LogisticFit:
-        """Descend from the class priors until the objective has about ``tolerance`` left to lose."""
+        """Descend from the class priors until about ``tolerance`` of the objective is to gain."""
         priors = np.zeros((len(self._deviations), len(self._trained)))
         priors[-1] = np.log(self._class_rows[self._trained] / self._class_rows.sum())
         l1 = penalty.strength * penalty.l1_share * self._deviations
@@ -129,7 +129,7 @@ def _add_loss(
         scores -= scores.max(axis=1, keepdims=True)
         true_scores = scores[truth]
 
-        # One matrix turns from scores into probabilities into errors; copies would dominate the time.
+        # One matrix turns from scores into probabilities into errors, because copying is slow.
         errors = np.exp(scores, out=scores)
         normalisers = errors.sum(axis=1)
         errors /= normalisers[:, None]

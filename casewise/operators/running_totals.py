@@ -68,19 +68,15 @@ def running_totals(
     """
     ranged = with_ranges(rows, [*by, *order])
     range_key = [*by, "range_no"]
-    offsets = (
-        ranged.groupBy(*range_key)
-        .agg(*named(**{name: f"sum({amount})" for name, amount in amounts.items()}))
-        .selectExpr(
-            *range_key,
-            *(f"{running_sum(name, by, ['range_no'])} - {name} AS before_{name}" for name in amounts),
-            *(f"sum({name}) OVER ({_partition_by(by)}) AS total_{name}" for name in amounts),
+    range_sums = {name: f"sum({amount})" for name, amount in amounts.items()}
+    offsets, within = ranged.groupBy(*range_key).agg(*named(**range_sums)), ranged
+    for name, amount in amounts.items():
+        offsets = offsets.selectExpr(
+            f"* EXCEPT ({name})",
+            f"{running_sum(name, by, ['range_no'])} - {name} AS before_{name}",
+            f"sum({name}) OVER ({_partition_by(by)}) AS total_{name}",
         )
-    )
-    within = ranged.selectExpr(
-        "*",
-        *(f"{running_sum(sql, range_key, order)} AS within_{name}" for name, sql in amounts.items()),
-    )
+        within = within.selectExpr("*", f"{running_sum(amount, range_key, order)} AS within_{name}")
     return within.join(offsets, range_key).selectExpr(
         *rows.columns,
         *(f"before_{name} + within_{name} AS running_{name}" for name in amounts),

@@ -1,8 +1,8 @@
 """Jobs that judge classifiers from their logged predictions in ``triage_calls``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from casewise.functions.expressions import named
 from casewise.operators.evaluation import metrics, roc
 from casewise.operators.evaluation.uncertainty import bootstrap_intervals, paired_comparison
 from casewise.sources.tables import read_table
@@ -50,12 +50,12 @@ def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paired_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every two tools on the visits that both judged, each by its latest call."""
+    call = "struct(called_at, call_id, confirmed_class = called_class AS is_right)"
     verdicts = (
         read_table(spark, data_dir, "triage_calls")
         .where("visit_id IS NOT NULL AND confirmed_class IS NOT NULL AND called_class IS NOT NULL")
-        .selectExpr("*", "struct(called_at, call_id, confirmed_class = called_class AS hit) AS call")
         .groupBy("visit_id", "tool_name")
-        .agg(F.expr("max(call).hit AS is_right"))
+        .agg(*named(is_right=f"max({call}).is_right"))
     )
     return paired_comparison(verdicts, "visit_id", "tool_name").withColumnsRenamed(
         {"a": "tool_a", "b": "tool_b", "shared": "shared_visits"}

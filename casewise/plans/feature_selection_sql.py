@@ -93,7 +93,9 @@ whole_columns AS (
     )
     GROUP BY name, place
 ),
-originals AS (SELECT *, arg_min(name, place) OVER (PARTITION BY content) AS original FROM whole_columns)""",
+originals AS (
+    SELECT *, arg_min(name, place) OVER (PARTITION BY content) AS original FROM whole_columns
+)""",
     """
 SELECT name AS symptom_column, if(is_constant, 0, variance) AS sample_variance,
     CASE WHEN is_constant THEN 'constant' WHEN original <> name THEN 'copy' ELSE 'keep' END
@@ -116,7 +118,8 @@ together AS (
 )""",
     """
 SELECT a.name AS symptom_a, b.name AS symptom_b, coalesce(cases, 0) AS both_present,
-    (a.n * coalesce(product, 0) - a.total * b.total) / sqrt(a.spread) / sqrt(b.spread) AS correlation
+    (a.n * coalesce(product, 0) - a.total * b.total) / sqrt(a.spread) / sqrt(b.spread)
+        AS correlation
 FROM varying a JOIN varying b ON a.j < b.j LEFT JOIN together ON ja = a.j AND jb = b.j
 WHERE a.spread > 0 AND b.spread > 0""",
 )

@@ -24,10 +24,13 @@ from casewise.storage import Folder, local_table, materialize, output_folder
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name and type each CSV column from the header and all lines, and mark the numeric features."""
-    lines = read_table(spark, data_dir, "case_lines")
-    header = first_header(lines)
-    return infer_columns(lines, header_fields(header) if header else [])
+    """Name and type each column of ``case_lines`` from all lines, and mark the numeric features."""
+    return _infer_from_lines(read_table(spark, data_dir, "case_lines"))
+
+
+def infer_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Name and type each column of CSV files from all lines, and mark the numeric features."""
+    return _infer_from_lines(read_export_files(spark, path).lines)
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,3 +90,8 @@ def prepare_export(export: Export, output: Folder, recipe: Recipe = STANDARD) ->
         feature_order=feature_order(output.spark, prepared.features),
     )
     return prepared.rows.select(*labels, "split_name", "feature_indices", "feature_values")
+
+
+def _infer_from_lines(lines: DataFrame) -> DataFrame:
+    header = first_header(lines)
+    return infer_columns(lines, header_fields(header) if header else [])

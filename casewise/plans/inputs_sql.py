@@ -131,7 +131,9 @@ scores AS (
         FROM {cells} JOIN likelihoods USING (j) WHERE id IN (SELECT id FROM {rows}) GROUP BY id, c
     ) USING (id, c)
 ),
-posteriors AS (SELECT *, exp(gap) / sum(exp(gap)) OVER (PARTITION BY id) AS probability FROM scores),
+posteriors AS (
+    SELECT *, exp(gap) / sum(exp(gap)) OVER (PARTITION BY id) AS probability FROM scores
+),
 answers AS (
     SELECT id, min(c) AS predicted, arg_min(probability, c) AS probability
     FROM posteriors WHERE gap >= -1e-9 GROUP BY id
@@ -165,7 +167,8 @@ by_class AS (
     JOIN confusion USING (g) GROUP BY g, k
 ),
 index_auc AS (
-    SELECT g, sum(p.n * q.n * (sign(p.predicted::BIGINT - q.predicted) + 1) / 2) / sum(p.n * q.n) AS auc
+    SELECT g,
+        sum(p.n * q.n * (sign(p.predicted::BIGINT - q.predicted) + 1) / 2) / sum(p.n * q.n) AS auc
     FROM confusion p JOIN confusion q USING (g) WHERE p.actual > 0 AND q.actual <= 0 GROUP BY g
 ),
 overall AS (

@@ -54,8 +54,8 @@ def logistic_predictions(
     """Each held-out case's ten class probabilities under a lightly penalised model."""
     kept = kept_cases(spark, data_dir, recipe)
     if not kept.train_rows:
-        columns = "case_id bigint, class_index int, probabilities array<double>, predicted_index int"
-        return local_table(spark, [], columns)
+        answer = "probabilities array<double>, predicted_index int"
+        return local_table(spark, [], f"case_id bigint, class_index int, {answer}")
 
     model = LogisticTrainer(kept).fit(LIGHT_PENALTY).model
     absent_classes = f"array_repeat(0D, {recipe.class_limit - len(kept.classes)})"

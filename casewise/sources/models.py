@@ -28,7 +28,11 @@ class StoredModel:
 
     @classmethod
     def from_linear(
-        cls, spark: SparkSession, model: LinearModel, diseases: Sequence[str], features: Sequence[str]
+        cls,
+        spark: SparkSession,
+        model: LinearModel,
+        diseases: Sequence[str],
+        features: Sequence[str],
     ) -> StoredModel:
         """A model held in memory, keeping the order of its classes as ``class_index``."""
         rows = [

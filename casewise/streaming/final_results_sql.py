@@ -23,7 +23,8 @@ GROUP BY file_name""",
 )
 
 _ARRIVING_CELLS = query(
-    LINES, "SELECT line_id AS id, j, v FROM judged LEFT JOIN cells ON id = line_id WHERE has_features"
+    LINES,
+    "SELECT line_id AS id, j, v FROM judged LEFT JOIN cells ON id = line_id WHERE has_features",
 )
 
 CASE_PREDICTIONS = query(

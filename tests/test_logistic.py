@@ -75,8 +75,9 @@ def test_all_diseases_model_is_close_to_the_minimiser(spark, odd):
     intercepts, weights = logistic_minimiser(train, cases.y.max() + 1, 0.01, 0)
 
     accuracy = ((test.x @ weights + intercepts).argmax(axis=1) == test.y).mean()
+    minimum = logistic_objective(train, intercepts, weights, 0.01, 0)
     assert row[:3] == (len(set(train.y)), len(train.y), len(test.y))
-    assert row.objective == pytest.approx(logistic_objective(train, intercepts, weights, 0.01, 0), 0.005)
+    assert row.objective == pytest.approx(minimum, rel=0.005)
     assert row.accuracy == pytest.approx(accuracy, abs=0.03)
 
 
