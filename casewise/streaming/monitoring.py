@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casewise.operators.evaluation.metrics import accuracy_and_f1, confusion_counts
 from casewise.sources.tables import stream_table
-from casewise.storage import output_folder
+from casewise.storage import Folder, output_folder
 from casewise.streaming.sinks import CurrentTable, run_available
 
 _TOOL_DAY = ["tool_name", "call_day"]
@@ -25,7 +25,7 @@ def stream_daily_metrics(
     """
     output = output_folder(spark, output_dir)
     confusion = CurrentTable(output / "confusion", _COUNTS, [*_TOOL_DAY, "actual", "predicted"])
-    daily = CurrentTable(output / "daily_metrics", _METRICS, _TOOL_DAY)
+    daily = daily_metrics(output)
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         changed.persist()
@@ -44,3 +44,8 @@ def stream_daily_metrics(
     counts = confusion_counts(dated, "confirmed_class", "called_class", _TOOL_DAY)
     run_available(counts.writeStream.outputMode("update").foreachBatch(refresh), output)
     return daily.read()
+
+
+def daily_metrics(output: Folder) -> CurrentTable:
+    """The table that :func:`stream_daily_metrics` keeps in its output folder."""
+    return CurrentTable(output / "daily_metrics", _METRICS, _TOOL_DAY)

@@ -58,7 +58,7 @@ def stream_score_visits(
     reports need no special care. There is no watermark, because no report is too late to count.
     """
     output = output_folder(spark, output_dir)
-    table = CurrentTable(output / "visits", _VISIT_ANSWERS, key=["visit_id"])
+    table = visit_answers(output)
     predictor = _lasting_predictor(data_dir, output, recipe)
     if predictor is None:
         return table.read()
@@ -80,6 +80,11 @@ def stream_score_visits(
     return table.read()
 
 
+def visit_answers(output: Folder) -> CurrentTable:
+    """The table that :func:`stream_score_visits` keeps in its output folder."""
+    return CurrentTable(output / "visits", _VISIT_ANSWERS, key=["visit_id"])
+
+
 @dataclass(frozen=True)
 class _Predictor:
     model: LinearModel
