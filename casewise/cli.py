@@ -48,6 +48,8 @@ OPTIONS = {
     "output_dir": {"help": "folder for the tables that the job publishes"},
     "model_dir": {"help": "folder of a stored model to use instead of training one"},
     "model_name": {"help": "the classifier", "choices": list(classification.CLASSIFIERS)},
+    "top": {"help": "how many of the best to keep", "type": int},
+    "folds": {"help": "the number of folds", "type": int},
 }
 
 RECIPE_OPTIONS = {

@@ -7,8 +7,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# Rows are processed in slices whose dense intermediate has about this many cells (8 MB).
-SLICE_CELLS = 1 << 20
+# Rows are processed in slices whose dense intermediate has about this many cells (16 MB).
+SLICE_CELLS = 1 << 21
 
 
 def slices(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
@@ -34,13 +34,13 @@ class FeatureCells(NamedTuple):
     values: np.ndarray
 
 
-def cells_by_feature(batch: pa.RecordBatch) -> list[FeatureCells]:
+def cells_by_feature(batch: pa.RecordBatch, precision: np.dtype) -> list[FeatureCells]:
     """Sparse rows turned into sparse columns, in feature order."""
     indices = batch["feature_indices"]
     features = indices.flatten().to_numpy()
     order = np.argsort(features, kind="stable")
     rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())[order]
-    values = batch["feature_values"].flatten().to_numpy().astype(float)[order]
+    values = batch["feature_values"].flatten().to_numpy().astype(precision)[order]
     bounds = np.cumsum([0, *np.bincount(features)]).tolist()
     return [
         FeatureCells(feature_no, rows[start:end], values[start:end])

@@ -1,18 +1,19 @@
-"""Tallying a model's answers on the held-out rows of prepared cases."""
+"""Tallying a model's answers on held-out cases."""
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from casewise.functions.expressions import named
 from casewise.operators.evaluation.metrics import confusion_counts
 from casewise.operators.preparation.trimming import PreparedCases
-from casewise.storage import local_table
+from casewise.storage import fetch, local_table
 
 
 def tally_answers(prepared: PreparedCases, predictions: DataFrame | None) -> np.ndarray:
     """The confusion matrix of ``class_index`` by ``predicted_index``; zeros without predictions."""
     matrix = np.zeros((len(prepared.classes), len(prepared.classes)), np.int64)
     if predictions is not None:
-        for cell in confusion_counts(predictions, "class_index", "predicted_index").collect():
+        for cell in fetch(confusion_counts(predictions, "class_index", "predicted_index")):
             matrix[cell.actual, cell.predicted] = cell.cases
     return matrix
 
@@ -33,3 +34,34 @@ def class_report(prepared: PreparedCases, matrix: np.ndarray, width: int) -> Dat
         "class_index int, disease string, train_rows bigint, test_rows bigint, "
         "predicted array<bigint>",
     )
+
+
+def disease_outcomes(answers: DataFrame) -> DataFrame:
+    """How each of any number of diseases fares, and what it is mostly mistaken for.
+
+    ``answers`` has a ``disease`` and a ``predicted_disease``. Of equally common mistakes, the one
+    with the lowest number in ``tie_order`` is named. A count of nothing is null.
+    """
+    # A confusion cell counts once for the true disease and once for the predicted one.
+    both_sides = (
+        answers.groupBy("disease", "predicted_disease", "tie_order")
+        .agg(*named(cases="count(*)"))
+        .selectExpr(
+            "* EXCEPT (disease)",
+            "disease = predicted_disease AS is_right",
+            "stack(2, disease, true, predicted_disease, false) AS (disease, is_true_side)",
+        )
+    )
+    outcomes = both_sides.groupBy("disease").agg(
+        *named(
+            correct_rows="sum(cases) FILTER (WHERE is_true_side AND is_right)",
+            predicted_rows="sum(cases) FILTER (WHERE NOT is_true_side)",
+            mistake="""max(struct(cases, -tie_order, predicted_disease))
+                FILTER (WHERE is_true_side AND NOT is_right)""",
+        )
+    )
+    return outcomes.selectExpr(
+        "* EXCEPT (mistake)",
+        "mistake.predicted_disease AS mistaken_for",
+        "mistake.cases AS mistaken_rows",
+    )

@@ -129,7 +129,8 @@ def summary_metrics(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def mark_best(metrics: DataFrame, name: str) -> DataFrame:
-    """Add ``is_best``: true for the highest weighted F1, and among equals for the lowest name."""
-    best = metrics.selectExpr(f"min(struct(-round(weighted_f1, {BEST_DECIMALS}), {name})).{name}")
-    return metrics.withColumn("is_best", F.col(name) == best.scalar())
+def mark_best(results: DataFrame, name: str, metric: str = "weighted_f1") -> DataFrame:
+    """Add ``is_best``: true for the ``name`` with the highest metric, among equals the lowest."""
+    rank = F.struct(-F.round(metric, BEST_DECIMALS), name)
+    best = results.select(F.min(rank)[name])
+    return results.withColumn("is_best", F.col(name) == best.scalar())

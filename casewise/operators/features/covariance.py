@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from casewise.functions.batches import dense_rows, slices
 from casewise.functions.expressions import sums
@@ -29,6 +30,7 @@ class Moments:
 
 
 def feature_moments(clean: Cases) -> Moments:
+    """The moments of all the cases, from one pass."""
     width = len(clean.features) + 1
     # Measuring from an actual case instead of from 0 keeps large, steady values from cancelling.
     # The extra feature measures 1 in every case; its products are the count and the plain sums.
@@ -68,6 +70,21 @@ def feature_moments(clean: Cases) -> Moments:
     return Moments(means, scatter / max(count - 1, 1), both_present[:-1, :-1])
 
 
+def correlations(clean: Cases) -> DataFrame:
+    """Pearson's coefficient and ``both_present`` for every two features that vary."""
+    moments = feature_moments(clean)
+    deviations = np.sqrt(moments.covariance.diagonal())
+    a, b = np.nonzero(np.triu(np.outer(deviations, deviations) > 0, k=1))
+    names = pa.array(clean.features)
+    pairs = {
+        "symptom_a": names.take(a),
+        "symptom_b": names.take(b),
+        "both_present": moments.both_present[a, b],
+        "correlation": (moments.covariance[a, b] / (deviations[a] * deviations[b])).clip(-1, 1),
+    }
+    return clean.rows.sparkSession.createDataFrame(pa.table(pairs))
+
+
 @dataclass(frozen=True)
 class Components:
     """The leading eigenvalues, and the map from a case to its centred coordinates."""

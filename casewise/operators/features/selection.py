@@ -4,18 +4,16 @@ All counts run over the cells that are not 0. What holds for the zeros, which ar
 follows by subtraction from the class totals.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from casewise.functions.expressions import named, sums
-from casewise.functions.sparse import CASE_MARKER, feature_cells, marked_feature_cells
-from casewise.operators.preparation.cases import Cases
+from casewise.functions.sparse import CASE_MARKER, feature_cells
+from casewise.operators.features.totals import top_class_sums
+from casewise.operators.preparation.cases import CaseSource
 from casewise.operators.preparation.trimming import PreparedCases
 from casewise.storage import fetch, materialize
 
@@ -27,8 +25,7 @@ IMPURITY_TOLERANCE = 1e-9
 MAX_GREEDY_STEPS = 12
 
 
-@dataclass(frozen=True)
-class ChiSquare:
+class ChiSquare(NamedTuple):
     feature_no: int
     statistic: float = 0.0
     degrees_of_freedom: int = 0
@@ -57,7 +54,7 @@ def rank_by_chi_square(
     )
 
     scores = [ChiSquare(feature_no) for feature_no in range(feature_count)]
-    for row in by_feature.collect():
+    for row in fetch(by_feature):
         statistic, value_count = row.statistic, row.value_count
         zeros = np.array([count - row[name] for name, count in totals.items()])
         if zeros.any():
@@ -75,8 +72,35 @@ def impurity_mass(class_rows: np.ndarray) -> np.ndarray:
     return rows - (class_rows**2).sum(axis=-1) / np.maximum(rows, 1)
 
 
-@dataclass(frozen=True)
-class GreedyStep:
+class SplitGain(NamedTuple):
+    feature: str
+    absent_rows: int
+    present_rows: int
+    split_impurity: float
+    gain: float
+
+
+def gini_gains(source: CaseSource, class_limit: int) -> list[SplitGain]:
+    """The effect of splitting the clean cases of the commonest diseases by each feature."""
+    presence = source.then(lambda cases: cases.clean().presence())
+    diseases, totals = top_class_sums(presence, class_limit)
+    if not diseases:
+        return []
+
+    gains, count = [], totals.rows.sum()
+    for name, present in zip(source.features, totals.sums, strict=True):
+        absent = totals.rows - present
+        after = (impurity_mass(absent) + impurity_mass(present)) / count
+        gain = 0.0
+        if absent.any() and present.any():
+            # The drop in impurity as a sum of squares, which rounding cannot make negative.
+            contrast = absent / absent.sum() - present / present.sum()
+            gain = absent.sum() * present.sum() / count**2 * (contrast @ contrast)
+        gains.append(SplitGain(name, int(absent.sum()), int(present.sum()), after, gain))
+    return gains
+
+
+class GreedyStep(NamedTuple):
     feature_no: int
     group_count: int
     impurity: float
@@ -123,54 +147,3 @@ def _presence_by_group(
     counts = np.zeros((1 << len(chosen), len(prepared.features) + 1, len(prepared.classes)))
     counts[group_no, feature_no - CASE_MARKER, class_index] = cases
     return counts[:, :1], counts[:, 1:]
-
-
-@dataclass(frozen=True)
-class ColumnVerdict:
-    name: str
-    sample_variance: float
-    verdict: str
-    copy_of: str | None = None
-
-
-def find_redundant(cases: Cases) -> list[ColumnVerdict]:
-    """Call each integer column 'constant', a 'copy' of an earlier one, or one to 'keep'.
-
-    Columns are not compared in pairs. Each gets a 128-bit fingerprint of all its cells, keyed by
-    the unique case key, and its exact sums; a single differing case changes the fingerprint.
-    """
-    by_value = (
-        cases.rows.select(cases.key, marked_feature_cells())
-        .groupBy("feature_no", "feature_value")
-        .agg(
-            *named(
-                cases="count(*)",
-                low_bits=f"bit_xor(xxhash64({cases.key}, feature_value))",
-                high_bits=f"bit_xor(xxhash64(feature_value, {cases.key}))",
-            )
-        )
-    )
-    by_feature = by_value.groupBy("feature_no").agg(
-        F.expr("sum(cast(cases AS decimal(20)) * feature_value)"),
-        F.expr("sum(cast(cases AS decimal(20)) * feature_value * feature_value)"),
-        F.expr("bit_xor(low_bits)"),
-        F.expr("bit_xor(high_bits)"),
-    )
-    summaries = {row.feature_no: tuple(map(int, row[1:])) for row in fetch(by_feature)}
-    if not summaries:
-        return []
-
-    count = summaries[CASE_MARKER][0]
-    first_with: dict[tuple[int, ...], str] = {}
-    verdicts = []
-    for feature_no, name in enumerate(cases.features):
-        summary = summaries.get(feature_no, (0, 0))
-        spread = count * summary[1] - summary[0] ** 2
-        original = first_with.setdefault(summary, name)
-        if spread == 0:
-            verdicts.append(ColumnVerdict(name, 0.0, "constant"))
-        elif original == name:
-            verdicts.append(ColumnVerdict(name, spread / (count * (count - 1)), "keep"))
-        else:
-            verdicts.append(ColumnVerdict(name, spread / (count * (count - 1)), "copy", original))
-    return verdicts

@@ -34,6 +34,9 @@ MAX_COEFFICIENTS = 10_000_000
 # Class scores per task and pass below which another task costs more than it saves.
 SCORES_PER_TASK = 250_000
 
+# From this tolerance up, single precision is exact enough for a pass, and nearly halves its time.
+SINGLE_PRECISION_TOLERANCE = 1e-3
+
 
 @dataclass(frozen=True)
 class Penalty:
@@ -98,8 +101,10 @@ class LogisticTrainer:
         l1 = penalty.strength * penalty.l1_share * self._deviations
         l2 = penalty.strength * (1 - penalty.l1_share) * self._deviations**2
 
+        precision = np.float32 if tolerance >= SINGLE_PRECISION_TOLERANCE else np.float64
+        measure = partial(self._measure, precision=precision)
         history = []
-        steps = descend(self._measure, priors, l1, l2, self._magnitudes, tolerance)
+        steps = descend(measure, priors, l1, l2, self._magnitudes, tolerance)
         for coefficients, objective in islice(steps, max_iterations + 1):
             history.append(FitState(objective, int(np.count_nonzero(coefficients[:-1]))))
 
@@ -109,8 +114,8 @@ class LogisticTrainer:
         weights[:, self._trained] = coefficients[:-1]
         return LogisticFit(LinearModel(intercepts, weights), tuple(history))
 
-    def _measure(self, coefficients: np.ndarray) -> Loss:
-        model = LinearModel(coefficients[-1], coefficients[:-1])
+    def _measure(self, coefficients: np.ndarray, precision: type[np.floating]) -> Loss:
+        model = LinearModel(coefficients[-1].astype(precision), coefficients[:-1].astype(precision))
         add_batch = partial(_add_loss, model, self._trained)
         sums = sum_over_batches(self._cases, add_batch, (1 + 3 * coefficients.size,))
         means = sums / self._class_rows.sum()
@@ -123,7 +128,8 @@ def _add_loss(
     """Add the cases' terms to ``total``, which holds the fields of a ``Loss`` one after another."""
     derivatives = total[1:].reshape(3, -1, len(classes))
     for part in slices(batch, len(classes)):
-        cells, repeats = cells_by_feature(part), part["weight"].to_numpy()
+        cells = cells_by_feature(part, model.weights.dtype)
+        repeats = part["weight"].to_numpy().astype(model.weights.dtype)
         truth = np.arange(len(part)), np.searchsorted(classes, part["class_index"].to_numpy())
         scores = model.scores_of_cells(cells, len(part))
         scores -= scores.max(axis=1, keepdims=True)

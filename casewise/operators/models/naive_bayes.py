@@ -1,143 +1,93 @@
-"""Multinomial naive Bayes as an aggregation.
+"""Multinomial naive Bayes from class totals.
 
-The model depends on the data only through each class's number of cases and the sums of its
-features. Those are added up inside the scanning tasks, so a dominant disease causes no skew, and
-they can be added and subtracted afterwards: one pass yields the models of all folds, feature
-subsets and smoothing values. The parameters equal those of MLlib's ``NaiveBayes``.
+The model depends on the data only through those totals, so one aggregation yields the models of
+all folds, feature subsets and smoothing values. The parameters equal those of MLlib's
+``NaiveBayes``.
 """
 
-from __future__ import annotations
-
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewise.functions.expressions import name_at, named
-from casewise.functions.sparse import CASE_MARKER, marked_feature_cells
-from casewise.operators.models.scoring import LinearModel
-from casewise.operators.preparation.cases import CaseSource
-from casewise.operators.preparation.classes import commonest
-from casewise.operators.preparation.trimming import PreparedCases, shortlists
+from casewise.functions.expressions import name_at
+from casewise.operators.features.totals import ClassSums, fold_sums, training_sums
+from casewise.operators.models.scoring import LinearModel, count_correct
+from casewise.operators.preparation.splitting import BUCKETS
+from casewise.operators.preparation.trimming import PreparedCases
 from casewise.recipe import STANDARD
-
-
-def feature_sums(rows: DataFrame, by: Sequence[str], trains: str = "true") -> DataFrame:
-    """Per group and ``feature_no``: all ``cells``, and ``feature_sum`` over the training rows.
-
-    The row numbered ``CASE_MARKER`` counts the group's cases. Works on streams too.
-    """
-    return (
-        rows.select(*by, *named(trains=trains), marked_feature_cells())
-        .groupBy(*by, "feature_no")
-        .agg(*named(cells="count(*)", feature_sum="sum(if(trains, feature_value, 0))"))
-    )
-
-
-def class_totals(sums: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Feature sums as one row per group: ``case_count``, ``train_rows`` and the map ``sums``."""
-    is_marker = f"feature_no = {CASE_MARKER}"
-    return sums.groupBy(*by).agg(
-        *named(
-            case_count=f"sum(cells) FILTER (WHERE {is_marker})",
-            train_rows=f"bigint(sum(feature_sum) FILTER (WHERE {is_marker}))",
-            sums=f"""map_from_entries(
-                collect_list(struct(feature_no, feature_sum)) FILTER (WHERE NOT {is_marker})
-            )""",
-        )
-    )
-
-
-def disease_totals(rows: DataFrame, trains: str = "true") -> DataFrame:
-    """:func:`class_totals` of every disease."""
-    return class_totals(feature_sums(rows, ["disease"], trains), ["disease"])
-
-
-@dataclass(frozen=True)
-class ClassSums:
-    """The totals of a bounded set of classes: ``rows[c]`` and ``sums[feature, c]``."""
-
-    rows: np.ndarray
-    sums: np.ndarray
-
-    @classmethod
-    def from_totals(
-        cls, totals: Iterable[tuple[int, Row]], class_count: int, feature_count: int
-    ) -> ClassSums:
-        rows, sums = np.zeros(class_count), np.zeros((feature_count, class_count))
-        for class_index, total in totals:
-            rows[class_index] = total.train_rows
-            sums[list(total.sums), class_index] = list(total.sums.values())
-        return cls(rows, sums)
-
-    def __sub__(self, other: ClassSums) -> ClassSums:
-        return ClassSums(self.rows - other.rows, self.sums - other.sums)
-
-    def model(
-        self, smoothing: float = STANDARD.smoothing, features: Sequence[int] | None = None
-    ) -> LinearModel:
-        """The model over the classes that have rows, using all features or just the given ones."""
-        if (self.sums < 0).any():
-            raise ValueError("multinomial naive Bayes needs non-negative features")
-        trained = self.rows > 0
-        counts = self.rows[trained] + smoothing
-        log_priors = np.full(len(self.rows), -np.inf)
-        log_priors[trained] = np.log(counts / counts.sum())
-
-        used = slice(None) if features is None else list(features)
-        smoothed = self.sums[used] + smoothing
-        log_likelihoods = np.zeros_like(self.sums)
-        log_likelihoods[used] = np.log(smoothed / smoothed.sum(axis=0))
-        return LinearModel(log_priors, log_likelihoods)
-
-
-def training_sums(prepared: PreparedCases) -> ClassSums:
-    """The totals of the training rows."""
-    totals = class_totals(feature_sums(prepared.train, ["class_index"]), ["class_index"])
-    indexed = ((total.class_index, total) for total in totals.collect())
-    return ClassSums.from_totals(indexed, len(prepared.classes), len(prepared.features))
-
-
-def fold_sums(prepared: PreparedCases, folded: DataFrame, folds: int) -> list[ClassSums]:
-    """For each ``fold_no`` of the ``folded`` rows, the totals of all other folds."""
-    by = ["fold_no", "class_index"]
-    totals = class_totals(feature_sums(folded, by), by).collect()
-    own = [
-        ClassSums.from_totals(
-            ((total.class_index, total) for total in totals if total.fold_no == fold_no),
-            len(prepared.classes),
-            len(prepared.features),
-        )
+from casewise.storage import fetch
+
+
+def fit(prepared: PreparedCases, smoothing: float = STANDARD.smoothing) -> LinearModel:
+    """The model of the training rows."""
+    return from_sums(training_sums(prepared), smoothing)
+
+
+def from_sums(
+    totals: ClassSums, smoothing: float, features: Sequence[int] | None = None
+) -> LinearModel:
+    """The model over the classes that have rows, using all features or just the given ones."""
+    if (totals.sums < 0).any():
+        raise ValueError("multinomial naive Bayes needs non-negative features")
+    trained = totals.rows > 0
+    counts = totals.rows[trained] + smoothing
+    log_priors = np.full(len(totals.rows), -np.inf)
+    log_priors[trained] = np.log(counts / counts.sum())
+
+    used = slice(None) if features is None else list(features)
+    smoothed = totals.sums[used] + smoothing
+    log_likelihoods = np.zeros_like(totals.sums)
+    log_likelihoods[used] = np.log(smoothed / smoothed.sum(axis=0))
+    return LinearModel(log_priors, log_likelihoods)
+
+
+class FoldResult(NamedTuple):
+    setting_no: int
+    fold_no: int
+    smoothing: float
+    test_rows: int
+    correct_rows: int
+
+
+def cross_validate(
+    prepared: PreparedCases, smoothings: Sequence[float], folds: int
+) -> list[FoldResult]:
+    """Test each smoothing on each fold that has both training and test cases, in two passes."""
+    if folds < 2 or BUCKETS % folds:
+        raise ValueError(f"the number of folds must be above 1 and divide {BUCKETS}")
+    folded = prepared.rows.withColumn("fold_no", F.col("split_bucket") % folds)
+    training = fold_sums(prepared, folded, folds)
+    trials = [
+        (setting_no, fold_no, smoothing)
+        for setting_no, smoothing in enumerate(smoothings, start=1)
         for fold_no in range(folds)
+        if training[fold_no].rows.any()
     ]
-    whole = ClassSums(sum(fold.rows for fold in own), sum(fold.sums for fold in own))
-    return [whole - fold for fold in own]
-
+    if not trials:
+        return []
 
-def top_class_sums(
-    source: CaseSource, limit: int, trains: str = "true"
-) -> tuple[list[str], ClassSums]:
-    """The diseases with most clean cases and their totals, without storing the cases in between."""
-    for shortlist in shortlists(source, limit):
-        totals = commonest(disease_totals(shortlist.clean.rows, trains), limit)
-        if shortlist.confirms(totals, limit):
-            break
-    sums = ClassSums.from_totals(enumerate(totals), len(totals), len(source.features))
-    return [total.disease for total in totals], sums
+    models = [from_sums(training[fold_no], smoothing) for _, fold_no, smoothing in trials]
+    results = []
+    for tested in sorted(fetch(count_correct(folded, models, by=["fold_no"]))):
+        result = FoldResult(*trials[tested.model_no], tested.test_rows, tested.correct_rows)
+        if result.fold_no == tested.fold_no:
+            results.append(result)
+    return results
 
 
 def model_table(
     totals: DataFrame, feature_count: int, smoothing: float = STANDARD.smoothing
 ) -> DataFrame:
     """Class totals of any number of classes, with their ``intercept`` and ``weights``."""
-    return _with_normalisers(totals, feature_count, smoothing).selectExpr(
-        *totals.columns,
-        "log_prior AS intercept",
-        f"""transform(array_repeat(0, {feature_count}), (zero, feature_no) ->
-            ln((coalesce(sums[feature_no], zero) + {smoothing}D) / smoothed_total)
-        ) AS weights""",
+    weights = F.transform(
+        F.array_repeat("smoothed_total", feature_count),
+        lambda total, no: F.ln((F.coalesce(F.col("sums")[no], F.lit(0)) + smoothing) / total),
+    )
+    return _with_normalisers(totals, feature_count, smoothing).select(
+        *totals.columns, F.col("log_prior").alias("intercept"), weights.alias("weights")
     )
 
 
@@ -145,26 +95,29 @@ def parameter_table(
     totals: DataFrame, features: Sequence[str], smoothing: float = STANDARD.smoothing
 ) -> DataFrame:
     """One row of parameters per disease and feature that occurs in it."""
+    likelihood = (F.col("feature_sum") + smoothing) / F.col("smoothed_total")
     return (
         _with_normalisers(totals, len(features), smoothing)
-        .selectExpr("*", "explode(sums) AS (feature_no, feature_sum)")
-        .withColumn("symptom_column", name_at(features, "feature_no"))
-        .selectExpr(
+        .select("*", F.explode("sums").alias("feature_no", "feature_sum"))
+        .select(
             "disease",
-            "symptom_column",
-            "train_rows AS class_rows",
+            name_at(features, "feature_no").alias("symptom_column"),
+            F.col("train_rows").alias("class_rows"),
             "feature_sum",
             "log_prior",
-            f"ln((feature_sum + {smoothing}D) / smoothed_total) AS log_likelihood",
+            F.ln(likelihood).alias("log_likelihood"),
         )
     )
 
 
 def _with_normalisers(totals: DataFrame, feature_count: int, smoothing: float) -> DataFrame:
     trained = totals.where("train_rows > 0")
-    smoothed_rows = F.expr(f"train_rows + {smoothing}D")
+    smoothed_rows = F.col("train_rows") + smoothing
     all_rows = trained.agg(F.sum(smoothed_rows)).scalar()
-    smoothed_total = f"aggregate(map_values(sums), {smoothing * feature_count}D, (a, b) -> a + b)"
+    class_sum = F.aggregate(F.map_values("sums"), F.lit(0.0), lambda total, each: total + each)
     return trained.withColumns(
-        {"log_prior": F.ln(smoothed_rows / all_rows), "smoothed_total": F.expr(smoothed_total)}
+        {
+            "log_prior": F.ln(smoothed_rows / all_rows),
+            "smoothed_total": class_sum + smoothing * feature_count,
+        }
     )

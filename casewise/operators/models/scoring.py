@@ -28,7 +28,7 @@ class LinearModel:
     weights: np.ndarray
 
     def scores(self, cases: pa.RecordBatch) -> np.ndarray:
-        return self.scores_of_cells(cells_by_feature(cases), cases.num_rows)
+        return self.scores_of_cells(cells_by_feature(cases, self.weights.dtype), cases.num_rows)
 
     def scores_of_cells(self, cells: Sequence[FeatureCells], case_count: int) -> np.ndarray:
         """Terms are added in feature order, so equal cases get equal bits in whatever batch."""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from casewise.functions.sparse import ml_vector
 from casewise.operators.models.training_set import distinct_cases, mllib_training_set
 from casewise.operators.preparation.trimming import PreparedCases
-from casewise.storage import scratch_folder
+from casewise.storage import fetch, scratch_folder
 
 # MLlib looks for thresholds in about MAX_BINS squared rows, and keeps only as many bins as a
 # feature has values. A high limit thus costs symptom data nothing and overlooks no rare symptom.
@@ -21,6 +23,11 @@ MAX_BINS = 4096
 # Training rows below which another task costs more than it saves.
 CASES_PER_TASK = 10_000
 
+_SAVED_NODE = (
+    "id int, impurityStats array<double>, leftChild int, rightChild int, "
+    "split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>"
+)
+
 
 @dataclass(frozen=True)
 class Node:
@@ -60,8 +67,24 @@ class Node:
         return self.class_rows.index(self.correct_rows)
 
 
+class Importance(NamedTuple):
+    split_count: int
+    share: float
+
+
+class DepthTrial(NamedTuple):
+    max_depth: int
+    train_rows: int
+    test_rows: int
+    leaf_count: int
+    train_accuracy: float
+    test_accuracy: float
+
+
 @dataclass(frozen=True)
 class Tree:
+    """A fitted MLlib tree, for predicting with it and for reading it."""
+
     spark: SparkSession
     model: DecisionTreeClassificationModel
 
@@ -78,7 +101,7 @@ class Tree:
         # The saved form of the model is MLlib's one public view of its nodes.
         folder = scratch_folder(self.spark) / "tree"
         self.model.save(folder.path)
-        saved = {row.id: row for row in (folder / "data").read(_SAVED_NODE).collect()}
+        saved = {row.id: row for row in fetch((folder / "data").read(_SAVED_NODE))}
         return {node.node_id: node for node in _walk(saved, saved[0], node_id=1)}
 
     @cached_property
@@ -101,11 +124,33 @@ class Tree:
             answers.append(f"{features[parent.feature_no]}{comparison}{parent.threshold}")
         return answers
 
-    def worth(self, split: Node) -> float:
-        """A split's training rows times the drop in impurity that it brings."""
-        children = (self.nodes[2 * split.node_id], self.nodes[2 * split.node_id + 1])
-        after = sum(child.rows * child.impurity for child in children)
-        return max(split.rows * split.impurity - after, 0.0)
+    def importances(self) -> list[Importance]:
+        """For each feature, its splits and their share of the impurity that all splits remove."""
+        splits, removed = Counter(), Counter()
+        for node in self.nodes.values():
+            if not node.is_leaf:
+                children = (self.nodes[2 * node.node_id], self.nodes[2 * node.node_id + 1])
+                after = sum(child.rows * child.impurity for child in children)
+                splits[node.feature_no] += 1
+                removed[node.feature_no] += max(node.rows * node.impurity - after, 0.0)
+        total = removed.total() or 1.0
+        return [Importance(splits[no], removed[no] / total) for no in range(self.model.numFeatures)]
+
+    def try_depths(self, test: DataFrame, depths: Sequence[int]) -> Iterator[DepthTrial]:
+        """Judge this tree cut off at each depth, from one pass over some ``test`` rows."""
+        arrivals = fetch(self.predict(test).groupBy("leaf_no", "class_index").count())
+        train_rows, test_rows = self.nodes[1].rows, sum(cases for *_, cases in arrivals)
+        for depth in depths:
+            ends = [self.ancestor(leaf, depth) for leaf in self.leaves]
+            leaves = set(ends)
+            train_right = sum(leaf.correct_rows for leaf in leaves)
+            test_right = sum(
+                cases
+                for leaf_no, class_index, cases in arrivals
+                if ends[leaf_no].predicted_index == class_index
+            )
+            accuracies = (train_right / train_rows, test_right / test_rows)
+            yield DepthTrial(depth, train_rows, test_rows, len(leaves), *accuracies)
 
 
 def fit_tree(prepared: PreparedCases, max_depth: int) -> Tree:
@@ -125,12 +170,6 @@ def fit_tree(prepared: PreparedCases, max_depth: int) -> Tree:
     return Tree(cases.sparkSession, learner.fit(training_set))
 
 
-_SAVED_NODE = (
-    "id int, impurityStats array<double>, leftChild int, rightChild int, "
-    "split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>"
-)
-
-
 def _walk(saved: dict[int, Row], row: Row, node_id: int) -> Iterator[Node]:
     class_rows = tuple(round(weight) for weight in row.impurityStats)
     if row.leftChild < 0:

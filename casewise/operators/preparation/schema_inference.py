@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casewise.functions.expressions import named
 from casewise.functions.text import plain_name
@@ -14,6 +15,9 @@ TYPES = ("int", "bigint", "double", "string")
 
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 
+# A digit from 1 to 9 that fills a field, or all of it before the point.
+_LONE_DIGIT = r"[1-9](?<=,.)(?=[,.])"
+
 _TYPE_NO = f"""CASE
     WHEN text = '' THEN NULL
     WHEN text RLIKE r'{_WHOLE_NUMBER}' AND try_cast(text AS int) IS NOT NULL THEN 0
@@ -26,15 +30,20 @@ END"""
 def infer_columns(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     """One row per header field, judged on the data lines that have as many fields as the header.
 
-    Equal texts of a column are counted first, so each is tested once. Field 0 is the label and
-    never a feature, whatever its type.
+    Field 0 is the label and never a feature, whatever its type.
     """
+    # Writing 0 for lone digits changes no type and makes most lines equal; those are parsed once.
+    shapes = (
+        lines.where("line_no <> 1")
+        .groupBy(F.regexp_replace("csv_text", _LONE_DIGIT, "0").alias("csv_text"))
+        .agg(*named(lines="count(*)"))
+    )
     same_width = f"if(field_count = {len(header)}, arrays_zip(field_nos, texts), NULL)"
     summaries = (
-        with_fields(lines.where("line_no <> 1"), skip_decimal_zeros=False)
-        .selectExpr(f"inline({same_width}) AS (no, text)")
+        with_fields(shapes, skip_decimal_zeros=False)
+        .selectExpr("lines", f"inline({same_width}) AS (no, text)")
         .groupBy("no", "text")
-        .agg(*named(cells="count(*)"))
+        .agg(*named(cells="sum(lines)"))
         .groupBy("no")
         .agg(
             *named(

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from casewise.functions.expressions import quoted
 from casewise.recipe import STANDARD, Recipe
 
+# A bucket holds one percent of the keys.
+BUCKETS = 100
+
 IS_TRAIN = "split_name = 'train'"
 IS_TEST = "split_name = 'test'"
 
@@ -17,7 +20,7 @@ def split_by_key(rows: DataFrame, key: str, recipe: Recipe = STANDARD) -> DataFr
     from MD5, so that any other tool can reproduce it.
     """
     digest = F.md5(F.concat(F.lit(f"{recipe.seed}:"), F.col(quoted(key)).cast("string")))
-    bucket = (F.conv(digest.substr(1, 8), 16, 10).cast("bigint") % 100).cast("int")
+    bucket = (F.conv(digest.substr(1, 8), 16, 10).cast("bigint") % BUCKETS).cast("int")
     bucketed = rows.withColumn("split_bucket", bucket)
     return bucketed.withColumn("split_name", _side(F.col("split_bucket"), recipe))
 

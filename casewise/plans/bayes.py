@@ -1,24 +1,26 @@
 """Jobs that fit, inspect and tune naive Bayes on the typed table of cases."""
 
 from dataclasses import replace
+from statistics import fmean
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casewise.functions.expressions import name_at, named
+from casewise.functions.expressions import name_at
 from casewise.operators.evaluation import roc
-from casewise.operators.evaluation.metrics import BEST_DECIMALS
+from casewise.operators.evaluation.holdout import disease_outcomes
+from casewise.operators.evaluation.metrics import mark_best
+from casewise.operators.features.totals import disease_totals, top_class_sums
 from casewise.operators.models import naive_bayes
 from casewise.operators.models.ranking import likeliest_classes
-from casewise.operators.models.scoring import count_correct, with_probabilities
+from casewise.operators.models.scoring import with_probabilities
 from casewise.operators.preparation.classes import index_classes
 from casewise.operators.preparation.splitting import IS_TEST, IS_TRAIN
 from casewise.operators.preparation.trimming import PreparedCases
 from casewise.plans.inputs import clean_cases, kept_cases
 from casewise.recipe import STANDARD, Recipe
 from casewise.sources.records import record_source
-from casewise.storage import local_table, materialize, output_folder
+from casewise.storage import fetch, local_table, materialize, output_folder
 
 FOLDS = 5
 SMOOTHING_CHOICES = (0.1, 1.0, 10.0)
@@ -32,8 +34,8 @@ def naive_bayes_parameters(
 ) -> DataFrame:
     """The model as a table of priors and likelihoods. Writes it as ``parameters``."""
     source = record_source(spark, data_dir).then(lambda cases: cases.split(recipe))
-    diseases, totals = naive_bayes.top_class_sums(source, recipe.class_limit, trains=IS_TRAIN)
-    model = totals.model(recipe.smoothing)
+    diseases, totals = top_class_sums(source, recipe.class_limit, trains=IS_TRAIN)
+    model = naive_bayes.from_sums(totals, recipe.smoothing)
     rows = [
         (no, name, disease, int(totals.rows[no]), int(feature_sum), model.intercepts[no], weight)
         for no, disease in enumerate(diseases)
@@ -61,10 +63,8 @@ def naive_bayes_predictions(
         "class_index",
         "predicted_index",
         name_at(kept.diseases, "predicted_index").alias("predicted_disease"),
-        *named(
-            predicted_probability="probabilities[predicted_index]",
-            true_probability="probabilities[class_index]",
-        ),
+        F.get("probabilities", "predicted_index").alias("predicted_probability"),
+        F.get("probabilities", "class_index").alias("true_probability"),
     )
 
 
@@ -74,13 +74,13 @@ def naive_bayes_class_auc(
     """A proper multiclass ROC-AUC: each disease against the rest, scored by its probability."""
     kept = kept_cases(spark, data_dir, recipe)
     if kept.train_rows:
-        scores = f"transform(probabilities, p -> round(p, {SCORE_DECIMALS}))"
-        scored = _test_posteriors(kept, recipe).withColumn("scores", F.expr(scores))
+        scores = F.transform("probabilities", lambda each: F.round(each, SCORE_DECIMALS))
+        scored = _test_posteriors(kept, recipe).withColumn("scores", scores)
     else:
         scored = kept.test.withColumn("scores", F.array_repeat(F.lit(0.0), len(kept.classes)))
     areas = roc.one_vs_rest_auc(roc.score_counts(scored, "class_index", "scores"))
-    auc = {row.class_no: row.auc for row in areas.collect() if row.auc is not None}
-    macro = np.mean(sorted(auc.values())) if auc else None
+    auc = {row.class_no: row.auc for row in fetch(areas) if row.auc is not None}
+    macro = fmean(auc.values()) if auc else None
     rows = [
         (no, each.disease, each.test_rows, kept.test_rows - each.test_rows, auc.get(no), macro)
         for no, each in enumerate(kept.classes)
@@ -94,36 +94,19 @@ def naive_bayes_class_auc(
 
 
 def naive_bayes_cross_validation(
-    spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD
+    spark: SparkSession, data_dir: str, folds: int = FOLDS, recipe: Recipe = STANDARD
 ) -> DataFrame:
-    """Choose the smoothing by five-fold cross-validation.
-
-    The fifteen models come from one aggregation and are tested in one more pass.
-    """
+    """Choose the smoothing by cross-validation instead of trusting one split."""
     kept = kept_cases(spark, data_dir, recipe)
-    folded = kept.rows.selectExpr("*", f"split_bucket % {FOLDS} AS fold_no")
-    training = naive_bayes.fold_sums(kept, folded, FOLDS)
-    trials = [
-        (setting_no, fold_no, smoothing)
-        for setting_no, smoothing in enumerate(SMOOTHING_CHOICES, start=1)
-        for fold_no in range(FOLDS)
-        if training[fold_no].rows.any()
-    ]
-    models = [training[fold_no].model(smoothing) for _, fold_no, smoothing in trials]
-    counts = count_correct(folded, models, by=["fold_no"]).collect() if models else []
-    held_out = [
-        (*trials[row.model_no], row.test_rows, row.correct_rows)
-        for row in sorted(counts)
-        if row.fold_no == trials[row.model_no][1]
-    ]
-    columns = "setting_no int, fold_no int, smoothing double, test_rows bigint, correct_rows bigint"
-    best_first = f"ORDER BY round(mean_accuracy, {BEST_DECIMALS}) DESC, setting_no"
-    return (
-        local_table(spark, held_out, columns)
-        .selectExpr("*", "correct_rows / test_rows AS accuracy")
-        .selectExpr("*", "avg(accuracy) OVER (PARTITION BY setting_no) AS mean_accuracy")
-        .selectExpr("*", f"rank() OVER ({best_first}) = 1 AS is_best")
+    results = local_table(
+        spark,
+        naive_bayes.cross_validate(kept, SMOOTHING_CHOICES, folds),
+        "setting_no int, fold_no int, smoothing double, test_rows bigint, correct_rows bigint",
     )
+    means = results.withColumn("accuracy", F.col("correct_rows") / F.col("test_rows")).withColumn(
+        "mean_accuracy", F.avg("accuracy").over(Window.partitionBy("setting_no"))
+    )
+    return mark_best(means, "setting_no", "mean_accuracy")
 
 
 def naive_bayes_all_diseases(
@@ -134,39 +117,16 @@ def naive_bayes_all_diseases(
     Nothing here assumes few diseases: the index, the model and the tallies all stay tables.
     """
     cases = clean_cases(spark, data_dir).split(recipe).materialized()
-    classes = materialize(index_classes(naive_bayes.disease_totals(cases.rows, trains=IS_TRAIN)))
+    classes = materialize(index_classes(disease_totals(cases.rows, trains=IS_TRAIN)))
     model = naive_bayes.model_table(classes, len(cases.features), recipe.smoothing)
     test = replace(cases, rows=cases.rows.where(IS_TEST))
     answers = likeliest_classes(test, model, tie_order="class_index", keep=["disease"])
-
-    # A confusion cell counts once for the true disease and once for the predicted one.
-    outcomes = (
-        answers.groupBy("disease", "predicted_disease", "tie_order")
-        .agg(*named(cases="count(*)"))
-        .selectExpr(
-            "* EXCEPT (disease)",
-            "disease = predicted_disease AS is_right",
-            "stack(2, disease, true, predicted_disease, false) AS (disease, is_true_side)",
-        )
-        .groupBy("disease")
-        .agg(
-            *named(
-                correct="sum(cases) FILTER (WHERE is_true_side AND is_right)",
-                predicted="sum(cases) FILTER (WHERE NOT is_true_side)",
-                mistake="""max(struct(cases, -tie_order, predicted_disease))
-                    FILTER (WHERE is_true_side AND NOT is_right)""",
-            )
+    report = (
+        classes.selectExpr(
+            "disease", "class_index", "train_rows", "case_count - train_rows AS test_rows"
         )
-    )
-    report = classes.join(outcomes, "disease", "left").selectExpr(
-        "disease",
-        "class_index",
-        "train_rows",
-        "case_count - train_rows AS test_rows",
-        "coalesce(correct, 0) AS correct_rows",
-        "coalesce(predicted, 0) AS predicted_rows",
-        "mistake.predicted_disease AS mistaken_for",
-        "coalesce(mistake.cases, 0) AS mistaken_rows",
+        .join(disease_outcomes(answers), "disease", "left")
+        .fillna(0, ["correct_rows", "predicted_rows", "mistaken_rows"])
     )
     return report.limit(0) if model.isEmpty() else report
 
@@ -174,4 +134,4 @@ def naive_bayes_all_diseases(
 def _test_posteriors(kept: PreparedCases, recipe: Recipe) -> DataFrame:
     """The test rows with the trained model's answers, or none if nothing trains."""
     test = kept.test if kept.train_rows else kept.test.limit(0)
-    return with_probabilities(test, naive_bayes.training_sums(kept).model(recipe.smoothing))
+    return with_probabilities(test, naive_bayes.fit(kept, recipe.smoothing))

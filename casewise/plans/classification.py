@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from casewise.operators.evaluation.holdout import class_report, tally_answers
 from casewise.operators.evaluation.metrics import METRICS, mark_best, summary_metrics
+from casewise.operators.models import naive_bayes
 from casewise.operators.models.logistic import LogisticTrainer, Penalty
-from casewise.operators.models.naive_bayes import training_sums
 from casewise.operators.models.scoring import with_prediction
 from casewise.operators.models.tree import fit_tree
 from casewise.operators.preparation.trimming import PreparedCases, prepare
@@ -86,7 +86,7 @@ class Trial:
 
 
 def _try_naive_bayes(prepared: PreparedCases, recipe: Recipe) -> Trial:
-    model = training_sums(prepared).model(recipe.smoothing)
+    model = naive_bayes.fit(prepared, recipe.smoothing)
     return Trial(tally_answers(prepared, with_prediction(prepared.test, model)))
 
 

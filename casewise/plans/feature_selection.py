@@ -1,23 +1,18 @@
 """Jobs that find the symptoms worth keeping, or fewer dimensions that stand in for them."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from casewise.operators.features.covariance import feature_moments, leading_components
-from casewise.operators.features.selection import (
-    find_redundant,
-    impurity_mass,
-    rank_by_chi_square,
-    select_greedily,
-)
-from casewise.operators.models.naive_bayes import top_class_sums, training_sums
+from casewise.operators.features.covariance import correlations, feature_moments, leading_components
+from casewise.operators.features.redundancy import find_redundant
+from casewise.operators.features.selection import gini_gains, rank_by_chi_square, select_greedily
+from casewise.operators.features.totals import training_sums
+from casewise.operators.models import naive_bayes
 from casewise.operators.models.scoring import count_correct, linear_map
-from casewise.operators.preparation.cases import Cases
 from casewise.plans.inputs import clean_cases, kept_cases
 from casewise.recipe import STANDARD, Recipe
 from casewise.sources.records import read_records, record_source
-from casewise.storage import local_table, output_folder
+from casewise.storage import fetch, local_table, output_folder
 
 SELECTED_FEATURES = 50
 GREEDY_FEATURES = 10
@@ -26,9 +21,13 @@ SUBSET_SIZES = (10, 25, 50, 100)
 
 
 def chi_square_selection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    top: int = SELECTED_FEATURES,
+    recipe: Recipe = STANDARD,
 ) -> DataFrame:
-    """Rank the symptoms by their dependence on the commonest diseases and select fifty.
+    """Rank the symptoms by their dependence on the commonest diseases and select the best.
 
     Writes ``selected_cases``: the cases of those diseases with only the selected features.
     """
@@ -36,7 +35,7 @@ def chi_square_selection(
     class_rows = [each.rows for each in kept.classes]
     ranked = rank_by_chi_square(kept.rows, class_rows, len(kept.features)) if class_rows else []
 
-    selected = sorted(score.feature_no for score in ranked[:SELECTED_FEATURES])
+    selected = sorted(score.feature_no for score in ranked[:top])
     reduced = kept.to_wide("case_id", "disease", "class_index", positions=selected)
     (output_folder(spark, output_dir) / "selected_cases").write(reduced)
     rows = [
@@ -44,9 +43,7 @@ def chi_square_selection(
         for rank, score in enumerate(ranked, start=1)
     ]
     columns = "symptom_column string, chi_square double, degrees_of_freedom int, feature_rank int"
-    return local_table(spark, rows, columns).selectExpr(
-        "*", f"feature_rank <= {SELECTED_FEATURES} AS is_selected"
-    )
+    return local_table(spark, rows, columns).withColumn("is_selected", F.col("feature_rank") <= top)
 
 
 def selected_features_naive_bayes(
@@ -57,48 +54,37 @@ def selected_features_naive_bayes(
     Symptoms are ranked on the training rows alone. All models are tested in one pass.
     """
     kept = kept_cases(spark, data_dir, recipe)
-    results = []
-    if kept.has_both_sides:
-        class_rows = [each.train_rows for each in kept.classes]
-        ranked = rank_by_chi_square(kept.train, class_rows, len(kept.features))
-        best_first = [score.feature_no for score in ranked]
-        sizes = [*(size for size in SUBSET_SIZES if size < len(ranked)), len(ranked)]
-        sums = training_sums(kept)
-        models = [sums.model(recipe.smoothing, best_first[:size]) for size in sizes]
-        counts = count_correct(kept.test, models).collect()
-        results = [(sizes[row.model_no], row.test_rows, row.correct_rows) for row in counts]
-    table = local_table(spark, results, "feature_count int, test_rows bigint, correct_rows bigint")
-    return table.selectExpr("*", "correct_rows / test_rows AS accuracy")
+    columns = "feature_count int, test_rows bigint, correct_rows bigint, accuracy double"
+    if not kept.has_both_sides:
+        return local_table(spark, [], columns)
+
+    class_rows = [each.train_rows for each in kept.classes]
+    ranked = rank_by_chi_square(kept.train, class_rows, len(kept.features))
+    best_first = [score.feature_no for score in ranked]
+    sizes = [*(size for size in SUBSET_SIZES if size < len(ranked)), len(ranked)]
+    totals = training_sums(kept)
+    models = [naive_bayes.from_sums(totals, recipe.smoothing, best_first[:size]) for size in sizes]
+    counts = sorted(fetch(count_correct(kept.test, models)))
+    rows = [(sizes[no], tested, right, right / tested) for no, tested, right in counts]
+    return local_table(spark, rows, columns)
 
 
 def gini_split_gains(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
     """How well asking for each symptom's presence alone separates the commonest diseases."""
-    source = record_source(spark, data_dir).then(Cases.clean).then(Cases.presence)
-    diseases, totals = top_class_sums(source, recipe.class_limit)
-    rows = []
-    for name, present in zip(source.features, totals.sums, strict=True) if diseases else ():
-        absent, count = totals.rows - present, totals.rows.sum()
-        after = (impurity_mass(absent) + impurity_mass(present)) / count
-        gain = 0.0
-        if absent.any() and present.any():
-            # The drop in impurity as a sum of squares, which rounding cannot make negative.
-            contrast = absent / absent.sum() - present / present.sum()
-            gain = absent.sum() * present.sum() / count**2 * (contrast @ contrast)
-        rows.append((name, int(absent.sum()), int(present.sum()), after, gain))
     return local_table(
         spark,
-        rows,
+        gini_gains(record_source(spark, data_dir), recipe.class_limit),
         "symptom_column string, absent_rows bigint, present_rows bigint, split_impurity double, "
         "gain double",
     )
 
 
 def greedy_symptom_selection(
-    spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD
+    spark: SparkSession, data_dir: str, top: int = GREEDY_FEATURES, recipe: Recipe = STANDARD
 ) -> DataFrame:
-    """Choose, one after another, the ten symptoms that together best tell the diseases apart."""
+    """Choose, one after another, the symptoms that together best tell the diseases apart."""
     kept = kept_cases(spark, data_dir, recipe)
-    steps = select_greedily(kept, GREEDY_FEATURES) if kept.classes else []
+    steps = select_greedily(kept, top) if kept.classes else []
     rows = [
         (no, kept.features[step.feature_no], step.group_count, step.impurity)
         for no, step in enumerate(steps, start=1)
@@ -113,41 +99,25 @@ def redundant_symptom_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     All symptom columns are judged, on the cases in which none is null or negative.
     """
     cases = read_records(spark, data_dir, keep_stray=True).measured()
-    rows = [
-        (column.name, column.sample_variance, column.verdict, column.copy_of)
-        for column in find_redundant(cases)
-    ]
     columns = "symptom_column string, sample_variance double, verdict string, copy_of string"
-    return local_table(spark, rows, columns)
+    return local_table(spark, find_redundant(cases), columns)
 
 
 def symptom_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's correlation of every two symptoms that vary, and how often they occur together."""
-    cases = clean_cases(spark, data_dir)
-    moments = feature_moments(cases)
-    deviations = np.sqrt(moments.covariance.diagonal())
-    a, b = np.nonzero(np.triu(np.outer(deviations, deviations) > 0, k=1))
-    correlations = moments.covariance[a, b] / (deviations[a] * deviations[b])
-    names = pa.array(cases.features)
-    pairs = {
-        "symptom_a": names.take(a),
-        "symptom_b": names.take(b),
-        "both_present": moments.both_present[a, b],
-        "correlation": correlations.clip(-1, 1),
-    }
-    return spark.createDataFrame(pa.table(pairs))
+    return correlations(clean_cases(spark, data_dir))
 
 
 def principal_components(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = COMPONENTS
 ) -> DataFrame:
-    """The twenty directions in which the clean cases vary most, and the variance that they keep.
+    """The directions in which the clean cases vary most, and the variance that they keep.
 
-    Writes ``coordinates``: each case's twenty coordinates, measured from the mean case.
+    Writes ``coordinates``: each case's place along those directions, measured from the mean case.
     """
     cases = clean_cases(spark, data_dir).materialized()
     moments = feature_moments(cases)
-    components = leading_components(moments, COMPONENTS)
+    components = leading_components(moments, top)
     coordinates = linear_map(components.projection).alias("coordinates")
     output = output_folder(spark, output_dir)
     (output / "coordinates").write(cases.rows.select("case_id", "disease", coordinates))

@@ -3,12 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.functions.expressions import constant_array, name_at
-from casewise.functions.sparse import CASE_MARKER
+from casewise.operators.features.profile import symptom_rates, table_sizes
 from casewise.operators.features.sketches import distinct_patterns
-from casewise.operators.models.naive_bayes import feature_sums
-from casewise.operators.preparation.cases import IS_CLEAN
-from casewise.operators.preparation.classes import class_counts
 from casewise.operators.preparation.cleaning import missing_values
 from casewise.plans.inputs import clean_cases
 from casewise.recipe import STANDARD, Recipe
@@ -19,30 +15,14 @@ from casewise.storage import materialize
 
 def dataset_profile(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
     """One row of sizes: as the cases come, after cleaning, and after trimming."""
-    records = read_table(spark, data_dir, "case_records")
+    all_symptoms = symptom_columns(read_table(spark, data_dir, "case_records"))
     cases = read_records(spark, data_dir)
-    diseases = materialize(
-        class_counts(
-            cases.rows.selectExpr(
-                # Wrapped, the null disease is a group like any other and its cases are counted.
-                "struct(disease AS name) AS disease",
-                f"if({IS_CLEAN}, size(feature_indices), NULL) AS symptoms",
-            ),
-            clean="count(symptoms)",
-            symptoms="sum(symptoms)",
-        )
-    )
-    kept = diseases.selectExpr("clean AS kept").orderBy(F.desc("kept")).limit(recipe.class_limit)
-    return diseases.unionByName(kept, allowMissingColumns=True).selectExpr(
-        "coalesce(sum(case_count), 0) AS raw_rows",
-        f"{len(symptom_columns(records))} AS raw_symptoms",
-        f"{len(cases.features)} AS used_features",
-        "count(disease.name) AS raw_diseases",
-        "coalesce(sum(clean), 0) AS clean_rows",
-        "count_if(clean > 0) AS clean_diseases",
-        "coalesce(sum(kept), 0) AS kept_rows",
-        "count_if(kept > 0) AS kept_diseases",
-        "try_divide(sum(symptoms), sum(clean)) AS mean_symptoms",
+    sizes = table_sizes(cases, recipe.class_limit)
+    return sizes.select(
+        "raw_rows",
+        F.lit(len(all_symptoms)).alias("raw_symptoms"),
+        F.lit(len(cases.features)).alias("used_features"),
+        *sizes.drop("raw_rows").columns,
     )
 
 
@@ -56,28 +36,7 @@ def disease_symptom_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``lift`` compares the symptom's prevalence in the disease with that in all clean cases.
     """
-    cases = clean_cases(spark, data_dir)
-    sums = materialize(feature_sums(cases.rows, ["disease"]))
-    overall = dict(sums.groupBy("feature_no").sum("cells").collect())
-    rates = (overall.get(no, 0) / overall.get(CASE_MARKER, 1) for no in range(len(cases.features)))
-    return (
-        sums.select(
-            "*",
-            F.expr("max(cells) OVER (PARTITION BY disease) AS disease_rows"),
-            name_at(cases.features, "feature_no").alias("symptom_column"),
-            F.get(constant_array(rates, "double"), "feature_no").alias("overall_rate"),
-        )
-        .where(f"feature_no <> {CASE_MARKER}")
-        .selectExpr(
-            "disease",
-            "symptom_column",
-            "disease_rows",
-            "cells AS present_rows",
-            "cells / disease_rows AS prevalence",
-            "feature_sum / cells AS mean_severity",
-            "cells / disease_rows / overall_rate AS lift",
-        )
-    )
+    return symptom_rates(clean_cases(spark, data_dir))
 
 
 def approx_pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:

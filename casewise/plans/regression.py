@@ -12,7 +12,7 @@ from casewise.plans.inputs import kept_cases
 from casewise.recipe import STANDARD, Recipe
 from casewise.session import side_by_side
 from casewise.sources.records import record_source
-from casewise.storage import local_table, output_folder
+from casewise.storage import fetch, local_table, output_folder
 
 # The standard penalty leaves hardly any coefficient standing; this one gives a usable classifier.
 LIGHT_PENALTY = Penalty(strength=0.01, l1_share=0.0)
@@ -22,6 +22,9 @@ PATH_STRENGTHS = (0.3, 0.1, 0.03, 0.01)
 # Comparing models by their accuracy takes less precision, and so fewer passes, than publishing one.
 COMPARISON_TOLERANCE = 1e-4
 
+# With hundreds of classes a pass is costly, and the last 0.1% of the objective changes few answers.
+MANY_CLASSES_TOLERANCE = 1e-3
+
 
 def logistic_coefficients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
@@ -98,7 +101,7 @@ def logistic_regularization_path(
         penalties = [Penalty(strength, recipe.l1_share) for strength in PATH_STRENGTHS]
         fits = side_by_side(spark, *(partial(fit_with, penalty) for penalty in penalties))
         counts = count_correct(kept.test, [fit.model for fit in fits])
-        for no, tested, right in sorted(counts.collect()):
+        for no, tested, right in sorted(fetch(counts)):
             outcome = (fits[no].objective, fits[no].nonzero_coefficients, right / tested)
             rows.append((no + 1, PATH_STRENGTHS[no], tested, *outcome))
     return local_table(
@@ -119,7 +122,7 @@ def logistic_all_diseases(
     everything = prepare(source, replace(recipe, class_limit=class_limit))
     rows = []
     if everything.has_both_sides:
-        fit = LogisticTrainer(everything).fit(LIGHT_PENALTY, tolerance=COMPARISON_TOLERANCE)
+        fit = LogisticTrainer(everything).fit(LIGHT_PENALTY, tolerance=MANY_CLASSES_TOLERANCE)
         _, tested, right = count_correct(everything.test, [fit.model]).first()
         trained = sum(each.train_rows > 0 for each in everything.classes)
         rows = [(trained, everything.train_rows, tested, fit.objective, right / tested)]

@@ -1,7 +1,5 @@
 """Jobs that grow and explain decision trees for the commonest diseases."""
 
-from collections import Counter
-
 from pyspark.sql import DataFrame, SparkSession
 
 from casewise.operators.joins import look_up
@@ -65,14 +63,8 @@ def decision_tree_importances(
     kept = kept_cases(spark, data_dir, recipe)
     rows = []
     if kept.train_rows:
-        tree = fit_tree(kept, recipe.max_depth)
-        splits, worth = Counter(), Counter()
-        for node in tree.nodes.values():
-            if not node.is_leaf:
-                splits[node.feature_no] += 1
-                worth[node.feature_no] += tree.worth(node)
-        total = worth.total() or 1.0
-        rows = [(name, splits[no], worth[no] / total) for no, name in enumerate(kept.features)]
+        importances = fit_tree(kept, recipe.max_depth).importances()
+        rows = [(name, *each) for name, each in zip(kept.features, importances, strict=True)]
     return local_table(spark, rows, "symptom_column string, split_count int, importance double")
 
 
@@ -84,19 +76,7 @@ def tree_depth_sweep(spark: SparkSession, data_dir: str, recipe: Recipe = STANDA
     kept = kept_cases(spark, data_dir, recipe)
     rows = []
     if kept.has_both_sides:
-        tree = fit_tree(kept, max(SWEEP_DEPTHS))
-        arrivals = tree.predict(kept.test).groupBy("leaf_no", "class_index").count().collect()
-        for depth in SWEEP_DEPTHS:
-            ends = [tree.ancestor(leaf, depth) for leaf in tree.leaves]
-            leaves = set(ends)
-            train_right = sum(leaf.correct_rows for leaf in leaves)
-            test_right = sum(
-                cases
-                for leaf_no, class_index, cases in arrivals
-                if ends[leaf_no].predicted_index == class_index
-            )
-            accuracies = (train_right / kept.train_rows, test_right / kept.test_rows)
-            rows.append((depth, kept.train_rows, kept.test_rows, len(leaves), *accuracies))
+        rows = fit_tree(kept, max(SWEEP_DEPTHS)).try_depths(kept.test, SWEEP_DEPTHS)
     return local_table(
         spark,
         rows,

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.functions.expressions import name_at, named
+from casewise.functions.expressions import name_at
 from casewise.operators.evaluation.holdout import class_report, tally_answers
 from casewise.operators.features.sketches import frequent_items
+from casewise.operators.features.totals import disease_totals, top_class_sums
 from casewise.operators.models import naive_bayes
 from casewise.operators.models.ranking import likeliest_classes
 from casewise.operators.models.scoring import with_prediction
@@ -31,9 +32,9 @@ SUGGESTIONS = 3
 SUGGESTION_DECIMALS = 8
 
 
-def symptom_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the symptom columns from the reports: the 376 terms mentioned in most visits."""
-    return vocabulary(read_table(spark, data_dir, "symptom_reports"), VOCABULARY_SIZE)
+def symptom_vocabulary(spark: SparkSession, data_dir: str, top: int = VOCABULARY_SIZE) -> DataFrame:
+    """Derive the symptom columns from the reports: the terms mentioned in most visits."""
+    return vocabulary(read_table(spark, data_dir, "symptom_reports"), top)
 
 
 def approx_frequent_symptoms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,31 +60,29 @@ def encode_symptom_reports(
 
 
 def train_from_reports(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
-    """Train and test naive Bayes on the confirmed visits of the ten commonest diseases."""
+    """Train and test naive Bayes on the confirmed visits of the commonest diseases."""
     confirmed = read_table(spark, data_dir, "visits").where("disease IS NOT NULL")
     kept = prepare(_visit_source(confirmed, data_dir), recipe)
     answers = None
     if kept.train_rows:
-        model = naive_bayes.training_sums(kept).model(recipe.smoothing)
-        answers = with_prediction(kept.test, model)
+        answers = with_prediction(kept.test, naive_bayes.fit(kept, recipe.smoothing))
     return class_report(kept, tally_answers(kept, answers), recipe.class_limit)
 
 
 def validate_on_visits(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
     """Accuracy by clinic and month of naive Bayes, on confirmed visits of its diseases."""
     source = record_source(spark, data_dir)
-    diseases, totals = naive_bayes.top_class_sums(source, recipe.class_limit)
+    diseases, totals = top_class_sums(source, recipe.class_limit)
     visits = keep_classes(read_table(spark, data_dir, "visits"), diseases)
     encoded = _visit_source(visits, data_dir, source.features).cases()
     return (
-        with_prediction(encoded.rows, totals.model(recipe.smoothing))
-        .groupBy("clinic", *named(visit_month="trunc(date(arrived_at), 'month')"))
+        with_prediction(encoded.rows, naive_bayes.from_sums(totals, recipe.smoothing))
+        .groupBy("clinic", F.trunc(F.to_date("arrived_at"), "month").alias("visit_month"))
         .agg(
-            *named(
-                visit_count="count(*)", correct_visits="count_if(predicted_index = class_index)"
-            )
+            F.count("*").alias("visit_count"),
+            F.count_if(F.col("predicted_index") == F.col("class_index")).alias("correct_visits"),
         )
-        .selectExpr("*", "correct_visits / visit_count AS accuracy")
+        .withColumn("accuracy", F.col("correct_visits") / F.col("visit_count"))
     )
 
 
@@ -92,9 +91,10 @@ def score_new_visits(
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
+    top: int = SUGGESTIONS,
     recipe: Recipe = STANDARD,
 ) -> DataFrame:
-    """The three likeliest diseases for every undiagnosed visit. Writes them as ``predictions``.
+    """The likeliest diseases for every undiagnosed visit. Writes them as ``predictions``.
 
     Scores with the model stored in ``model_dir``. Without one, naive Bayes is first trained on all
     clean cases of all diseases and stored as ``model``.
@@ -108,14 +108,14 @@ def score_new_visits(
     undiagnosed = read_table(spark, data_dir, "visits").where("disease IS NULL")
     visits = _visit_source(undiagnosed, data_dir, model.features).cases()
     ranked = likeliest_classes(
-        visits, model.classes, "disease", places=SUGGESTIONS, decimals=SUGGESTION_DECIMALS
+        visits, model.classes, "disease", places=top, decimals=SUGGESTION_DECIMALS
     )
     return (output / "predictions").write(ranked.drop("tie_order"))
 
 
 def _train_on_all_diseases(spark: SparkSession, data_dir: str, recipe: Recipe) -> StoredModel:
     cases = clean_cases(spark, data_dir)
-    totals = materialize(naive_bayes.disease_totals(cases.rows))
+    totals = materialize(disease_totals(cases.rows))
     classes = naive_bayes.model_table(totals, len(cases.features), recipe.smoothing)
     return StoredModel(classes.select("disease", "intercept", "weights"), cases.features)
 

@@ -1,4 +1,4 @@
-"""Scoring arriving cases and visits with naive Bayes for the ten commonest diseases.
+"""Scoring arriving cases and visits with naive Bayes for the commonest diseases.
 
 The first run trains the model on ``case_records`` and stores it as ``model``. Later runs load it,
 so all rows of an output table come from the same model.
@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from casewise.functions.expressions import name_at, named
-from casewise.operators.models.naive_bayes import top_class_sums
+from casewise.operators.features.totals import top_class_sums
+from casewise.operators.models import naive_bayes
 from casewise.operators.models.scoring import LinearModel, with_probabilities
 from casewise.operators.preparation.cases import Cases
 from casewise.operators.preparation.csv_parsing import accepted_cases, judge_lines
@@ -106,7 +107,7 @@ def _lasting_predictor(data_dir: str, output: Folder, recipe: Recipe) -> _Predic
         diseases, totals = top_class_sums(source, recipe.class_limit)
         if not diseases:
             return None
-        fitted = totals.model(recipe.smoothing)
+        fitted = naive_bayes.from_sums(totals, recipe.smoothing)
         model = StoredModel.from_linear(output.spark, fitted, diseases, source.features)
         create_once(output, "model", model.save)
     stored = StoredModel.load(output / "model")

@@ -30,12 +30,13 @@ def run_available(writer: DataStreamWriter, output: Folder, large_state: bool =
     """Process all input that has arrived since the last run on this output folder."""
     writer = writer.option("checkpointLocation", (output / "checkpoint").path)
     settings = {**WIDE_TABLE_SETTINGS, **(STATE_ON_DISK if large_state else {})}
+    # The file source reads the session's settings anew for each batch.
     with default_settings(output.spark, settings):
         query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def create_once(parent: Folder, name: str, write: Callable[[Folder], object]) -> bool:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewise.operators.features.totals import class_totals, feature_sums
 from casewise.operators.models import naive_bayes
 from casewise.recipe import STANDARD, Recipe
 from casewise.sources.models import StoredModel
@@ -29,7 +30,7 @@ def stream_naive_bayes_update(
     cases = record_source(spark, data_dir, reader=stream_table).cases().clean()
 
     def publish(sums: DataFrame, batch_id: int) -> None:
-        totals = naive_bayes.class_totals(sums, ["disease"]).persist()
+        totals = class_totals(sums, ["disease"]).persist()
         try:
             classes = naive_bayes.model_table(totals, len(cases.features), recipe.smoothing)
             model = StoredModel(classes, cases.features)
@@ -39,7 +40,7 @@ def stream_naive_bayes_update(
             totals.unpersist()
 
     # New cases shift the priors of all diseases, so each version is a complete model.
-    sums = naive_bayes.feature_sums(cases.rows, ["disease"])
+    sums = feature_sums(cases.rows, ["disease"])
     run_available(sums.writeStream.outputMode("complete").foreachBatch(publish), output)
 
     if versions := batch_ids(models, "version"):

@@ -9,6 +9,7 @@ import pytest
 
 from casewise.operators import running_totals as totals
 from casewise.operators.array_sums import sum_over_batches
+from casewise.operators.features.totals import disease_totals
 from casewise.operators.joins import look_up
 from casewise.operators.models import naive_bayes, ranking
 from casewise.plans import evaluation, evaluation_sql, preparation, preparation_sql
@@ -84,7 +85,7 @@ def test_results_do_not_depend_on_the_ranges(spark, small_ranges, job, statement
 def test_a_model_in_blocks_ranks_as_the_whole_model(spark, odd, monkeypatch, block_weights):
     monkeypatch.setattr(ranking, "SHARD_CASES", 100)
     cases = clean_cases(spark, odd).materialized()
-    classes = naive_bayes.disease_totals(cases.rows)
+    classes = disease_totals(cases.rows)
     model = materialize(naive_bayes.model_table(classes, len(cases.features)))
     unlabelled = replace(cases, rows=cases.rows.drop("disease"))
 

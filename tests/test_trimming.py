@@ -1,6 +1,6 @@
 import pytest
 
-from casewise.operators.models.naive_bayes import top_class_sums
+from casewise.operators.features.totals import top_class_sums
 from casewise.operators.preparation.cases import Cases, CaseSource
 from casewise.operators.preparation.trimming import prepare, shortlists
 from casewise.recipe import Recipe
