@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casewise.functions.expressions import named, sums
 from casewise.operators.preparation.cases import Cases
 from casewise.operators.preparation.classes import class_counts
+from casewise.storage import materialize
 
 # 2^14 registers give a relative standard error of 0.8%.
 HLL_PRECISION = 14
@@ -34,16 +35,15 @@ def frequent_items(rows: DataFrame, item: str, min_share: float, error: float) -
     below ``min_share - error`` is reported.
     """
     tracked = math.ceil(FREQUENT_ITEMS_ERROR / (error / 2))
-    groups = (
+    groups = materialize(
         rows.select(item, (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(*named(items=f"approx_top_k({item}, {tracked}, {tracked})", group_rows="count(*)"))
     )
+    all_rows = groups.agg(F.sum("group_rows")).scalar()
     return (
-        groups.selectExpr("items", "sum(group_rows) OVER () AS all_rows")
-        .selectExpr("all_rows", f"inline(items) AS ({item}, count_estimate)")
-        .groupBy(item, "all_rows")
+        groups.select(F.inline("items").alias(item, "count_estimate"))
+        .groupBy(item)
         .agg(*sums("count_estimate"))
-        .where(F.col("count_estimate") >= F.col("all_rows") * (min_share - error / 2))
-        .drop("all_rows")
+        .where(F.col("count_estimate") >= all_rows * (min_share - error / 2))
     )

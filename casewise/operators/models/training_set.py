@@ -8,6 +8,10 @@ from pyspark.sql.types import StructType
 from casewise.functions.sparse import stored_vector
 from casewise.storage import scratch_folder
 
+# On large data, MLlib finds a tree's thresholds in a sample of rows and takes the weight that the
+# sample lacks for zeros. One very heavy row in the sample would hide the zeros of its features.
+MAX_WEIGHT = 100_000
+
 
 def distinct_cases(rows: DataFrame, useful_tasks: int) -> DataFrame:
     """Each distinct pair of ``class_index`` and features once, with its row count as ``weight``.
@@ -27,13 +31,17 @@ def distinct_cases(rows: DataFrame, useful_tasks: int) -> DataFrame:
 
 
 def mllib_training_set(cases: DataFrame, class_count: int, feature_count: int) -> DataFrame:
-    """:func:`distinct_cases` as a scratch table of ``label``, ``features`` and ``weight``."""
+    """:func:`distinct_cases` as a scratch table of ``label``, ``features`` and ``weight``.
+
+    A case heavier than ``MAX_WEIGHT`` shares its weight among several rows.
+    """
+    weight_left = F.sequence(F.col("weight").cast("bigint"), F.lit(1), F.lit(-MAX_WEIGHT))
     folder = scratch_folder(cases.sparkSession) / "training_set"
     folder.write(
-        cases.select(
+        cases.withColumn("weight_left", F.explode(weight_left)).select(
             F.col("class_index").cast("double").alias("label"),
             stored_vector(feature_count).alias("features"),
-            "weight",
+            F.least("weight_left", F.lit(MAX_WEIGHT)).cast("double").alias("weight"),
         )
     )
     # Stating the sizes saves MLlib the passes in which it would find them.

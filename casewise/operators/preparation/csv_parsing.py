@@ -9,10 +9,12 @@ and an empty field from an unreadable one.
 from __future__ import annotations
 
 import csv
+import math
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from casewise.functions.expressions import computed_once
 from casewise.functions.text import distinct_plain_names
@@ -27,6 +29,10 @@ DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 # A quote that never closes takes the rest of the line.
 _QUOTED_FIELD = r'"((?:[^"]++|"")*+)"?([^,]*+)'
 
+# Runs of fields written as "0", or also as "0.0". Long runs are matched eight fields at a time.
+PLAIN_ZEROS = r"(?:0,0,0,0,0,0,0,0,)*+(?:0,)*+"
+ALL_ZEROS = rf"{PLAIN_ZEROS}(?:(?:0\.0,)++{PLAIN_ZEROS})*+"
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -51,45 +57,55 @@ def header_fields(header: str) -> list[str]:
     return next(csv.reader([header]))
 
 
-def _first_field(text: str) -> str:
-    """SQL for the first field of a text, without its quotes."""
-    inside, after = (f"regexp_extract({text}, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
-    unquoted = f"""replace({inside}, '""', '"') || {after}"""
-    return f"""if(startswith({text}, '"'), {unquoted}, substring_index({text}, ',', 1))"""
+def data_lines(lines: DataFrame) -> DataFrame:
+    """All lines but the files' headers."""
+    return lines.where("line_no <> 1")
+
+
+def first_field(text: Column) -> Column:
+    """The first field of a text, without its quotes."""
+    inside, after = (F.regexp_extract(text, _QUOTED_FIELD, group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(text.startswith('"'), unquoted).otherwise(F.substring_index(text, ",", 1))
 
 
-def with_fields(lines: DataFrame, skip_decimal_zeros: bool) -> DataFrame:
-    """Add ``field_count``, the unquoted ``texts`` of the fields of a line and their ``field_nos``.
+def with_fields(lines: DataFrame, field_count: int, zeros: str) -> DataFrame:
+    """Add the unquoted ``texts`` of a line's fields and their ``field_nos``, counted from 0.
 
-    After the first field, those written as ``0`` are left out, and on request ``0.0`` too.
+    After the first field, ``PLAIN_ZEROS`` or ``ALL_ZEROS`` are left out. ``fits`` tells whether the
+    line has ``field_count`` fields; only then are the two arrays of use.
     """
-    zeros = r"(?:0,0,0,0,0,0,0,0,)*+(?:0,)*+"
-    if skip_decimal_zeros:
-        zeros = rf"{zeros}(?:(?:0\.0,)++{zeros})*+"
+    # A piece is a field, its comma, and the zeros that follow it.
     piece = rf"(?!\z)(?:{_QUOTED_FIELD}|[^,]*+),?{zeros}"
-
-    # Without its ".0", each zero that follows the first field of a piece takes two bytes.
-    plain = f"""if(startswith(piece, '"'), regexp_replace(piece, r'{_QUOTED_FIELD}', ''), piece)"""
-    head_bytes = f"octet_length(replace(substring_index({plain}, ',', 1), '.0'))"
-    width = f"1 + shiftright(octet_length(replace({plain}, '.0')) - {head_bytes}, 1)"
+    all_pieces = F.regexp_extract_all(F.concat("csv_text", F.lit(",")), F.lit(piece), 0)
+    # A line of more pieces than fields cannot fit, so its pieces, however many, go unread.
+    pieces = F.when(F.array_size("pieces") <= field_count, F.col("pieces"))
     return (
-        lines.selectExpr("*", f"regexp_extract_all(csv_text || ',', r'{piece}', 0) AS pieces")
-        .selectExpr(
+        lines.withColumn("pieces", all_pieces)
+        .select(
             *lines.columns,
-            f"transform(pieces, piece -> {_first_field('piece')}) AS texts",
-            f"""aggregate(pieces, array(0), (starts, piece) ->
-                starts || array(element_at(starts, -1) + {width})
-            ) AS starts""",
+            F.transform(pieces, first_field).alias("texts"),
+            F.aggregate(pieces, F.array(F.lit(0)), _add_start).alias("starts"),
         )
-        .selectExpr(
+        .select(
             *lines.columns,
             "texts",
-            "slice(starts, 1, array_size(texts)) AS field_nos",
-            "element_at(starts, -1) AS field_count",
+            F.slice("starts", 1, F.array_size("texts")).alias("field_nos"),
+            F.element_at("starts", -1).eqNullSafe(field_count).alias("fits"),
         )
     )
 
 
+def _add_start(starts: Column, piece: Column) -> Column:
+    """The numbers of the fields at which pieces start, with that of the piece after this one."""
+    quoted = F.regexp_extract(piece, _QUOTED_FIELD, 0)
+    field = F.when(piece.startswith('"'), quoted).otherwise(F.substring_index(piece, ",", 1))
+    # Without its ".0", each zero after the field takes two bytes.
+    piece_bytes, field_bytes = (F.octet_length(F.replace(x, F.lit(".0"))) for x in (piece, field))
+    zero_count = F.shiftright(piece_bytes - field_bytes, 1)
+    return F.array_append(starts, F.element_at(starts, -1) + 1 + zero_count)
+
+
 def judge_lines(lines: DataFrame, layout: CsvLayout, need_disease: bool = True) -> DataFrame:
     """Give each data line a ``verdict``, and each 'ok' line its disease and sparse features.
 
@@ -98,40 +114,41 @@ def judge_lines(lines: DataFrame, layout: CsvLayout, need_disease: bool = True)
     non-negative decimal number) and 'ok'. Ignored fields may hold anything. Only lines that are
     not 'ok' keep their ``csv_text``.
     """
-    skipped = ", ".join(map(str, (0, *layout.ignored_fields)))
-    position = "no - 1" + "".join(f" - int(no > {no})" for no in layout.ignored_fields)
-    # An empty feature reads as null, and one that is no decimal number as -1.
-    read = with_fields(lines.where("line_no <> 1"), skip_decimal_zeros=True).selectExpr(
-        "*",
-        f"""zip_with(field_nos, texts, (no, text) -> CASE
-            WHEN no IN ({skipped}) THEN 0D
-            WHEN text = '1' THEN 1D
-            WHEN text RLIKE r'{DECIMAL}' THEN double(text)
-            WHEN text <> '' THEN -1D
-        END) AS numbers""",
-    )
-    judged = read.selectExpr(
-        *LINE_COLUMNS,
-        "csv_text",
-        f"""CASE
-            WHEN field_count IS DISTINCT FROM {len(layout.symptoms) + 1} THEN 'malformed'
-            WHEN {need_disease} AND texts[0] = '' THEN 'no_disease'
-            WHEN exists(numbers, number -> number IS NULL) THEN 'missing_value'
-            WHEN array_min(numbers) < 0 OR array_max(numbers) = double('inf') THEN 'bad_value'
-            ELSE 'ok'
-        END AS verdict""",
-        "texts[0] AS label",
-        f"zip_with(field_nos, numbers, (no, number) -> if(number = 0, -1, {position})) AS places",
-        "numbers",
+
+    def number_in(field_no: Column, text: Column) -> Column:
+        """Null for an empty feature, -1 for one that is no number, and 0 for other fields."""
+        return (
+            F.when(field_no.isin(0, *layout.ignored_fields), 0.0)
+            .when(text == "1", 1.0)
+            .when(text.rlike(DECIMAL), text.cast("double"))
+            .when(text != "", -1.0)
+        )
+
+    def feature_no(field_no: Column, number: Column) -> Column:
+        skipped = sum(((field_no > no).cast("int") for no in layout.ignored_fields), start=1)
+        return F.when(number == 0, -1).otherwise(field_no - skipped)
+
+    fields = with_fields(data_lines(lines), len(layout.symptoms) + 1, ALL_ZEROS)
+    out_of_range = (F.array_min("numbers") < 0) | (F.array_max("numbers") == math.inf)
+    verdict = (
+        F.when(~F.col("fits"), "malformed")
+        .when(F.lit(need_disease) & (F.get("texts", 0) == ""), "no_disease")
+        .when(F.exists("numbers", F.isnull), "missing_value")
+        .when(out_of_range, "bad_value")
+        .otherwise("ok")
     )
+    is_ok = F.col("verdict") == "ok"
+    indices = F.array_remove(F.zip_with("field_nos", "numbers", feature_no), -1)
     return computed_once(
-        judged.selectExpr(
+        fields.withColumn("numbers", F.zip_with("field_nos", "texts", number_in))
+        .withColumn("verdict", verdict)
+        .select(
             *LINE_COLUMNS,
             "verdict",
-            "if(verdict = 'ok', NULL, csv_text) AS csv_text",
-            "if(verdict = 'ok', label, NULL) AS disease",
-            "if(verdict = 'ok', array_remove(places, -1), NULL) AS feature_indices",
-            "if(verdict = 'ok', array_remove(numbers, 0D), NULL) AS feature_values",
+            F.when(~is_ok, F.col("csv_text")).alias("csv_text"),
+            F.when(is_ok, F.get("texts", 0)).alias("disease"),
+            F.when(is_ok, indices).alias("feature_indices"),
+            F.when(is_ok, F.array_remove("numbers", 0.0)).alias("feature_values"),
         )
     )
 
@@ -145,7 +162,7 @@ def accepted_cases(judged: DataFrame, layout: CsvLayout) -> Cases:
 
 def line_source(lines: DataFrame, layout: CsvLayout) -> CaseSource:
     """The data lines, parsed no further than their disease until cases are asked for."""
-    labelled = lines.where("line_no <> 1").selectExpr("*", f"{_first_field('csv_text')} AS disease")
+    labelled = data_lines(lines).withColumn("disease", first_field(F.col("csv_text")))
     return CaseSource(
         labelled, layout.features, lambda rows: accepted_cases(judge_lines(rows, layout), layout)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casewise.functions.expressions import named
 from casewise.functions.text import plain_name
-from casewise.operators.preparation.csv_parsing import DECIMAL, with_fields
+from casewise.operators.preparation.csv_parsing import DECIMAL, PLAIN_ZEROS, data_lines, with_fields
 from casewise.storage import fetch, local_table
 
 # From narrowest to widest. A column takes the widest type among its values.
@@ -34,14 +34,13 @@ def infer_columns(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     """
     # Writing 0 for lone digits changes no type and makes most lines equal; those are parsed once.
     shapes = (
-        lines.where("line_no <> 1")
+        data_lines(lines)
         .groupBy(F.regexp_replace("csv_text", _LONE_DIGIT, "0").alias("csv_text"))
         .agg(*named(lines="count(*)"))
     )
-    same_width = f"if(field_count = {len(header)}, arrays_zip(field_nos, texts), NULL)"
     summaries = (
-        with_fields(shapes, skip_decimal_zeros=False)
-        .selectExpr("lines", f"inline({same_width}) AS (no, text)")
+        with_fields(shapes, len(header), PLAIN_ZEROS)
+        .selectExpr("lines", "inline(if(fits, arrays_zip(field_nos, texts), NULL)) AS (no, text)")
         .groupBy("no", "text")
         .agg(*named(cells="sum(lines)"))
         .groupBy("no")

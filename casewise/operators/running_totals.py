@@ -7,10 +7,10 @@ number, meet in one place.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewise.functions.expressions import named
+from casewise.functions.expressions import constant_array, named
 from casewise.storage import materialize
 
 MIN_RANGE_ROWS = 5_000
@@ -26,28 +26,30 @@ def with_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     the work is spread, never its result, and a retried task finds the same ranges.
     """
     rows = materialize(rows)
-    row_count = rows.count()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.struct(*(F.expr(sql).alias(f"part_{no}") for no, sql in enumerate(order)))
+    keys = rows.select(key.alias("sort_key"))
+    chosen = _choose_boundaries(keys)
+    boundaries = constant_array(chosen, keys.dtypes[0][1])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(boundaries, passed + step - 1) < key, passed + step).otherwise(passed)
+
+    # A binary search for the number of boundaries below the key.
+    steps = [1 << bit for bit in reversed(range(len(chosen).bit_length()))]
+    return rows.withColumn("range_no", F.aggregate(constant_array(steps, "int"), F.lit(0), advance))
+
+
+def _choose_boundaries(keys: DataFrame) -> list[dict]:
+    """Ascending values of the struct ``sort_key`` that cut the rows into about equal ranges."""
+    row_count = keys.count()
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = min(row_count // MIN_RANGE_ROWS, RANGES_PER_PARTITION * partitions, MAX_RANGES)
     if ranges <= 1:
-        return rows.withColumn("range_no", F.lit(0))
-
-    key = "struct(" + ", ".join(f"{sql} AS k{no}" for no, sql in enumerate(order)) + ")"
-    keys = rows.selectExpr(f"{key} AS sort_key")
-    fraction = min(1.0, SAMPLES_PER_RANGE * ranges / row_count)
-    every_few = f"(key, no) -> no % {SAMPLES_PER_RANGE} = {SAMPLES_PER_RANGE - 1}"
-    (sampled,) = (
-        keys.sample(fraction, seed=0)
-        .selectExpr(f"to_json(filter(sort_array(collect_list(sort_key)), {every_few}))")
-        .first()
-    )
-    boundaries = F.from_json(F.lit(sampled), f"array<{keys.dtypes[0][1]}>")
-
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(ranges.bit_length())))
-    binary_search = f"""aggregate(array({steps}), 0, (passed, step) ->
-        if(get(boundaries, passed + step - 1) < {key}, passed + step, passed)
-    ) AS range_no"""
-    return rows.withColumn("boundaries", boundaries).selectExpr(*rows.columns, binary_search)
+        return []
+    sample = keys.sample(min(1.0, SAMPLES_PER_RANGE * ranges / row_count), seed=0)
+    (ascending,) = sample.select(F.sort_array(F.collect_list("sort_key"))).first()
+    every_few = ascending[SAMPLES_PER_RANGE - 1 :: SAMPLES_PER_RANGE]
+    return [key.asDict(recursive=True) for key in every_few]
 
 
 def running_sum(amount: str, by: Sequence[str], order: Sequence[str]) -> str:

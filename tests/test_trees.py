@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from casewise.operators.models import training_set
 from casewise.plans import trees
 from tests import made_up
 from tests.brute_force import best_drop, dense_records, gini, impurity_drop
@@ -63,8 +64,11 @@ def test_predictions_follow_their_conditions(spark, odd):
 
 def test_importances_share_out_the_removed_impurity(spark, odd, odd_nodes):
     mass = {node.node_id: node.train_rows * node.impurity for node in odd_nodes}
-    worth = {node: mass[node[0]] - mass[2 * node[0]] - mass[2 * node[0] + 1]
-             for node in odd_nodes if node.symptom_column}
+    worth = {
+        node: mass[node.node_id] - mass[2 * node.node_id] - mass[2 * node.node_id + 1]
+        for node in odd_nodes
+        if node.symptom_column
+    }
 
     rows = trees.decision_tree_importances(spark, odd).collect()
 
@@ -95,6 +99,11 @@ def test_sweep_starts_at_the_shallow_tree_and_ends_at_a_perfect_fit(spark, odd,
     assert sweep[-1].train_accuracy == pytest.approx(attainable / len(train.y))
 
 
+def test_sharing_out_heavy_repeats_leaves_the_tree_as_it_is(spark, odd, odd_nodes, monkeypatch):
+    monkeypatch.setattr(training_set, "MAX_WEIGHT", 2)
+    assert trees.decision_tree_nodes(spark, odd).collect() == odd_nodes
+
+
 @pytest.mark.parametrize("diseases", [["only"], ["a", "a", "b"]])
 def test_cases_that_nothing_tells_apart_give_a_single_leaf(spark, tmp_path, diseases):
     rows = [[key, name] + [1] * 16 for key, name in zip(made_up.keys(train=True), diseases)]
