@@ -5,13 +5,14 @@ about equal size. Each range is summed in its own task, and only the totals of t
 number, meet in one place.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewise.functions.expressions import constant_array, named
-from casewise.storage import materialize
+from casewise.functions.expressions import constant_array
+from casewise.storage import fetch, materialize
 
 MIN_RANGE_ROWS = 5_000
 RANGES_PER_PARTITION = 4
@@ -63,28 +64,49 @@ def running_sum(amount: str, by: Sequence[str], order: Sequence[str]) -> str:
 def running_totals(
     rows: DataFrame, order: Sequence[str], amounts: Mapping[str, str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """For each named SQL amount, add ``running_NAME`` (this row included) and ``total_NAME``.
+    """For each named whole amount, add ``running_NAME`` (this row included) and ``total_NAME``.
 
-    ``order`` lists ascending SQL expressions that tell all rows of a group apart. The group
-    columns ``by`` must not be null.
+    The amounts are SQL expressions, as are the ascending keys in ``order``, which must tell all
+    rows of a group apart. The group columns ``by`` must not be null.
     """
     ranged = with_ranges(rows, [*by, *order])
     range_key = [*by, "range_no"]
-    range_sums = {name: f"sum({amount})" for name, amount in amounts.items()}
-    offsets, within = ranged.groupBy(*range_key).agg(*named(**range_sums)), ranged
+    range_sums = ranged.groupBy(*range_key).agg(
+        *(F.sum(F.expr(amount)).alias(name) for name, amount in amounts.items())
+    )
     for name, amount in amounts.items():
-        offsets = offsets.selectExpr(
-            f"* EXCEPT ({name})",
-            f"{running_sum(name, by, ['range_no'])} - {name} AS before_{name}",
-            f"sum({name}) OVER ({_partition_by(by)}) AS total_{name}",
-        )
-        within = within.selectExpr("*", f"{running_sum(amount, range_key, order)} AS within_{name}")
-    return within.join(offsets, range_key).selectExpr(
+        ranged = ranged.selectExpr("*", f"{running_sum(amount, range_key, order)} AS within_{name}")
+    if by:
+        ranged = ranged.join(_group_offsets(range_sums, by, amounts), range_key)
+    else:
+        ranged = ranged.withColumns(_table_offsets(range_sums, amounts))
+    return ranged.selectExpr(
         *rows.columns,
         *(f"before_{name} + within_{name} AS running_{name}" for name in amounts),
         *(f"total_{name}" for name in amounts),
     )
 
 
+def _group_offsets(range_sums: DataFrame, by: Sequence[str], names: Iterable[str]) -> DataFrame:
+    """Per group and range, the sums ``before_NAME`` of its earlier ranges and ``total_NAME``."""
+    offsets = []
+    for name in names:
+        offsets.append(f"{running_sum(name, by, ['range_no'])} - {name} AS before_{name}")
+        offsets.append(f"sum({name}) OVER ({_partition_by(by)}) AS total_{name}")
+    return range_sums.selectExpr(*by, "range_no", *offsets)
+
+
+def _table_offsets(range_sums: DataFrame, names: Iterable[str]) -> dict[str, Column]:
+    """The same without groups. There is then one sum per range, few enough to be constants."""
+    ranges = {each.range_no: each for each in fetch(range_sums)}
+    offsets = {}
+    for name in names:
+        sums = (ranges[no][name] if no in ranges else 0 for no in range(max(ranges, default=0) + 1))
+        *before, total = accumulate(sums, initial=0)
+        offsets[f"before_{name}"] = F.get(constant_array(before, "bigint"), "range_no")
+        offsets[f"total_{name}"] = F.lit(total).cast("bigint")
+    return offsets
+
+
 def _partition_by(columns: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(columns)}" if columns else ""

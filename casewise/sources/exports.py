@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casewise.functions.expressions import named
 from casewise.operators.joins import look_up
 from casewise.operators.preparation.cases import CaseSource
 from casewise.operators.preparation.cleaning import with_plain_names
 from casewise.operators.preparation.csv_parsing import CsvLayout, line_source
-from casewise.operators.running_totals import running_sum, running_totals
 from casewise.sources.tables import STRAY_COLUMN, read_table
-from casewise.storage import materialize
+from casewise.storage import fetch, local_table, materialize
 
 # A line of ``case_lines`` holds the disease and 377 symptoms; the 257th is the stray copy.
 EXPORT_SYMPTOMS = 377
 STRAY_FIELD = 257
 
+_OFFSETS = (
+    "block struct<file_path: string, file_block_start: bigint>, "
+    "id_offset bigint, line_offset bigint"
+)
+
 
 @dataclass(frozen=True)
 class Export:
@@ -61,45 +65,52 @@ def read_export_files(spark: SparkSession, path: str) -> Export:
     from the others fails the job rather than being read into the wrong columns.
 
     ``line_id`` counts lines through the files in the order of their paths. It does not depend on
-    how Spark cuts the files into splits, and neither does a split keyed on it. Only the number of
-    lines in each split is shuffled, so one huge file is still read in parallel.
+    how Spark cuts the files into blocks, and neither does a split keyed on it. Only the number of
+    lines in each block is shuffled, so one huge file is still read in parallel.
     """
-    # Positions follow the splits, which change with the number of executors; so they are stored.
+    # Positions follow the blocks, which change with the number of executors; so they are stored.
     text = materialize(
-        spark.read.text(str(path)).selectExpr(
-            "value AS csv_text",
+        spark.read.text(str(path)).select(
+            F.col("value").alias("csv_text"),
             "_metadata.file_name",
-            "struct(_metadata.file_path AS path, _metadata.file_block_start AS start) AS split",
-            "monotonically_increasing_id() AS position",
+            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
         )
     )
-    splits = text.groupBy("split").agg(*named(lines="count(*)", first_position="min(position)"))
-    up_to_split = running_sum("lines", ["split.path"], ["split.start"])
-    offsets = materialize(
-        running_totals(splits, ["split"], {"lines": "lines"}).selectExpr(
-            "split",
-            "running_lines - lines - first_position + 1 AS id_offset",
-            f"{up_to_split} - lines - first_position + 1 AS line_offset",
-        )
+    # One row for each block: a list that Spark has already held in order to plan the scan.
+    summaries = text.groupBy("block").agg(
+        F.count("*").alias("lines"),
+        F.min("position").alias("first_position"),
+        F.min_by(F.xxhash64("csv_text"), "position").alias("first_line_hash"),
     )
-    first_split = offsets.orderBy("split").first()
-    if first_split is None:
+    blocks = sorted(fetch(summaries))
+    if not blocks:
         raise ValueError(f"no CSV header under {path}")
-    header = text.where(F.col("position") == 1 - first_split.id_offset).first().csv_text
 
-    line_no = F.col("position") + F.col("line_offset")
-    mismatch = F.raise_error(F.concat(F.lit("the header differs in "), F.col("split.path")))
-    lines = look_up(text, offsets, "split", spread_by="position").select(
+    header = text.where(F.col("position") == blocks[0].first_position).first().csv_text
+    offsets = local_table(spark, _line_offsets(blocks), _OFFSETS)
+    lines = look_up(text, offsets, "block", spread_by="position").select(
         (F.col("position") + F.col("id_offset")).alias("line_id"),
         "file_name",
-        F.when((line_no == 1) & (F.col("csv_text") != header), mismatch)
-        .otherwise(line_no)
-        .alias("line_no"),
+        (F.col("position") + F.col("line_offset")).alias("line_no"),
         "csv_text",
     )
     return Export(lines, CsvLayout.from_header(header, [STRAY_COLUMN]))
 
 
+def _line_offsets(blocks: Sequence[Row]) -> Iterator[tuple[dict, int, int]]:
+    """For each block, what to add to a line's position to get its id and its number in the file."""
+    line_id = line_no = 1
+    for each in blocks:
+        if each.block.file_block_start == 0:
+            if each.first_line_hash != blocks[0].first_line_hash:
+                raise ValueError(f"the header differs in {each.block.file_path}")
+            line_no = 1
+        yield each.block.asDict(), line_id - each.first_position, line_no - each.first_position
+        line_id += each.lines
+        line_no += each.lines
+
+
 def read_typed_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> DataFrame:

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
+        # A join that loses its key fails the test that runs it.
+        "spark.sql.crossJoin.enabled": "false",
         # Dates must not depend on the session's zone, so the tests pick one far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
