@@ -11,11 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from casewise.functions.batches import dense_rows, slices
+from casewise.functions.batches import dense_rows, matrix_to_lists, slices
 from casewise.functions.expressions import sums
-from casewise.operators.models.scoring import LinearModel
+from casewise.operators.models.linear import LinearModel
 from casewise.operators.preparation.cases import Cases
 from casewise.session import WIDE_TABLE_SETTINGS, default_settings
 
@@ -92,6 +93,15 @@ class Components:
     variances: np.ndarray
     projection: LinearModel
 
+    def coordinates(self) -> Column:
+        """A case's place along each component, as an array."""
+
+        @F.arrow_udf("array<double>")
+        def project(cases: pa.Array) -> pa.Array:
+            return matrix_to_lists(self.projection.scores(pa.RecordBatch.from_struct_array(cases)))
+
+        return project(F.struct("feature_indices", "feature_values"))
+
 
 def leading_components(moments: Moments, count: int) -> Components:
     """The ``count`` largest components, each signed so that its largest loading is positive."""

@@ -22,7 +22,7 @@ from casewise.functions.batches import cells_by_feature, slices
 from casewise.functions.sparse import feature_cells
 from casewise.operators.array_sums import sum_over_batches
 from casewise.operators.models.descent import Loss, descend
-from casewise.operators.models.scoring import LinearModel
+from casewise.operators.models.linear import LinearModel
 from casewise.operators.models.training_set import distinct_cases
 from casewise.operators.preparation.trimming import PreparedCases
 from casewise.recipe import Recipe

@@ -6,19 +6,18 @@ all folds, feature subsets and smoothing values. The parameters equal those of M
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewise.functions.expressions import name_at
+from casewise.functions.expressions import constant_array, name_at
 from casewise.operators.features.totals import ClassSums, fold_sums, training_sums
-from casewise.operators.models.scoring import LinearModel, count_correct
+from casewise.operators.models.linear import LinearModel
+from casewise.operators.models.scoring import count_correct
 from casewise.operators.preparation.splitting import BUCKETS
 from casewise.operators.preparation.trimming import PreparedCases
 from casewise.recipe import STANDARD
-from casewise.storage import fetch
 
 
 def fit(prepared: PreparedCases, smoothing: float = STANDARD.smoothing) -> LinearModel:
@@ -44,38 +43,32 @@ def from_sums(
     return LinearModel(log_priors, log_likelihoods)
 
 
-class FoldResult(NamedTuple):
-    setting_no: int
-    fold_no: int
-    smoothing: float
-    test_rows: int
-    correct_rows: int
+def cross_validate(prepared: PreparedCases, smoothings: Sequence[float], folds: int) -> DataFrame:
+    """Per ``setting_no``, which counts the smoothings from 1, and ``fold_no``: the test's counts.
 
-
-def cross_validate(
-    prepared: PreparedCases, smoothings: Sequence[float], folds: int
-) -> list[FoldResult]:
-    """Test each smoothing on each fold that has both training and test cases, in two passes."""
+    One pass trains all the models and one tests them. A fold without training or without test
+    cases has no rows.
+    """
     if folds < 2 or BUCKETS % folds:
         raise ValueError(f"the number of folds must be above 1 and divide {BUCKETS}")
     folded = prepared.rows.withColumn("fold_no", F.col("split_bucket") % folds)
     training = fold_sums(prepared, folded, folds)
-    trials = [
-        (setting_no, fold_no, smoothing)
-        for setting_no, smoothing in enumerate(smoothings, start=1)
-        for fold_no in range(folds)
-        if training[fold_no].rows.any()
-    ]
-    if not trials:
-        return []
-
-    models = [from_sums(training[fold_no], smoothing) for _, fold_no, smoothing in trials]
-    results = []
-    for tested in sorted(fetch(count_correct(folded, models, by=["fold_no"]))):
-        result = FoldResult(*trials[tested.model_no], tested.test_rows, tested.correct_rows)
-        if result.fold_no == tested.fold_no:
-            results.append(result)
-    return results
+    models = [from_sums(totals, smoothing) for smoothing in smoothings for totals in training]
+
+    trained_folds = [fold_no for fold_no, totals in enumerate(training) if totals.rows.any()]
+    tested = folded.where(F.col("fold_no").isin(trained_folds))
+    place = F.floor(F.col("model_no") / folds).cast("int")
+    return (
+        count_correct(tested, models, by=["fold_no"])
+        .where(F.col("model_no") % folds == F.col("fold_no"))
+        .select(
+            (place + 1).alias("setting_no"),
+            "fold_no",
+            F.get(constant_array(smoothings, "double"), place).alias("smoothing"),
+            "test_rows",
+            "correct_rows",
+        )
+    )
 
 
 def model_table(

@@ -17,15 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from casewise.functions.batches import lists_to_matrix, slices
-from casewise.operators.models.scoring import LinearModel, best_class, log_sum_exp
+from casewise.operators.models.linear import TIE_DECIMALS, LinearModel, best_class
 from casewise.operators.preparation.cases import Cases
 
 # The most weights (64 MB) and about the most cases that one task holds at a time.
 BLOCK_WEIGHTS = 8_000_000
 SHARD_CASES = 500_000
 
-TIE_DECIMALS = 9
-
 
 def likeliest_classes(
     cases: Cases,
@@ -65,6 +63,8 @@ def likeliest_classes(
 
 @dataclass(frozen=True)
 class _Ranker:
+    """What a task does with its cases and the classes that it holds."""
+
     carried: tuple[str, ...]
     places: int
     decimals: int | None
@@ -85,7 +85,8 @@ class _Ranker:
     def _top_places(
         self, cases: pa.RecordBatch, scores: np.ndarray, labels: pa.StructArray
     ) -> Iterator[pa.RecordBatch]:
-        log_total = log_sum_exp(scores)
+        highest = scores.max(axis=1)
+        log_total = highest + np.log(np.exp(scores - highest[:, None]).sum(axis=1))
         remaining = scores.copy() if self.decimals is None else scores.round(self.decimals)
         every_row = np.arange(len(scores))
         for place_no in range(1, min(self.places, len(labels)) + 1):

@@ -1,123 +1,90 @@
-"""Applying linear classifiers: naive Bayes and logistic regression both score this way."""
+"""Applying linear classifiers: naive Bayes and logistic regression both score this way.
 
-from __future__ import annotations
+One model of the kept classes becomes a constant of the plan, and scoring a projection that stays in
+the JVM. Many models at once, or hundreds of classes, make a matrix product that numpy does faster.
+"""
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewise.functions.batches import FeatureCells, cells_by_feature, matrix_to_lists, slices
-
-# Sums of the same terms in another order differ in their last bits. Log scores this close count as
-# equal, and the lowest class wins.
-TIE_TOLERANCE = 1e-9
-
-
-@dataclass(frozen=True)
-class LinearModel:
-    """Log score of class ``c``: ``intercepts[c] + features @ weights[:, c]``.
-
-    A class without training rows has the intercept minus infinity, and so probability 0.
-    """
-
-    intercepts: np.ndarray
-    weights: np.ndarray
-
-    def scores(self, cases: pa.RecordBatch) -> np.ndarray:
-        return self.scores_of_cells(cells_by_feature(cases, self.weights.dtype), cases.num_rows)
-
-    def scores_of_cells(self, cells: Sequence[FeatureCells], case_count: int) -> np.ndarray:
-        """Terms are added in feature order, so equal cases get equal bits in whatever batch."""
-        scores = np.tile(self.intercepts, (case_count, 1))
-        for feature_no, rows, values in cells:
-            scores[rows] += values[:, None] * self.weights[feature_no]
-        return scores
-
-    def sliced_scores(self, cases: pa.StructArray) -> Iterator[np.ndarray]:
-        batch = pa.RecordBatch.from_struct_array(cases)
-        return (self.scores(part) for part in slices(batch, len(self.intercepts)))
-
-
-def best_class(scores: np.ndarray) -> np.ndarray:
-    """Along the last axis, the first position whose score ties with the highest."""
-    is_best = scores >= scores.max(axis=-1, keepdims=True) - TIE_TOLERANCE
-    return is_best.argmax(axis=-1).astype(np.int32)
-
-
-def log_sum_exp(scores: np.ndarray) -> np.ndarray:
-    """Per row, the logarithm of the sum of the exponentials, safe from overflow."""
-    highest = scores.max(axis=1)
-    return highest + np.log(np.exp(scores - highest[:, None]).sum(axis=1))
-
-
-def predicted_classes(models: Sequence[LinearModel]) -> Column:
-    """An array with each model's predicted class, for comparing models in one pass."""
-    model_count = len(models)
-    stacked = LinearModel(
-        np.concatenate([model.intercepts for model in models]),
-        np.hstack([model.weights for model in models]),
-    )
-
-    @F.arrow_udf("array<int>")
-    def classify(cases: pa.Array) -> pa.Array:
-        best = [
-            best_class(scores.reshape(len(scores), model_count, -1))
-            for scores in stacked.sliced_scores(cases)
-        ]
-        return matrix_to_lists(np.concatenate(best))
-
-    return classify(_features())
+from casewise.functions.batches import matrix_to_lists, slices
+from casewise.functions.expressions import computed_once, constant_array
+from casewise.operators.models.linear import TIE_TOLERANCE, LinearModel, best_class
 
 
 def with_prediction(rows: DataFrame, model: LinearModel) -> DataFrame:
     """Add ``predicted_index``."""
-    return rows.withColumn("predicted_index", predicted_classes([model])[0])
+    return computed_once(rows.withColumn("predicted_index", _first_best(_score_gaps(model))))
 
 
 def with_probabilities(rows: DataFrame, model: LinearModel) -> DataFrame:
     """Add ``predicted_index`` and ``probabilities``, the posterior of every class."""
-
-    @F.arrow_udf("predicted_index int, probabilities array<double>")
-    def classify(cases: pa.Array) -> pa.Array:
-        scores = np.concatenate(list(model.sliced_scores(cases)))
-        probabilities = np.exp(scores - log_sum_exp(scores)[:, None])
-        return pa.StructArray.from_arrays(
-            [best_class(scores), matrix_to_lists(probabilities)],
-            ["predicted_index", "probabilities"],
+    total = F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds)
+    totals = F.array_repeat(total, len(model.intercepts))
+    return computed_once(
+        rows.withColumn("gaps", _score_gaps(model))
+        .withColumn("odds", F.transform("gaps", F.exp))
+        .select(
+            *rows.columns,
+            _first_best(F.col("gaps")).alias("predicted_index"),
+            F.zip_with("odds", totals, lambda odds, total: odds / total).alias("probabilities"),
         )
-
-    return rows.withColumn("answer", classify(_features())).select(*rows.columns, "answer.*")
+    )
 
 
 def count_correct(
     rows: DataFrame, models: Sequence[LinearModel], by: Sequence[str] = ()
 ) -> DataFrame:
-    """``test_rows`` and ``correct_rows`` for each ``model_no`` and group."""
+    """``test_rows`` and ``correct_rows`` for each ``model_no`` and group, from one pass."""
+    each_answer = F.posexplode(_predicted_classes(models)).alias("model_no", "answer")
     return (
-        rows.select(
-            *by, "class_index", F.posexplode(predicted_classes(models)).alias("model_no", "answer")
-        )
+        rows.select(*by, "class_index", each_answer)
         .groupBy("model_no", *by)
         .agg(
-            F.expr("count(*) AS test_rows"),
-            F.expr("count_if(answer = class_index) AS correct_rows"),
+            F.count("*").alias("test_rows"),
+            F.count_if(F.col("answer") == F.col("class_index")).alias("correct_rows"),
         )
     )
 
 
-def linear_map(model: LinearModel) -> Column:
-    """The raw scores as an array: any affine map of the features, such as a projection."""
+def _score_gaps(model: LinearModel) -> Column:
+    """Each class's log score minus the highest one."""
+    intercepts = constant_array(model.intercepts.tolist(), "double")
+    weights = constant_array(model.weights.tolist(), "array<double>")
+
+    def add_feature(scores: Column, cell: Column) -> Column:
+        own_weights, value = F.get(weights, cell["feature_indices"]), cell["feature_values"]
+        return F.zip_with(scores, own_weights, lambda score, weight: score + weight * value)
+
+    def subtract_highest(scores: Column) -> Column:
+        highest = F.array_repeat(F.array_max(scores), len(model.intercepts))
+        return F.zip_with(scores, highest, lambda score, top: score - top)
 
-    @F.arrow_udf("array<double>")
-    def apply(cases: pa.Array) -> pa.Array:
-        return matrix_to_lists(np.concatenate(list(model.sliced_scores(cases))))
+    cells = F.arrays_zip("feature_indices", "feature_values")
+    return F.aggregate(cells, intercepts, add_feature, subtract_highest)
 
-    return apply(_features())
 
+def _first_best(gaps: Column) -> Column:
+    is_best = F.transform(gaps, lambda gap: gap >= -TIE_TOLERANCE)
+    return F.array_position(is_best, True).cast("int") - 1
+
+
+def _predicted_classes(models: Sequence[LinearModel]) -> Column:
+    """An array with each model's predicted class."""
+    model_count = len(models)
+    stacked = LinearModel(
+        np.concatenate([model.intercepts for model in models]),
+        np.hstack([model.weights for model in models]),
+    )
+
+    @F.arrow_udf("array<int>")
+    def classify(cases: pa.Array) -> pa.Array:
+        parts = slices(pa.RecordBatch.from_struct_array(cases), len(stacked.intercepts))
+        scores = (stacked.scores(part).reshape(len(part), model_count, -1) for part in parts)
+        return matrix_to_lists(np.concatenate([best_class(each) for each in scores]))
 
-def _features() -> Column:
-    return F.expr("struct(feature_indices, feature_values)")
+    return classify(F.struct("feature_indices", "feature_values"))

@@ -74,7 +74,8 @@ def naive_bayes_class_auc(
     """A proper multiclass ROC-AUC: each disease against the rest, scored by its probability."""
     kept = kept_cases(spark, data_dir, recipe)
     if kept.train_rows:
-        scores = F.transform("probabilities", lambda each: F.round(each, SCORE_DECIMALS))
+        # Whole units order the cases as ``round`` would, without its slow decimal arithmetic.
+        scores = F.transform("probabilities", lambda p: F.floor(p * 10**SCORE_DECIMALS + 0.5))
         scored = _test_posteriors(kept, recipe).withColumn("scores", scores)
     else:
         scored = kept.test.withColumn("scores", F.array_repeat(F.lit(0.0), len(kept.classes)))
@@ -98,15 +99,11 @@ def naive_bayes_cross_validation(
 ) -> DataFrame:
     """Choose the smoothing by cross-validation instead of trusting one split."""
     kept = kept_cases(spark, data_dir, recipe)
-    results = local_table(
-        spark,
-        naive_bayes.cross_validate(kept, SMOOTHING_CHOICES, folds),
-        "setting_no int, fold_no int, smoothing double, test_rows bigint, correct_rows bigint",
-    )
-    means = results.withColumn("accuracy", F.col("correct_rows") / F.col("test_rows")).withColumn(
-        "mean_accuracy", F.avg("accuracy").over(Window.partitionBy("setting_no"))
-    )
-    return mark_best(means, "setting_no", "mean_accuracy")
+    counts = materialize(naive_bayes.cross_validate(kept, SMOOTHING_CHOICES, folds))
+    accuracy = F.col("correct_rows") / F.col("test_rows")
+    mean = F.avg(accuracy).over(Window.partitionBy("setting_no"))
+    results = counts.withColumns({"accuracy": accuracy, "mean_accuracy": mean})
+    return mark_best(results, "setting_no", "mean_accuracy")
 
 
 def naive_bayes_all_diseases(

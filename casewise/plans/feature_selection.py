@@ -8,7 +8,7 @@ from casewise.operators.features.redundancy import find_redundant
 from casewise.operators.features.selection import gini_gains, rank_by_chi_square, select_greedily
 from casewise.operators.features.totals import training_sums
 from casewise.operators.models import naive_bayes
-from casewise.operators.models.scoring import count_correct, linear_map
+from casewise.operators.models.scoring import count_correct
 from casewise.plans.inputs import clean_cases, kept_cases
 from casewise.recipe import STANDARD, Recipe
 from casewise.sources.records import read_records, record_source
@@ -118,7 +118,7 @@ def principal_components(
     cases = clean_cases(spark, data_dir).materialized()
     moments = feature_moments(cases)
     components = leading_components(moments, top)
-    coordinates = linear_map(components.projection).alias("coordinates")
+    coordinates = components.coordinates().alias("coordinates")
     output = output_folder(spark, output_dir)
     (output / "coordinates").write(cases.rows.select("case_id", "disease", coordinates))
 

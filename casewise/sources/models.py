@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from casewise.operators.models.scoring import LinearModel
+from casewise.operators.models.linear import LinearModel
 from casewise.storage import Folder, local_table
 
 _FEATURES = "feature_no int, symptom_column string"

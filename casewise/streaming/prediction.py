@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from casewise.functions.expressions import name_at, named
 from casewise.operators.features.totals import top_class_sums
 from casewise.operators.models import naive_bayes
-from casewise.operators.models.scoring import LinearModel, with_probabilities
+from casewise.operators.models.linear import LinearModel
+from casewise.operators.models.scoring import with_probabilities
 from casewise.operators.preparation.cases import Cases
 from casewise.operators.preparation.csv_parsing import accepted_cases, judge_lines
 from casewise.operators.preparation.encoding import HAS_KNOWN_VISIT, PRESENT_FEATURES
