@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -44,12 +44,19 @@ JOB_MODULES = (
     monitoring,
 )
 
+
+def positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 OPTIONS = {
     "output_dir": {"help": "folder for the tables that the job publishes"},
     "model_dir": {"help": "folder of a stored model to use instead of training one"},
     "model_name": {"help": "the classifier", "choices": list(classification.CLASSIFIERS)},
-    "top": {"help": "how many of the best to keep", "type": int},
-    "folds": {"help": "the number of folds", "type": int},
+    "top": {"help": "how many of the best to keep", "type": positive},
+    "folds": {"help": "the number of folds", "type": positive},
 }
 
 RECIPE_OPTIONS = {
@@ -81,17 +88,21 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         _, source, *parameters = inspect.signature(job).parameters
         command.add_argument("source", metavar=source.upper())
-        flags = {option: OPTIONS[option] for option in parameters if option != "recipe"}
+        _add_flags(command, {option: OPTIONS[option] for option in parameters if option in OPTIONS})
         if "recipe" in parameters:
-            flags |= RECIPE_OPTIONS
-        for option, details in flags.items():
-            flag = "--" + option.replace("_", "-")
-            command.add_argument(flag, default=argparse.SUPPRESS, **details)
+            group = command.add_argument_group("experiment", "each job uses those that concern it")
+            _add_flags(group, RECIPE_OPTIONS)
         command.add_argument("--save", help="write the result here instead of showing its start")
         command.set_defaults(job=job)
     return parser
 
 
+def _add_flags(parser, options: Mapping[str, Mapping]) -> None:
+    """A flag that is not given leaves the job's own default in force."""
+    for option, details in options.items():
+        parser.add_argument("--" + option.replace("_", "-"), default=argparse.SUPPRESS, **details)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))

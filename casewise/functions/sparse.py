@@ -44,14 +44,19 @@ def to_sparse(table: DataFrame, leading: Sequence[str], features: Sequence[str])
 
 def to_wide(rows: DataFrame, leading: Sequence[str], names: Mapping[int, str]) -> DataFrame:
     """The ``leading`` columns, and a column for each named position, 0 where it is left out."""
-    ends = f"array_append(feature_indices, {max(names, default=0) + 1})"
-    zeros_before = "array_repeat(0, no - coalesce(get(feature_indices, place - 1), -1) - 1)"
-    dense = f"""flatten(transform({ends}, (no, place) ->
-        array_append({zeros_before}, get(feature_values, place))
-    )) AS dense"""
+    zero = F.lit(0).cast(rows.schema["feature_values"].dataType.elementType)
+
+    def stretch(feature_no: Column, place: Column) -> Column:
+        """The zeros before a listed value, and that value."""
+        previous_no = F.coalesce(F.get("feature_indices", place - 1), F.lit(-1))
+        zeros = F.array_repeat(zero, feature_no - previous_no - 1)
+        return F.array(zeros, F.array(F.get("feature_values", place)))
+
+    ends = F.array_append("feature_indices", max(names, default=0) + 1)
+    dense = F.flatten(F.flatten(F.transform(ends, stretch)))
     cells = [f"get(dense, {no}) AS {quoted(name)}" for no, name in names.items()]
     kept = [quoted(name) for name in leading]
-    return rows.selectExpr(*kept, dense).selectExpr(*kept, *cells)
+    return rows.select(*kept, dense.alias("dense")).selectExpr(*kept, *cells)
 
 
 def feature_cells() -> Column:

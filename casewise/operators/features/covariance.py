@@ -1,12 +1,11 @@
 """Means, covariances and co-occurrence counts of all features, and principal components.
 
-Each task multiplies its own rows into matrices of features by features, and Spark adds those up
-cell by cell. What is shuffled and collected depends on the number of features only.
+Each task multiplies its own rows into matrices of features by features, and those are added up in
+a tree. What is shuffled and collected depends on the number of features only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewise.functions.batches import dense_rows, matrix_to_lists, slices
-from casewise.functions.expressions import sums
+from casewise.operators.array_sums import sum_over_batches
 from casewise.operators.models.linear import LinearModel
 from casewise.operators.preparation.cases import Cases
 from casewise.session import WIDE_TABLE_SETTINGS, default_settings
@@ -40,35 +39,20 @@ def feature_moments(clean: Cases) -> Moments:
     for case in rows.take(1):
         origin[case.feature_indices] = case.feature_values
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products, together = np.zeros((width, width)), np.zeros((width, width), np.int64)
-        for batch in batches:
-            for part in slices(batch, width):
-                values = dense_rows(part["feature_indices"], part["feature_values"], width)
-                present = (values > 0).astype(np.float32)
-                together += (present.T @ present).astype(np.int64)
-                values -= origin
-                products += values.T @ values
-        a, b = np.nonzero(np.triu((products != 0) | (together != 0)))
-        yield pa.record_batch(
-            {"a": a, "b": b, "product": products[a, b], "together": together[a, b]}
-        )
-
-    cells = (
-        rows.mapInArrow(multiply, "a bigint, b bigint, product double, together bigint")
-        .groupBy("a", "b")
-        .agg(*sums("product", "together"))
-    )
-    with default_settings(rows.sparkSession, WIDE_TABLE_SETTINGS):
-        a, b, product, together = (column.to_numpy() for column in cells.toArrow().columns)
-    products, both_present = np.zeros((width, width)), np.zeros((width, width), np.int64)
-    products[a, b] = products[b, a] = product
-    both_present[a, b] = both_present[b, a] = together
+    def add_products(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        for part in slices(batch, width):
+            values = dense_rows(part["feature_indices"], part["feature_values"], width)
+            present = (values > 0).astype(np.float32)
+            values -= origin
+            total[0] += values.T @ values
+            total[1] += present.T @ present
 
+    with default_settings(rows.sparkSession, WIDE_TABLE_SETTINGS):
+        products, both_present = sum_over_batches(rows, add_products, (2, width, width))
     count, totals = max(products[-1, -1], 1), products[-1, :-1]
     scatter = products[:-1, :-1] - np.outer(totals, totals) / count
     means = origin[:-1] + totals / count
-    return Moments(means, scatter / max(count - 1, 1), both_present[:-1, :-1])
+    return Moments(means, scatter / max(count - 1, 1), both_present[:-1, :-1].astype(np.int64))
 
 
 def correlations(clean: Cases) -> DataFrame:

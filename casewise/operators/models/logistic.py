@@ -78,9 +78,11 @@ class LogisticFit:
 
 
 class LogisticTrainer:
-    """Fits any number of models to the training rows, of which there must be some."""
+    """Fits any number of models to the training rows of prepared cases."""
 
     def __init__(self, prepared: PreparedCases):
+        if not prepared.train_rows:
+            raise ValueError("there are no training rows")
         if len(prepared.features) * len(prepared.classes) > MAX_COEFFICIENTS:
             raise ValueError(
                 f"more than {MAX_COEFFICIENTS} coefficients: trim the classes or use naive Bayes"

@@ -154,7 +154,9 @@ class Tree:
 
 
 def fit_tree(prepared: PreparedCases, max_depth: int) -> Tree:
-    """Grow a tree on the training rows, of which there must be some."""
+    """Grow a tree on the training rows."""
+    if not prepared.train_rows:
+        raise ValueError("there are no training rows")
     learner = DecisionTreeClassifier(
         maxDepth=max_depth,
         maxBins=MAX_BINS,

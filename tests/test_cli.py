@@ -27,8 +27,8 @@ def test_help_describes_every_job():
     assert all(name in text for name in cli.find_jobs())
 
 
-@pytest.mark.parametrize("option", [["--train-percent", "120"], ["--smoothing", "0"]])
-def test_an_impossible_recipe_is_a_usage_error(odd, capsys, option):
+@pytest.mark.parametrize("option", ["--train-percent=120", "--smoothing=0", "--top=0"])
+def test_an_impossible_option_is_a_usage_error(odd, capsys, option):
     with pytest.raises(SystemExit):
-        cli.main(["naive_bayes_job", odd, *option])
+        cli.main(["chi_square_selection", odd, option])
     assert "must" in capsys.readouterr().err

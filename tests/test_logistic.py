@@ -2,8 +2,10 @@ import numpy as np
 import pytest
 
 from casewise.operators.models import logistic
+from casewise.operators.models.stock_models import fit_stock_model
 from casewise.plans import regression
 from casewise.plans.inputs import kept_cases
+from casewise.recipe import STANDARD, Recipe
 from tests import made_up
 from tests.brute_force import (
     dense_records,
@@ -45,6 +47,28 @@ def test_probabilities_are_those_of_the_minimiser(spark, tables):
     assert [row.predicted_index for row in rows] == list(probabilities.argmax(axis=1))
 
 
+def test_coefficients_are_those_of_mllib(spark, odd):
+    recipe = Recipe(class_limit=4, strength=0.05, l1_share=0.0, max_iterations=100)
+    kept = kept_cases(spark, odd, recipe)
+
+    own = logistic.LogisticTrainer(kept).fit(logistic.Penalty.of(recipe), tolerance=1e-9).model
+    stock = fit_stock_model(kept, "logistic_regression", recipe).stages[1]
+
+    assert own.weights == pytest.approx(stock.coefficientMatrix.toArray().T, abs=1e-3)
+    assert own.intercepts == pytest.approx(stock.interceptVector.toArray(), abs=1e-3)
+
+
+def test_a_short_fit_gets_at_least_as_far_as_that_of_mllib(spark, sample):
+    kept = kept_cases(spark, sample)
+
+    own = logistic.LogisticTrainer(kept).fit(logistic.Penalty.of(STANDARD), max_iterations=10)
+    stock = fit_stock_model(kept, "logistic_regression").stages[1]
+
+    model = stock.interceptVector.toArray(), stock.coefficientMatrix.toArray().T
+    train = dense_records(sample).side(train=True)
+    assert own.objective <= logistic_objective(train, *model, 0.3, 0.8) + 1e-5
+
+
 def test_each_step_of_the_path_reaches_its_minimum(spark, odd):
     rows = regression.logistic_regularization_path(spark, odd).collect()
     train = dense_records(odd).side(train=True)
