@@ -55,6 +55,7 @@ OPTIONS = {
     "output_dir": {"help": "folder for the tables that the job publishes"},
     "model_dir": {"help": "folder of a stored model to use instead of training one"},
     "model_name": {"help": "the classifier", "choices": list(classification.CLASSIFIERS)},
+    "every": {"help": "keep running, and look for new files at an interval such as '5 minutes'"},
     "top": {"help": "how many of the best to keep", "type": positive},
     "folds": {"help": "the number of folds", "type": positive},
 }

@@ -33,7 +33,7 @@ def to_sparse(table: DataFrame, leading: Sequence[str], features: Sequence[str])
             all_zero = " AND ".join(f"{cell} = 0" for cell in cells)
         positions = [f"if({cell} = 0, -1, {no})" for no, cell in enumerate(cells, start)]
         indices.append(f"if({all_zero}, array(), array_remove(array({', '.join(positions)}), -1))")
-        values.append(f"if({all_zero}, array(), array_remove(array({', '.join(cells)}), 0))")
+        values.append(f"if({all_zero}, array(), array_remove(array({', '.join(cells)}), 0Y))")
     sparse = table.selectExpr(
         *map(quoted, leading),
         f"concat({', '.join(indices)}) AS feature_indices",

@@ -17,8 +17,11 @@ from casewise.storage import materialize, on_all_cores
 # No listed value is 0, so looking for one gives false, or null if a value is null.
 _HAS_NO_NULL = "array_contains(feature_values, 0) IS NOT NULL"
 
+# Spark orders NaN above infinity. Without any listed value, this is null.
+_OUT_OF_RANGE = "array_min(feature_values) < 0 OR array_max(feature_values) >= double('inf')"
+
 IS_COMPLETE = f"disease IS NOT NULL AND {_HAS_NO_NULL}"
-IS_MEASURED = f"{_HAS_NO_NULL} AND (array_min(feature_values) < 0) IS NOT TRUE"
+IS_MEASURED = f"{_HAS_NO_NULL} AND ({_OUT_OF_RANGE}) IS NOT TRUE"
 IS_CLEAN = f"disease IS NOT NULL AND {IS_MEASURED}"
 
 
@@ -48,11 +51,11 @@ class Cases:
         return replace(self, rows=self.rows.where(IS_COMPLETE))
 
     def measured(self) -> Cases:
-        """The cases with no null or negative feature."""
+        """The cases whose features are all finite and not negative."""
         return replace(self, rows=self.rows.where(IS_MEASURED))
 
     def clean(self) -> Cases:
-        """The cases with a disease and no null or negative feature."""
+        """The :meth:`measured` cases that have a disease."""
         return replace(self, rows=self.rows.where(IS_CLEAN))
 
     def presence(self) -> Cases:

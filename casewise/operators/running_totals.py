@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 from casewise.functions.expressions import constant_array
 from casewise.storage import fetch, materialize
 
-MIN_RANGE_ROWS = 5_000
+# A task sorts this many rows faster than they could be cut into smaller ranges.
+MIN_RANGE_ROWS = 60_000
+
+# Ranges are dealt to shuffle partitions by hash; several for each keep the partitions even.
 RANGES_PER_PARTITION = 4
+
+# Together these bound the sample of keys that is collected.
 MAX_RANGES = 16_384
 SAMPLES_PER_RANGE = 16
 

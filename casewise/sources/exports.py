@@ -20,6 +20,9 @@ from casewise.storage import fetch, local_table, materialize
 EXPORT_SYMPTOMS = 377
 STRAY_FIELD = 257
 
+# The offsets of about a million blocks. Broadcasting them is far cheaper than shuffling their text.
+OFFSETS_BROADCAST_BYTES = 256 << 20
+
 _OFFSETS = (
     "block struct<file_path: string, file_block_start: bigint>, "
     "id_offset bigint, line_offset bigint"
@@ -89,7 +92,7 @@ def read_export_files(spark: SparkSession, path: str) -> Export:
 
     header = text.where(F.col("position") == blocks[0].first_position).first().csv_text
     offsets = local_table(spark, _line_offsets(blocks), _OFFSETS)
-    lines = look_up(text, offsets, "block", spread_by="position").select(
+    lines = look_up(text, offsets, "block", "position", OFFSETS_BROADCAST_BYTES).select(
         (F.col("position") + F.col("id_offset")).alias("line_id"),
         "file_name",
         (F.col("position") + F.col("line_offset")).alias("line_no"),

@@ -3,4 +3,6 @@
 Each job works through the files that have arrived, stops, and returns its output table as it then
 stands. Run it again with the same ``output_dir`` to carry on where it left off: progress, state
 and models live in that folder, and a batch that is replayed after a failure is not written twice.
+
+With an interval as ``every``, such as ``"5 minutes"``, a job keeps running until it is stopped.
 """

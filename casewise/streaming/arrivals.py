@@ -12,7 +12,7 @@ from casewise.operators.preparation.csv_parsing import (
 from casewise.sources.exports import export_layout, first_header
 from casewise.sources.tables import read_table, stream_table
 from casewise.storage import Folder, local_table, output_folder
-from casewise.streaming.sinks import AppendTable, create_once, run_available
+from casewise.streaming.sinks import AppendTable, create_once, run_stream
 
 _TALLIES = {
     "data_lines": "count(*)",
@@ -23,7 +23,7 @@ _TALLIES = {
 
 
 def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Sort arriving lines into usable and unusable ones, and return the tally of each file.
 
@@ -46,7 +46,7 @@ def stream_csv_ingest(
             judged.unpersist()
 
     lines = stream_table(spark, data_dir, "case_lines")
-    run_available(lines.writeStream.foreachBatch(take_in), output)
+    run_stream(lines.writeStream.foreachBatch(take_in), output, every)
     columns = ", ".join(["file_name string", *(f"{name} bigint" for name in _TALLIES)])
     return tallies.read(columns).groupBy("file_name").agg(*sums(*_TALLIES))
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casewise.operators.evaluation.metrics import accuracy_and_f1, confusion_counts
 from casewise.sources.tables import stream_table
 from casewise.storage import Folder, output_folder
-from casewise.streaming.sinks import CurrentTable, run_available
+from casewise.streaming.sinks import CurrentTable, run_stream
 
 _TOOL_DAY = ["tool_name", "call_day"]
 _COUNTS = "tool_name string, call_day date, actual int, predicted int, cases bigint"
@@ -16,7 +16,7 @@ _METRICS = (
 
 
 def stream_daily_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each tool's accuracy and weighted F1 per day current in ``daily_metrics``.
 
@@ -42,7 +42,7 @@ def stream_daily_metrics(
     calls = stream_table(spark, data_dir, "triage_calls").where("called_at IS NOT NULL")
     dated = calls.selectExpr("*", "date(called_at) AS call_day")
     counts = confusion_counts(dated, "confirmed_class", "called_class", _TOOL_DAY)
-    run_available(counts.writeStream.outputMode("update").foreachBatch(refresh), output)
+    run_stream(counts.writeStream.outputMode("update").foreachBatch(refresh), output, every)
     return daily.read()
 
 

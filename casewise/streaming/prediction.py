@@ -23,7 +23,7 @@ from casewise.sources.models import StoredModel
 from casewise.sources.records import record_source
 from casewise.sources.tables import stream_table
 from casewise.storage import Folder, local_table, output_folder
-from casewise.streaming.sinks import CurrentTable, create_once, run_available
+from casewise.streaming.sinks import CurrentTable, create_once, run_stream
 
 _ANSWER = "predicted_disease string, probability double"
 _CASE_ANSWERS = f"line_id bigint, {_ANSWER}"
@@ -31,7 +31,11 @@ _VISIT_ANSWERS = f"visit_id bigint, symptom_count int, last_report_day date, {_A
 
 
 def stream_score_cases(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    recipe: Recipe = STANDARD,
 ) -> DataFrame:
     """Predict the disease of each arriving CSV line. Appends to ``predictions``."""
     output = output_folder(spark, output_dir)
@@ -47,12 +51,16 @@ def stream_score_cases(
     judged = judge_lines(stream_table(spark, data_dir, "case_lines"), layout, need_disease=False)
     answers = predictor.answer(accepted_cases(judged, layout).rows, "line_id")
     table = output / "predictions"
-    run_available(answers.writeStream.format("parquet").option("path", table.path), output)
+    run_stream(answers.writeStream.format("parquet").option("path", table.path), output, every)
     return table.read(_CASE_ANSWERS)
 
 
 def stream_score_visits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    recipe: Recipe = STANDARD,
 ) -> DataFrame:
     """Keep each visit's likeliest disease current in ``visits`` while its reports trickle in.
 
@@ -78,7 +86,7 @@ def stream_score_visits(
         .agg(*named(feature_indices=PRESENT_FEATURES, last_report_day="max(date(reported_at))"))
     )
     writer = visits.writeStream.outputMode("update").foreachBatch(rescore)
-    run_available(writer, output, large_state=True)
+    run_stream(writer, output, every, large_state=True)
     return table.read()
 
 

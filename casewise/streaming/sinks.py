@@ -26,13 +26,19 @@ STATE_ON_DISK = {
 BATCHES_PER_SNAPSHOT = 16
 
 
-def run_available(writer: DataStreamWriter, output: Folder, large_state: bool = False) -> None:
-    """Process all input that has arrived since the last run on this output folder."""
+def run_stream(
+    writer: DataStreamWriter, output: Folder, every: str | None, large_state: bool = False
+) -> None:
+    """Process all input that has arrived since the last run on this output folder.
+
+    Given an interval such as ``"5 minutes"``, keep looking for more until the query is stopped.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", (output / "checkpoint").path)
     settings = {**WIDE_TABLE_SETTINGS, **(STATE_ON_DISK if large_state else {})}
     # The file source reads the session's settings anew for each batch.
     with default_settings(output.spark, settings):
-        query = writer.trigger(availableNow=True).start()
+        query = writer.trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:

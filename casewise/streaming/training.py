@@ -10,13 +10,17 @@ from casewise.sources.models import StoredModel
 from casewise.sources.records import record_source
 from casewise.sources.tables import stream_table
 from casewise.storage import local_table, output_folder
-from casewise.streaming.sinks import batch_ids, consume, create_once, run_available
+from casewise.streaming.sinks import batch_ids, consume, create_once, run_stream
 
 _TOTALS = "disease string, train_rows bigint, sums map<int, bigint>"
 
 
 def stream_naive_bayes_update(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    recipe: Recipe = STANDARD,
 ) -> DataFrame:
     """Keep naive Bayes for all diseases equal to one fit on every case so far.
 
@@ -41,7 +45,7 @@ def stream_naive_bayes_update(
 
     # New cases shift the priors of all diseases, so each version is a complete model.
     sums = feature_sums(cases.rows, ["disease"])
-    run_available(sums.writeStream.outputMode("complete").foreachBatch(publish), output)
+    run_stream(sums.writeStream.outputMode("complete").foreachBatch(publish), output, every)
 
     if versions := batch_ids(models, "version"):
         totals = StoredModel.load(models / f"version={versions[-1]}").classes

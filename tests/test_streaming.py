@@ -1,5 +1,8 @@
 """Stopping, failing and resuming the streaming jobs."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -72,6 +75,28 @@ def test_a_batch_that_fails_half_written_is_not_counted_twice(spark, tmp_path, m
             assert lines.count() == lines.distinct().count() == tallied
 
 
+def test_a_job_with_an_interval_takes_in_files_while_it_runs(spark, tmp_path):
+    job, folder = monitoring.stream_daily_metrics, tmp_path / "in" / "triage_calls.parquet"
+    data_dir = deliver(job, tmp_path / "in", [0, 1])
+    deliver(job, tmp_path / "later", [2])
+    (late,) = (tmp_path / "later" / folder.name).iterdir()
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, data_dir, tmp_path / "out", every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (folder / late.name).hardlink_to(late)
+            time.sleep(0.5)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    assert_matches_sql(running.result(), final_results_sql.DAILY_METRICS, data_dir)
+
+
 def test_a_restart_scores_with_the_saved_model(spark, odd_full_width, tmp_path):
     job, data_dir = prediction.stream_score_cases, tmp_path / "in"
     job(spark, deliver(job, data_dir, [0]), tmp_path / "out")
