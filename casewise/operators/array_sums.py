@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 # What one task, or the caller, receives from the level below it.
 FAN_IN = 64
-FAN_IN_BYTES = 256 << 20
+FAN_IN_BYTES = 128 << 20
 
 _SCHEMA = "total binary"
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewise.functions.expressions import named, sums
+from casewise.functions.expressions import constant_array, name_at, named, sums
 from casewise.operators.evaluation.roc import area_under_roc
 
 METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "roc_auc")
@@ -37,24 +37,18 @@ def wide_confusion(
 
     The columns are ``PREFIX_0`` and so on, then ``PREFIX_other``, whatever the data holds.
     """
-    last = class_count - 1
-    column = f"if(predicted BETWEEN 0 AND {last}, predicted, {class_count})"
-    width = class_count + 1
+    names = [f"{prefix}_{name}" for name in [*range(class_count), "other"]]
+    column = F.coalesce(name_at(names, "predicted"), F.lit(names[-1]))
+    # Each count is offered to every row of its group, so that a class without cases has a row too.
+    every_row = F.explode(constant_array(range(class_count), "int"))
     return (
-        counts.where(f"actual BETWEEN 0 AND {last}")
-        .groupBy(*by, *named(cell=f"actual * {width} + {column}"))
-        .agg(*sums("cases"))
-        .groupBy(*by)
-        .agg(*named(cells="map_from_entries(collect_list(struct(cell, cases)))"))
-        .selectExpr("*", f"explode(sequence(0, {last})) AS actual")
-        .selectExpr(
-            *by,
-            "actual",
-            *(
-                f"coalesce(cells[actual * {width} + {no}], 0) AS {prefix}_{name}"
-                for no, name in enumerate([*range(class_count), "other"])
-            ),
-        )
+        counts.where(F.col("actual").between(0, class_count - 1))
+        .select("*", column.alias("column"), every_row.alias("row"))
+        .groupBy(*by, "row")
+        .pivot("column", names)
+        .agg(F.sum(F.when(F.col("actual") == F.col("row"), F.col("cases"))))
+        .fillna(0, names)
+        .withColumnRenamed("row", "actual")
     )
 
 

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casewise.functions.expressions import named, sums
 from casewise.functions.sparse import CASE_MARKER, feature_cells
@@ -133,12 +134,12 @@ def _presence_by_group(
     patterns: DataFrame, chosen: Sequence[int], prepared: PreparedCases
 ) -> tuple[np.ndarray, np.ndarray]:
     """Counts indexed by group, feature and class: of all cases, and of those with the feature."""
-    bits = (
-        f"if(array_contains(feature_indices, {no}), {1 << bit}, 0)" for bit, no in enumerate(chosen)
-    )
+    group = F.lit(0)
+    for bit, no in enumerate(chosen):
+        group += F.when(F.array_contains("feature_indices", no), 1 << bit).otherwise(0)
     cells = (
-        patterns.selectExpr("*", f"{' + '.join(bits) or '0'} AS group_no")
-        .selectExpr("*", f"explode(array_prepend(feature_indices, {CASE_MARKER})) AS feature_no")
+        patterns.withColumn("group_no", group)
+        .withColumn("feature_no", F.explode(F.array_prepend("feature_indices", CASE_MARKER)))
         .groupBy("group_no", "feature_no", "class_index")
         .agg(*sums("cases"))
         .toArrow()

@@ -1,6 +1,6 @@
 """Looking rows up in a table of unknown size, by a key that may be very hot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 << 20
@@ -20,11 +20,20 @@ def look_up(
     The table is measured, and broadcast if it is small. Otherwise the rows of each key are dealt
     by their ``spread_by`` column over ``SALTS`` copies of the table's row.
     """
-    (size,) = table.selectExpr(
-        f"coalesce(sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES}), 0)"
-    ).first()
-    if size <= broadcast_bytes:
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
+    (size,) = table.select(F.sum(row_bytes)).first()
+    if (size or 0) <= broadcast_bytes:
         return rows.join(F.broadcast(table), key, "left")
-    salted = rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {SALTS})) AS salt")
-    copies = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
+    salted = rows.withColumn("salt", one_of(SALTS, spread_by))
+    copies = table.withColumn("salt", each_of(SALTS))
     return salted.join(copies.hint("merge"), [key, "salt"], "left").drop("salt")
+
+
+def one_of(count: int, by: str) -> Column:
+    """A number below ``count`` that follows from a column, so a retried task finds it again."""
+    return F.pmod(F.xxhash64(by), F.lit(count)).cast("int")
+
+
+def each_of(count: int) -> Column:
+    """A copy of the row for every number below ``count``."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -14,9 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from casewise.functions.batches import lists_to_matrix, slices
+from casewise.operators.joins import each_of, one_of
 from casewise.operators.models.linear import TIE_DECIMALS, LinearModel, best_class
 from casewise.operators.preparation.cases import Cases
 
@@ -107,18 +109,12 @@ class _Ranker:
 def _rank_in_blocks(
     rows: DataFrame, classes: DataFrame, ranker: _Ranker, schema: str, blocks: int
 ) -> DataFrame:
+    """Every shard of the cases meets every block of the classes in a task of its own."""
     key = ranker.carried[0]
     shards = max(1, math.ceil(rows.count() / SHARD_CASES))
-    case_tiles = rows.selectExpr(
-        "*",
-        f"int(pmod(xxhash64({key}), {shards})) AS shard",
-        f"explode(sequence(0, {blocks - 1})) AS block",
-    )
-    class_tiles = classes.selectExpr(
-        "*",
-        f"explode(sequence(0, {shards - 1})) AS shard",
-        f"int(pmod(xxhash64(disease), {blocks})) AS block",
-    )
+    case_tiles = rows.withColumn("shard", one_of(shards, key)).withColumn("block", each_of(blocks))
+    class_tiles = classes.withColumn("shard", each_of(shards))
+    class_tiles = class_tiles.withColumn("block", one_of(blocks, "disease"))
 
     def rank_tile(cases: pa.Table, block: pa.Table) -> pa.Table:
         ranked = list(ranker.rank(cases.to_batches(), block))
@@ -129,19 +125,19 @@ def _rank_in_blocks(
         .cogroup(class_tiles.groupBy("shard", "block"))
         .applyInArrow(rank_tile, schema)
     )
-    case = f"PARTITION BY {key}"
+    return _merge_blocks(finalists, ranker)
+
+
+def _merge_blocks(finalists: DataFrame, ranker: _Ranker) -> DataFrame:
+    """Rank the best classes of all blocks, and add up the blocks' normalising sums."""
+    case = Window.partitionBy(ranker.carried[0])
     decimals = TIE_DECIMALS if ranker.decimals is None else ranker.decimals
+    best_first = case.orderBy(F.round("score", decimals).desc(), "tie_order")
+    # All rows of a block carry its sum; that of its first place is the one to count.
+    block_total = F.when(F.col("place_no") == 1, F.exp(F.col("log_total") - F.col("highest")))
     return (
-        finalists.selectExpr("*", f"max(log_total) OVER ({case}) AS highest")
-        .selectExpr(
-            *ranker.carried,
-            "tie_order",
-            "predicted_disease",
-            "score",
-            f"row_number() OVER ({case} ORDER BY round(score, {decimals}) DESC, tie_order)"
-            " AS place_no",
-            f"highest + ln(sum(if(place_no = 1, exp(log_total - highest), 0)) OVER ({case}))"
-            " AS log_total",
-        )
-        .where(f"place_no <= {ranker.places}")
+        finalists.withColumn("highest", F.max("log_total").over(case))
+        .withColumn("log_total", F.col("highest") + F.ln(F.sum(block_total).over(case)))
+        .withColumn("place_no", F.row_number().over(best_first))
+        .where(F.col("place_no") <= ranker.places)
     )

@@ -1,13 +1,13 @@
 """Finding and mending what keeps a table of features from being trained on."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from casewise.functions.expressions import name_at, named, quoted
+from casewise.functions.expressions import name_at, quoted
 from casewise.functions.sparse import CASE_MARKER, marked_feature_cells
 from casewise.functions.text import distinct_plain_names
 from casewise.operators.preparation.cases import Cases
@@ -33,18 +33,13 @@ def cast_to_double(table: DataFrame, columns: Collection[str]) -> DataFrame:
 
 def fill_missing(cases: Cases) -> Cases:
     """Take null features for absent. Adds ``filled_columns``, their names in table order."""
-    is_null = "feature_values[place] IS NULL"
+    filled = F.transform(_features_where(F.isnull), lambda no: name_at(cases.features, no))
     rows = cases.rows.select(
         cases.key,
         "disease",
-        F.transform(
-            F.expr(f"filter(feature_indices, (no, place) -> {is_null})"),
-            lambda no: name_at(cases.features, no),
-        ).alias("filled_columns"),
-        *named(
-            feature_indices=f"filter(feature_indices, (no, place) -> NOT {is_null})",
-            feature_values="array_compact(feature_values)",
-        ),
+        filled.alias("filled_columns"),
+        _features_where(F.isnotnull).alias("feature_indices"),
+        F.array_compact("feature_values").alias("feature_values"),
     )
     return replace(cases, rows=rows)
 
@@ -55,36 +50,45 @@ def missing_values(cases: Cases, ignored: Collection[str]) -> DataFrame:
     ``sole_cause_rows`` are the cases whose only null is in that column, leaving the ``ignored``
     features aside: those that dropping the column would win back.
     """
-    names = {CASE_MARKER: "disease", **dict(enumerate(cases.features))}
-    is_counted = "".join(f" AND no <> {no}" for no, name in names.items() if name in ignored)
-    case_nulls = f"""int(disease IS NULL) + size(
-        filter(feature_indices, (no, place) -> feature_values[place] IS NULL{is_counted})
-    )"""
     # The marker cell, which every case has, stands for its disease.
-    is_null = f"if(feature_no = {CASE_MARKER}, disease IS NULL, feature_value IS NULL)"
-    tallies = (
-        cases.rows.select("*", *named(case_nulls=case_nulls))
-        .select("disease", "case_nulls", marked_feature_cells())
-        .groupBy("feature_no")
-        .agg(
-            *named(
-                cells="count(*)",
-                nulls=f"count_if({is_null})",
-                negatives="count_if(feature_value < 0)",
-                sole=f"count_if({is_null} AND case_nulls = 1)",
-            )
-        )
-    )
-    by_column = {row.feature_no: row[1:] for row in fetch(tallies)}
-    case_count = by_column.get(CASE_MARKER, (0,))[0]
+    names = {CASE_MARKER: "disease", **dict(enumerate(cases.features))}
+    ignored_nos = [no for no, name in names.items() if name in ignored]
+    by_column = {no: counts for no, *counts in fetch(_tally_cells(cases.rows, ignored_nos))}
+
+    case_count = by_column.get(CASE_MARKER, [0])[0]
     report = []
     for no, name in names.items():
-        _, nulls, negatives, sole = by_column.get(no, (0, 0, 0, 0))
+        _, nulls, negatives, sole_causes = by_column.get(no, [0, 0, 0, 0])
         share = nulls / case_count if case_count else None
-        report.append((name, nulls, share, negatives, 0 if name in ignored else sole))
+        report.append((name, nulls, share, negatives, sole_causes))
     return local_table(
         cases.rows.sparkSession,
         report,
         "column_name string, null_rows bigint, null_share double, negative_rows bigint, "
         "sole_cause_rows bigint",
     )
+
+
+def _tally_cells(rows: DataFrame, ignored_nos: list[int]) -> DataFrame:
+    """Per ``feature_no``: its listed cells, the null and negative ones, and a case's only nulls."""
+    counted_nulls = F.filter(_features_where(F.isnull), lambda no: ~no.isin(ignored_nos))
+    case_nulls = F.size(counted_nulls) + F.isnull("disease").cast("int")
+    is_marker = F.col("feature_no") == CASE_MARKER
+    is_null = F.when(is_marker, F.isnull("disease")).otherwise(F.isnull("feature_value"))
+    is_sole_cause = is_null & (F.col("case_nulls") == 1) & ~F.col("feature_no").isin(ignored_nos)
+    return (
+        rows.withColumn("case_nulls", case_nulls)
+        .select("disease", "case_nulls", marked_feature_cells())
+        .groupBy("feature_no")
+        .agg(
+            F.count("*"),
+            F.count_if(is_null),
+            F.count_if(F.col("feature_value") < 0),
+            F.count_if(is_sole_cause),
+        )
+    )
+
+
+def _features_where(holds: Callable[[Column], Column]) -> Column:
+    """The numbers of a case's listed features for whose value a condition holds."""
+    return F.filter("feature_indices", lambda _, place: holds(F.get("feature_values", place)))

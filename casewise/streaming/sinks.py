@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from casewise.session import WIDE_TABLE_SETTINGS, default_settings
@@ -116,11 +118,13 @@ class CurrentTable:
     def _newest(self, versions: Sequence[DataFrame]) -> DataFrame:
         if not versions:
             return self.folder.spark.read.schema(self.columns).parquet()
-        *older, merged = versions
-        if not older:
-            return merged
-        merged = merged.selectExpr("*", "0 AS age")
-        for age, rows in enumerate(reversed(older), start=1):
-            merged = merged.unionByName(rows.selectExpr("*", f"{age} AS age"))
-        place = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY age) AS place"
-        return merged.selectExpr("*", place).where("place = 1").drop("age", "place")
+        if len(versions) == 1:
+            return versions[0]
+        numbered = (rows.withColumn("version", F.lit(no)) for no, rows in enumerate(versions))
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
+        return (
+            reduce(DataFrame.unionByName, numbered)
+            .withColumn("place", F.row_number().over(newest_first))
+            .where("place = 1")
+            .drop("version", "place")
+        )
