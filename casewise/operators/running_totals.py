@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewise.functions.expressions import constant_array
+from casewise.functions.expressions import constant_array, named
 from casewise.storage import fetch, materialize
 
 # A task sorts this many rows faster than they could be cut into smaller ranges.
@@ -79,8 +79,9 @@ def running_totals(
     range_sums = ranged.groupBy(*range_key).agg(
         *(F.sum(F.expr(amount)).alias(name) for name, amount in amounts.items())
     )
-    for name, amount in amounts.items():
-        ranged = ranged.selectExpr("*", f"{running_sum(amount, range_key, order)} AS within_{name}")
+    # In one projection, the sums share one sort.
+    within = {f"within_{name}": running_sum(sql, range_key, order) for name, sql in amounts.items()}
+    ranged = ranged.select("*", *named(**within))
     if by:
         ranged = ranged.join(_group_offsets(range_sums, by, amounts), range_key)
     else:

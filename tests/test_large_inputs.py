@@ -106,6 +106,11 @@ def test_arrays_of_many_tasks_are_added_in_a_tree(spark):
     assert list(sum_over_batches(rows, add_batch, (3,), fan_in=2)) == [334, 333, 333]
 
 
+def test_several_running_totals_share_one_window(spark, plan_of):
+    result = totals.running_totals(spark.range(9), ["-id"], {"rows": "1", "ids": "id"})
+    assert plan_of(result).count(") Window") == 1
+
+
 def test_a_shortlist_of_diseases_reaches_the_scan(spark, odd, plan_of):
     cases = record_source(spark, odd).of_diseases(["common", "COMMON"]).cases()
     assert "PushedFilters: [In(disease" in plan_of(cases.rows)
