@@ -30,6 +30,15 @@ WIDE_FILE_OPTIONS = {
     "parquet.size.statistics.enabled": "false",
 }
 
+# For scratch tables about as large as the input, whose rows may have megabytes.
+BULK_TABLE_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+    # Shuffle files otherwise stay on the executors' disks until the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -121,6 +130,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return (scratch_folder(frame.sparkSession) / "rows").write(frame)
 
 
+def materialize_bulk(frame: DataFrame) -> DataFrame:
+    """As :func:`materialize`, sparing disk: compress harder and free the frame's shuffle at once."""
+    with default_settings(frame.sparkSession, BULK_TABLE_SETTINGS):
+        return materialize(frame)
+
+
 def fetch(summary: DataFrame) -> list[Row]:
     """Compute and collect a summary whose size is bounded by the features or the kept classes."""
     with default_settings(summary.sparkSession, WIDE_TABLE_SETTINGS):
