@@ -18,6 +18,19 @@ def slices(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, step)
 
 
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where consecutive runs of these lengths start, and where the last one ends."""
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    return offsets
+
+
+def ragged_range(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``arange(start, start + length)`` for each start and length, end to end."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
 def dense_rows(indices: pa.ListArray, values: pa.ListArray, width: int) -> np.ndarray:
     """Sparse rows as a dense matrix of doubles."""
     rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
