@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from casewise.functions.batches import offsets_of, ragged_range
 from casewise.llm.corpus import WHITE_SPACE
 
 # Texts are hashed in runs of about this size, whose temporary arrays stay in the CPU cache.
@@ -20,17 +21,6 @@ _FOLD = bytes.maketrans(
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where consecutive runs of these lengths start, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def ragged_range(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``arange(start, start + length)`` for each start and length, end to end."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
 def equal_runs(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of a sorted array, and how often each occurs."""
     is_first = np.ones(len(ascending), bool)

@@ -3,7 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
-from casewise.llm.arrays import equal_runs, hashed_words, offsets_of, ragged_range
+from casewise.functions.batches import offsets_of, ragged_range
+from casewise.llm.arrays import equal_runs, hashed_words
 
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75

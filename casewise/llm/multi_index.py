@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewise.functions.batches import ragged_range
 from casewise.llm import vectors
-from casewise.llm.arrays import as_lists, equal_runs, ragged_range
+from casewise.llm.arrays import as_lists, equal_runs
 from casewise.llm.corpus import bounded_sample
 from casewise.llm.spreading import ShardLayout, every_part, parts_for
 from casewise.operators.joins import look_up
