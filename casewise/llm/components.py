@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewise.llm.spreading import hashed_into, join_spread, parts_for
+from casewise.llm.spreading import by_part, hashed_into, join_spread, parts_for
 from casewise.storage import materialize
 
 LINK_SCHEMA = "node bigint, root bigint"
@@ -66,7 +66,7 @@ def _contract(links: DataFrame, parts: int) -> DataFrame:
         return forest.links()
 
     dealt = links.withColumn("part", hashed_into(parts, "node"))
-    return dealt.groupBy("part").applyInArrow(to_stars, LINK_SCHEMA)
+    return by_part(dealt, "part", parts).applyInArrow(to_stars, LINK_SCHEMA)
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:

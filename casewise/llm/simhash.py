@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 from casewise.llm import golay
 from casewise.llm.components import LINK_SCHEMA, Forest, connected_components
 from casewise.llm.corpus import keyed_rows, per_text, row_key, whole_text
-from casewise.llm.spreading import every_part, hashed_into, join_spread, parts_for
+from casewise.llm.spreading import by_part, every_part, hashed_into, join_spread, parts_for
 from casewise.operators.joins import look_up
 from casewise.storage import materialize
 
@@ -87,7 +87,7 @@ def link_fingerprints(
 
     parts = parts_for(fingerprints.count() * golay.MOST_KEYS, KEYS_PER_TASK)
     dealt = tiles.withColumn("part", hashed_into(parts, "tile"))
-    return dealt.groupBy("part").applyInArrow(verify, LINK_SCHEMA)
+    return by_part(dealt, "part", parts).applyInArrow(verify, LINK_SCHEMA)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

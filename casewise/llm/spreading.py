@@ -3,9 +3,12 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+# Work in Python costs more per byte than what the session's shuffle partitions are sized for.
+TASKS_PER_PARTITION = 4
+
 
 def parts_for(amount: int, per_part: int) -> int:
     """How many parts of at most ``per_part`` hold an amount; at least one."""
@@ -26,6 +29,15 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def by_part(rows: DataFrame, part: str, parts: int) -> GroupedData:
+    """Group rows by a part number below ``parts``, giving each task equally many parts.
+
+    Hashing the numbers would pile several of these equally heavy parts on some tasks.
+    """
+    tasks = min(parts, TASKS_PER_PARTITION * shuffle_partitions(rows))
+    return rows.withColumn(part, F.col(part).cast("int")).repartitionById(tasks, part).groupBy(part)
+
+
 def join_spread(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner-join ``rows`` to a stored ``table`` with one row per key, salting only the hot keys.
 
