@@ -116,7 +116,9 @@ def _paths(node, rule: Rule) -> Iterator[Rule]:
 def _fit_lasso(examples: DataFrame, rules: Sequence[Rule], penalty: float) -> RuleEnsemble:
     """Examples for which the same rules hold are fitted as one row with a weight."""
     holds = F.expr(f"array({', '.join(map(rule_sql, rules))})").alias("holds")
-    patterns = examples.select("label", holds).groupBy("label", "holds").count()
+    patterns = materialize(examples.select("label", holds).groupBy("label", "holds").count())
+    tasks = parts_for(patterns.count(), EXAMPLES_PER_TASK)
+    patterns = patterns.repartition(tasks).sortWithinPartitions("label", "holds")
     features = array_to_vector(F.col("holds").cast("array<double>")).alias("features")
     fitted = LogisticRegression(
         weightCol="count",
@@ -124,7 +126,7 @@ def _fit_lasso(examples: DataFrame, rules: Sequence[Rule], penalty: float) -> Ru
         elasticNetParam=1.0,
         standardization=False,
         maxIter=LASSO_ITERATIONS,
-    ).fit(materialize(patterns).select("label", "count", features))
+    ).fit(patterns.select("label", "count", features))
     weights = zip(rules, fitted.coefficients.toArray().tolist(), strict=True)
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 
