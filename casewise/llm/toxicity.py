@@ -131,14 +131,15 @@ def _evidence(labelled: DataFrame) -> DataFrame:
     Counting contexts keeps a toxic text with many copies from incriminating all its other words.
     """
     uses = per_text(_words_in_context, "term array<string>, context array<bigint>")(whole_text())
-    is_toxic = F.col("label") == 1
+    # A toxic context counts once, and for the calibration fold only if no other fold has it.
+    kind = F.when(F.col("label") == 1, F.col("context")).otherwise(F.col("calibrates").cast("int"))
     return (
         labelled.select("label", "calibrates", uses.alias("uses"))
         .select("label", "calibrates", F.inline(F.arrays_zip("uses.term", "uses.context")))
-        .groupBy("term", "calibrates", F.when(is_toxic, F.col("context")).alias("context"))
-        .agg(F.count_if(~is_toxic).alias("clean"))
+        .groupBy("term", "label", kind)
+        .agg(F.min("calibrates").alias("calibrates"), F.sum(1 - F.col("label")).alias("clean"))
         .groupBy("term", "calibrates")
-        .agg(F.count("context").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(F.sum("label").alias("toxic"), F.sum("clean").alias("clean"))
     )
 
 
