@@ -5,17 +5,13 @@ from pathlib import Path
 
 import duckdb
 
-from tests.made_up import SCHEMAS
-
 
 def run_sql(statement: str, data_dir: str):
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         cursor = connection.execute(statement)
         return [column[0] for column in cursor.description], cursor.fetchall()
 
@@ -28,12 +24,14 @@ def assert_matches_sql(frame, statement: str, data_dir: str) -> None:
 
 def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
-    for got, wanted in zip(sorted(actual, key=_exact_part), sorted(expected, key=_exact_part)):
+    for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert _is_close(list(got), list(wanted)), f"{tuple(got)} != {tuple(wanted)}"
 
 
-def _exact_part(row):
-    return [repr(value) for value in row if not isinstance(value, float | list)]
+def _sort_key(row):
+    """Doubles only order rows that agree in all else."""
+    exact = [repr(value) for value in row if not isinstance(value, float | list)]
+    return exact, [value for value in row if isinstance(value, float)]
 
 
 def _is_close(got, wanted) -> bool:
