@@ -3,7 +3,8 @@
 The model is a table with one row per class: ``disease``, ``intercept`` and ``weights``. If it is
 small, every task gets all of it and the cases are not shuffled. A larger one is applied as a block
 matrix product: each task meets one block of classes with one shard of cases and keeps only the
-block's best classes and its share of the normalising sum.
+classes that could still win a place, and its share of the normalising sum. Both ways break ties by
+the same rule.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from casewise.functions.batches import lists_to_matrix, slices
 from casewise.operators.joins import each_of, one_of
-from casewise.operators.models.linear import TIE_DECIMALS, LinearModel, best_class
+from casewise.operators.models.linear import TIE_TOLERANCE, LinearModel, best_class
 from casewise.operators.preparation.cases import Cases
 
 # The most weights (64 MB) and about the most cases that one task holds at a time.
@@ -38,20 +40,21 @@ def likeliest_classes(
 ) -> DataFrame:
     """Per case and ``place_no``: ``predicted_disease`` and its ``probability`` among all classes.
 
-    The case's key and ``keep`` columns come along. Of tied classes, the one with the lowest value
-    in the model's column ``tie_order`` goes first; that value is returned as ``tie_order``. With
-    ``decimals``, log scores are rounded to that many before they are compared.
+    The case's key and ``keep`` columns come along. Classes within ``TIE_TOLERANCE`` of the best
+    remaining log score tie for a place. The one with the lowest value in the model's column
+    ``tie_order`` gets it; that value is returned as ``tie_order``. With ``decimals``, log scores
+    are rounded to that many before they are compared.
     """
     classes = classes.selectExpr(f"{tie_order} AS tie_order", "disease", "intercept", "weights")
     rows = cases.rows.select(cases.key, *keep, "feature_indices", "feature_values")
     ranker = _Ranker((cases.key, *keep), places, decimals)
     schema = ", ".join(f"{name} {kind}" for name, kind in [*rows.dtypes[:-2], classes.dtypes[0]])
-    schema += ", predicted_disease string, place_no int, score double, log_total double"
+    schema += ", predicted_disease string, score double, log_total double"
 
     blocks = math.ceil(classes.count() * max(len(cases.features), 1) / block_weights)
     if blocks <= 1:
         model = classes.toArrow()
-        ranked = rows.mapInArrow(lambda batches: ranker.rank(batches, model), schema)
+        ranked = rows.mapInArrow(partial(ranker.rank, model), f"{schema}, place_no int")
     else:
         ranked = _rank_in_blocks(rows, classes, ranker, schema, blocks)
     return ranked.selectExpr(
@@ -63,6 +66,31 @@ def likeliest_classes(
     )
 
 
+@dataclass(frozen=True)
+class _Scored:
+    """Some cases' scores for classes in tie order, also as they are ``compared``."""
+
+    cases: pa.RecordBatch
+    labels: pa.StructArray
+    scores: np.ndarray
+    compared: np.ndarray
+
+    def log_totals(self) -> np.ndarray:
+        highest = self.scores.max(axis=1)
+        return highest + np.log(np.exp(self.scores - highest[:, None]).sum(axis=1))
+
+    def pairs(self, rows: np.ndarray, classes: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch(
+            {
+                **{name: self.cases[name].take(rows) for name in self.cases.column_names},
+                "tie_order": self.labels.field("tie_order").take(classes),
+                "predicted_disease": self.labels.field("disease").take(classes),
+                "score": self.scores[rows, classes],
+                **more,
+            }
+        )
+
+
 @dataclass(frozen=True)
 class _Ranker:
     """What a task does with its cases and the classes that it holds."""
@@ -72,8 +100,41 @@ class _Ranker:
     decimals: int | None
 
     def rank(
-        self, batches: Iterable[pa.RecordBatch], classes: pa.Table
+        self, classes: pa.Table, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
+        """The class in each place, given all classes."""
+        for scored in self._score(classes, batches):
+            remaining, log_totals = scored.compared.copy(), scored.log_totals()
+            every_row = np.arange(len(remaining))
+            for place_no in range(1, min(self.places, classes.num_rows) + 1):
+                best = best_class(remaining)
+                remaining[every_row, best] = -np.inf
+                place_nos = np.full(len(best), place_no, np.int32)
+                yield scored.pairs(every_row, best, log_total=log_totals, place_no=place_nos)
+
+    def shortlist(
+        self, block: pa.Table, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """The classes of a block that could win a place, whatever the other blocks hold.
+
+        A class cannot if ``places`` others lead it by more than the tolerance, or if as many score
+        at least as high and precede it in tie order. Only the best carries the block's total.
+        """
+        last = -min(self.places, block.num_rows)
+        for scored in self._score(block, batches):
+            compared, log_totals = scored.compared, scored.log_totals()
+            floor = np.partition(compared, last, axis=1)[:, [last]] - TIE_TOLERANCE
+            remaining = np.where(compared >= floor, compared, -np.inf)
+            for _ in range(-last):
+                best_before = np.roll(np.maximum.accumulate(remaining, axis=1), 1, axis=1)
+                best_before[:, 0] = -np.inf
+                rows, classes = np.nonzero(remaining > best_before)
+                remaining[rows, classes] = -np.inf
+                is_best = classes == compared.argmax(axis=1)[rows]
+                total = np.where(is_best, log_totals[rows], -np.inf)
+                yield scored.pairs(rows, classes, log_total=total, compared=compared[rows, classes])
+
+    def _score(self, classes: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[_Scored]:
         if not classes.num_rows:
             return
         classes = classes.sort_by("tie_order")
@@ -82,28 +143,9 @@ class _Ranker:
         model = LinearModel(classes["intercept"].to_numpy(), weights)
         for batch in batches:
             for part in slices(batch, len(labels)):
-                yield from self._top_places(part, model.scores(part), labels)
-
-    def _top_places(
-        self, cases: pa.RecordBatch, scores: np.ndarray, labels: pa.StructArray
-    ) -> Iterator[pa.RecordBatch]:
-        highest = scores.max(axis=1)
-        log_total = highest + np.log(np.exp(scores - highest[:, None]).sum(axis=1))
-        remaining = scores.copy() if self.decimals is None else scores.round(self.decimals)
-        every_row = np.arange(len(scores))
-        for place_no in range(1, min(self.places, len(labels)) + 1):
-            best = best_class(remaining)
-            remaining[every_row, best] = -np.inf
-            yield pa.record_batch(
-                {
-                    **{name: cases[name] for name in self.carried},
-                    "tie_order": labels.field("tie_order").take(best),
-                    "predicted_disease": labels.field("disease").take(best),
-                    "place_no": np.full(len(best), place_no, np.int32),
-                    "score": scores[every_row, best],
-                    "log_total": log_total,
-                }
-            )
+                scores = model.scores(part)
+                compared = scores if self.decimals is None else scores.round(self.decimals)
+                yield _Scored(part.select(self.carried), labels, scores, compared)
 
 
 def _rank_in_blocks(
@@ -117,27 +159,30 @@ def _rank_in_blocks(
     class_tiles = class_tiles.withColumn("block", one_of(blocks, "disease"))
 
     def rank_tile(cases: pa.Table, block: pa.Table) -> pa.Table:
-        ranked = list(ranker.rank(cases.to_batches(), block))
-        return pa.Table.from_batches(ranked) if ranked else pa.table({})
+        listed = list(ranker.shortlist(block, cases.to_batches()))
+        return pa.Table.from_batches(listed) if listed else pa.table({})
 
     finalists = (
         case_tiles.groupBy("shard", "block")
         .cogroup(class_tiles.groupBy("shard", "block"))
-        .applyInArrow(rank_tile, schema)
+        .applyInArrow(rank_tile, f"{schema}, compared double")
     )
     return _merge_blocks(finalists, ranker)
 
 
 def _merge_blocks(finalists: DataFrame, ranker: _Ranker) -> DataFrame:
-    """Rank the best classes of all blocks, and add up the blocks' normalising sums."""
+    """Award the places among the finalists of all blocks, and add up the normalising sums."""
     case = Window.partitionBy(ranker.carried[0])
-    decimals = TIE_DECIMALS if ranker.decimals is None else ranker.decimals
-    best_first = case.orderBy(F.round("score", decimals).desc(), "tie_order")
-    # All rows of a block carry its sum; that of its first place is the one to count.
-    block_total = F.when(F.col("place_no") == 1, F.exp(F.col("log_total") - F.col("highest")))
-    return (
+    block_total = F.exp(F.col("log_total") - F.col("highest"))
+    ranked = (
         finalists.withColumn("highest", F.max("log_total").over(case))
         .withColumn("log_total", F.col("highest") + F.ln(F.sum(block_total).over(case)))
-        .withColumn("place_no", F.row_number().over(best_first))
-        .where(F.col("place_no") <= ranker.places)
+        .withColumn("place_no", F.lit(None).cast("int"))
     )
+    remaining = F.when(F.isnull("place_no"), F.col("compared"))
+    tied = F.when(remaining >= F.max(remaining).over(case) - TIE_TOLERANCE, F.col("tie_order"))
+    wins = F.col("tied") == F.min("tied").over(case)
+    for place_no in range(1, ranker.places + 1):
+        awarded = F.when(wins, place_no).otherwise(F.col("place_no"))
+        ranked = ranked.withColumn("tied", tied).withColumn("place_no", awarded)
+    return ranked.where("place_no IS NOT NULL")
