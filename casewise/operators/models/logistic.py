@@ -18,19 +18,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from casewise.functions.batches import cells_by_feature, slices
+from casewise.functions.batches import FeatureCells, cells_by_feature, slices
 from casewise.functions.sparse import feature_cells
 from casewise.operators.array_sums import sum_over_batches
 from casewise.operators.models.descent import Loss, descend
 from casewise.operators.models.linear import LinearModel
 from casewise.operators.models.training_set import distinct_cases
-from casewise.operators.preparation.trimming import PreparedCases
-from casewise.recipe import Recipe
+from casewise.operators.preparation.trimming import IndexedCases
+from casewise.recipe import STANDARD, Recipe
 from casewise.storage import fetch, materialize
 
-# The coefficients travel to every task in each pass, and the descent keeps some forty copies.
-MAX_COEFFICIENTS = 10_000_000
-
 # Class scores per task and pass below which another task costs more than it saves.
 SCORES_PER_TASK = 250_000
 
@@ -78,18 +75,23 @@ class LogisticFit:
 
 
 class LogisticTrainer:
-    """Fits any number of models to the training rows of prepared cases."""
+    """Fits any number of models to the training rows of prepared cases.
+
+    Only classes with training rows and features that vary get coefficients. Those travel to every
+    task in each pass, and the descent keeps some forty copies, so their number has a budget.
+    """
 
-    def __init__(self, prepared: PreparedCases):
+    def __init__(self, prepared: IndexedCases, recipe: Recipe = STANDARD):
         if not prepared.train_rows:
             raise ValueError("there are no training rows")
-        if len(prepared.features) * len(prepared.classes) > MAX_COEFFICIENTS:
-            raise ValueError(
-                f"more than {MAX_COEFFICIENTS} coefficients: trim the classes or use naive Bayes"
-            )
-        self._class_rows = np.array([kept.train_rows for kept in prepared.classes])
+        self._class_rows = np.array(prepared.class_train_rows)
         self._trained = np.flatnonzero(self._class_rows)
-        self._deviations, self._magnitudes = _feature_scales(prepared)
+        deviations, magnitudes = _feature_scales(prepared)
+        is_fitted = magnitudes[:, 0] > 0
+        self._deviations, self._magnitudes = deviations[is_fitted], magnitudes[is_fitted]
+        self._varies = is_fitted[:-1]
+        if (needed := is_fitted.sum() * len(self._trained)) > recipe.max_coefficients:
+            raise ValueError(f"the model needs {needed} coefficients; raise max_coefficients")
 
         scores = prepared.train_rows * len(self._trained)
         self._cases = materialize(distinct_cases(prepared.train, scores // SCORES_PER_TASK + 1))
@@ -111,26 +113,35 @@ class LogisticTrainer:
             history.append(FitState(objective, int(np.count_nonzero(coefficients[:-1]))))
 
         intercepts = np.full(len(self._class_rows), -np.inf)
-        weights = np.zeros((len(coefficients) - 1, len(self._class_rows)))
+        weights = np.zeros((len(self._varies), len(self._class_rows)))
         intercepts[self._trained] = coefficients[-1] - coefficients[-1].mean()
-        weights[:, self._trained] = coefficients[:-1]
+        weights[np.ix_(self._varies, self._trained)] = coefficients[:-1]
         return LogisticFit(LinearModel(intercepts, weights), tuple(history))
 
     def _measure(self, coefficients: np.ndarray, precision: type[np.floating]) -> Loss:
         model = LinearModel(coefficients[-1].astype(precision), coefficients[:-1].astype(precision))
-        add_batch = partial(_add_loss, model, self._trained)
+        add_batch = partial(_add_loss, model, self._trained, self._varies)
         sums = sum_over_batches(self._cases, add_batch, (1 + 3 * coefficients.size,))
         means = sums / self._class_rows.sum()
         return Loss(means[0], *means[1:].reshape(3, *coefficients.shape))
 
 
 def _add_loss(
-    model: LinearModel, classes: np.ndarray, batch: pa.RecordBatch, total: np.ndarray
+    model: LinearModel,
+    classes: np.ndarray,
+    varies: np.ndarray,
+    batch: pa.RecordBatch,
+    total: np.ndarray,
 ) -> None:
     """Add the cases' terms to ``total``, which holds the fields of a ``Loss`` one after another."""
     derivatives = total[1:].reshape(3, -1, len(classes))
+    place_of = np.cumsum(varies) - 1
     for part in slices(batch, len(classes)):
-        cells = cells_by_feature(part, model.weights.dtype)
+        cells = [
+            FeatureCells(place_of[feature_no], rows, values)
+            for feature_no, rows, values in cells_by_feature(part, model.weights.dtype)
+            if varies[feature_no]
+        ]
         repeats = part["weight"].to_numpy().astype(model.weights.dtype)
         truth = np.arange(len(part)), np.searchsorted(classes, part["class_index"].to_numpy())
         scores = model.scores_of_cells(cells, len(part))
@@ -153,8 +164,8 @@ def _add_loss(
             derivatives[1:, feature_no] += np.array([weighted, weighted * values]) @ variances[rows]
 
 
-def _feature_scales(prepared: PreparedCases) -> tuple[np.ndarray, np.ndarray]:
-    """Per row of coefficients: the sample deviation and the typical value, 0 if it is constant."""
+def _feature_scales(prepared: IndexedCases) -> tuple[np.ndarray, np.ndarray]:
+    """Per feature, then for the intercept: the sample deviation and the typical value, or 0."""
     value = F.col("feature_value")
     # Merging partial variances leaves a rounding error, which would make a constant seem to vary.
     variance = F.when(F.min(value) < F.max(value), F.var_pop(value)).otherwise(0.0)

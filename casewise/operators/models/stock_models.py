@@ -8,11 +8,10 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 
-from casewise.functions.sparse import ml_vector
-from casewise.operators.models.tree import MAX_BINS
+from casewise.operators.models.training_set import stored_vectors
+from casewise.operators.models.tree import checked_bins
 from casewise.operators.preparation.trimming import PreparedCases
 from casewise.recipe import STANDARD, Recipe
-from casewise.storage import materialize
 
 
 def fit_stock_model(
@@ -24,24 +23,25 @@ def fit_stock_model(
     Bayes answers with wrong ones. The model needs no ``disease`` column, and ignores one.
     """
     diseases = [kept.disease for kept in prepared.classes if kept.train_rows]
-    vectors = prepared.train.select("disease", ml_vector(len(prepared.features)).alias("features"))
+    vectors = stored_vectors(prepared.train, len(prepared.features), "disease")
     training = Pipeline(
         stages=[
             StringIndexerModel.from_labels(diseases, "disease", "label"),
-            _learner(model_name, recipe),
+            _learner(prepared, model_name, recipe),
             IndexToString(inputCol="prediction", outputCol="predicted_disease", labels=diseases),
         ]
     )
-    _, classifier, namer = training.fit(materialize(vectors)).stages
+    _, classifier, namer = training.fit(vectors).stages
     assembler = VectorAssembler(inputCols=list(prepared.features), outputCol="features")
     return PipelineModel([assembler, classifier, namer])
 
 
-def _learner(model_name: str, recipe: Recipe) -> Estimator:
+def _learner(prepared: PreparedCases, model_name: str, recipe: Recipe) -> Estimator:
     if model_name == "naive_bayes":
         return NaiveBayes(modelType="multinomial", smoothing=recipe.smoothing)
     if model_name == "decision_tree":
-        return DecisionTreeClassifier(maxDepth=recipe.max_depth, maxBins=MAX_BINS, seed=recipe.seed)
+        bins = checked_bins(prepared, recipe)
+        return DecisionTreeClassifier(maxDepth=recipe.max_depth, maxBins=bins, seed=recipe.seed)
     if model_name == "logistic_regression":
         return LogisticRegression(
             family="multinomial",

@@ -3,7 +3,7 @@
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from casewise.functions.sparse import stored_vector
 from casewise.storage import scratch_folder
@@ -36,19 +36,24 @@ def mllib_training_set(cases: DataFrame, class_count: int, feature_count: int) -
     A case heavier than ``MAX_WEIGHT`` shares its weight among several rows.
     """
     weight_left = F.sequence(F.col("weight").cast("bigint"), F.lit(1), F.lit(-MAX_WEIGHT))
-    folder = scratch_folder(cases.sparkSession) / "training_set"
-    folder.write(
-        cases.withColumn("weight_left", F.explode(weight_left)).select(
-            F.col("class_index").cast("double").alias("label"),
-            stored_vector(feature_count).alias("features"),
-            F.least("weight_left", F.lit(MAX_WEIGHT)).cast("double").alias("weight"),
-        )
-    )
-    # Stating the sizes saves MLlib the passes in which it would find them.
+    # Stating the number of classes saves MLlib the pass in which it would find it.
     label_sizes = {"ml_attr": {"type": "nominal", "num_vals": max(class_count, 2)}}
-    return folder.read(
-        StructType()
-        .add("label", "double", metadata=label_sizes)
-        .add("features", VectorUDT(), metadata={"ml_attr": {"num_attrs": feature_count}})
-        .add("weight", "double")
+    rows = cases.withColumn("weight_left", F.explode(weight_left)).withColumns(
+        {
+            "label": F.col("class_index").cast("double"),
+            "weight": F.least("weight_left", F.lit(MAX_WEIGHT)).cast("double"),
+        }
     )
+    return stored_vectors(rows, feature_count, "label", "weight").withMetadata("label", label_sizes)
+
+
+def stored_vectors(rows: DataFrame, feature_count: int, *kept: str) -> DataFrame:
+    """A scratch table of the ``kept`` columns and each case as the MLlib vector ``features``.
+
+    The sparse arrays are written in the layout of a vector, and the reader makes them one.
+    """
+    folder = scratch_folder(rows.sparkSession) / "vectors"
+    folder.write(rows.select(*kept, stored_vector(feature_count).alias("features")))
+    size = {"ml_attr": {"num_attrs": feature_count}}
+    features = StructField("features", VectorUDT(), metadata=size)
+    return folder.read(StructType([*rows.select(*kept).schema, features]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -10,16 +11,14 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from casewise.functions.sparse import ml_vector
+from casewise.functions.sparse import feature_cells, ml_vector
 from casewise.operators.models.training_set import distinct_cases, mllib_training_set
 from casewise.operators.preparation.trimming import PreparedCases
+from casewise.recipe import STANDARD, Recipe
 from casewise.storage import fetch, scratch_folder
 
-# MLlib looks for thresholds in about MAX_BINS squared rows, and keeps only as many bins as a
-# feature has values. A high limit thus costs symptom data nothing and overlooks no rare symptom.
-MAX_BINS = 4096
-
 # Training rows below which another task costs more than it saves.
 CASES_PER_TASK = 10_000
 
@@ -28,6 +27,11 @@ _SAVED_NODE = (
     "split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>"
 )
 
+# MLlib seeks thresholds in the square of its bins in rows, and in no fewer than this.
+MIN_THRESHOLD_ROWS = 10_000
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Node:
@@ -153,13 +157,29 @@ class Tree:
             yield DepthTrial(depth, train_rows, test_rows, len(leaves), *accuracies)
 
 
-def fit_tree(prepared: PreparedCases, max_depth: int) -> Tree:
+def checked_bins(prepared: PreparedCases, recipe: Recipe) -> int:
+    """The recipe's ``max_bins``, once it is certain that every value of a feature gets its own bin.
+
+    MLlib would otherwise merge values and lose thresholds unasked. It keeps only as many bins as a
+    feature has values, so a high limit costs nothing.
+    """
+    values = prepared.train.select(feature_cells()).distinct().groupBy("feature_no").count()
+    # One bin is for 0, which is never listed.
+    if crowded := values.where(F.col("count") >= recipe.max_bins).first():
+        name = prepared.features[crowded.feature_no]
+        raise ValueError(f"{name} needs {crowded['count'] + 1} bins; round it or raise max_bins")
+    if prepared.train_rows > (sampled := max(recipe.max_bins**2, MIN_THRESHOLD_ROWS)):
+        log.warning("thresholds come from a sample of %d rows; rare values may be missed", sampled)
+    return recipe.max_bins
+
+
+def fit_tree(prepared: PreparedCases, recipe: Recipe = STANDARD) -> Tree:
     """Grow a tree on the training rows."""
     if not prepared.train_rows:
         raise ValueError("there are no training rows")
     learner = DecisionTreeClassifier(
-        maxDepth=max_depth,
-        maxBins=MAX_BINS,
+        maxDepth=recipe.max_depth,
+        maxBins=checked_bins(prepared, recipe),
         impurity="gini",
         weightCol="weight",
         leafCol="leaf",

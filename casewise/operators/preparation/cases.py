@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casewise.functions.sparse import to_sparse, to_wide
 from casewise.functions.text import distinct_plain_names
-from casewise.operators.preparation.splitting import split_by_key
+from casewise.operators.preparation.splitting import split_rows
 from casewise.recipe import STANDARD, Recipe
 from casewise.storage import materialize, on_all_cores
 
@@ -63,14 +63,21 @@ class Cases:
         ones = "array_repeat(1, size(feature_indices)) AS feature_values"
         return replace(self, rows=self.rows.drop("feature_values").selectExpr("*", ones))
 
+    def above(self, threshold: float) -> Cases:
+        """Clean cases with 1 for each value above a positive threshold, and 0 for the others."""
+        exceeding = F.filter(
+            "feature_indices", lambda _, place: F.get("feature_values", place) > threshold
+        )
+        return replace(self, rows=self.rows.withColumn("feature_indices", exceeding)).presence()
+
     def with_plain_names(self) -> Cases:
         """The same cases with feature names that hold only letters, digits and underscores."""
         names = distinct_plain_names(self.features, reserved=[self.key, "disease"])
         return replace(self, features=tuple(names))
 
     def split(self, recipe: Recipe = STANDARD) -> Cases:
-        """The cases with ``split_bucket`` and ``split_name``, decided by their key."""
-        return replace(self, rows=split_by_key(self.rows, self.key, recipe))
+        """The cases with ``split_bucket`` and ``split_name``."""
+        return replace(self, rows=split_rows(self.rows, self.key, recipe))
 
     def materialized(self) -> Cases:
         """The same cases read from a compact scratch table, for work that takes several passes."""

@@ -13,6 +13,13 @@ IS_TRAIN = "split_name = 'train'"
 IS_TEST = "split_name = 'test'"
 
 
+def split_rows(rows: DataFrame, key: str, recipe: Recipe = STANDARD) -> DataFrame:
+    """Add ``split_bucket`` and ``split_name`` in the way that the recipe chooses."""
+    if recipe.split == "random":
+        return split_at_random(rows, recipe)
+    return split_by_key(rows, key, recipe)
+
+
 def split_by_key(rows: DataFrame, key: str, recipe: Recipe = STANDARD) -> DataFrame:
     """Add ``split_bucket`` (0 to 99) and ``split_name``, both functions of the key alone.
 
@@ -20,20 +27,19 @@ def split_by_key(rows: DataFrame, key: str, recipe: Recipe = STANDARD) -> DataFr
     from MD5, so that any other tool can reproduce it.
     """
     digest = F.md5(F.concat(F.lit(f"{recipe.seed}:"), F.col(quoted(key)).cast("string")))
-    bucket = (F.conv(digest.substr(1, 8), 16, 10).cast("bigint") % BUCKETS).cast("int")
-    bucketed = rows.withColumn("split_bucket", bucket)
-    return bucketed.withColumn("split_name", _side(F.col("split_bucket"), recipe))
+    return _by_bucket(rows, F.conv(digest.substr(1, 8), 16, 10).cast("bigint") % BUCKETS, recipe)
 
 
 def split_at_random(rows: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
-    """Add ``split_name`` by one independent draw per row, for tables without a key.
+    """Add ``split_bucket`` and ``split_name`` by one draw per row, for tables without a key.
 
     Labelling rows in one pass, unlike sampling each side apart, cannot lose a row or put it on
     both sides. The draws follow the order of rows in a partition, so apply this directly to a file
     scan, whose order a retried task repeats.
     """
-    return rows.withColumn("split_name", _side(F.rand(recipe.seed) * 100, recipe))
+    return _by_bucket(rows, F.floor(F.rand(recipe.seed) * BUCKETS), recipe)
 
 
-def _side(percentile: Column, recipe: Recipe) -> Column:
-    return F.when(percentile < recipe.train_percent, "train").otherwise("test")
+def _by_bucket(rows: DataFrame, bucket: Column, recipe: Recipe) -> DataFrame:
+    side = F.when(F.col("split_bucket") < recipe.train_percent, "train").otherwise("test")
+    return rows.withColumn("split_bucket", bucket.cast("int")).withColumn("split_name", side)

@@ -13,9 +13,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
+from casewise.operators.joins import look_up
 from casewise.operators.preparation.cases import Cases, CaseSource
-from casewise.operators.preparation.classes import class_counts, commonest, keep_classes
-from casewise.operators.preparation.splitting import IS_TEST, IS_TRAIN, split_by_key
+from casewise.operators.preparation.classes import (
+    class_counts,
+    commonest,
+    index_classes,
+    keep_classes,
+)
+from casewise.operators.preparation.splitting import IS_TEST, IS_TRAIN, split_rows
 from casewise.recipe import STANDARD, Recipe
 from casewise.storage import materialize
 
@@ -61,10 +67,11 @@ class KeptClass:
 
 
 @dataclass(frozen=True)
-class PreparedCases(Cases):
-    """Cases of the kept classes, with ``class_index``, ``split_bucket`` and ``split_name``."""
+class IndexedCases(Cases):
+    """Cases with ``class_index``, ``split_bucket`` and ``split_name``, and their counts."""
 
-    classes: tuple[KeptClass, ...]
+    class_train_rows: Sequence[int]
+    test_rows: int
 
     @property
     def train(self) -> DataFrame:
@@ -74,25 +81,28 @@ class PreparedCases(Cases):
     def test(self) -> DataFrame:
         return self.rows.where(IS_TEST)
 
-    @property
-    def diseases(self) -> list[str]:
-        return [kept.disease for kept in self.classes]
-
     @property
     def train_rows(self) -> int:
-        return sum(kept.train_rows for kept in self.classes)
-
-    @property
-    def test_rows(self) -> int:
-        return sum(kept.test_rows for kept in self.classes)
+        return sum(self.class_train_rows)
 
     @property
     def has_both_sides(self) -> bool:
         return self.train_rows > 0 and self.test_rows > 0
 
 
+@dataclass(frozen=True)
+class PreparedCases(IndexedCases):
+    """The cases of a few kept classes, which are known by name."""
+
+    classes: tuple[KeptClass, ...]
+
+    @property
+    def diseases(self) -> list[str]:
+        return [kept.disease for kept in self.classes]
+
+
 def prepare(source: CaseSource, recipe: Recipe = STANDARD) -> PreparedCases:
-    """Clean cases, trim them to the commonest diseases, number those and split by key.
+    """Clean cases, trim them to the commonest diseases, number those and split.
 
     Classes are counted after cleaning and numbered after trimming, so the numbers have no gaps.
     All later passes read a scratch table of the sparse cases.
@@ -100,7 +110,7 @@ def prepare(source: CaseSource, recipe: Recipe = STANDARD) -> PreparedCases:
     for shortlist in shortlists(source, recipe.class_limit):
         key = shortlist.clean.key
         rows = shortlist.clean.rows.select(key, "disease", "feature_indices", "feature_values")
-        rows = materialize(split_by_key(rows, key, recipe))
+        rows = materialize(split_rows(rows, key, recipe))
         counts = class_counts(rows, train_rows=f"count_if({IS_TRAIN})")
         leaders = commonest(counts, recipe.class_limit)
         if shortlist.confirms(leaders, recipe.class_limit):
@@ -109,4 +119,19 @@ def prepare(source: CaseSource, recipe: Recipe = STANDARD) -> PreparedCases:
         KeptClass(row.disease, row.train_rows, row.case_count - row.train_rows) for row in leaders
     )
     kept = keep_classes(rows, [kept.disease for kept in classes])
-    return PreparedCases(kept, key, source.features, classes)
+    train_rows, test_rows = [c.train_rows for c in classes], sum(c.test_rows for c in classes)
+    return PreparedCases(kept, key, source.features, train_rows, test_rows, classes)
+
+
+def prepare_untrimmed(source: CaseSource, recipe: Recipe = STANDARD) -> IndexedCases:
+    """Clean and split cases, and number all diseases that have training rows; the others get -1.
+
+    The numbers are looked up once, by a join, and stored with the cases. No name is collected.
+    """
+    cases = source.cases().clean().split(recipe).materialized()
+    index = materialize(index_classes(class_counts(cases.rows.where(IS_TRAIN))))
+    numbered = look_up(cases.rows, index.select("disease", "class_index"), "disease", cases.key)
+    rows = materialize(numbered.fillna({"class_index": -1}))
+    counts = index.select("class_index", "case_count").toArrow().sort_by("class_index")
+    train_rows, test_rows = counts["case_count"].to_pylist(), rows.where(IS_TEST).count()
+    return IndexedCases(rows, cases.key, cases.features, train_rows, test_rows)

@@ -92,7 +92,7 @@ def trim_to_top_classes(
 def random_split(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
     """Assign every case to 'train' or 'test' by a seeded draw that needs no key."""
     cases = read_table(spark, data_dir, "case_records").select("case_id", "disease")
-    return split_at_random(cases, recipe)
+    return split_at_random(cases, recipe).drop("split_bucket")
 
 
 def keyed_split(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:

@@ -1,13 +1,12 @@
 """Jobs that fit, inspect and tune multinomial logistic regression on the typed table of cases."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewise.operators.models.logistic import MAX_COEFFICIENTS, LogisticTrainer, Penalty
+from casewise.operators.models.logistic import LogisticTrainer, Penalty
 from casewise.operators.models.scoring import count_correct, with_probabilities
-from casewise.operators.preparation.trimming import prepare
+from casewise.operators.preparation.trimming import prepare_untrimmed
 from casewise.plans.inputs import kept_cases
 from casewise.recipe import STANDARD, Recipe
 from casewise.session import side_by_side
@@ -36,7 +35,7 @@ def logistic_coefficients(
     kept = kept_cases(spark, data_dir, recipe)
     rows = []
     if kept.train_rows:
-        model = LogisticTrainer(kept).fit(Penalty.of(recipe)).model
+        model = LogisticTrainer(kept, recipe).fit(Penalty.of(recipe)).model
         terms = ["(intercept)", *kept.features]
         rows = [
             (no, term, each.disease, coefficient)
@@ -60,7 +59,7 @@ def logistic_predictions(
         answer = "probabilities array<double>, predicted_index int"
         return local_table(spark, [], f"case_id bigint, class_index int, {answer}")
 
-    model = LogisticTrainer(kept).fit(LIGHT_PENALTY).model
+    model = LogisticTrainer(kept, recipe).fit(LIGHT_PENALTY).model
     absent_classes = f"array_repeat(0D, {recipe.class_limit - len(kept.classes)})"
     return with_probabilities(kept.test, model).selectExpr(
         "case_id",
@@ -81,7 +80,7 @@ def logistic_training_history(
     kept = kept_cases(spark, data_dir, recipe)
     rows = []
     if kept.train_rows:
-        fit = LogisticTrainer(kept).fit(Penalty.of(recipe))
+        fit = LogisticTrainer(kept, recipe).fit(Penalty.of(recipe))
         for no in range(recipe.max_iterations + 1):
             state = fit.history[min(no, len(fit.history) - 1)]
             gap = state.objective - fit.objective
@@ -97,7 +96,7 @@ def logistic_regularization_path(
     kept = kept_cases(spark, data_dir, recipe)
     rows = []
     if kept.has_both_sides:
-        fit_with = partial(LogisticTrainer(kept).fit, tolerance=COMPARISON_TOLERANCE)
+        fit_with = partial(LogisticTrainer(kept, recipe).fit, tolerance=COMPARISON_TOLERANCE)
         penalties = [Penalty(strength, recipe.l1_share) for strength in PATH_STRENGTHS]
         fits = side_by_side(spark, *(partial(fit_with, penalty) for penalty in penalties))
         counts = count_correct(kept.test, [fit.model for fit in fits])
@@ -115,17 +114,17 @@ def logistic_regularization_path(
 def logistic_all_diseases(
     spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD
 ) -> DataFrame:
-    """One lightly penalised model over every disease, and its test accuracy."""
-    source = record_source(spark, data_dir)
-    # One class more than the trainer takes: too many diseases fail the job instead of being cut.
-    class_limit = MAX_COEFFICIENTS // len(source.features) + 1
-    everything = prepare(source, replace(recipe, class_limit=class_limit))
+    """One lightly penalised model over every disease, and its test accuracy.
+
+    Cases of diseases without training rows count as wrong.
+    """
+    cases = prepare_untrimmed(record_source(spark, data_dir), recipe)
     rows = []
-    if everything.has_both_sides:
-        fit = LogisticTrainer(everything).fit(LIGHT_PENALTY, tolerance=MANY_CLASSES_TOLERANCE)
-        _, tested, right = count_correct(everything.test, [fit.model]).first()
-        trained = sum(each.train_rows > 0 for each in everything.classes)
-        rows = [(trained, everything.train_rows, tested, fit.objective, right / tested)]
+    if cases.has_both_sides:
+        fit = LogisticTrainer(cases, recipe).fit(LIGHT_PENALTY, tolerance=MANY_CLASSES_TOLERANCE)
+        _, tested, right = count_correct(cases.test, [fit.model]).first()
+        trained = len(cases.class_train_rows)
+        rows = [(trained, cases.train_rows, tested, fit.objective, right / tested)]
     return local_table(
         spark,
         rows,

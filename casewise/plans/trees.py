@@ -1,5 +1,7 @@
 """Jobs that grow and explain decision trees for the commonest diseases."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casewise.operators.joins import look_up
@@ -14,7 +16,7 @@ SWEEP_DEPTHS = (5, 10, 15, 20)
 def decision_tree_nodes(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
     """The tree as a table. Node i sends values up to its threshold to 2i, others to 2i+1."""
     kept = kept_cases(spark, data_dir, recipe)
-    nodes = fit_tree(kept, recipe.max_depth).nodes.values() if kept.train_rows else []
+    nodes = fit_tree(kept, recipe).nodes.values() if kept.train_rows else []
     rows = [
         (
             node.node_id,
@@ -46,7 +48,7 @@ def decision_tree_predictions(
     if not kept.has_both_sides:
         return local_table(spark, [], f"case_id bigint, class_index int, {explanation}")
 
-    tree = fit_tree(kept, recipe.max_depth)
+    tree = fit_tree(kept, recipe)
     leaves = [
         (no, tree.conditions(leaf, kept.features), leaf.predicted_index, leaf.confidence)
         for no, leaf in enumerate(tree.leaves)
@@ -63,7 +65,7 @@ def decision_tree_importances(
     kept = kept_cases(spark, data_dir, recipe)
     rows = []
     if kept.train_rows:
-        importances = fit_tree(kept, recipe.max_depth).importances()
+        importances = fit_tree(kept, recipe).importances()
         rows = [(name, *each) for name, each in zip(kept.features, importances, strict=True)]
     return local_table(spark, rows, "symptom_column string, split_count int, importance double")
 
@@ -76,7 +78,8 @@ def tree_depth_sweep(spark: SparkSession, data_dir: str, recipe: Recipe = STANDA
     kept = kept_cases(spark, data_dir, recipe)
     rows = []
     if kept.has_both_sides:
-        rows = fit_tree(kept, max(SWEEP_DEPTHS)).try_depths(kept.test, SWEEP_DEPTHS)
+        deepest = fit_tree(kept, replace(recipe, max_depth=max(SWEEP_DEPTHS)))
+        rows = deepest.try_depths(kept.test, SWEEP_DEPTHS)
     return local_table(
         spark,
         rows,

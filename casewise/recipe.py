@@ -2,8 +2,13 @@
 
 from dataclasses import dataclass, field
 
+SPLITS = ("key", "random")
 
-def _choice(default: float, meaning: str):
+# MLlib squares the number of bins as a 32-bit integer.
+MOST_BINS = 46_340
+
+
+def _choice(default: float | str, meaning: str):
     return field(default=default, metadata={"help": meaning})
 
 
@@ -13,12 +18,23 @@ class Recipe:
 
     class_limit: int = _choice(10, "how many of the commonest diseases to keep")
     train_percent: int = _choice(80, "the share of cases that train; the others test")
+    split: str = _choice("key", "'key' keeps a case on its side for good; 'random' needs no key")
     seed: int = _choice(1234, "the seed of the split")
     smoothing: float = _choice(1.0, "naive Bayes: added to class counts and feature sums")
     max_depth: int = _choice(5, "decision tree: the most questions asked about a case")
+    max_bins: int = _choice(
+        MOST_BINS,
+        "decision tree: a feature with more distinct values fails the job, and beyond the square of"
+        " this many training rows, thresholds come from a sample, with a warning",
+    )
     strength: float = _choice(0.3, "logistic regression: the strength of the elastic net")
     l1_share: float = _choice(0.8, "logistic regression: the L1 share of the elastic net")
     max_iterations: int = _choice(10, "logistic regression: the iterations of a short fit")
+    max_coefficients: int = _choice(
+        10_000_000,
+        "logistic regression: a model that fits more fails the job; each takes about 320 bytes in"
+        " the submitting process and 50 in every task",
+    )
 
     def __post_init__(self) -> None:
         if self.class_limit < 1 or self.smoothing <= 0:
@@ -27,6 +43,10 @@ class Recipe:
             raise ValueError("max_depth, strength and max_iterations must not be negative")
         if not (0 <= self.train_percent <= 100 and 0 <= self.l1_share <= 1):
             raise ValueError("train_percent must lie between 0 and 100, l1_share between 0 and 1")
+        if not 2 <= self.max_bins <= MOST_BINS:
+            raise ValueError(f"max_bins must lie between 2 and {MOST_BINS}")
+        if self.split not in SPLITS:
+            raise ValueError(f"split must be one of {SPLITS}")
 
 
 STANDARD = Recipe()

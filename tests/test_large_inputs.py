@@ -12,10 +12,12 @@ from casewise.operators.array_sums import sum_over_batches
 from casewise.operators.features.totals import disease_totals
 from casewise.operators.joins import look_up
 from casewise.operators.models import naive_bayes, ranking
+from casewise.operators.preparation.cases import Cases
+from casewise.operators.preparation.trimming import prepare_untrimmed
 from casewise.plans import evaluation, evaluation_sql, preparation, preparation_sql
 from casewise.plans.inputs import clean_cases
 from casewise.sources.records import record_source
-from casewise.storage import materialize
+from casewise.storage import local_table, materialize
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
@@ -97,6 +99,36 @@ def test_a_model_in_blocks_ranks_as_the_whole_model(spark, odd, monkeypatch, blo
     assert_same_rows(in_blocks.collect(), whole.collect())
 
 
+@pytest.mark.parametrize("block_weights", [1, 3, 100])
+@pytest.mark.parametrize(
+    ("scores", "expected"),
+    [
+        ([-1.0000000006, -1.0000000004], [0, 1]),
+        ([-1 - 1.6e-9, -1 - 0.8e-9, -1.0, -1 - 2.4e-9, -7.0, -1 - 0.8e-9], [1, 2, 0]),
+        ([-3.0] + [-2.0] * 12, [1, 2, 3]),
+    ],
+    ids=["across a rounding boundary", "chained", "all equal"],
+)
+def test_near_ties_are_broken_alike_in_any_blocks(spark, scores, expected, block_weights):
+    rows = [(no, f"disease {no}", score, [0.0]) for no, score in enumerate(scores)]
+    model = local_table(
+        spark, rows, "no int, disease string, intercept double, weights array<double>"
+    )
+    columns = "id int, feature_indices array<int>, feature_values array<int>"
+    cases = Cases(local_table(spark, [(1, [0], [1])], columns), "id", ("cough",))
+
+    ranked = ranking.likeliest_classes(cases, model, "no", places=3, block_weights=block_weights)
+
+    chances = np.exp(scores) / np.exp(scores).sum()
+    places = [(place, no, float(chances[no])) for place, no in enumerate(expected, start=1)]
+    assert_same_rows(ranked.select("place_no", "tie_order", "probability").collect(), places)
+
+
+def test_all_diseases_are_numbered_once_and_not_searched_for_each_row(spark, odd, plan_of):
+    plan = plan_of(prepare_untrimmed(record_source(spark, odd)).train)
+    assert "array_position" not in plan and "Join" not in plan
+
+
 def test_arrays_of_many_tasks_are_added_in_a_tree(spark):
     def add_batch(batch, total):
         total += np.bincount(batch["id"].to_numpy() % 3, minlength=3)

@@ -69,9 +69,10 @@ def test_a_short_fit_gets_at_least_as_far_as_that_of_mllib(spark, sample):
     assert own.objective <= logistic_objective(train, *model, 0.3, 0.8) + 1e-5
 
 
-def test_each_step_of_the_path_reaches_its_minimum(spark, odd):
-    rows = regression.logistic_regularization_path(spark, odd).collect()
-    train = dense_records(odd).side(train=True)
+@pytest.mark.parametrize("tables", ["sample", "odd"], indirect=True)
+def test_each_step_of_the_path_reaches_its_minimum(spark, tables):
+    rows = regression.logistic_regularization_path(spark, tables).collect()
+    train = dense_records(tables).side(train=True)
 
     assert [row[:2] for row in rows] == [(1, 0.3), (2, 0.1), (3, 0.03), (4, 0.01)]
     for row in rows:
@@ -92,9 +93,10 @@ def test_history_descends_towards_the_minimum(spark, odd):
         assert row.objective_gap == pytest.approx(row.objective - minimum, abs=1e-4)
 
 
-def test_all_diseases_model_is_close_to_the_minimiser(spark, odd):
-    (row,) = regression.logistic_all_diseases(spark, odd).collect()
-    cases = dense_records(odd, class_limit=None)
+@pytest.mark.parametrize("tables", ["sample", "odd"], indirect=True)
+def test_all_diseases_model_is_close_to_the_minimiser(spark, tables):
+    (row,) = regression.logistic_all_diseases(spark, tables).collect()
+    cases = dense_records(tables, class_limit=None)
     train, test = cases.side(train=True), cases.side(train=False)
     intercepts, weights = logistic_minimiser(train, cases.y.max() + 1, 0.01, 0)
 
@@ -129,10 +131,15 @@ def test_constant_features_leave_the_class_shares(spark, tmp_path, diseases, sha
     assert row.probabilities == pytest.approx([share, 1 - share] + [0] * 8, abs=0.005)
 
 
-def test_too_many_coefficients_are_refused(spark, odd, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_COEFFICIENTS", 100)
-    with pytest.raises(ValueError, match="coefficients"):
-        regression.logistic_all_diseases(spark, odd)
+def test_the_budget_counts_only_trained_diseases_and_varying_features(spark, odd):
+    train = dense_records(odd, class_limit=None).side(train=True)
+    needed = len(set(train.y)) * (np.count_nonzero(train.x.std(axis=0)) + 1)
+
+    fitted = regression.logistic_all_diseases(spark, odd, Recipe(max_coefficients=needed))
+
+    assert fitted.count() == 1 and needed < len(made_up.DISEASES) * len(train.features)
+    with pytest.raises(ValueError, match=f"needs {needed} coefficients"):
+        regression.logistic_all_diseases(spark, odd, Recipe(max_coefficients=needed - 1))
 
 
 @pytest.mark.parametrize(

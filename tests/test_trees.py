@@ -2,7 +2,11 @@ import numpy as np
 import pytest
 
 from casewise.operators.models import training_set
+from casewise.operators.models.tree import fit_tree
+from casewise.operators.preparation.cases import CaseSource
+from casewise.operators.preparation.trimming import prepare
 from casewise.plans import trees
+from casewise.recipe import Recipe
 from tests import made_up
 from tests.brute_force import best_drop, dense_records, gini, impurity_drop
 
@@ -18,6 +22,22 @@ def reaching(nodes, cases):
     return masks
 
 
+def answers_when_grown(x, y, depth):
+    """The classes that the leaves of a greedy tree of that depth predict."""
+    splits = [column <= value for column in x.T for value in np.unique(column)[:-1]]
+    best = max(splits, key=lambda split: impurity_drop(y, split), default=None)
+    if not depth or best is None or impurity_drop(y, best) < 1e-12:
+        return {np.bincount(y).argmax()}
+    return set().union(*(answers_when_grown(x[side], y[side], depth - 1) for side in (best, ~best)))
+
+
+def graded_cases(spark, rows: int, level: str, ill_from: int):
+    """Training cases with one feature, the SQL ``level``, whose size alone tells the disease."""
+    disease = f"if({level} < {ill_from}, 'well', 'ill') AS disease"
+    table = spark.range(rows).selectExpr("id", disease, f"{level} AS level")
+    return prepare(CaseSource.from_wide(table, "id", ["level"]), Recipe(train_percent=100))
+
+
 @pytest.fixture(scope="module")
 def odd_nodes(spark, odd):
     return trees.decision_tree_nodes(spark, odd).collect()
@@ -40,6 +60,35 @@ def test_every_node_describes_its_rows_and_takes_a_best_split(spark, tables):
         if node.symptom_column is not None:
             drop = impurity_drop(y, masks[2 * node.node_id][mask])
             assert drop == pytest.approx(best_drop(train.x[mask], y))
+        else:
+            # A leaf above the last level may only stand for a subtree that gives one answer.
+            levels_left = 6 - node.node_id.bit_length()
+            assert answers_when_grown(train.x[mask], y, levels_left) == {node.predicted_index}
+
+
+def test_no_threshold_is_lost_among_many_distinct_values(spark):
+    nodes = fit_tree(graded_cases(spark, 30_000, "id", ill_from=20_004)).nodes
+
+    assert nodes[1].threshold == 20_003.5
+    assert [node.impurity for node in nodes.values() if node.is_leaf] == [0, 0]
+
+
+def test_a_feature_with_more_values_than_bins_fails_the_job(spark):
+    cases = graded_cases(spark, 100, "id % 9", ill_from=4)
+
+    assert fit_tree(cases, Recipe(max_bins=9)).nodes[1].threshold == 3.5
+    with pytest.raises(ValueError, match="level needs 9 bins"):
+        fit_tree(cases, Recipe(max_bins=8))
+
+
+def test_thresholds_from_a_sample_are_announced_and_find_common_values(spark, monkeypatch, caplog):
+    monkeypatch.setattr(training_set, "MAX_WEIGHT", 1)
+    cases = graded_cases(spark, 50_000, "id % 9", ill_from=1)
+
+    nodes = fit_tree(cases, Recipe(max_bins=16)).nodes
+
+    assert "sample of 10000 rows" in caplog.text
+    assert nodes[1].threshold == 0.5 and nodes[1].rows == 50_000
 
 
 def test_predictions_follow_their_conditions(spark, odd):
