@@ -1,10 +1,13 @@
 """Tallying a model's answers on held-out cases."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from casewise.functions.expressions import named
-from casewise.operators.evaluation.metrics import confusion_counts
+from casewise.functions.expressions import constant_array, name_at, named
+from casewise.operators.evaluation.metrics import confusion_counts, wide_confusion
 from casewise.operators.preparation.trimming import PreparedCases
 from casewise.storage import fetch, local_table
 
@@ -36,6 +39,42 @@ def class_report(prepared: PreparedCases, matrix: np.ndarray, width: int) -> Dat
     )
 
 
+def confusion_tables(prepared: PreparedCases, cells: DataFrame, width: int) -> DataFrame:
+    """Each ``model_name``'s confusion counts as a row per kept class and ``width`` columns."""
+    matrices = wide_confusion(cells, width, "predicted", ["model_name"])
+    test_rows = constant_array((kept.test_rows for kept in prepared.classes), "bigint")
+    return matrices.where(F.col("actual") < len(prepared.classes)).select(
+        "model_name",
+        F.col("actual").alias("class_index"),
+        name_at(prepared.diseases, "actual").alias("disease"),
+        F.get(test_rows, "actual").alias("test_rows"),
+        *(f"predicted_{no}" for no in range(width)),
+    )
+
+
+def confidence_bands(
+    answers: DataFrame, diseases: Sequence[str], decimals: int, bands: int = 10
+) -> DataFrame:
+    """Tally answers by the rounded probability of the predicted class, in bands of equal width.
+
+    Confidence and accuracy cover the cases of the model's ``diseases``; the others are counted.
+    """
+    confidence, is_kept = F.col("confidence"), F.col("disease").isin(*diseases)
+    is_right = F.col("disease") == name_at(diseases, "predicted_index")
+    band = F.least(F.floor(bands * confidence), F.lit(bands - 1)).cast("int")
+    probability = F.get("probabilities", "predicted_index")
+    return (
+        answers.withColumn("confidence", F.round(probability, decimals))
+        .groupBy(band.alias("band_no"))
+        .agg(
+            F.count_if(is_kept).alias("kept_rows"),
+            F.avg(F.when(is_kept, confidence)).alias("mean_confidence"),
+            F.avg(F.when(is_kept, is_right.cast("double"))).alias("accuracy"),
+            F.count_if(~is_kept).alias("other_rows"),
+        )
+    )
+
+
 def disease_outcomes(answers: DataFrame) -> DataFrame:
     """How each of any number of diseases fares, and what it is mostly mistaken for.
 

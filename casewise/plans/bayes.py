@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from casewise.functions.expressions import name_at
 from casewise.operators.evaluation import roc
-from casewise.operators.evaluation.holdout import disease_outcomes
+from casewise.operators.evaluation.holdout import confidence_bands, disease_outcomes
 from casewise.operators.evaluation.metrics import mark_best
-from casewise.operators.features.totals import disease_totals, top_class_sums
+from casewise.operators.features.totals import ClassSums, disease_totals, top_class_sums
 from casewise.operators.models import naive_bayes
 from casewise.operators.models.ranking import likeliest_classes
 from casewise.operators.models.scoring import with_probabilities
-from casewise.operators.preparation.classes import index_classes
+from casewise.operators.preparation.classes import commonest, index_classes
 from casewise.operators.preparation.splitting import IS_TEST, IS_TRAIN
 from casewise.operators.preparation.trimming import PreparedCases
 from casewise.plans.inputs import clean_cases, kept_cases
@@ -94,6 +94,22 @@ def naive_bayes_class_auc(
     )
 
 
+def naive_bayes_calibration(
+    spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD
+) -> DataFrame:
+    """Whether the probabilities can be trusted: accuracy in ten bands of confidence.
+
+    ``other_rows`` are test cases of the diseases that trimming left out. The model gets them all
+    wrong, and their bands show how sure of itself it is.
+    """
+    cases = clean_cases(spark, data_dir).split(recipe).materialized()
+    kept = commonest(disease_totals(cases.rows, trains=IS_TRAIN), recipe.class_limit)
+    totals = ClassSums.from_totals(enumerate(kept), len(kept), len(cases.features))
+    test = cases.rows.where(IS_TEST) if totals.rows.any() else cases.rows.limit(0)
+    answers = with_probabilities(test, naive_bayes.from_sums(totals, recipe.smoothing))
+    return confidence_bands(answers, [each.disease for each in kept], SCORE_DECIMALS)
+
+
 def naive_bayes_cross_validation(
     spark: SparkSession, data_dir: str, folds: int = FOLDS, recipe: Recipe = STANDARD
 ) -> DataFrame:

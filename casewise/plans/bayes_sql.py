@@ -7,6 +7,7 @@ from casewise.plans.inputs_sql import (
     apply_naive_bayes,
     fit_naive_bayes,
     query,
+    split_bucket,
 )
 
 NAIVE_BAYES_PARAMETERS = query(
@@ -32,6 +33,23 @@ FROM test JOIN answers USING (id) LEFT JOIN posteriors USING (id, c)
 JOIN classes ON classes.c = predicted""",
 )
 
+NAIVE_BAYES_CALIBRATION = query(
+    RECORDS,
+    TOP_TEN,
+    f"""
+tested AS (
+    SELECT id, c AS actual FROM clean LEFT JOIN classes USING (disease)
+    WHERE {split_bucket("id")} >= 80
+)""",
+    fit_naive_bayes(),
+    apply_naive_bayes("tested"),
+    """
+SELECT least(9, floor(10 * round(probability, 9)))::INT AS band_no, count(actual) AS kept_rows,
+    avg(round(probability, 9)) FILTER (actual IS NOT NULL) AS mean_confidence,
+    avg((actual = predicted)::DOUBLE) AS accuracy, count(*) - count(actual) AS other_rows
+FROM tested JOIN answers USING (id) GROUP BY band_no""",
+)
+
 NAIVE_BAYES_CLASS_AUC = query(
     RECORDS,
     TOP_TEN,

@@ -1,18 +1,18 @@
 """Whole jobs: from a raw CSV export to a tested classifier of the commonest diseases.
 
 All share one front half. The stray column is dropped, unusable lines are set aside, the rest is
-trimmed, indexed and split by ``line_id``. Models see training rows only, and never the label.
+trimmed, indexed and split. Models see training rows only, and never the label.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.operators.evaluation.holdout import class_report, tally_answers
+from casewise.operators.evaluation.holdout import class_report, confusion_tables, tally_answers
 from casewise.operators.evaluation.metrics import METRICS, mark_best, summary_metrics
 from casewise.operators.models import naive_bayes
 from casewise.operators.models.logistic import LogisticTrainer, Penalty
@@ -57,6 +57,39 @@ def model_comparison_job(
     return compare_on_export(export, output_folder(spark, output_dir), recipe)
 
 
+def model_confusion_matrices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
+) -> DataFrame:
+    """Where naive Bayes and the tree go wrong on ``case_lines``, with a column per predicted class.
+
+    Writes each model's matrix under the model's name. There are no rows if nothing trains.
+    """
+    prepared = prepare(read_export_table(spark, data_dir, header_names=False).source(), recipe)
+    names = ["naive_bayes", "decision_tree"]
+    trials = _try_each(names if prepared.train_rows else [], prepared, recipe)
+    matrices = confusion_tables(prepared, _confusion_cells(prepared, trials), recipe.class_limit)
+    output_folder(spark, output_dir).write_all(
+        **{name: matrices.where(F.col("model_name") == name) for name in names}
+    )
+    return matrices
+
+
+def random_split_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
+) -> DataFrame:
+    """Train all three classifiers on a random split of ``case_lines`` and answer its test lines."""
+    export = read_export_table(spark, data_dir, header_names=False)
+    return answer_export(export, output_folder(spark, output_dir), replace(recipe, split="random"))
+
+
+def random_split_csv_files(
+    spark: SparkSession, path: str, output_dir: str | None = None, recipe: Recipe = STANDARD
+) -> DataFrame:
+    """Train all three classifiers on a random split of CSV files and answer its test lines."""
+    export = read_export_files(spark, path)
+    return answer_export(export, output_folder(spark, output_dir), replace(recipe, split="random"))
+
+
 def classify_csv_files(
     spark: SparkSession,
     path: str,
@@ -79,25 +112,30 @@ def compare_csv_files(
 
 @dataclass(frozen=True)
 class Trial:
-    """What training and testing one classifier gave."""
+    """A trained classifier, which adds ``predicted_index`` to rows, and how it did in the test."""
 
+    predict: Callable[[DataFrame], DataFrame]
     confusion: np.ndarray
     objective: float | None = None
 
+    @classmethod
+    def of(cls, predict: Callable[[DataFrame], DataFrame], prepared: PreparedCases) -> "Trial":
+        return cls(predict, tally_answers(prepared, predict(prepared.test)))
+
 
 def _try_naive_bayes(prepared: PreparedCases, recipe: Recipe) -> Trial:
     model = naive_bayes.fit(prepared, recipe.smoothing)
-    return Trial(tally_answers(prepared, with_prediction(prepared.test, model)))
+    return Trial.of(partial(with_prediction, model=model), prepared)
 
 
 def _try_decision_tree(prepared: PreparedCases, recipe: Recipe) -> Trial:
-    tree = fit_tree(prepared, recipe.max_depth)
-    return Trial(tally_answers(prepared, tree.predict(prepared.test)))
+    return Trial.of(fit_tree(prepared, recipe).predict, prepared)
 
 
 def _try_logistic_regression(prepared: PreparedCases, recipe: Recipe) -> Trial:
-    fit = LogisticTrainer(prepared).fit(Penalty.of(recipe), recipe.max_iterations)
-    return Trial(tally_answers(prepared, with_prediction(prepared.test, fit.model)), fit.objective)
+    fit = LogisticTrainer(prepared, recipe).fit(Penalty.of(recipe), recipe.max_iterations)
+    trial = Trial.of(partial(with_prediction, model=fit.model), prepared)
+    return replace(trial, objective=fit.objective)
 
 
 CLASSIFIERS: dict[str, Callable[[PreparedCases, Recipe], Trial]] = {
@@ -106,6 +144,12 @@ CLASSIFIERS: dict[str, Callable[[PreparedCases, Recipe], Trial]] = {
     "logistic_regression": _try_logistic_regression,
 }
 
+ANSWER_COLUMNS = {
+    "naive_bayes": "bayes_index",
+    "decision_tree": "tree_index",
+    "logistic_regression": "logistic_index",
+}
+
 
 def classify_export(
     export: Export, model_name: str, output: Folder, recipe: Recipe = STANDARD
@@ -113,44 +157,73 @@ def classify_export(
     """One row per kept disease: its row of the confusion matrix, and the overall metrics.
 
     The logistic model also reports the ``objective`` that it reached. There are no rows if nothing
-    trains. Writes ``metrics`` and ``confusion_matrix``.
+    trains. Writes ``metrics``, and ``confusion_matrix`` with a column for each predicted class.
     """
     train_and_test = CLASSIFIERS[model_name]
     prepared = prepare(export.source(), recipe)
+    trials, objective = {}, None
     if prepared.train_rows:
-        trial = train_and_test(prepared, recipe)
+        trials[model_name] = trial = train_and_test(prepared, recipe)
         report = class_report(prepared, trial.confusion, recipe.class_limit)
+        objective = trial.objective
     else:
-        trial = Trial(tally_answers(prepared, None))
-        report = class_report(prepared, trial.confusion, recipe.class_limit).limit(0)
+        report = class_report(prepared, tally_answers(prepared, None), recipe.class_limit).limit(0)
 
-    metrics = _metrics(prepared, {model_name: trial})
-    written = output.write_all(confusion_matrix=report, metrics=metrics)["metrics"].first()
+    cells = _confusion_cells(prepared, trials)
+    written = output.write_all(
+        confusion_matrix=confusion_tables(prepared, cells, recipe.class_limit),
+        metrics=_metrics(prepared, cells),
+    )["metrics"].first()
     overall = {name: written[name] if written else None for name in METRICS}
     if model_name == "logistic_regression":
-        overall["objective"] = trial.objective
+        overall["objective"] = objective
     return report.withColumns({name: F.lit(each).cast("double") for name, each in overall.items()})
 
 
 def compare_on_export(export: Export, output: Folder, recipe: Recipe = STANDARD) -> DataFrame:
     """One row of test metrics per classifier, the best by weighted F1. Writes ``comparison``."""
     prepared = prepare(export.source(), recipe)
-    names = list(CLASSIFIERS) if prepared.has_both_sides else []
-    runs = [partial(CLASSIFIERS[name], prepared, recipe) for name in names]
-    trials = dict(zip(names, side_by_side(output.spark, *runs), strict=True))
-    metrics = materialize(_metrics(prepared, trials))
+    trials = _try_each(list(CLASSIFIERS) if prepared.has_both_sides else [], prepared, recipe)
+    metrics = materialize(_metrics(prepared, _confusion_cells(prepared, trials)))
     return (output / "comparison").write(mark_best(metrics, "model_name"))
 
 
-def _metrics(prepared: PreparedCases, trials: Mapping[str, Trial]) -> DataFrame:
+def answer_export(export: Export, output: Folder, recipe: Recipe = STANDARD) -> DataFrame:
+    """Every kept line with its side and, if it is tested, each classifier's answer.
+
+    The split is stored before any model is fitted, so all of them see the same two sides even if it
+    is random. Writes ``metrics``.
+    """
+    prepared = prepare(export.source(), recipe)
+    trials = _try_each(list(CLASSIFIERS) if prepared.has_both_sides else [], prepared, recipe)
+    (output / "metrics").write(_metrics(prepared, _confusion_cells(prepared, trials)))
+
+    unanswered = dict.fromkeys(ANSWER_COLUMNS.values(), F.lit(None).cast("int"))
+    tested = prepared.test.withColumns(unanswered)
+    for name, trial in trials.items():
+        answered = trial.predict(tested).withColumn(ANSWER_COLUMNS[name], F.col("predicted_index"))
+        tested = answered.select(tested.columns)
+    lines = prepared.train.withColumns(unanswered).unionByName(tested)
+    return lines.select(prepared.key, "disease", "class_index", "split_name", *unanswered)
+
+
+def _try_each(names: Sequence[str], prepared: PreparedCases, recipe: Recipe) -> dict[str, Trial]:
+    runs = [partial(CLASSIFIERS[name], prepared, recipe) for name in names]
+    return dict(zip(names, side_by_side(prepared.rows.sparkSession, *runs), strict=True))
+
+
+def _confusion_cells(prepared: PreparedCases, trials: Mapping[str, Trial]) -> DataFrame:
     cells = [
         (name, actual, predicted, cases)
         for name, trial in trials.items()
         for (actual, predicted), cases in np.ndenumerate(trial.confusion)
-        if cases
+        if cases or actual == predicted
     ]
     columns = "model_name string, actual int, predicted int, cases bigint"
-    counts = local_table(prepared.rows.sparkSession, cells, columns)
-    return summary_metrics(counts, ["model_name"]).selectExpr(
+    return local_table(prepared.rows.sparkSession, cells, columns)
+
+
+def _metrics(prepared: PreparedCases, cells: DataFrame) -> DataFrame:
+    return summary_metrics(cells.where("cases > 0"), ["model_name"]).selectExpr(
         "model_name", f"{prepared.train_rows}L AS train_rows", "cases AS test_rows", *METRICS
     )

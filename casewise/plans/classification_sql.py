@@ -22,3 +22,8 @@ NAIVE_BAYES_REPORT = query(
 SELECT report.*, accuracy, weighted_precision, weighted_recall, weighted_f1, roc_auc
 FROM report LEFT JOIN overall ON true WHERE EXISTS (FROM train)""",
 )
+
+NAIVE_BAYES_CONFUSION = f"""
+SELECT 'naive_bayes' AS model_name, class_index, disease, test_rows,
+    {", ".join(f"predicted[{no + 1}] AS predicted_{no}" for no in range(10))}
+FROM ({NAIVE_BAYES_REPORT})"""

@@ -5,10 +5,10 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 
 from casewise.operators.evaluation.metrics import METRICS, confusion_counts, summary_metrics
-from casewise.plans import classification
+from casewise.plans import classification, classification_sql
 from casewise.recipe import Recipe
 from tests.brute_force import best_drop, dense_lines, impurity_drop, logistic_minimum
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 JOBS = {
     "decision_tree": classification.decision_tree_job,
@@ -31,6 +31,10 @@ def metrics_of(row):
     return [row[name] for name in METRICS]
 
 
+def wide_rows(reports, name):
+    return [(name, *row[:2], row.test_rows, *row.predicted) for row in reports[name]]
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_every_kept_line_trains_or_is_tested(reports, odd, name):
     lines = dense_lines(odd)
@@ -64,7 +68,7 @@ def test_metrics_and_confusion_matrix_are_written(spark, reports, outputs, name)
     matrix = spark.read.parquet(str(outputs / name / "confusion_matrix")).collect()
 
     assert metrics.model_name == name and metrics_of(metrics) == metrics_of(reports[name][0])
-    assert_same_rows(matrix, [row[:5] for row in reports[name]])
+    assert_same_rows(matrix, wide_rows(reports, name))
 
 
 def test_ten_logistic_iterations_come_close_to_the_minimum(reports, odd):
@@ -100,6 +104,55 @@ def test_comparison_repeats_the_single_jobs_and_names_the_best(spark, odd, repor
     assert_same_rows(spark.read.parquet(str(tmp_path / "comparison")).collect(), rows)
 
 
+def test_wide_matrices_repeat_the_single_jobs_and_are_written(spark, odd, reports, tmp_path):
+    matrices = classification.model_confusion_matrices(spark, odd, tmp_path)
+
+    bayes_rows = matrices.where("model_name = 'naive_bayes'")
+    assert_matches_sql(bayes_rows, classification_sql.NAIVE_BAYES_CONFUSION, odd)
+    assert_same_rows(matrices.exceptAll(bayes_rows).collect(), wide_rows(reports, "decision_tree"))
+    for name in ("naive_bayes", "decision_tree"):
+        written = spark.read.parquet(str(tmp_path / name))
+        assert_same_rows(written.collect(), wide_rows(reports, name))
+
+
+def test_wide_matrices_keep_their_shape_without_test_rows(spark, untested, untrained):
+    rows = classification.model_confusion_matrices(spark, untested).collect()
+
+    assert [row[3:] for row in rows] == [(0,) * 11] * 20
+    assert classification.model_confusion_matrices(spark, untrained).collect() == []
+
+
+def test_a_random_split_is_repeatable_and_shared_by_all_models(spark, odd, tmp_path):
+    result = classification.random_split_job(spark, odd, tmp_path).collect()
+
+    lines, by_key = dense_lines(odd), {row.line_id: row for row in result}
+    rows = [by_key[key] for key in lines.keys]
+    trains = np.array([row.split_name == "train" for row in rows])
+    assert len(result) == len(rows) and [row.class_index for row in rows] == list(lines.y)
+    assert abs(trains.sum() - 0.8 * len(rows)) <= 2 * len(rows) ** 0.5 + 1
+    assert set(lines.keys[trains]) != set(lines.side(train=True).keys)
+    assert all(row[4:].count(None) == 3 * train for row, train in zip(rows, trains))
+
+    members = np.eye(10)[lines.y[trains]]
+    sums = lines.x[trains].T @ members + 1
+    scores = lines.x[~trains] @ np.log(sums / sums.sum(axis=0)) + np.log(members.sum(axis=0) + 1)
+    tested = [row for row in rows if row.split_name == "test"]
+    assert [row.bayes_index for row in tested] == list(scores.round(9).argmax(axis=1))
+    written = spark.read.parquet(str(tmp_path / "metrics")).select("model_name", "accuracy")
+    assert dict(written.collect()) == {
+        name: pytest.approx(np.mean([row[column] == row.class_index for row in tested]))
+        for name, column in classification.ANSWER_COLUMNS.items()
+    }
+    assert_same_rows(classification.random_split_job(spark, odd).collect(), result)
+
+
+def test_a_random_split_that_trains_nothing_answers_nothing(spark, odd, empty):
+    rows = classification.random_split_job(spark, odd, recipe=Recipe(train_percent=0)).collect()
+
+    assert {row[3:] for row in rows} == {("test", None, None, None)}
+    assert classification.random_split_job(spark, empty).collect() == []
+
+
 def test_a_recipe_changes_classes_and_split(spark, odd):
     recipe = Recipe(class_limit=3, train_percent=50, seed=1)
 

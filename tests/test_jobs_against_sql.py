@@ -41,6 +41,7 @@ STATEMENTS = {
     bayes.naive_bayes_parameters: bayes_sql.NAIVE_BAYES_PARAMETERS,
     bayes.naive_bayes_predictions: bayes_sql.NAIVE_BAYES_PREDICTIONS,
     bayes.naive_bayes_class_auc: bayes_sql.NAIVE_BAYES_CLASS_AUC,
+    bayes.naive_bayes_calibration: bayes_sql.NAIVE_BAYES_CALIBRATION,
     bayes.naive_bayes_cross_validation: bayes_sql.NAIVE_BAYES_CROSS_VALIDATION,
     bayes.naive_bayes_all_diseases: bayes_sql.NAIVE_BAYES_ALL_DISEASES,
     feature_selection.chi_square_selection: feature_selection_sql.CHI_SQUARE_SELECTION,
@@ -73,6 +74,7 @@ JOBS_THAT_SPLIT = [
     bayes.naive_bayes_parameters,
     bayes.naive_bayes_predictions,
     bayes.naive_bayes_class_auc,
+    bayes.naive_bayes_calibration,
     bayes.naive_bayes_all_diseases,
     feature_selection.selected_features_naive_bayes,
     visits.train_from_reports,
