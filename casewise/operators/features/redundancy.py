@@ -18,56 +18,57 @@ class ColumnVerdict(NamedTuple):
 
 
 class _Summary(NamedTuple):
-    """A column's exact sums and the two halves of its fingerprint. The defaults fit all zeros."""
+    """The cells of a column that are not 0. The defaults fit a column without any."""
 
-    total: int = 0
-    squares: int = 0
+    cells: int = 0
     low_bits: int = 0
     high_bits: int = 0
+    is_one_value: bool = True
+    mean: float = 0.0
+    variance: float = 0.0
 
 
 def find_redundant(cases: Cases) -> list[ColumnVerdict]:
-    """Call each integer column 'constant', a 'copy' of an earlier one, or one to 'keep'.
+    """Call each column 'constant', a 'copy' of an earlier one, or one to 'keep'.
 
     Columns are not compared in pairs. Each gets a 128-bit fingerprint of all its cells, keyed by
-    the unique case key, and its exact sums; a single differing case changes the fingerprint.
+    the unique case key; a single differing case changes the fingerprint.
     """
     summaries = _summarise(cases)
     if not summaries:
         return []
 
-    count = summaries[CASE_MARKER].total
-    first_with: dict[_Summary, str] = {}
+    count = summaries[CASE_MARKER].cells
+    first_with: dict[tuple[int, int, int], str] = {}
     verdicts = []
     for feature_no, name in enumerate(cases.features):
-        summary = summaries.get(feature_no, _Summary())
-        spread = count * summary.squares - summary.total**2
-        original = first_with.setdefault(summary, name)
-        if spread == 0:
+        cells, low_bits, high_bits, is_one_value, mean, spread = summaries.get(
+            feature_no, _Summary()
+        )
+        if is_one_value and cells in (0, count):
             verdicts.append(ColumnVerdict(name, 0.0, "constant"))
-        elif original == name:
-            verdicts.append(ColumnVerdict(name, spread / (count * (count - 1)), "keep"))
+            continue
+        variance = cells * (spread + mean * mean * (count - cells) / count) / (count - 1)
+        original = first_with.setdefault((cells, low_bits, high_bits), name)
+        if original == name:
+            verdicts.append(ColumnVerdict(name, variance, "keep"))
         else:
-            verdicts.append(ColumnVerdict(name, spread / (count * (count - 1)), "copy", original))
+            verdicts.append(ColumnVerdict(name, variance, "copy", original))
     return verdicts
 
 
 def _summarise(cases: Cases) -> dict[int, _Summary]:
-    """Cells are counted by value first, so that the slow decimal sums see few rows."""
     key, value = F.col(quoted(cases.key)), F.col("feature_value")
-    by_value = (
+    by_feature = (
         cases.rows.select(key, marked_feature_cells())
-        .groupBy("feature_no", value)
+        .groupBy("feature_no")
         .agg(
-            F.count("*").cast("decimal(20)").alias("cases"),
-            F.bit_xor(F.xxhash64(key, value)).alias("low_bits"),
-            F.bit_xor(F.xxhash64(value, key)).alias("high_bits"),
+            F.count("*"),
+            F.bit_xor(F.xxhash64(key, value)),
+            F.bit_xor(F.xxhash64(value, key)),
+            F.min(value) == F.max(value),
+            F.avg(value),
+            F.var_pop(value),
         )
     )
-    by_feature = by_value.groupBy("feature_no").agg(
-        F.sum(F.col("cases") * value),
-        F.sum(F.col("cases") * value * value),
-        F.bit_xor("low_bits"),
-        F.bit_xor("high_bits"),
-    )
-    return {no: _Summary(*map(int, numbers)) for no, *numbers in fetch(by_feature)}
+    return {no: _Summary(*figures) for no, *figures in fetch(by_feature)}

@@ -22,6 +22,9 @@ from casewise.storage import fetch, materialize
 CHI_SQUARE_DECIMALS = 6
 IMPURITY_TOLERANCE = 1e-9
 
+# The yes-or-no question on a symptom, as a tree would ask it of whole numbers.
+PRESENT_ABOVE = 0.5
+
 # Step k of the greedy search collects up to 2^(k-1) counts per feature and class.
 MAX_GREEDY_STEPS = 12
 
@@ -83,7 +86,7 @@ class SplitGain(NamedTuple):
 
 def gini_gains(source: CaseSource, class_limit: int) -> list[SplitGain]:
     """The effect of splitting the clean cases of the commonest diseases by each feature."""
-    presence = source.then(lambda cases: cases.clean().presence())
+    presence = source.then(lambda cases: cases.clean().above(PRESENT_ABOVE))
     diseases, totals = top_class_sums(presence, class_limit)
     if not diseases:
         return []
