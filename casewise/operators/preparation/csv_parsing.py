@@ -8,8 +8,8 @@ and an empty field from an unreadable one.
 
 from __future__ import annotations
 
-import csv
 import math
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -54,7 +54,9 @@ class CsvLayout:
 
 
 def header_fields(header: str) -> list[str]:
-    return next(csv.reader([header]))
+    """The unquoted fields of any text, by the same rules as those of a data line."""
+    fields = re.findall(r',(?:"((?:[^"]|"")*)"?)?([^,]*)', f",{header}")
+    return [inside.replace('""', '"') + after for inside, after in fields]
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -107,12 +109,17 @@ def _add_start(starts: Column, piece: Column) -> Column:
 
 
 def judge_lines(lines: DataFrame, layout: CsvLayout, need_disease: bool = True) -> DataFrame:
-    """Give each data line a ``verdict``, and each 'ok' line its disease and sparse features.
+    """:func:`judge_texts` for the data lines among numbered lines."""
+    return judge_texts(data_lines(lines).select(*LINE_COLUMNS, "csv_text"), layout, need_disease)
+
+
+def judge_texts(lines: DataFrame, layout: CsvLayout, need_disease: bool = True) -> DataFrame:
+    """Give each ``csv_text`` a ``verdict``, and each 'ok' one its disease and sparse features.
 
     The verdict is the first that applies of 'malformed' (no text or the wrong number of fields),
     'no_disease', 'missing_value' (an empty feature), 'bad_value' (a feature that is not a finite,
     non-negative decimal number) and 'ok'. Ignored fields may hold anything. Only lines that are
-    not 'ok' keep their ``csv_text``.
+    not 'ok' keep their ``csv_text``. Other columns come along.
     """
 
     def number_in(field_no: Column, text: Column) -> Column:
@@ -128,7 +135,7 @@ def judge_lines(lines: DataFrame, layout: CsvLayout, need_disease: bool = True)
         skipped = sum(((field_no > no).cast("int") for no in layout.ignored_fields), start=1)
         return F.when(number == 0, -1).otherwise(field_no - skipped)
 
-    fields = with_fields(data_lines(lines), len(layout.symptoms) + 1, ALL_ZEROS)
+    fields = with_fields(lines, len(layout.symptoms) + 1, ALL_ZEROS)
     out_of_range = (F.array_min("numbers") < 0) | (F.array_max("numbers") == math.inf)
     verdict = (
         F.when(~F.col("fits"), "malformed")
@@ -143,7 +150,7 @@ def judge_lines(lines: DataFrame, layout: CsvLayout, need_disease: bool = True)
         fields.withColumn("numbers", F.zip_with("field_nos", "texts", number_in))
         .withColumn("verdict", verdict)
         .select(
-            *LINE_COLUMNS,
+            *lines.drop("csv_text", "disease").columns,
             "verdict",
             F.when(~is_ok, F.col("csv_text")).alias("csv_text"),
             F.when(is_ok, F.get("texts", 0)).alias("disease"),

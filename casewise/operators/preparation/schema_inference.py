@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casewise.functions.expressions import named
 from casewise.functions.text import plain_name
-from casewise.operators.preparation.csv_parsing import DECIMAL, PLAIN_ZEROS, data_lines, with_fields
+from casewise.operators.preparation.csv_parsing import DECIMAL, PLAIN_ZEROS, with_fields
 from casewise.storage import fetch, local_table
 
 # From narrowest to widest. A column takes the widest type among its values.
@@ -27,17 +27,14 @@ _TYPE_NO = f"""CASE
 END"""
 
 
-def infer_columns(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+def infer_columns(data_lines: DataFrame, header: Sequence[str]) -> DataFrame:
     """One row per header field, judged on the data lines that have as many fields as the header.
 
     Field 0 is the label and never a feature, whatever its type.
     """
     # Writing 0 for lone digits changes no type and makes most lines equal; those are parsed once.
-    shapes = (
-        data_lines(lines)
-        .groupBy(F.regexp_replace("csv_text", _LONE_DIGIT, "0").alias("csv_text"))
-        .agg(*named(lines="count(*)"))
-    )
+    shape = F.regexp_replace("csv_text", _LONE_DIGIT, "0").alias("csv_text")
+    shapes = data_lines.groupBy(shape).agg(*named(lines="count(*)"))
     summaries = (
         with_fields(shapes, len(header), PLAIN_ZEROS)
         .selectExpr("lines", "inline(if(fits, arrays_zip(field_nos, texts), NULL)) AS (no, text)")
@@ -63,7 +60,7 @@ def infer_columns(lines: DataFrame, header: Sequence[str]) -> DataFrame:
             kind = "int" if has_plain_zeros else "string"
         columns.append((no, name, plain_name(name), empty, kind, no > 0 and kind != "string"))
     return local_table(
-        lines.sparkSession,
+        data_lines.sparkSession,
         columns,
         "field_no int, header_name string, column_name string, empty_cells bigint, "
         "inferred_type string, is_numeric_feature boolean",

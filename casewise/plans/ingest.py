@@ -10,8 +10,8 @@ from casewise.functions.sparse import ml_vector
 from casewise.operators.preparation.csv_parsing import (
     LINE_COLUMNS,
     accepted_cases,
+    data_lines,
     header_fields,
-    judge_lines,
     rejected_lines,
 )
 from casewise.operators.preparation.schema_inference import infer_columns
@@ -25,12 +25,15 @@ from casewise.storage import Folder, local_table, materialize, output_folder
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name and type each column of ``case_lines`` from all lines, and mark the numeric features."""
-    return _infer_from_lines(read_table(spark, data_dir, "case_lines"))
+    lines = read_table(spark, data_dir, "case_lines")
+    header = first_header(lines)
+    return infer_columns(data_lines(lines), header_fields(header) if header else [])
 
 
 def infer_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Name and type each column of CSV files from all lines, and mark the numeric features."""
-    return _infer_from_lines(read_export_files(spark, path).lines)
+    export = read_export_files(spark, path)
+    return infer_columns(export.texts(), header_fields(export.header))
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,7 +63,7 @@ def prepare_csv_files(
 
 def ingest_export(export: Export, output: Folder) -> DataFrame:
     """The verdict on every data line. Writes the wide table ``accepted`` and ``rejected``."""
-    judged = materialize(judge_lines(export.lines, export.layout))
+    judged = materialize(export.judged())
     output.write_all(
         accepted=accepted_cases(judged, export.layout).to_wide("line_id", "disease"),
         rejected=rejected_lines(judged),
@@ -90,8 +93,3 @@ def prepare_export(export: Export, output: Folder, recipe: Recipe = STANDARD) ->
         feature_order=feature_order(output.spark, prepared.features),
     )
     return prepared.rows.select(*labels, "split_name", "feature_indices", "feature_values")
-
-
-def _infer_from_lines(lines: DataFrame) -> DataFrame:
-    header = first_header(lines)
-    return infer_columns(lines, header_fields(header) if header else [])

@@ -2,45 +2,134 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casewise.operators.joins import look_up
-from casewise.operators.preparation.cases import CaseSource
+from casewise.functions.expressions import named
+from casewise.operators.preparation.cases import Cases, CaseSource
 from casewise.operators.preparation.cleaning import with_plain_names
-from casewise.operators.preparation.csv_parsing import CsvLayout, line_source
+from casewise.operators.preparation.csv_parsing import (
+    CsvLayout,
+    accepted_cases,
+    data_lines,
+    first_field,
+    judge_lines,
+    judge_texts,
+    line_source,
+)
+from casewise.operators.running_totals import running_totals
 from casewise.sources.tables import STRAY_COLUMN, read_table
-from casewise.storage import fetch, local_table, materialize
+from casewise.storage import materialize
 
 # A line of ``case_lines`` holds the disease and 377 symptoms; the 257th is the stray copy.
 EXPORT_SYMPTOMS = 377
 STRAY_FIELD = 257
 
-# The offsets of about a million blocks. Broadcasting them is far cheaper than shuffling their text.
-OFFSETS_BROADCAST_BYTES = 256 << 20
-
-_OFFSETS = (
-    "block struct<file_path: string, file_block_start: bigint>, "
-    "id_offset bigint, line_offset bigint"
-)
-
 
 @dataclass(frozen=True)
-class Export:
+class TableExport:
     """Lines (``line_id``, ``file_name``, ``line_no``, ``csv_text``) and their layout."""
 
     lines: DataFrame
     layout: CsvLayout
 
+    def judged(self) -> DataFrame:
+        """The data lines with their verdicts."""
+        return judge_lines(self.lines, self.layout)
+
     def source(self) -> CaseSource:
         """The usable lines, as cases keyed by ``line_id``."""
         return line_source(self.lines, self.layout)
 
 
+@dataclass(frozen=True)
+class FileExport:
+    """The same for files, whose lines have no numbers yet.
+
+    ``line_id`` counts lines through the files in the order of their paths. It does not depend on
+    how Spark cuts the files into blocks, and neither does a split keyed on it. Lines are parsed
+    first and numbered afterwards, so the text of usable ones is neither stored nor shuffled.
+    """
+
+    scan: DataFrame
+    header: str
+    header_file: str
+
+    @property
+    def layout(self) -> CsvLayout:
+        return CsvLayout.from_header(self.header, [STRAY_COLUMN])
+
+    @property
+    def lines(self) -> DataFrame:
+        """All lines with their numbers and their text, which this has to store."""
+        return self._numbered(self.scan)
+
+    def texts(self) -> DataFrame:
+        """The ``csv_text`` of all lines but those that repeat the header, unnumbered."""
+        self._blocks(self.scan)
+        return self.scan.where("NOT is_header").select("csv_text")
+
+    def judged(self) -> DataFrame:
+        return self._judged(self.scan)
+
+    def source(self) -> CaseSource:
+        def to_cases(scan: DataFrame) -> Cases:
+            return accepted_cases(self._judged(scan), self.layout)
+
+        labelled = self.scan.withColumn("disease", first_field(F.col("csv_text")))
+        return _UnnumberedSource(labelled, self.layout.features, to_cases)
+
+    def _judged(self, scan: DataFrame) -> DataFrame:
+        return data_lines(self._numbered(judge_texts(scan, self.layout)))
+
+    def _blocks(self, every_line: DataFrame) -> DataFrame:
+        """Each block's ``lines`` and their running total. Fails unless all headers agree."""
+        blocks = every_line.groupBy("block").agg(
+            *named(
+                lines="count(*)",
+                first_position="min(position)",
+                has_header="min_by(is_header, position)",
+            )
+        )
+        in_order = ["block.file_path", "block.file_block_start"]
+        blocks = running_totals(blocks, in_order, {"lines": "lines"})
+        if odd := blocks.where("block.file_block_start = 0 AND NOT has_header").first():
+            files = sorted([self.header_file, odd.block.file_path])
+            raise ValueError(f"the header differs in {' and '.join(files)}")
+        return blocks
+
+    def _numbered(self, every_line: DataFrame) -> DataFrame:
+        """Replace each line's block and position by ``line_id`` and ``line_no``."""
+        # Another scan might cut other blocks, so positions are stored before they are counted.
+        stored = materialize(every_line)
+        offsets = self._blocks(stored).selectExpr(
+            "block",
+            "running_lines - lines + 1 - first_position AS id_offset",
+            "min(running_lines - lines) OVER (PARTITION BY block.file_path) AS before_file",
+        )
+        return stored.join(materialize(offsets), "block").selectExpr(
+            "position + id_offset AS line_id",
+            "file_name",
+            "position + id_offset - before_file AS line_no",
+            *stored.drop("file_name", "block", "position", "is_header").columns,
+        )
+
+
+Export = TableExport | FileExport
+
+
+class _UnnumberedSource(CaseSource):
+    """Lines of unwanted diseases lose their text but keep their row, which the numbering counts."""
+
+    def of_diseases(self, diseases: Sequence[str]) -> CaseSource:
+        text = F.when(F.col("disease").isin(*diseases), F.col("csv_text"))
+        return replace(self, raw=self.raw.withColumn("csv_text", text))
+
+
 def first_header(lines: DataFrame) -> str | None:
     """The non-empty first line of a file that has the lowest ``line_id``."""
     header = lines.where("line_no = 1 AND csv_text <> ''").orderBy("line_id").first()
@@ -55,72 +144,39 @@ def export_layout(header: str | None = None) -> CsvLayout:
     return CsvLayout(names, (STRAY_FIELD,))
 
 
-def read_export_table(spark: SparkSession, data_dir: str, header_names: bool = True) -> Export:
+def read_export_table(spark: SparkSession, data_dir: str, header_names: bool = True) -> TableExport:
     """The ``case_lines`` table. Jobs that publish no feature names can skip finding the header."""
     lines = read_table(spark, data_dir, "case_lines")
-    return Export(lines, export_layout(first_header(lines) if header_names else None))
+    return TableExport(lines, export_layout(first_header(lines) if header_names else None))
 
 
-def read_export_files(spark: SparkSession, path: str) -> Export:
+def read_export_files(spark: SparkSession, path: str) -> FileExport:
     """CSV files with one record per line, under a path or pattern.
 
     The header gives the layout: the label first, then any symptoms. A file whose header differs
-    from the others fails the job rather than being read into the wrong columns.
-
-    ``line_id`` counts lines through the files in the order of their paths. It does not depend on
-    how Spark cuts the files into blocks, and neither does a split keyed on it. Only the number of
-    lines in each block is shuffled, so one huge file is still read in parallel.
+    from the others fails the job rather than being read into the wrong columns. One huge file is
+    read in parallel like many small ones.
     """
-    # Positions follow the blocks, which change with the number of executors; so they are stored.
-    text = materialize(
-        spark.read.text(str(path)).select(
-            F.col("value").alias("csv_text"),
-            "_metadata.file_name",
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-        )
-    )
-    # One row for each block: a list that Spark has already held in order to plan the scan.
-    summaries = text.groupBy("block").agg(
-        F.count("*").alias("lines"),
-        F.min("position").alias("first_position"),
-        F.min_by(F.xxhash64("csv_text"), "position").alias("first_line_hash"),
+    text = spark.read.text(str(path)).select(
+        F.col("value").alias("csv_text"),
+        "_metadata.file_name",
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
     )
-    blocks = sorted(fetch(summaries))
-    if not blocks:
+    first = text.where("block.file_block_start = 0").first()
+    if not first:
         raise ValueError(f"no CSV header under {path}")
-
-    header = text.where(F.col("position") == blocks[0].first_position).first().csv_text
-    offsets = local_table(spark, _line_offsets(blocks), _OFFSETS)
-    lines = look_up(text, offsets, "block", "position", OFFSETS_BROADCAST_BYTES).select(
-        (F.col("position") + F.col("id_offset")).alias("line_id"),
-        "file_name",
-        (F.col("position") + F.col("line_offset")).alias("line_no"),
-        "csv_text",
-    )
-    return Export(lines, CsvLayout.from_header(header, [STRAY_COLUMN]))
-
-
-def _line_offsets(blocks: Sequence[Row]) -> Iterator[tuple[dict, int, int]]:
-    """For each block, what to add to a line's position to get its id and its number in the file."""
-    line_id = line_no = 1
-    for each in blocks:
-        if each.block.file_block_start == 0:
-            if each.first_line_hash != blocks[0].first_line_hash:
-                raise ValueError(f"the header differs in {each.block.file_path}")
-            line_no = 1
-        yield each.block.asDict(), line_id - each.first_position, line_no - each.first_position
-        line_id += each.lines
-        line_no += each.lines
+    is_header = F.col("csv_text") == first.csv_text
+    scan = text.withColumns({"position": F.monotonically_increasing_id(), "is_header": is_header})
+    return FileExport(scan, first.csv_text, first.block.file_path)
 
 
 def read_typed_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None
+    spark: SparkSession, path: str, schema: StructType | str | None = None, infer: bool = True
 ) -> DataFrame:
     """CSV files as a wide table with plain column names, by Spark's own reader.
 
-    Without a schema, the types are inferred in an extra pass. Unlike :func:`read_export_files`,
-    this neither numbers the lines nor says why one is unusable.
+    Without a schema, the types are inferred in an extra pass, or all are text if ``infer`` is off.
+    Unlike :func:`read_export_files`, this neither numbers the lines nor says why one is unusable.
     """
-    table = spark.read.csv(str(path), schema, header=True, escape='"', inferSchema=schema is None)
+    table = spark.read.csv(str(path), schema, header=True, escape='"', inferSchema=infer)
     return with_plain_names(table)
