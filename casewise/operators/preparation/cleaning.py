@@ -31,6 +31,13 @@ def cast_to_double(table: DataFrame, columns: Collection[str]) -> DataFrame:
     return table.selectExpr(*(casts.get(name, quoted(name)) for name in table.columns))
 
 
+def empty_columns(table: DataFrame) -> list[str]:
+    """The columns that are null in every row. A table without rows has none."""
+    filled = (F.count(quoted(name)) for name in table.columns)
+    rows, *counts = table.select(F.count("*"), *filled).first()
+    return [name for name, count in zip(table.columns, counts, strict=True) if rows and not count]
+
+
 def fill_missing(cases: Cases) -> Cases:
     """Take null features for absent. Adds ``filled_columns``, their names in table order."""
     filled = F.transform(_features_where(F.isnull), lambda no: name_at(cases.features, no))

@@ -1,12 +1,16 @@
 """Jobs that hand a classifier to other Spark applications as a saved MLlib model."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewise.functions.text import distinct_plain_names
 from casewise.operators.models.stock_models import fit_stock_model
 from casewise.operators.preparation.cases import Cases, CaseSource
-from casewise.operators.preparation.cleaning import cast_to_double, numeric_columns
+from casewise.operators.preparation.cleaning import cast_to_double, empty_columns, numeric_columns
 from casewise.operators.preparation.trimming import prepare
 from casewise.recipe import STANDARD, Recipe
 from casewise.sources.exports import read_typed_csv
@@ -14,6 +18,8 @@ from casewise.sources.records import record_source
 from casewise.sources.tables import STRAY_COLUMN
 from casewise.storage import Folder, output_folder
 
+log = logging.getLogger(__name__)
+
 
 def export_mllib_model(
     spark: SparkSession,
@@ -36,19 +42,23 @@ def export_model_from_csv(
     output_dir: str | None = None,
     model_name: str = "naive_bayes",
     recipe: Recipe = STANDARD,
+    ignored_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Save a classifier of the commonest diseases in CSV files of unknown layout as ``model``.
 
-    The first column is the label, and the features are the others that Spark infers to be numeric.
-    Rows are numbered as they are read, which makes the split repeatable for the same files and
-    settings only.
+    The first column is the label. All others but the ``ignored_columns`` are cast to numbers, and
+    a cell that is none costs its row, never its column. Only a column without a single number is
+    left out, with a warning. Rows are numbered as they are read, which makes the split repeatable
+    for the same files and settings only.
     """
-    table = read_typed_csv(spark, path)
+    table = read_typed_csv(spark, path, infer=False)
     label = table.columns[0]
-    features = numeric_columns(table, exclude=[label, "case_id", "disease", STRAY_COLUMN])
-    table = cast_to_double(table, features).withColumns(
-        {"disease": F.col(label).cast("string"), "case_id": F.monotonically_increasing_id()}
-    )
+    excluded = [label, "case_id", "disease", STRAY_COLUMN, *distinct_plain_names(ignored_columns)]
+    table = cast_to_double(table, [name for name in table.columns if name not in excluded])
+    if numberless := empty_columns(table.drop(*excluded)):
+        log.warning("left out, because they hold no number: %s", ", ".join(numberless))
+    features = numeric_columns(table, exclude=numberless)
+    table = table.withColumns({"disease": F.col(label), "case_id": F.monotonically_increasing_id()})
     source = CaseSource.from_wide(table, "case_id", features)
     return export_model(source, model_name, output_folder(spark, output_dir), recipe)
 

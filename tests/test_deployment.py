@@ -1,5 +1,6 @@
 """Saved MLlib models."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -52,6 +53,29 @@ def test_a_numeric_label_and_text_columns_are_no_features(spark, tmp_path):
     assert {row[1:] for row in answers.collect()} == {("7", "7"), ("8", "8")}
 
 
+def test_a_cell_that_is_no_number_costs_its_row_and_not_its_column(spark, tmp_path):
+    lines = ["disease,cough,ward no,fever", *["flu,1,east,1", "cold,1,3,0"] * 5, "flu,yes,3,1"]
+    (tmp_path / "cases.csv").write_text("\n".join(lines))
+    options = {"recipe": Recipe(train_percent=100), "ignored_columns": ["ward no"]}
+
+    deployment.export_model_from_csv(spark, tmp_path / "cases.csv", tmp_path / "out", **options)
+
+    assembler, classifier, _ = PipelineModel.load(str(tmp_path / "out" / "model")).stages
+    assert assembler.getInputCols() == ["cough", "fever"]
+    assert classifier.pi[0] == classifier.pi[1]
+
+
+def test_a_dirty_export_keeps_all_its_symptoms(spark, sample, tmp_path):
+    lines = pq.read_table(f"{sample}/case_lines.parquet").sort_by("line_id").to_pandas().dropna()
+    texts = [lines.csv_text[lines.line_no == 1].iloc[0], *lines.csv_text[lines.line_no > 1]]
+    (tmp_path / "cases.csv").write_text("\n".join(texts))
+
+    deployment.export_model_from_csv(spark, tmp_path / "cases.csv", tmp_path / "out")
+
+    assembler = PipelineModel.load(str(tmp_path / "out" / "model")).stages[0]
+    assert assembler.getInputCols() == dense_records(sample).features
+
+
 def test_no_model_without_training_rows(spark, untrained, tmp_path):
     assert deployment.export_mllib_model(spark, untrained, tmp_path).collect() == []
     assert not (tmp_path / "model").exists()
