@@ -78,6 +78,14 @@ class Folder:
         children = self._file_system().listStatus(self._hadoop_path())
         return [child.getPath().getName() for child in children]
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._file_system().getContentSummary(self._hadoop_path()).getLength()
+
+    def remove(self) -> None:
+        """Delete the folder. Only for one that the caller itself has written in this run."""
+        self._file_system().delete(self._hadoop_path(), True)
+
     def new_child(self, prefix: str) -> Folder:
         """A child with a name that no other run uses."""
         return self / f"{prefix}-{uuid.uuid4().hex}"
@@ -131,7 +139,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_bulk(frame: DataFrame) -> DataFrame:
-    """As :func:`materialize`, sparing disk: compress harder and free the frame's shuffle at once."""
+    """As :func:`materialize`, sparing disk: compress harder and free the shuffle at once."""
     with default_settings(frame.sparkSession, BULK_TABLE_SETTINGS):
         return materialize(frame)
 

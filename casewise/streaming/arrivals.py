@@ -6,11 +6,12 @@ from casewise.functions.expressions import named, sums
 from casewise.operators.preparation.csv_parsing import (
     CsvLayout,
     accepted_cases,
+    header_fields,
     judge_lines,
     rejected_lines,
 )
-from casewise.sources.exports import export_layout, first_header
-from casewise.sources.tables import read_table, stream_table
+from casewise.sources.exports import EXPORT_SYMPTOMS, export_layout
+from casewise.sources.tables import stream_table
 from casewise.storage import Folder, local_table, output_folder
 from casewise.streaming.sinks import AppendTable, create_once, run_stream
 
@@ -23,15 +24,22 @@ _TALLIES = {
 
 
 def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    header: str | None = None,
 ) -> DataFrame:
     """Sort arriving lines into usable and unusable ones, and return the tally of each file.
 
     Appends to ``accepted`` (typed and wide), ``rejected`` (text and reason) and ``tallies``. The
     query has no state: a file's tally is the sum of those of its batches.
+
+    A file's header may arrive long after its other lines, so it never names the columns. They are
+    named after the ``header`` that the caller declares, or else by their position.
     """
     output = output_folder(spark, output_dir)
-    layout = _lasting_layout(spark, data_dir, output)
+    layout = _declared_layout(header, output)
     accepted, rejected, tallies = (
         AppendTable(output / name) for name in ("accepted", "rejected", "tallies")
     )
@@ -51,12 +59,13 @@ def stream_csv_ingest(
     return tallies.read(columns).groupBy("file_name").agg(*sums(*_TALLIES))
 
 
-def _lasting_layout(spark: SparkSession, data_dir: str, output: Folder) -> CsvLayout:
-    """The layout as the first run found it, so that all batches share their column names."""
-
-    def save_header(folder: Folder) -> None:
-        header = first_header(read_table(spark, data_dir, "case_lines"))
-        folder.write(local_table(spark, [(header,)], "header string"))
-
-    create_once(output, "header", save_header)
-    return export_layout((output / "header").read("header string").first().header)
+def _declared_layout(header: str | None, output: Folder) -> CsvLayout:
+    """The layout, which must be the same in every run so that all batches share their columns."""
+    if header is not None and len(header_fields(header)) != EXPORT_SYMPTOMS + 1:
+        raise ValueError(f"the header must name the disease and {EXPORT_SYMPTOMS} symptoms")
+    declared = local_table(output.spark, [(header,)], "header string")
+    if not create_once(output, "header", lambda folder: folder.write(declared)):
+        (earlier,) = (output / "header").read(declared.schema).first()
+        if export_layout(earlier) != export_layout(header):
+            raise ValueError(f"{output.path} was started with another header")
+    return export_layout(header)

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from casewise.operators.evaluation.metrics import accuracy_and_f1, confusion_counts
 from casewise.sources.tables import stream_table
 from casewise.storage import Folder, output_folder
-from casewise.streaming.sinks import CurrentTable, run_stream
+from casewise.streaming.sinks import KEEP_BATCHES, CurrentTable, Retention, run_stream
 
 _TOOL_DAY = ["tool_name", "call_day"]
+_CELL = [*_TOOL_DAY, "actual", "predicted"]
 _COUNTS = "tool_name string, call_day date, actual int, predicted int, cases bigint"
 _METRICS = (
     "tool_name string, call_day date, judged_calls bigint, right_calls bigint, accuracy double, "
@@ -16,7 +17,11 @@ _METRICS = (
 
 
 def stream_daily_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    keep_batches: int = KEEP_BATCHES,
 ) -> DataFrame:
     """Keep each tool's accuracy and weighted F1 per day current in ``daily_metrics``.
 
@@ -24,8 +29,8 @@ def stream_daily_metrics(
     batch recomputes only the days that it touches, however long ago they were.
     """
     output = output_folder(spark, output_dir)
-    confusion = CurrentTable(output / "confusion", _COUNTS, [*_TOOL_DAY, "actual", "predicted"])
-    daily = daily_metrics(output)
+    confusion = CurrentTable(output / "confusion", _COUNTS, _CELL, Retention(keep_batches))
+    daily = daily_metrics(output, keep_batches)
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         changed.persist()
@@ -46,6 +51,6 @@ def stream_daily_metrics(
     return daily.read()
 
 
-def daily_metrics(output: Folder) -> CurrentTable:
+def daily_metrics(output: Folder, keep_batches: int = KEEP_BATCHES) -> CurrentTable:
     """The table that :func:`stream_daily_metrics` keeps in its output folder."""
-    return CurrentTable(output / "daily_metrics", _METRICS, _TOOL_DAY)
+    return CurrentTable(output / "daily_metrics", _METRICS, _TOOL_DAY, Retention(keep_batches))

@@ -23,7 +23,7 @@ from casewise.sources.models import StoredModel
 from casewise.sources.records import record_source
 from casewise.sources.tables import stream_table
 from casewise.storage import Folder, local_table, output_folder
-from casewise.streaming.sinks import CurrentTable, create_once, run_stream
+from casewise.streaming.sinks import KEEP_BATCHES, CurrentTable, Retention, create_once, run_stream
 
 _ANSWER = "predicted_disease string, probability double"
 _CASE_ANSWERS = f"line_id bigint, {_ANSWER}"
@@ -61,6 +61,7 @@ def stream_score_visits(
     output_dir: str | None = None,
     every: str | None = None,
     recipe: Recipe = STANDARD,
+    keep_batches: int = KEEP_BATCHES,
 ) -> DataFrame:
     """Keep each visit's likeliest disease current in ``visits`` while its reports trickle in.
 
@@ -68,7 +69,7 @@ def stream_score_visits(
     reports need no special care. There is no watermark, because no report is too late to count.
     """
     output = output_folder(spark, output_dir)
-    table = visit_answers(output)
+    table = visit_answers(output, keep_batches)
     predictor = _lasting_predictor(data_dir, output, recipe)
     if predictor is None:
         return table.read()
@@ -90,9 +91,9 @@ def stream_score_visits(
     return table.read()
 
 
-def visit_answers(output: Folder) -> CurrentTable:
+def visit_answers(output: Folder, keep_batches: int = KEEP_BATCHES) -> CurrentTable:
     """The table that :func:`stream_score_visits` keeps in its output folder."""
-    return CurrentTable(output / "visits", _VISIT_ANSWERS, key=["visit_id"])
+    return CurrentTable(output / "visits", _VISIT_ANSWERS, ["visit_id"], Retention(keep_batches))
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,16 @@
 """Exactly-once output for ``foreachBatch``, on plain Parquet.
 
 A batch is written under a hidden name and then renamed, so its folder is either complete or absent.
-A batch that Spark replays finds its folder and is not written again. Nothing is ever deleted.
+A batch that Spark replays finds its folder and is not written again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +27,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-BATCHES_PER_SNAPSHOT = 16
+# How many batches a superseded folder outlasts, so that readers who have opened it can finish.
+KEEP_BATCHES = 16
 
 
 def run_stream(
@@ -82,38 +85,89 @@ class AppendTable:
         return self.folder.spark.read.schema(columns).parquet(*paths).drop("batch")
 
 
+@dataclass
+class Retention:
+    """Removes folders ``keep_batches`` batches after others have taken their place.
+
+    It only ever removes what the same run wrote. What earlier runs left is the owner's to clear.
+    """
+
+    keep_batches: int = KEEP_BATCHES
+    _written: set[Folder] = field(default_factory=set, init=False)
+    _superseded_in: dict[Folder, int] = field(default_factory=dict, init=False)
+
+    def record(self, batch_id: int, written: Folder, superseded: Iterable[Folder]) -> None:
+        self._superseded_in |= dict.fromkeys(self._written.intersection(superseded), batch_id)
+        self._written.add(written)
+        for folder, since in list(self._superseded_in.items()):
+            if batch_id - since >= self.keep_batches:
+                folder.remove()
+                self._written.remove(folder)
+                del self._superseded_in[folder]
+
+
+class _Layer(NamedTuple):
+    """The rows that the batches from ``first`` through ``last`` changed."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        return f"from={self.first}_through={self.last}"
+
+
 @dataclass(frozen=True)
 class CurrentTable:
     """A table with one current row per non-null key.
 
-    It is stored as ``snapshot=N``, the whole table after batch N, and as ``changes=N``, the rows
-    that later batches replaced. Most batches thus write only what they changed, and a read merges
-    a bounded number of folders. Folders older than the newest snapshot are no longer needed.
+    Each batch adds a folder with the rows that it changed. A folder is merged with the later ones
+    only once those are together as large as it is. So a read opens few folders, and a row that no
+    batch touches is rewritten only when as much again has changed, however many batches pass.
     """
 
     folder: Folder
     columns: str
     key: Sequence[str]
-    batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+    retention: Retention = field(default_factory=Retention)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Let ``rows``, which hold each key at most once, replace those of the same keys."""
-        if batch_id % self.batches_per_snapshot:
-            name, content = f"changes={batch_id}", rows
-        else:
-            name, content = f"snapshot={batch_id}", self._newest([*self._versions(), rows])
-        if not create_once(self.folder, name, lambda staging: staging.write(content)):
+        layers = self._live_layers()
+        if layers and layers[-1].last >= batch_id:
             consume(rows)
+            return
+        sizes = [(self.folder / layer.name).size() for layer in layers]
+        outgrown = (no for no, size in enumerate(sizes) if size <= sum(sizes[no + 1 :]))
+        merged = layers[next(outgrown, len(layers)) :]
+        name = _Layer(merged[0].first if merged else batch_id, batch_id).name
+        content = self._newest([*map(self._rows_of, merged), rows])
+        if create_once(self.folder, name, lambda staging: staging.write(content)):
+            replaced = [self.folder / layer.name for layer in merged]
+            self.retention.record(batch_id, self.folder / name, replaced)
 
     def read(self) -> DataFrame:
-        return self._newest(self._versions())
-
-    def _versions(self) -> list[DataFrame]:
-        """The newest snapshot and the changes after it, oldest first."""
-        snapshots = batch_ids(self.folder, "snapshot")[-1:]
-        later = [no for no in batch_ids(self.folder, "changes") if no > max(snapshots, default=-1)]
-        names = [*(f"snapshot={no}" for no in snapshots), *(f"changes={no}" for no in later)]
-        return [(self.folder / name).read(self.columns) for name in names]
+        return self._newest([self._rows_of(layer) for layer in self._live_layers()])
+
+    def superseded(self) -> list[Folder]:
+        """The folders that a new reader no longer needs, such as those that earlier runs left."""
+        unneeded = set(self._layers()) - set(self._live_layers())
+        return [self.folder / layer.name for layer in sorted(unneeded)]
+
+    def _layers(self) -> list[_Layer]:
+        names = (re.fullmatch(r"from=(\d+)_through=(\d+)", n) for n in self.folder.child_names())
+        return [_Layer(*map(int, name.groups())) for name in names if name]
+
+    def _live_layers(self) -> list[_Layer]:
+        """The layers that no later one includes, oldest first."""
+        live = []
+        for layer in sorted(self._layers(), key=lambda layer: -layer.last):
+            if not live or layer.last < live[0].first:
+                live.insert(0, layer)
+        return live
+
+    def _rows_of(self, layer: _Layer) -> DataFrame:
+        return (self.folder / layer.name).read(self.columns)
 
     def _newest(self, versions: Sequence[DataFrame]) -> DataFrame:
         if not versions:

@@ -10,7 +10,14 @@ from casewise.sources.models import StoredModel
 from casewise.sources.records import record_source
 from casewise.sources.tables import stream_table
 from casewise.storage import local_table, output_folder
-from casewise.streaming.sinks import batch_ids, consume, create_once, run_stream
+from casewise.streaming.sinks import (
+    KEEP_BATCHES,
+    Retention,
+    batch_ids,
+    consume,
+    create_once,
+    run_stream,
+)
 
 _TOTALS = "disease string, train_rows bigint, sums map<int, bigint>"
 
@@ -21,16 +28,17 @@ def stream_naive_bayes_update(
     output_dir: str | None = None,
     every: str | None = None,
     recipe: Recipe = STANDARD,
+    keep_batches: int = KEEP_BATCHES,
 ) -> DataFrame:
     """Keep naive Bayes for all diseases equal to one fit on every case so far.
 
     The query's state is the feature sums by disease, so no case is read twice. After each batch
     the model is stored as ``models/version=N``, ready for
     :func:`casewise.plans.visits.score_new_visits`. Returns the newest model's parameters for the
-    symptoms that occur in each disease.
+    symptoms that occur in each disease. A run keeps ``keep_batches`` of its older versions.
     """
     output = output_folder(spark, output_dir)
-    models = output / "models"
+    models, retention = output / "models", Retention(keep_batches)
     cases = record_source(spark, data_dir, reader=stream_table).cases().clean()
 
     def publish(sums: DataFrame, batch_id: int) -> None:
@@ -38,7 +46,9 @@ def stream_naive_bayes_update(
         try:
             classes = naive_bayes.model_table(totals, len(cases.features), recipe.smoothing)
             model = StoredModel(classes, cases.features)
-            if not create_once(models, f"version={batch_id}", model.save):
+            if create_once(models, name := f"version={batch_id}", model.save):
+                retention.record(batch_id, models / name, [models / f"version={batch_id - 1}"])
+            else:
                 consume(totals)
         finally:
             totals.unpersist()

@@ -6,11 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from casewise.plans import visits, visits_sql
+from casewise.plans import ingest, ingest_sql, visits, visits_sql
 from casewise.sources import tables as table_readers
-from casewise.storage import Folder
+from casewise.storage import Folder, local_table
 from casewise.streaming import arrivals, final_results_sql, monitoring, prediction, training
-from casewise.streaming.sinks import CurrentTable
+from casewise.streaming.sinks import CurrentTable, Retention, batch_ids
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -121,9 +121,69 @@ def test_the_streamed_model_scores_visits_as_a_fresh_one(spark, odd, tmp_path):
     assert_matches_sql(result, visits_sql.SCORE_NEW_VISITS, odd)
 
 
+@pytest.mark.parametrize("header", [None, made_up.HEADER], ids=["by position", "declared"])
+def test_the_typed_table_is_the_same_whenever_the_header_arrives(spark, tmp_path, header):
+    texts = [made_up.HEADER, made_up.csv_line("flu", {1: "1"}), made_up.csv_line("cold", {9: "2"})]
+    lines = {"case_lines": [(no, "a.csv", no, text) for no, text in enumerate(texts, start=1)]}
+
+    for parts, output in [([1], "resumed"), ([0, 2], "resumed"), ([], "at_once")]:
+        data_dir = made_up.write_tables(tmp_path / "in", lines, parts)
+        arrivals.stream_csv_ingest(spark, data_dir, tmp_path / output, header=header)
+
+    resumed, at_once = (
+        spark.read.parquet(f"{tmp_path}/{output}/accepted", mergeSchema=True).drop("batch")
+        for output in ("resumed", "at_once")
+    )
+    assert resumed.columns == at_once.columns
+    assert resumed.columns[2] == ("sign_1" if header else "symptom_1")
+    assert_same_rows(resumed.collect(), at_once.collect())
+    with pytest.raises(ValueError, match="another header"):
+        arrivals.stream_csv_ingest(spark, data_dir, tmp_path / output, header=made_up.HEADER + "x")
+
+
+@pytest.mark.parametrize("header", ["a,b\nc,d\r", "x" * 200_000], ids=["line break", "huge"])
+def test_an_unreadable_header_stops_no_job_that_skips_it(spark, tmp_path, header):
+    lines = [(1, "a.csv", 1, header), (2, "a.csv", 2, made_up.csv_line("flu", {1: "1"}))]
+    data_dir = made_up.write_tables(tmp_path, {"case_lines": lines})
+
+    assert_matches_sql(ingest.csv_ingest(spark, data_dir), ingest_sql.CSV_INGEST, data_dir)
+    assert arrivals.stream_csv_ingest(spark, data_dir).collect() == [("a.csv", 1, 1, 0, 1)]
+
+
+def test_a_run_keeps_only_as_many_older_models_as_asked(spark, odd, tmp_path):
+    training.stream_naive_bayes_update(spark, odd, tmp_path, keep_batches=1)
+    assert batch_ids(Folder(spark, str(tmp_path / "models")), "version") == [1, 2]
+
+
+def test_many_small_batches_leave_untouched_rows_alone_and_few_folders(spark, tmp_path):
+    columns, folder = "key bigint, value bigint", Folder(spark, str(tmp_path))
+    table = CurrentTable(folder, columns, ["key"], Retention(keep_batches=2))
+    table.upsert(spark.range(20_000).selectExpr("id AS key", "xxhash64(id) AS value"), 0)
+
+    for batch_id in range(1, 21):
+        table.upsert(local_table(spark, [(batch_id % 7, batch_id)], columns), batch_id)
+        assert "from=0_through=0" in folder.child_names() and len(folder.child_names()) < 10
+
+    assert folder / "from=0_through=0" not in table.superseded()
+    assert table.read().count() == 20_000
+    assert dict(table.read().where("key < 7").collect()) == {no % 7: no for no in range(1, 21)}
+
+
+def test_a_run_never_removes_what_an_earlier_run_wrote(spark, tmp_path):
+    columns, folder = "key int, value int", Folder(spark, str(tmp_path))
+    for batch_id in range(4):
+        table = CurrentTable(folder, columns, ["key"], Retention(keep_batches=0))
+        table.upsert(local_table(spark, [(1, batch_id)], columns), batch_id)
+
+    assert len(folder.child_names()) == 4 and table.superseded()
+    for unneeded in table.superseded():
+        unneeded.remove()
+    assert table.read().collect() == [(1, 3)]
+
+
 def test_current_table_holds_the_latest_row_of_each_key(spark, tmp_path):
     columns = "key int, value int"
-    table = CurrentTable(Folder(spark, str(tmp_path)), columns, ["key"], batches_per_snapshot=3)
+    table = CurrentTable(Folder(spark, str(tmp_path)), columns, ["key"])
     batches = [{1: 10, 2: 20}, {2: 21}, {2: None, 3: 30}, {1: 11}, {}, {3: 31}]
 
     latest = {}
