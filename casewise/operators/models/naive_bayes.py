@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from casewise.functions.expressions import constant_array, name_at
 from casewise.operators.features.totals import ClassSums, fold_sums, training_sums
 from casewise.operators.models.linear import LinearModel
-from casewise.operators.models.scoring import count_correct
+from casewise.operators.models.scoring import count_correct_by_fold
 from casewise.operators.preparation.splitting import BUCKETS
 from casewise.operators.preparation.trimming import PreparedCases
 from casewise.recipe import STANDARD
@@ -53,21 +53,16 @@ def cross_validate(prepared: PreparedCases, smoothings: Sequence[float], folds:
         raise ValueError(f"the number of folds must be above 1 and divide {BUCKETS}")
     folded = prepared.rows.withColumn("fold_no", F.col("split_bucket") % folds)
     training = fold_sums(prepared, folded, folds)
-    models = [from_sums(totals, smoothing) for smoothing in smoothings for totals in training]
+    models = [[from_sums(totals, smoothing) for smoothing in smoothings] for totals in training]
 
     trained_folds = [fold_no for fold_no, totals in enumerate(training) if totals.rows.any()]
     tested = folded.where(F.col("fold_no").isin(trained_folds))
-    place = F.floor(F.col("model_no") / folds).cast("int")
-    return (
-        count_correct(tested, models, by=["fold_no"])
-        .where(F.col("model_no") % folds == F.col("fold_no"))
-        .select(
-            (place + 1).alias("setting_no"),
-            "fold_no",
-            F.get(constant_array(smoothings, "double"), place).alias("smoothing"),
-            "test_rows",
-            "correct_rows",
-        )
+    return count_correct_by_fold(tested, models).select(
+        (F.col("model_no") + 1).alias("setting_no"),
+        "fold_no",
+        F.get(constant_array(smoothings, "double"), "model_no").alias("smoothing"),
+        "test_rows",
+        "correct_rows",
     )
 
 

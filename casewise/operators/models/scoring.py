@@ -40,7 +40,16 @@ def count_correct(
     rows: DataFrame, models: Sequence[LinearModel], by: Sequence[str] = ()
 ) -> DataFrame:
     """``test_rows`` and ``correct_rows`` for each ``model_no`` and group, from one pass."""
-    each_answer = F.posexplode(_predicted_classes(models)).alias("model_no", "answer")
+    return _count_answers(rows, _predicted_classes([models], F.lit(0)), by)
+
+
+def count_correct_by_fold(rows: DataFrame, models: Sequence[Sequence[LinearModel]]) -> DataFrame:
+    """The same for each ``fold_no``, whose rows meet only that fold's equally many models."""
+    return _count_answers(rows, _predicted_classes(models, F.col("fold_no")), ["fold_no"])
+
+
+def _count_answers(rows: DataFrame, answers: Column, by: Sequence[str]) -> DataFrame:
+    each_answer = F.posexplode(answers).alias("model_no", "answer")
     return (
         rows.select(*by, "class_index", each_answer)
         .groupBy("model_no", *by)
@@ -73,18 +82,29 @@ def _first_best(gaps: Column) -> Column:
     return F.array_position(is_best, True).cast("int") - 1
 
 
-def _predicted_classes(models: Sequence[LinearModel]) -> Column:
-    """An array with each model's predicted class."""
-    model_count = len(models)
-    stacked = LinearModel(
-        np.concatenate([model.intercepts for model in models]),
-        np.hstack([model.weights for model in models]),
-    )
+def _predicted_classes(model_sets: Sequence[Sequence[LinearModel]], set_no: Column) -> Column:
+    """An array with the predicted class of each model in the row's own set."""
+    model_count = len(model_sets[0])
+    stacks = [
+        LinearModel(
+            np.concatenate([model.intercepts for model in models]),
+            np.hstack([model.weights for model in models]),
+        )
+        for models in model_sets
+    ]
+
+    def classify_slice(cases: pa.RecordBatch) -> np.ndarray:
+        answers = np.empty((len(cases), model_count), np.int32)
+        set_nos = cases["set_no"].to_numpy()
+        for no in np.unique(set_nos):
+            rows = np.flatnonzero(set_nos == no)
+            scores = stacks[no].scores(cases.take(rows))
+            answers[rows] = best_class(scores.reshape(len(rows), model_count, -1))
+        return answers
 
     @F.arrow_udf("array<int>")
     def classify(cases: pa.Array) -> pa.Array:
-        parts = slices(pa.RecordBatch.from_struct_array(cases), len(stacked.intercepts))
-        scores = (stacked.scores(part).reshape(len(part), model_count, -1) for part in parts)
-        return matrix_to_lists(np.concatenate([best_class(each) for each in scores]))
+        parts = slices(pa.RecordBatch.from_struct_array(cases), len(stacks[0].intercepts))
+        return matrix_to_lists(np.concatenate([classify_slice(part) for part in parts]))
 
-    return classify(F.struct("feature_indices", "feature_values"))
+    return classify(F.struct("feature_indices", "feature_values", set_no.alias("set_no")))
