@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewise.functions.batches import dense_rows, matrix_to_lists, slices
+from casewise.functions.batches import dense_rows, matrix_to_lists, offsets_of, ragged_range, slices
 from casewise.operators.array_sums import sum_over_batches
 from casewise.operators.models.linear import LinearModel
 from casewise.operators.preparation.cases import Cases
@@ -40,12 +40,9 @@ def feature_moments(clean: Cases) -> Moments:
         origin[case.feature_indices] = case.feature_values
 
     def add_products(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        add = _add_sparse if _is_sparse(batch["feature_indices"], width) else _add_dense
         for part in slices(batch, width):
-            values = dense_rows(part["feature_indices"], part["feature_values"], width)
-            present = (values > 0).astype(np.float32)
-            values -= origin
-            total[0] += values.T @ values
-            total[1] += present.T @ present
+            add(part, origin, *total)
 
     with default_settings(rows.sparkSession, WIDE_TABLE_SETTINGS):
         products, both_present = sum_over_batches(rows, add_products, (2, width, width))
@@ -55,6 +52,46 @@ def feature_moments(clean: Cases) -> Moments:
     return Moments(means, scatter / max(count - 1, 1), both_present[:-1, :-1].astype(np.int64))
 
 
+def _is_sparse(indices: pa.ListArray, width: int) -> bool:
+    """Whether rows have fewer pairs of listed cells than cells, and no feature is steady.
+
+    A feature that is 0 in a tenth of the rows varies too much for its products to cancel.
+    """
+    pairs = (indices.value_lengths().to_numpy().astype(np.int64) ** 2).sum()
+    commonest = np.bincount(indices.flatten().to_numpy(), minlength=1).max()
+    return pairs < len(indices) * width and commonest < 0.9 * len(indices)
+
+
+def _add_dense(
+    cases: pa.RecordBatch, origin: np.ndarray, products: np.ndarray, both_present: np.ndarray
+) -> None:
+    values = dense_rows(cases["feature_indices"], cases["feature_values"], len(origin))
+    present = (values > 0).astype(np.float32)
+    values -= origin
+    products += values.T @ values
+    both_present += present.T @ present
+
+
+def _add_sparse(
+    cases: pa.RecordBatch, origin: np.ndarray, products: np.ndarray, both_present: np.ndarray
+) -> None:
+    """The same sums from the pairs of listed cells alone, moved to the origin afterwards."""
+    lengths = cases["feature_indices"].value_lengths().to_numpy()
+    features = cases["feature_indices"].flatten().to_numpy().astype(np.int64)
+    values = cases["feature_values"].flatten().to_numpy().astype(float)
+    partners = np.repeat(lengths, lengths)
+    first = np.repeat(np.arange(len(values)), partners)
+    second = ragged_range(np.repeat(offsets_of(lengths)[:-1], lengths), partners)
+    cells = features[first] * len(origin) + features[second]
+    np.add.at(products.ravel(), cells, values[first] * values[second])
+    np.add.at(both_present.ravel(), cells[(values[first] > 0) & (values[second] > 0)], 1.0)
+
+    halfway = np.bincount(features, values, len(origin)) - len(cases) * origin / 2
+    moved = np.flatnonzero(origin)
+    products[moved] -= np.outer(origin[moved], halfway)
+    products[:, moved] -= np.outer(halfway, origin[moved])
+
+
 def correlations(clean: Cases) -> DataFrame:
     """Pearson's coefficient and ``both_present`` for every two features that vary."""
     moments = feature_moments(clean)
