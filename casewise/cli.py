@@ -5,6 +5,7 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -56,6 +57,9 @@ OPTIONS = {
     "model_dir": {"help": "folder of a stored model to use instead of training one"},
     "model_name": {"help": "the classifier", "choices": list(classification.CLASSIFIERS)},
     "every": {"help": "keep running, and look for new files at an interval such as '5 minutes'"},
+    "keep_batches": {"help": "how many batches superseded output outlasts", "type": int},
+    "header": {"help": "the CSV header that names the columns of the typed table"},
+    "ignored_columns": {"help": "columns that are not features", "nargs": "+"},
     "top": {"help": "how many of the best to keep", "type": positive},
     "folds": {"help": "the number of folds", "type": positive},
 }
@@ -66,24 +70,25 @@ RECIPE_OPTIONS = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that start with a session, by name."""
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the job modules from a session to a DataFrame, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
         and next(iter(inspect.signature(function).parameters)) == "spark"
+        and inspect.signature(function, eval_str=True).return_annotation is DataFrame
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, with a flag for each of the job's optional parameters."""
     parser = argparse.ArgumentParser(prog="casewise", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -104,8 +109,10 @@ def _add_flags(parser, options: Mapping[str, Mapping]) -> None:
         parser.add_argument("--" + option.replace("_", "-"), default=argparse.SUPPRESS, **details)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
+    parser = build_parser(modules)
     options = vars(parser.parse_args(arguments))
     job, source, save = (options.pop(name) for name in ("job", "source", "save"))
     if choices := {name: options.pop(name) for name in RECIPE_OPTIONS if name in options}:
