@@ -14,7 +14,7 @@ from casewise.storage import materialize
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
 }
 
 WHITE_SPACE = " \t\n\v\f\r"

@@ -47,7 +47,7 @@ class RuleEnsemble:
     weights: Mapping[Rule, float]
 
     def log_odds_sql(self) -> str:
-        """The model as Spark SQL over the statistics, for review or for use without this package."""
+        """The model as Spark SQL over the statistics, one rule to a line."""
         terms = (f"if({rule_sql(rule)}, {weight!r}D, 0D)" for rule, weight in self.weights.items())
         return _balanced_sum([f"{self.intercept!r}D", *terms])
 

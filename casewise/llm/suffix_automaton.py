@@ -8,7 +8,7 @@ ROOT = 0
 
 
 class Match(NamedTuple):
-    """Words ``start`` to ``end`` of a text, which end in a template at each of ``template_ends``."""
+    """Words ``start`` to ``end`` of a text, and every place where they end in a template."""
 
     start: int
     end: int
@@ -31,7 +31,7 @@ class SuffixAutomaton:
         self._places = self._locate(templates)
 
     def matching_statistics(self, words: Sequence[Hashable]) -> Iterator[tuple[int, int, int]]:
-        """For each word that a template has: its place, and its longest match's length and state."""
+        """For each known word: its place, and the length and state of the longest match to it."""
         moves, links, lengths = self._moves, self._links, self._lengths
         state, length, previous = ROOT, 0, -1
         for place in compress(range(len(words)), map(moves[ROOT].__contains__, words)):
