@@ -69,6 +69,9 @@ def plan_mix(docs: DataFrame, recipe: MixRecipe) -> MixPlan:
     Documents are taken whole, so a source misses its target by at most half a document. Null is a
     source of its own. Documents without words are never taken. Rows that agree in id, source and
     text are taken or left together. The plan depends on the rows and the seed alone.
+
+    One task sees one row for each source, so sources should be the parts of a mixture, thousands at
+    most, and not single hosts or authors.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size")
     sized = docs.select(row_key("source"), "source", size)

@@ -5,6 +5,8 @@ multivariate hypergeometric distribution. Drawing those counts directly, and aga
 gives every shard its share of each source. Only counts are handled, in column expressions.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,22 +79,37 @@ def split_quotas(quotas: DataFrame, total_blocks: int, shards: int, seed: int) -
         F.lit(shards).cast("bigint").alias("end_shard"),
         F.sort_array(F.collect_list(run)).alias("runs"),
     )
+    to_left, children = _draw_for_left_half(total_blocks, shards, seed), _children()
     for level in range((shards - 1).bit_length()):
         if level and level % LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition("shard")
-        nodes = _split_nodes(nodes, total_blocks, shards, seed)
+        split = nodes.withColumn("to_left", to_left).select(F.inline(children))
+        # A node of one shard has an empty left half, and is its own only child.
+        nodes = split.where("shard < end_shard")
     return nodes.select("shard", F.inline("runs"))
 
 
-def _split_nodes(nodes: DataFrame, total_blocks: int, shards: int, seed: int) -> DataFrame:
-    """Replace each node by its two children. A node of one shard is its own only child."""
+def _middle_shard() -> Column:
+    return F.shiftright(F.col("shard") + F.col("end_shard"), 1)
+
+
+def _draw_for_left_half(total_blocks: int, shards: int, seed: int) -> Column:
+    """How many blocks of each of a node's runs go to the first half of its shards."""
     each, extra = divmod(total_blocks, shards)
-    first, end = F.col("shard"), F.col("end_shard")
-    middle = F.shiftright(first + end, 1)
 
     def blocks_before(shard: Column) -> Column:
         return shard * each + F.least(shard, F.lit(extra))
 
+    return multivariate_hypergeometric(
+        F.col("runs.blocks"),
+        blocks_before(_middle_shard()) - blocks_before(F.col("shard")),
+        F.xxhash64(F.lit(seed), "shard", "end_shard"),
+    )
+
+
+def _children() -> Column:
+    """A node's two halves, which share each of its runs as ``to_left`` says."""
+
     def left_part(run: Column, taken: Column) -> Column:
         return run.withField("blocks", taken)
 
@@ -100,14 +117,11 @@ def _split_nodes(nodes: DataFrame, total_blocks: int, shards: int, seed: int) ->
         moved = run.withField("first_draw", run["first_draw"] + taken)
         return moved.withField("blocks", run["blocks"] - taken)
 
-    def child(shard: Column, end_shard: Column, part) -> Column:
+    def child(shard: Column, end: Column, part: Callable[[Column, Column], Column]) -> Column:
         runs = F.filter(F.zip_with("runs", "to_left", part), lambda run: run["blocks"] > 0)
-        return F.struct(shard.alias("shard"), end_shard.alias("end_shard"), runs.alias("runs"))
+        return F.struct(shard.alias("shard"), end.alias("end_shard"), runs.alias("runs"))
 
-    to_left = multivariate_hypergeometric(
-        F.col("runs.blocks"),
-        blocks_before(middle) - blocks_before(first),
-        F.xxhash64(F.lit(seed), first, end),
+    return F.array(
+        child(F.col("shard"), _middle_shard(), left_part),
+        child(_middle_shard(), F.col("end_shard"), right_part),
     )
-    children = F.array(child(first, middle, left_part), child(middle, end, right_part))
-    return nodes.withColumn("to_left", to_left).select(F.inline(children)).where(first < end)
