@@ -38,8 +38,10 @@ EXCEPTIONS = (
 # Added to a text's length, so that one hit in a few words is not taken for a torrent of abuse.
 LENGTH_PRIOR = 100
 
-# A term's weight counts as this many observations before any label is seen.
+# What a term weighs before any label counts as this many observations, or as this share of the
+# toxic documents if that is more: the more of them, the more rare words occur only there by chance.
 PRIOR_OBSERVATIONS = 2
+PRIOR_SHARE = 0.002
 MIN_WEIGHT = 0.45
 
 # One in this many labelled documents calibrates a lexicon learned from the others.
@@ -96,17 +98,19 @@ def fit_toxicity(
     both classes, the model stays as it was.
     """
     start = start or ToxicityModel()
-    labelled = docs.select("doc_id", "text").join(
-        F.broadcast(training_labels(labels, max_labelled)), "doc_id"
-    )
+    labels = training_labels(labels, max_labelled)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
     labelled = labelled.withColumn("calibrates", hashed_into(CALIBRATION_FOLDS, "doc_id") == 0)
     evidence = materialize(_evidence(labelled))
     toxic, clean = evidence.select(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
         return start
 
+    prior_uses = max(PRIOR_OBSERVATIONS, PRIOR_SHARE * labels.where("label = 1").count())
+
     def learned_from(rows: DataFrame) -> ToxicityModel:
-        return replace(start, lexicon=_weigh_terms(rows, toxic / clean, start.lexicon, max_terms))
+        lexicon = _weigh_terms(rows, toxic / clean, start.lexicon, prior_uses, max_terms)
+        return replace(start, lexicon=lexicon)
 
     trial = learned_from(evidence.where("NOT calibrates"))
     intercept, slope = _calibrate(labelled.where("calibrates"), trial)
@@ -144,7 +148,11 @@ def _evidence(labelled: DataFrame) -> DataFrame:
 
 
 def _weigh_terms(
-    evidence: DataFrame, usual_odds: float, lexicon: Mapping[str, float], max_terms: int
+    evidence: DataFrame,
+    usual_odds: float,
+    lexicon: Mapping[str, float],
+    prior_uses: float,
+    max_terms: int,
 ) -> dict[str, float]:
     """A term's weight is the share of its uses that are toxic beyond those of any ordinary word."""
     known = {folded(term): float(weight) for term, weight in lexicon.items()}
@@ -153,8 +161,8 @@ def _weigh_terms(
         F.sum(F.col("toxic") - usual_odds * F.col("clean")).alias("excess"),
         F.sum(F.col("toxic") + F.col("clean")).alias("uses"),
     )
-    believed = PRIOR_OBSERVATIONS * F.coalesce("prior", F.lit(0.0))
-    weight = (F.col("excess") + believed) / (F.col("uses") + PRIOR_OBSERVATIONS)
+    believed = prior_uses * F.coalesce("prior", F.lit(0.0))
+    weight = (F.col("excess") + believed) / (F.col("uses") + prior_uses)
     weighed = (
         totals.join(F.broadcast(priors), "term", "left")
         .withColumn("weight", weight)
