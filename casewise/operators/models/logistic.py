@@ -10,6 +10,7 @@ returns whichever came last; nor does it show the models on the way.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -26,7 +27,8 @@ from casewise.operators.models.linear import LinearModel
 from casewise.operators.models.training_set import distinct_cases
 from casewise.operators.preparation.trimming import IndexedCases
 from casewise.recipe import STANDARD, Recipe
-from casewise.storage import fetch, materialize
+from casewise.session import side_by_side
+from casewise.storage import cached, fetch, materialize
 
 # Class scores per task and pass below which another task costs more than it saves.
 SCORES_PER_TASK = 250_000
@@ -109,8 +111,9 @@ class LogisticTrainer:
         measure = partial(self._measure, precision=precision)
         history = []
         steps = descend(measure, priors, l1, l2, self._magnitudes, tolerance)
-        for coefficients, objective in islice(steps, max_iterations + 1):
-            history.append(FitState(objective, int(np.count_nonzero(coefficients[:-1]))))
+        with cached(self._cases):
+            for coefficients, objective in islice(steps, max_iterations + 1):
+                history.append(FitState(objective, int(np.count_nonzero(coefficients[:-1]))))
 
         intercepts = np.full(len(self._class_rows), -np.inf)
         weights = np.zeros((len(self._varies), len(self._class_rows)))
@@ -118,6 +121,12 @@ class LogisticTrainer:
         weights[np.ix_(self._varies, self._trained)] = coefficients[:-1]
         return LogisticFit(LinearModel(intercepts, weights), tuple(history))
 
+    def fit_all(self, penalties: Sequence[Penalty], tolerance: float) -> list[LogisticFit]:
+        """One model per penalty, fitted side by side on one cached copy of the cases."""
+        fits = (partial(self.fit, penalty, tolerance=tolerance) for penalty in penalties)
+        with cached(self._cases):
+            return side_by_side(self._cases.sparkSession, *fits)
+
     def _measure(self, coefficients: np.ndarray, precision: type[np.floating]) -> Loss:
         model = LinearModel(coefficients[-1].astype(precision), coefficients[:-1].astype(precision))
         add_batch = partial(_add_loss, model, self._trained, self._varies)

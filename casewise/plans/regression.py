@@ -1,7 +1,5 @@
 """Jobs that fit, inspect and tune multinomial logistic regression on the typed table of cases."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from casewise.operators.models.logistic import LogisticTrainer, Penalty
@@ -9,7 +7,6 @@ from casewise.operators.models.scoring import count_correct, with_probabilities
 from casewise.operators.preparation.trimming import prepare_untrimmed
 from casewise.plans.inputs import kept_cases
 from casewise.recipe import STANDARD, Recipe
-from casewise.session import side_by_side
 from casewise.sources.records import record_source
 from casewise.storage import fetch, local_table, output_folder
 
@@ -96,9 +93,8 @@ def logistic_regularization_path(
     kept = kept_cases(spark, data_dir, recipe)
     rows = []
     if kept.has_both_sides:
-        fit_with = partial(LogisticTrainer(kept, recipe).fit, tolerance=COMPARISON_TOLERANCE)
         penalties = [Penalty(strength, recipe.l1_share) for strength in PATH_STRENGTHS]
-        fits = side_by_side(spark, *(partial(fit_with, penalty) for penalty in penalties))
+        fits = LogisticTrainer(kept, recipe).fit_all(penalties, COMPARISON_TOLERANCE)
         counts = count_correct(kept.test, [fit.model for fit in fits])
         for no, tested, right in sorted(fetch(counts)):
             outcome = (fits[no].objective, fits[no].nonzero_coefficients, right / tested)

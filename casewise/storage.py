@@ -9,7 +9,8 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -144,6 +145,19 @@ def materialize_bulk(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[None]:
+    """Keep a frame in the executors' memory for the length of the outermost such block."""
+    if frame.is_cached:
+        yield
+        return
+    frame.persist()
+    try:
+        yield
+    finally:
+        frame.unpersist()
+
+
 def fetch(summary: DataFrame) -> list[Row]:
     """Compute and collect a summary whose size is bounded by the features or the kept classes."""
     with default_settings(summary.sparkSession, WIDE_TABLE_SETTINGS):

@@ -12,7 +12,7 @@ from casewise.operators.preparation.csv_parsing import (
 )
 from casewise.sources.exports import EXPORT_SYMPTOMS, export_layout
 from casewise.sources.tables import stream_table
-from casewise.storage import Folder, local_table, output_folder
+from casewise.storage import Folder, cached, local_table, output_folder
 from casewise.streaming.sinks import AppendTable, create_once, run_stream
 
 _TALLIES = {
@@ -45,13 +45,11 @@ def stream_csv_ingest(
     )
 
     def take_in(lines: DataFrame, batch_id: int) -> None:
-        judged = judge_lines(lines, layout).persist()
-        try:
+        judged = judge_lines(lines, layout)
+        with cached(judged):
             rejected.append(rejected_lines(judged), batch_id)
             accepted.append(accepted_cases(judged, layout).to_wide("line_id", "disease"), batch_id)
             tallies.append(judged.groupBy("file_name").agg(*named(**_TALLIES)), batch_id)
-        finally:
-            judged.unpersist()
 
     lines = stream_table(spark, data_dir, "case_lines")
     run_stream(lines.writeStream.foreachBatch(take_in), output, every)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casewise.operators.evaluation.metrics import accuracy_and_f1, confusion_counts
 from casewise.sources.tables import stream_table
-from casewise.storage import Folder, output_folder
+from casewise.storage import Folder, cached, output_folder
 from casewise.streaming.sinks import KEEP_BATCHES, CurrentTable, Retention, run_stream
 
 _TOOL_DAY = ["tool_name", "call_day"]
@@ -33,16 +33,13 @@ def stream_daily_metrics(
     daily = daily_metrics(output, keep_batches)
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
-        try:
+        with cached(changed):
             confusion.upsert(changed, batch_id)
             touched = confusion.read().join(changed.select(*_TOOL_DAY).distinct(), _TOOL_DAY)
             metrics = accuracy_and_f1(touched, _TOOL_DAY).withColumnsRenamed(
                 {"cases": "judged_calls", "right_cases": "right_calls"}
             )
             daily.upsert(metrics, batch_id)
-        finally:
-            changed.unpersist()
 
     calls = stream_table(spark, data_dir, "triage_calls").where("called_at IS NOT NULL")
     dated = calls.selectExpr("*", "date(called_at) AS call_day")

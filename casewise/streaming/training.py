@@ -9,7 +9,7 @@ from casewise.recipe import STANDARD, Recipe
 from casewise.sources.models import StoredModel
 from casewise.sources.records import record_source
 from casewise.sources.tables import stream_table
-from casewise.storage import local_table, output_folder
+from casewise.storage import cached, local_table, output_folder
 from casewise.streaming.sinks import (
     KEEP_BATCHES,
     Retention,
@@ -42,16 +42,14 @@ def stream_naive_bayes_update(
     cases = record_source(spark, data_dir, reader=stream_table).cases().clean()
 
     def publish(sums: DataFrame, batch_id: int) -> None:
-        totals = class_totals(sums, ["disease"]).persist()
-        try:
+        totals = class_totals(sums, ["disease"])
+        with cached(totals):
             classes = naive_bayes.model_table(totals, len(cases.features), recipe.smoothing)
             model = StoredModel(classes, cases.features)
             if create_once(models, name := f"version={batch_id}", model.save):
                 retention.record(batch_id, models / name, [models / f"version={batch_id - 1}"])
             else:
                 consume(totals)
-        finally:
-            totals.unpersist()
 
     # New cases shift the priors of all diseases, so each version is a complete model.
     sums = feature_sums(cases.rows, ["disease"])
