@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from casewise.functions.expressions import named
 from casewise.functions.text import symptom_term
+from casewise.operators.joins import BROADCAST_BYTES, ROW_OVERHEAD_BYTES
 from casewise.operators.preparation.cases import Cases
 from casewise.storage import local_table
 
@@ -51,6 +52,17 @@ class Catalog:
         return reports.withColumn("term", symptom_term()).join(F.broadcast(terms), "term", "left")
 
 
+def narrow_reports(reports: DataFrame, visits: DataFrame) -> DataFrame:
+    """Reports that include all those of the visits: just those, if that takes no shuffle.
+
+    A shuffled join would send all raw reports of a hot visit to one task.
+    """
+    ids = visits.select("visit_id")
+    if ids.count() * ROW_OVERHEAD_BYTES > BROADCAST_BYTES:
+        return reports
+    return reports.join(F.broadcast(ids), "visit_id", "left_semi")
+
+
 def encode_visits(visits: DataFrame, reports: DataFrame, catalog: Catalog) -> Cases:
     """Every visit, with a 1 for each symptom reported and its number of ``unmatched_reports``.
 

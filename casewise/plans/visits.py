@@ -12,9 +12,14 @@ from casewise.operators.features.totals import disease_totals, top_class_sums
 from casewise.operators.models import naive_bayes
 from casewise.operators.models.ranking import likeliest_classes
 from casewise.operators.models.scoring import with_prediction
-from casewise.operators.preparation.cases import CaseSource
+from casewise.operators.preparation.cases import Cases, CaseSource
 from casewise.operators.preparation.classes import keep_classes
-from casewise.operators.preparation.encoding import encode_visits, reported_terms, vocabulary
+from casewise.operators.preparation.encoding import (
+    encode_visits,
+    narrow_reports,
+    reported_terms,
+    vocabulary,
+)
 from casewise.operators.preparation.trimming import prepare
 from casewise.plans.inputs import clean_cases, symptom_catalog
 from casewise.recipe import STANDARD, Recipe
@@ -50,7 +55,8 @@ def encode_symptom_reports(
 
     Writes ``encoded_visits``, with a column of 0 or 1 for each symptom.
     """
-    encoded = _visit_source(read_table(spark, data_dir, "visits"), data_dir).cases().materialized()
+    visits, reports = (read_table(spark, data_dir, name) for name in ("visits", "symptom_reports"))
+    encoded = encode_visits(visits, reports, symptom_catalog(spark, data_dir)).materialized()
     output = output_folder(spark, output_dir)
     (output / "encoded_visits").write(encoded.to_wide("visit_id", "disease"))
     names = F.transform("feature_indices", lambda no: name_at(encoded.features, no))
@@ -123,9 +129,13 @@ def _train_on_all_diseases(spark: SparkSession, data_dir: str, recipe: Recipe) -
 def _visit_source(
     visits: DataFrame, data_dir: str, features: Sequence[str] | None = None
 ) -> CaseSource:
-    """Visits to encode by their reports, with features in the given order, else the catalog's."""
+    """Some visits to encode, with features in the given order, else in the catalog's."""
     catalog = symptom_catalog(visits.sparkSession, data_dir)
     if features is not None:
         catalog = catalog.in_order_of(features)
     reports = read_table(visits.sparkSession, data_dir, "symptom_reports")
-    return CaseSource(visits, catalog.features, lambda rows: encode_visits(rows, reports, catalog))
+
+    def encode(rows: DataFrame) -> Cases:
+        return encode_visits(rows, narrow_reports(reports, rows), catalog)
+
+    return CaseSource(visits, catalog.features, encode)

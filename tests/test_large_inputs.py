@@ -12,9 +12,17 @@ from casewise.operators.array_sums import sum_over_batches
 from casewise.operators.features.totals import disease_totals
 from casewise.operators.joins import look_up
 from casewise.operators.models import naive_bayes, ranking
+from casewise.operators.preparation import encoding
 from casewise.operators.preparation.cases import Cases
 from casewise.operators.preparation.trimming import prepare_untrimmed
-from casewise.plans import evaluation, evaluation_sql, preparation, preparation_sql
+from casewise.plans import (
+    evaluation,
+    evaluation_sql,
+    preparation,
+    preparation_sql,
+    visits,
+    visits_sql,
+)
 from casewise.plans.inputs import clean_cases
 from casewise.sources.records import record_source
 from casewise.storage import local_table, materialize
@@ -129,6 +137,11 @@ def test_all_diseases_are_numbered_once_and_not_searched_for_each_row(spark, odd
     assert "array_position" not in plan and "Join" not in plan
 
 
+def test_too_many_visits_to_broadcast_are_encoded_alike(spark, odd, monkeypatch):
+    monkeypatch.setattr(encoding, "BROADCAST_BYTES", 0)
+    assert_matches_sql(visits.validate_on_visits(spark, odd), visits_sql.VALIDATE_ON_VISITS, odd)
+
+
 def test_arrays_of_many_tasks_are_added_in_a_tree(spark):
     def add_batch(batch, total):
         total += np.bincount(batch["id"].to_numpy() % 3, minlength=3)
