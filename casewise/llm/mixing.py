@@ -98,12 +98,13 @@ def mix_sources(docs: DataFrame, recipe: MixRecipe) -> DataFrame:
 
     ``row`` is a struct of all columns of the document, and ``position`` counts from 0 in the shard.
     """
-    shuffled = Window.partitionBy("shard").orderBy(
-        F.xxhash64(F.lit(recipe.seed), "epoch", "row_key"), "epoch", "row_key"
-    )
     taken = keyed_rows(docs, "source").join(plan_mix(docs, recipe).placements, "row_key")
-    position = (F.row_number().over(shuffled) - 1).alias("position")
-    return taken.select("shard", position, "epoch", "row")
+    taken = taken.withColumn("turn", F.xxhash64(F.lit(recipe.seed), "epoch", "row_key"))
+    order = ["turn", "epoch", "row_key"]
+    # The window alone would arrange the rows only for a caller who keeps ``position``.
+    arranged = taken.repartition("shard").sortWithinPartitions("shard", *order)
+    position = F.row_number().over(Window.partitionBy("shard").orderBy(*order)) - 1
+    return arranged.select("shard", position.alias("position"), "epoch", "row")
 
 
 def source_targets(sizes: DataFrame, recipe: MixRecipe) -> DataFrame:

@@ -140,6 +140,11 @@ def test_the_mix_depends_on_the_seed_but_not_on_the_partitioning(spark, rows):
     assert layout(local_table(spark, rows, COLUMNS), replace(RECIPE, seed=1)) != first
 
 
+def test_the_documents_alone_still_come_in_reading_order(spark, rows):
+    mix = mix_sources(local_table(spark, rows, COLUMNS), replace(RECIPE, shard_blocks=10_000))
+    assert mix.select("row").collect() == mix.orderBy("position").select("row").collect()
+
+
 def test_two_full_epochs_take_every_odd_row_with_words_twice(spark):
     rows = [(*row, None if no % 2 else "a") for no, row in enumerate(made_up.odd_rows())]
     rows += rows[-3:]
