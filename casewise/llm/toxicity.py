@@ -51,6 +51,9 @@ CALIBRATION_FOLDS = 4
 CALIBRATION_PRIOR = 3.0
 NEWTON_STEPS = 100
 
+# A text without any hit is never taken for toxic, even if most labelled ones are.
+HIGHEST_INTERCEPT = -1.0
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -188,4 +191,4 @@ def _calibrate(labelled: DataFrame, model: ToxicityModel) -> tuple[float, float]
         curvature = design.T * (total * scores * (1 - scores)) @ design
         step = np.linalg.solve(curvature + np.eye(2) / CALIBRATION_PRIOR**2, gradient)
         curve = curve + step / max(1, np.abs(step).max())
-    return float(curve[0]), max(float(curve[1]), 0.0)
+    return min(float(curve[0]), HIGHEST_INTERCEPT), max(float(curve[1]), 0.0)
