@@ -13,6 +13,9 @@ from casewise.llm.corpus import per_text, whole_text
 SENTENCE_ENDS = tuple(".!?…。\"'”")
 PROSE_MARKS = ".,;:?'\"()-–—’“”«»¿、。"
 
+# Words are distinct within stretches of this length; else every long text would look repetitive.
+STRETCH_WORDS = 200
+
 LOWER, UPPER, DIGIT, SPACE, MARK, SYMBOL = range(6)
 
 
@@ -63,7 +66,7 @@ def measure(text: str) -> TextStatistics:
     kinds = np.bincount(_KINDS.take(code_points, mode="clip"), minlength=SYMBOL + 1).tolist()
     visible = len(text) - kinds[SPACE]
     lines = [stripped for line in text.split("\n") if (stripped := line.strip())]
-    uses = Counter(words)
+    stretches = (words[at : at + STRETCH_WORDS] for at in range(0, len(words), STRETCH_WORDS))
     trigrams = max(len(words) - 2, 0)
     distinct_trigrams = len(set(zip(words, words[1:], words[2:])))
     return TextStatistics(
@@ -76,8 +79,8 @@ def measure(text: str) -> TextStatistics:
         punctuation_share=kinds[MARK] / visible,
         symbol_share=kinds[SYMBOL] / visible,
         plain_word_share=sum(map(str.isalpha, words)) / len(words),
-        distinct_word_share=len(uses) / len(words),
-        top_word_share=max(uses.values()) / len(words),
+        distinct_word_share=sum(len(set(stretch)) for stretch in stretches) / len(words),
+        top_word_share=max(Counter(words).values()) / len(words),
         stutter_share=sum(map(eq, words, words[1:])) / len(words),
         repeated_trigram_share=(trigrams - distinct_trigrams) / max(trigrams, 1),
         repeated_line_share=1 - len(set(lines)) / len(lines),

@@ -61,6 +61,11 @@ def test_statistics_of_a_small_text():
     )
 
 
+def test_a_long_text_looks_as_varied_as_a_short_one():
+    short, long = (measure(made_up.prose(random.Random(5), size)) for size in (400, 40_000))
+    assert long.distinct_word_share == pytest.approx(short.distinct_word_share, abs=0.1)
+
+
 def test_a_few_short_rules_tell_unseen_junk_from_prose(spark, model):
     texts, labels = zip(*labelled_texts(2, 200))
     docs = made_up.documents(spark, enumerate(texts))
