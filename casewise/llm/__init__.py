@@ -8,4 +8,7 @@ with a ``vec_id`` and an ``embedding``. Unless an operator says otherwise:
 * an empty table gives an empty result with the usual columns;
 * other columns are never read, whatever their names. Operators that filter or rewrite documents
   hand them through unchanged, and those that report on documents leave them out.
+
+Work is spread by id and content, so any number of rows may share a text, a source or a vector.
+Only rows that also share their id meet in one task.
 """
