@@ -70,7 +70,7 @@ class FileExport:
 
     def texts(self) -> DataFrame:
         """The ``csv_text`` of all lines but those that repeat the header, unnumbered."""
-        self._blocks(self.scan)
+        self._checked_blocks(self.scan)
         return self.scan.where("NOT is_header").select("csv_text")
 
     def judged(self) -> DataFrame:
@@ -86,7 +86,7 @@ class FileExport:
     def _judged(self, scan: DataFrame) -> DataFrame:
         return data_lines(self._numbered(judge_texts(scan, self.layout)))
 
-    def _blocks(self, every_line: DataFrame) -> DataFrame:
+    def _checked_blocks(self, every_line: DataFrame) -> DataFrame:
         """Each block's ``lines`` and their running total. Fails unless all headers agree."""
         blocks = every_line.groupBy("block").agg(
             *named(
@@ -106,7 +106,7 @@ class FileExport:
         """Replace each line's block and position by ``line_id`` and ``line_no``."""
         # Another scan might cut other blocks, so positions are stored before they are counted.
         stored = materialize(every_line)
-        offsets = self._blocks(stored).selectExpr(
+        offsets = self._checked_blocks(stored).selectExpr(
             "block",
             "running_lines - lines + 1 - first_position AS id_offset",
             "min(running_lines - lines) OVER (PARTITION BY block.file_path) AS before_file",
