@@ -159,8 +159,7 @@ class MultiIndex:
         """As :meth:`search`, but by brute force over all entries."""
         asked = self._asked(queries)
         blocks = F.lit(parts_for(asked.count(), vectors.BLOCK_QUERIES))
-        shards = parts_for(int(self.layout.sizes.sum()), self.layout.capacity)
-        everywhere = asked.withColumns({"shard": every_part(shards), "blocks": blocks})
+        everywhere = asked.withColumns({"shard": every_part(self.layout.shards), "blocks": blocks})
         return self._rerank(everywhere, self.entries.withColumn("blocks", blocks), k)
 
     def depth_for_recall(self, queries: DataFrame, k: int, recall: float, sample: int = 256) -> int:

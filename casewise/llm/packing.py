@@ -15,12 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewise.functions.batches import offsets_of
+from casewise.functions.expressions import sums
 from casewise.llm import bm25
 from casewise.llm.arrays import hashed_word_runs
 from casewise.llm.corpus import whole_text
-from casewise.llm.spreading import ShardLayout
+from casewise.llm.spreading import ShardLayout, by_part
 from casewise.llm.tokenization import shared_encoder
-from casewise.operators.array_sums import sum_over_batches
 
 SHARD_BYTES = 8 << 20
 
@@ -30,6 +31,8 @@ ROW_BYTES = 256
 # A sequence's id is its shard, followed by this many bits for its number in the shard.
 SEQUENCE_BITS = 32
 
+COUNTERS_AT_ONCE = 1 << 16
+
 PIECE_SCHEMA = (
     "doc_id bigint, copy_no bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, token_ids binary"
@@ -76,12 +79,12 @@ def pack_documents(
 
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("row_hash", "ascending")])
+        index = bm25.ShardIndex(shard["text"], slot_weights, mean_length)
         tokens = [np.append(encode(text.as_py()), np.uint32(end_id)) for text in shard["text"]]
         sizes = np.array([len(ids) for ids in tokens])
         copy_nos = _copy_numbers(shard["row_hash"].to_numpy())
-        index = bm25.ShardIndex(shard["text"], slot_weights, mean_length)
         pieces = list(fill_windows(sizes, copy_nos, index.scores, window))
-        ids = (tokens[row][at : at + length].astype("<u4").tobytes() for row, at, length in pieces)
+        ids = _as_binary([tokens[row][start : start + length] for row, start, length in pieces])
         rows, starts, lengths = np.array(pieces).T.copy()
         sequences, offsets = np.divmod(np.cumsum(lengths) - lengths, window)
         return pa.table(
@@ -93,13 +96,13 @@ def pack_documents(
                 "doc_tokens": sizes[rows],
                 "sequence_id": sequences + (key[0].as_py() << SEQUENCE_BITS),
                 "offset": offsets,
-                "token_ids": pa.array(ids, pa.binary(), size=len(pieces)),
+                "token_ids": ids,
             }
         )
 
     hashed = texts.withColumn("row_hash", F.xxhash64("doc_id", "text"))
     dealt = hashed.withColumn("shard", shard_of("text", "row_hash"))
-    return dealt.groupBy("shard").applyInArrow(pack_shard, PIECE_SCHEMA)
+    return by_part(dealt, "shard", layout.shards).applyInArrow(pack_shard, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -119,25 +122,23 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
 
 def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
     """Count, over all documents, those that hold each term slot and the bytes of each topic."""
+    # One table of counters holds the slots, then the topics, then the documents and the words.
+    sections = [bm25.SLOTS, 2 * bm25.SLOTS]
 
-    def add_batch(batch: pa.RecordBatch, totals: np.ndarray) -> None:
-        holding, topic_bytes, sizes = np.split(totals, [bm25.SLOTS, 2 * bm25.SLOTS])
-        topics = []
-        for hashes, lengths in hashed_word_runs(batch["text"]):
-            terms, _, _ = bm25.postings_of(hashes, lengths)
-            np.add.at(holding, bm25.slots_of(terms), 1.0)
-            topics.append(_topics(hashes, lengths))
-            sizes += len(lengths), len(hashes)
-        row_bytes = pc.binary_length(batch["text"]).to_numpy() + float(ROW_BYTES)
-        np.add.at(topic_bytes, np.concatenate(topics), row_bytes)
-
-    totals = sum_over_batches(texts.select("text"), add_batch, (2 * bm25.SLOTS + 2,))
-    holding, topic_bytes, (documents, words) = np.split(totals, [bm25.SLOTS, 2 * bm25.SLOTS])
-    return CorpusStatistics(
-        bm25.inverse_frequencies(holding, documents),
-        max(words, 1) / max(documents, 1),
-        topic_bytes.astype(np.int64),
-    )
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(sections[-1] + 2, np.int64)
+        for batch in batches:
+            _add_counts(batch["text"], *np.split(totals, sections))
+        used = np.flatnonzero(totals).astype(np.int32)
+        yield from pa.table({"counter": used, "total": totals[used]}).to_batches(COUNTERS_AT_ONCE)
+
+    per_task = texts.select("text").mapInArrow(count, "counter int, total bigint")
+    summed = per_task.groupBy("counter").agg(*sums("total")).toArrow()
+    totals = np.zeros(sections[-1] + 2, np.int64)
+    totals[summed["counter"].to_numpy()] = summed["total"].to_numpy()
+    holding, topic_bytes, (documents, words) = np.split(totals, sections)
+    mean_length = max(words, 1) / max(documents, 1)
+    return CorpusStatistics(bm25.inverse_frequencies(holding, documents), mean_length, topic_bytes)
 
 
 def fill_windows(
@@ -161,6 +162,26 @@ def fill_windows(
             start, filled = start + length, (filled + length) % window
 
 
+def _add_counts(
+    texts: pa.Array, holding: np.ndarray, topic_bytes: np.ndarray, sizes: np.ndarray
+) -> None:
+    topics = []
+    for hashes, lengths in hashed_word_runs(texts):
+        terms, _, _ = bm25.postings_of(hashes, lengths)
+        np.add.at(holding, bm25.slots_of(terms), 1)
+        topics.append(_topics(hashes, lengths))
+        sizes += len(lengths), len(hashes)
+    np.add.at(topic_bytes, np.concatenate(topics), pc.binary_length(texts).to_numpy() + ROW_BYTES)
+
+
+def _as_binary(runs: list[np.ndarray]) -> pa.Array:
+    """Each run of ids as its little-endian bytes."""
+    data = np.concatenate(runs, dtype="<u4")
+    offsets = pa.array(data.itemsize * offsets_of([len(run) for run in runs]), pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(runs), buffers)
+
+
 def _topics(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Per text, the last bits of its smallest word hash; 0 for a text without words."""
     topics, worded = np.zeros(len(lengths), np.int64), lengths > 0

@@ -72,6 +72,10 @@ class ShardLayout:
         capacity = parts_for(total, parts_for(total, largest_shard))
         return cls(np.cumsum(sizes) - sizes, sizes, capacity)
 
+    @property
+    def shards(self) -> int:
+        return parts_for(int(self.sizes.sum()), self.capacity)
+
     def shard_of(self, buckets: np.ndarray, row_hashes: np.ndarray) -> np.ndarray:
         """The shard of each row, given its bucket and a hash that places it within the bucket."""
         return (self.starts[buckets] + row_hashes % self.sizes[buckets]) // self.capacity
