@@ -33,7 +33,9 @@ def whole_text() -> Column:
 
 def row_key(*also: str) -> Column:
     """A join key that is never null and tells apart different texts under one ``doc_id``."""
-    return F.struct("doc_id", F.xxhash64("text", *also).alias("content")).alias("row_key")
+    # This is the type that a stored key has. A cast within a join would cost a further shuffle.
+    stored_type = "struct<doc_id: bigint, content: bigint>"
+    return F.struct("doc_id", F.xxhash64("text", *also)).cast(stored_type).alias("row_key")
 
 
 def keyed_rows(docs: DataFrame, *also: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from functools import partial
 from itertools import count, islice, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,14 @@ SLICE_SIZE = 1024
 KEYS_PER_TASK = 250_000
 
 
+class _Groups(NamedTuple):
+    """Stored tables that lead from ``row_key`` to ``fingerprint`` to ``root`` to ``first_key``."""
+
+    rows: DataFrame
+    fingerprints: DataFrame
+    groups: DataFrame
+
+
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The SimHash of a UTF-8 text as a signed 64-bit number.
 
@@ -50,19 +59,22 @@ def near_duplicate_groups(
     such link is missed. A group is all that links connect; its id is its smallest ``doc_id``, or
     null if it has only null ids. Null, empty and blank texts all have fingerprint 0.
     """
-    grouped = _grouped(docs, shingle_words, max_distance)
-    return grouped.select(
-        "row_key.doc_id", "fingerprint", F.col("first_key.doc_id").alias("component_id")
+    found = _find_groups(docs, shingle_words, max_distance)
+    named = join_spread(found.fingerprints, found.groups, "root", spread_by="fingerprint").select(
+        "fingerprint",
+        F.col("first_key.doc_id").alias("component_id"),
+        F.col("n_documents").alias("n_rows"),
     )
+    grouped = join_spread(found.rows, materialize(named), "fingerprint", spread_by="row_key")
+    return grouped.select("row_key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicate_groups`: one with its smallest id."""
-    grouped = _grouped(docs, shingle_words, max_distance)
-    firsts = grouped.where("row_key = first_key").select("row_key")
-    kept = keyed_rows(docs).join(firsts, "row_key", "left_semi")
+    groups = _find_groups(docs, shingle_words, max_distance).groups
+    kept = keyed_rows(docs).join(groups.select(F.col("first_key").alias("row_key")), "row_key")
     return kept.dropDuplicates(["row_key"]).select("row.*")
 
 
@@ -90,11 +102,8 @@ def link_fingerprints(
     return by_part(dealt, "part", parts).applyInArrow(verify, LINK_SCHEMA)
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each ``row_key`` with its ``fingerprint`` and the ``first_key`` of its group.
-
-    Equal fingerprints become one before the search, so exact copies cost no comparisons.
-    """
+def _find_groups(docs: DataFrame, shingle_words: int, max_distance: int) -> _Groups:
+    """Equal fingerprints become one before the search, so exact copies cost no comparisons."""
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
     simhash = per_text(partial(fingerprint, shingle_words=shingle_words), "bigint")
@@ -116,10 +125,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     groups = rooted.groupBy("root").agg(
         F.min("first")["row_key"].alias("first_key"), F.count("*").alias("n_rows")
     )
-    named = join_spread(rooted, materialize(groups), "root", spread_by="fingerprint").select(
-        "fingerprint", "first_key", F.col("n_documents").alias("n_rows")
-    )
-    return join_spread(rows, materialize(named), "fingerprint", spread_by="row_key")
+    return _Groups(rows, rooted, materialize(groups))
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ from xxhash import xxh64_intdigest
 
 from casewise.llm import golay, jobs, simhash
 from casewise.llm.components import LINK_SCHEMA, connected_components
+from casewise.llm.corpus import read_corpus_table
 from casewise.storage import local_table
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force, made_up
@@ -96,6 +97,15 @@ def test_one_whole_row_of_each_group_stays(spark, rows):
     assert_same_rows(kept.select("doc_id", "text").collect(), list(firsts))
 
 
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark, sample, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    simhash.drop_near_duplicates(read_corpus_table(session, sample, "documents")).explain()
+
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 @pytest.mark.parametrize("max_distance", [1, 3])
 def test_crowded_buckets_are_tiled_without_losing_a_link(spark, monkeypatch, max_distance):
     monkeypatch.setattr(simhash, "KEYS_PER_TASK", 3000)
