@@ -87,7 +87,9 @@ def plan_mix(docs: DataFrame, recipe: MixRecipe) -> MixPlan:
         .where(start + _words() / 2 <= F.col("target"))
         .select("row_key", "epoch", "source_no", F.floor(start / recipe.block_words).alias("block"))
     )
-    placements = on_tape.join(draw_blocks(sources, recipe), ["source_no", "block"])
+    # The blocks grow out of a single row, so Spark would take them for few and broadcast them.
+    blocks = draw_blocks(sources, recipe).hint("merge")
+    placements = on_tape.join(blocks, ["source_no", "block"])
     return MixPlan(
         documents.drop("source_no", "words_before"), placements.select("row_key", "epoch", "shard")
     )

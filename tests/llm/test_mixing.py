@@ -155,10 +155,11 @@ def test_two_full_epochs_take_every_odd_row_with_words_twice(spark):
     assert_same_rows(mix.select("row.doc_id", "row.text", "row.source").collect(), expected)
 
 
-def test_mixing_runs_no_python_in_tasks(spark, rows, capsys):
+def test_mixing_runs_no_python_and_never_broadcasts_the_blocks(spark, rows, capsys):
     mix_sources(local_table(spark, rows, COLUMNS), RECIPE).explain()
     plan = capsys.readouterr().out
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
+    assert "SortMergeJoin [source_no" in plan
 
 
 def test_report_matches_brute_force(spark, sample):
