@@ -47,6 +47,9 @@ class SortedLists:
             )
             was_unseen = unseen.copy()
             unseen[met] = False
+            # Scoring the last few rows is cheaper than reading on until the lists reach them.
+            if np.count_nonzero(unseen) < 2 * depth:
+                unseen[:] = False
             new = np.flatnonzero(was_unseen & ~unseen)
             self.rows_scored += len(new)
             new_scores = (self._matrix.take(new, axis=0) @ query).astype(np.int64)
