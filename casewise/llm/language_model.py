@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from casewise.llm.corpus import whole_text
 from casewise.llm.ngram_counts import Role, Tokens, count_ngrams, into_blocks
-from casewise.llm.spreading import hashed_into
+from casewise.llm.spreading import by_part, hashed_into
 
 BLOCK_BYTES = 6 << 20
 BUCKETS = 64
@@ -45,6 +45,28 @@ class Estimates(NamedTuple):
         return weight * self.likelihoods + (1 - weight) * lower_order
 
 
+@dataclass(frozen=True)
+class CountedBlocks:
+    """A ``count`` of consecutive blocks of documents, and the ``answers`` to their n-grams."""
+
+    blocks: DataFrame
+    answers: DataFrame
+    count: int
+
+    def apply(
+        self, function: Callable[[pa.Array, Tokens, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Apply a function to the ids, the tokens and the answers of each block."""
+
+        def unpack(block: pa.Table, answers: pa.Table) -> pa.Table:
+            doc_ids, texts = block["documents"][0].values.flatten()
+            return function(doc_ids, Tokens(texts), answers)
+
+        blocks = by_part(self.blocks, "block", self.count)
+        answers = by_part(self.answers, "block", self.count)
+        return blocks.cogroup(answers).applyInArrow(unpack, schema)
+
+
 @dataclass(frozen=True)
 class CorpusModel:
     """A model together with the corpus that it can score.
@@ -53,8 +75,7 @@ class CorpusModel:
     ``vocabulary`` count all and the distinct training tokens, the end token included.
     """
 
-    blocks: DataFrame
-    answers: DataFrame
+    corpus: CountedBlocks
     tokens: int
     vocabulary: int
     weights: Sequence[np.ndarray]
@@ -84,7 +105,7 @@ class CorpusModel:
 
         counts = "doc_id bigint, n_tokens bigint, n_known bigint"
         schema = f"{counts}, unigram_score double, score double"
-        return _over_blocks(self.blocks, self.answers, score_block, schema)
+        return self.corpus.apply(score_block, schema)
 
 
 def fit_language_model(
@@ -110,7 +131,8 @@ def fit_language_model(
     texts = docs.select(
         F.col("doc_id").cast("bigint"), whole_text().alias("text"), role.alias("role")
     )
-    blocks, block_count = into_blocks(texts, block_bytes)
+    blocks, blocks_per_role = into_blocks(texts, block_bytes)
+    block_count = sum(blocks_per_role)
     answers = count_ngrams(blocks, 1, key_ranges=block_count)
     retained, deleted, vocabulary = _training_size(answers)
 
@@ -119,11 +141,15 @@ def fit_language_model(
     for length in range(1, order + 1):
         if length > 1:
             answers = answers.unionByName(count_ngrams(blocks, length, key_ranges=block_count))
-        tallies = _tally_deleted(
-            blocks.where(is_deleted), answers.where(is_deleted), retained, vocabulary, [*weights]
+        held_back = CountedBlocks(
+            blocks.where(is_deleted),
+            answers.where(is_deleted).drop("pooled"),
+            blocks_per_role[Role.DELETED],
         )
+        tallies = _tally_deleted(held_back, retained, vocabulary, weights)
         weights.append(maximise_likelihood(*tallies))
-    return CorpusModel(blocks, answers.drop("retained"), retained + deleted, vocabulary, weights)
+    corpus = CountedBlocks(blocks, answers.drop("retained"), block_count)
+    return CorpusModel(corpus, retained + deleted, vocabulary, weights)
 
 
 def maximise_likelihood(buckets: np.ndarray, ratios: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -168,12 +194,12 @@ def _training_size(unigram_answers: DataFrame) -> tuple[int, int, int]:
 
 
 def _tally_deleted(
-    blocks: DataFrame, answers: DataFrame, total: int, vocabulary: int, weights: list[np.ndarray]
+    deleted: CountedBlocks, total: int, vocabulary: int, weights: list[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Count deleted tokens by bucket and ratio, at the first order that has no weights yet."""
 
-    def tally_block(_: pa.Array, tokens: Tokens, block_answers: pa.Table) -> pa.Table:
-        orders = _estimates(tokens, block_answers, "retained", total)
+    def tally_block(_: pa.Array, tokens: Tokens, answers: pa.Table) -> pa.Table:
+        orders = _estimates(tokens, answers, "retained", total)
         lower_order = 1 / (vocabulary + 1)
         for of_order in weights:
             lower_order = next(orders).mixed_into(lower_order, of_order)
@@ -183,24 +209,7 @@ def _tally_deleted(
         cells, counts = np.unique(steps * BUCKETS + buckets, return_counts=True)
         return pa.table({"cell": cells, "tokens": counts})
 
-    per_block = _over_blocks(
-        blocks, answers.drop("pooled"), tally_block, "cell bigint, tokens bigint"
-    )
+    per_block = deleted.apply(tally_block, "cell bigint, tokens bigint")
     tallies = per_block.groupBy("cell").sum("tokens").toArrow().sort_by("cell")
     steps, buckets = np.divmod(tallies[0].to_numpy(), BUCKETS)
     return buckets, np.exp2(steps / STEPS_PER_DOUBLING), tallies[1].to_numpy()
-
-
-def _over_blocks(
-    blocks: DataFrame,
-    answers: DataFrame,
-    function: Callable[[pa.Array, Tokens, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Apply a function to the ids, the tokens and the answers of each block."""
-
-    def apply(block: pa.Table, block_answers: pa.Table) -> pa.Table:
-        doc_ids, texts = block["documents"][0].values.flatten()
-        return function(doc_ids, Tokens(texts), block_answers)
-
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)

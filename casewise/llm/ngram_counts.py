@@ -8,6 +8,7 @@ which leaves no hot key, and it never travels back.
 
 from collections.abc import Iterator
 from enum import IntEnum
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from casewise.functions.expressions import constant_array
 from casewise.llm.arrays import as_lists, combine, equal_runs, flat_values, hashed_words
-from casewise.llm.spreading import hashed_into, parts_for
+from casewise.llm.spreading import by_part, hashed_into, parts_for
 from casewise.storage import materialize_bulk
 
 # Stand for the tokens before and after a text among the hashes of words.
@@ -26,9 +27,9 @@ START, END = np.uint64(1), np.uint64(2)
 # Counted for each document beside its text, which bounds the documents of a block.
 ROW_BYTES = 32
 
-_REQUEST_SCHEMA = "block bigint, role int, key_range bigint, keys array<bigint>, counts array<int>"
+_REQUEST_SCHEMA = "block int, role int, key_range bigint, keys array<bigint>, counts array<int>"
 _ANSWER_SCHEMA = (
-    "block bigint, role int, key_range bigint, pooled array<bigint>, retained array<bigint>, "
+    "block int, role int, key_range int, pooled array<bigint>, retained array<bigint>, "
     "block_tokens bigint, range_vocabulary bigint"
 )
 
@@ -69,19 +70,20 @@ class Tokens:
         return np.add.reduceat(values, self.starts)
 
 
-def into_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """Store ``doc_id``, ``text`` and ``role`` as one row per ``block``; also count the blocks.
+def into_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, list[int]]:
+    """Store ``doc_id``, ``text`` and ``role`` as one row per ``block``; count the blocks by role.
 
     A block holds about ``block_bytes`` of ``documents`` of one role.
     """
     size = F.sum(F.octet_length("text") + ROW_BYTES)
     sizes = dict(texts.groupBy("role").agg(size).collect())
-    blocks_per_role = [parts_for(sizes.get(role, 0), block_bytes) for role in Role]
-    blocks = F.get(constant_array(blocks_per_role, "bigint"), "role")
-    block = hashed_into(blocks, "doc_id", "text") * len(Role) + F.col("role")
-    dealt = texts.withColumn("block", block).repartition("block")
-    documents = F.collect_list(F.struct("doc_id", "text")).alias("documents")
-    return materialize_bulk(dealt.groupBy("block", "role").agg(documents)), sum(blocks_per_role)
+    counts = [parts_for(sizes.get(role, 0), block_bytes) for role in Role]
+    first = F.get(constant_array(accumulate(counts, initial=0), "bigint"), "role")
+    block = first + hashed_into(F.get(constant_array(counts, "bigint"), "role"), "doc_id", "text")
+    blocks = by_part(texts.withColumn("block", block), "block", sum(counts)).agg(
+        F.first("role").alias("role"), F.collect_list(F.struct("doc_id", "text")).alias("documents")
+    )
+    return materialize_bulk(blocks), counts
 
 
 def count_ngrams(blocks: DataFrame, order: int, key_ranges: int) -> DataFrame:
@@ -108,7 +110,7 @@ def count_ngrams(blocks: DataFrame, order: int, key_ranges: int) -> DataFrame:
                 )
 
     requests = blocks.select("block", "role", "documents.text").mapInArrow(ask, _REQUEST_SCHEMA)
-    answers = requests.groupBy("key_range").applyInArrow(_answer, _ANSWER_SCHEMA)
+    answers = by_part(requests, "key_range", key_ranges).applyInArrow(_answer, _ANSWER_SCHEMA)
     return materialize_bulk(answers).withColumn("order", F.lit(order))
 
 

@@ -82,7 +82,7 @@ def test_scores_of_odd_rows_in_many_blocks_match_brute_force(model, rows):
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_the_weights_make_the_deleted_documents_likeliest(model, order):
     texts = {role: [] for role in Role}
-    for block in model.blocks.collect():
+    for block in model.corpus.blocks.collect():
         texts[block.role] += [document.text for document in block.documents]
     retained = Counts(texts[Role.RETAINED])
     deleted = [gram for text in texts[Role.DELETED] for gram in trigrams(text)]
