@@ -23,6 +23,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A prime above any quota, so that multiplying by it permutes the blocks.
 PERMUTING_PRIME = 2_870_177_450_012_600_261
 
+# The end of a tape is filled from one spare document per size class, so from a few hundred at most.
+CLASSES_PER_DOUBLING = 8
+
 
 @dataclass(frozen=True)
 class MixRecipe:
@@ -66,9 +69,10 @@ class MixPlan:
 def plan_mix(docs: DataFrame, recipe: MixRecipe) -> MixPlan:
     """Decide how often the mix takes each document, and for which shards.
 
-    Documents are taken whole, so a source misses its target by at most half a document. Null is a
-    source of its own. Documents without words are never taken. Rows that agree in id, source and
-    text are taken or left together. The plan depends on the rows and the seed alone.
+    Documents are taken whole. Shorter ones stand in for the one that would pass the target, so a
+    source misses it by at most half a document, and usually by a few words. Null is a source of its
+    own. Documents without words are never taken. Rows that agree in id, source and text are taken
+    or left together. The plan depends on the rows and the seed alone.
 
     One task sees one row for each source, so sources should be the parts of a mixture, thousands at
     most, and not single hosts or authors.
@@ -80,13 +84,8 @@ def plan_mix(docs: DataFrame, recipe: MixRecipe) -> MixPlan:
     sources = materialize(source_targets(sizes, recipe))
     documents = materialize(_lay_out(sized, sources, recipe.seed))
 
-    start = F.col("epoch") * F.col("source_size") + F.col("words_before")
-    on_tape = (
-        documents.where("size > 0")
-        .withColumn("epoch", every_part(recipe.max_epochs))
-        .where(start + _words() / 2 <= F.col("target"))
-        .select("row_key", "epoch", "source_no", F.floor(start / recipe.block_words).alias("block"))
-    )
+    block = F.floor(F.col("start") / recipe.block_words)
+    on_tape = _fill_tapes(documents, recipe.max_epochs).withColumn("block", block)
     # The blocks grow out of a single row, so Spark would take them for few and broadcast them.
     blocks = draw_blocks(sources, recipe).hint("merge")
     placements = on_tape.join(blocks, ["source_no", "block"])
@@ -187,3 +186,47 @@ def _lay_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     words_before = F.col("stretch_start") + F.sum(_words()).over(in_stretch) - _words()
     placed = ordered.join(stretches, "stretch").withColumn("words_before", words_before)
     return placed.drop("stretch", "stretch_start", "turn")
+
+
+def _fill_tapes(documents: DataFrame, max_epochs: int) -> DataFrame:
+    """The ``source_no``, ``row_key``, ``epoch`` and ``start`` of every use of a document."""
+    epoch_start = F.col("epoch") * F.col("source_size")
+    uses = (
+        documents.where("size > 0")
+        .withColumn("epoch", every_part(max_epochs))
+        .withColumns({"start": epoch_start + F.col("words_before"), "words": _words()})
+    )
+    fits = F.col("start") + F.col("words") <= F.col("target")
+    earliest = F.min_by(F.struct("words", "start", "row_key", "epoch"), "start").alias("spare")
+    ends = (
+        uses.where(~fits & (epoch_start < F.col("target")))
+        .groupBy("source_no", "target", F.floor(CLASSES_PER_DOUBLING * F.log2("words")))
+        .agg(earliest)
+        .groupBy("source_no", "target")
+        .agg(F.min("spare.start").alias("start"), F.collect_list("spare").alias("spares"))
+    )
+    fillers = _fillers(F.col("spares"), gap=F.col("target") - F.col("start"))
+    stand_ins = ends.withColumn("filler", F.explode(fillers)).select(
+        "source_no", "filler.row_key", "filler.epoch", "start"
+    )
+    return uses.where(fits).select(stand_ins.columns).union(stand_ins)
+
+
+def _fillers(spares: Column, gap: Column) -> Column:
+    """The spares that fit in a gap, longest first, then the shortest other if that comes nearer."""
+
+    def state(left: Column, taken: Column) -> Column:
+        return F.struct(left.alias("gap"), taken.alias("taken"))
+
+    def take_if_it_fits(so_far: Column, spare: Column) -> Column:
+        with_spare = state(so_far["gap"] - spare["words"], F.array_append(so_far["taken"], spare))
+        return F.when(spare["words"] <= so_far["gap"], with_spare).otherwise(so_far)
+
+    def round_off(so_far: Column) -> Column:
+        taken = so_far["taken"]
+        shortest = F.array_min(F.array_except(spares, taken))
+        is_nearer = shortest["words"] <= 2 * so_far["gap"]
+        return F.when(is_nearer, F.array_append(taken, shortest)).otherwise(taken)
+
+    start = state(gap, F.slice(spares, 1, 0))
+    return F.aggregate(F.sort_array(spares, asc=False), start, take_if_it_fits, round_off)

@@ -128,6 +128,23 @@ def test_the_mix_meets_its_targets_in_shuffled_shards(spark, rows):
         assert sum(a[1] != b[1] for a, b in zip(own, own[1:])) > len(own) / 2
 
 
+def test_short_documents_stand_in_for_a_long_one_that_would_pass_the_target(spark):
+    sizes = [1, 2, 4, 8, 16, 32, 64, 128, 1745]
+    rows = [(no, "word " * sizes[no % 9], f"source {no // 9}") for no in range(9 * 12)]
+    recipe = MixRecipe((1,), budget=255 / 2000)
+
+    mix = mix_sources(made_up.documents(spark, rows, COLUMNS), recipe)
+
+    short = [no for no, _, _ in rows if sizes[no % 9] < 1745]
+    assert sorted(doc_id for (doc_id,) in mix.select("row.doc_id").collect()) == short
+
+
+@pytest.mark.parametrize(("budget", "uses"), [(0.0, 0), (0.4, 0), (1.6, 2)])
+def test_a_single_document_is_taken_as_often_as_comes_nearest(spark, budget, uses):
+    docs = made_up.documents(spark, [(1, "word " * 10, "only")], COLUMNS)
+    assert mix_sources(docs, replace(RECIPE, budget=budget)).count() == uses
+
+
 def test_the_mix_depends_on_the_seed_but_not_on_the_partitioning(spark, rows):
     def layout(docs, recipe):
         return sorted(mix_sources(docs, recipe).select("shard", "position", "row.doc_id").collect())
