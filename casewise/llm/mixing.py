@@ -213,20 +213,22 @@ def _fill_tapes(documents: DataFrame, max_epochs: int) -> DataFrame:
 
 
 def _fillers(spares: Column, gap: Column) -> Column:
-    """The spares that fit in a gap, longest first, then the shortest other if that comes nearer."""
+    """The spares that fit in a gap, longest first, unless overfilling it on the way came nearer."""
 
-    def state(left: Column, taken: Column) -> Column:
-        return F.struct(left.alias("gap"), taken.alias("taken"))
+    def filling(miss: Column, taken: Column) -> Column:
+        return F.struct(miss.alias("miss"), taken.alias("taken"))
 
-    def take_if_it_fits(so_far: Column, spare: Column) -> Column:
-        with_spare = state(so_far["gap"] - spare["words"], F.array_append(so_far["taken"], spare))
-        return F.when(spare["words"] <= so_far["gap"], with_spare).otherwise(so_far)
+    def state(under: Column, over: Column) -> Column:
+        return F.struct(under.alias("under"), over.alias("over"))
 
-    def round_off(so_far: Column) -> Column:
-        taken = so_far["taken"]
-        shortest = F.array_min(F.array_except(spares, taken))
-        is_nearer = shortest["words"] <= 2 * so_far["gap"]
-        return F.when(is_nearer, F.array_append(taken, shortest)).otherwise(taken)
+    def try_spare(best: Column, spare: Column) -> Column:
+        under, over = best["under"], best["over"]
+        left = under["miss"] - spare["words"]
+        tried = filling(F.abs(left), F.array_append(under["taken"], spare))
+        return F.when(left >= 0, state(tried, over)).otherwise(state(under, F.least(over, tried)))
 
-    start = state(gap, F.slice(spares, 1, 0))
-    return F.aggregate(F.sort_array(spares, asc=False), start, take_if_it_fits, round_off)
+    def nearer(best: Column) -> Column:
+        return F.least(best["under"], best["over"])["taken"]
+
+    nothing = filling(gap, F.slice(spares, 1, 0))
+    return F.aggregate(F.sort_array(spares, asc=False), state(nothing, nothing), try_spare, nearer)

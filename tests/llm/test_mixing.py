@@ -145,6 +145,16 @@ def test_a_single_document_is_taken_as_often_as_comes_nearest(spark, budget, use
     assert mix_sources(docs, replace(RECIPE, budget=budget)).count() == uses
 
 
+def test_a_document_that_just_passes_the_target_gets_no_stand_ins(spark):
+    rows = [(no, "word " * (100 if no % 2 else 25), f"source {no // 2}") for no in range(40)]
+
+    mix = mix_sources(made_up.documents(spark, rows, COLUMNS), MixRecipe((1,), budget=99 / 125))
+
+    taken = words_by_source(mix.select("row.doc_id", "row.text", "row.source").collect())
+    # The short document stays only where it lies first on the tape.
+    assert set(taken.values()) == {100, 125}
+
+
 def test_the_mix_depends_on_the_seed_but_not_on_the_partitioning(spark, rows):
     def layout(docs, recipe):
         return sorted(mix_sources(docs, recipe).select("shard", "position", "row.doc_id").collect())
