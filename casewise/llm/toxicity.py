@@ -4,6 +4,7 @@ A small English lexicon works without any labels. Labelled documents correct its
 in any language, and calibrate the score.
 """
 
+import math
 import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -12,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewise.functions.expressions import sums
 from casewise.llm.corpus import per_text, training_labels, whole_text
 from casewise.llm.lexicon import LexiconMatcher, folded, folded_words
 from casewise.llm.spreading import hashed_into
@@ -38,11 +40,17 @@ EXCEPTIONS = (
 # Added to a text's length, so that one hit in a few words is not taken for a torrent of abuse.
 LENGTH_PRIOR = 100
 
-# What a term weighs before any label counts as this many observations, or as this share of the
-# toxic documents if that is more: the more of them, the more rare words occur only there by chance.
+# What a term weighs before any label counts as this many observations.
 PRIOR_OBSERVATIONS = 2
-PRIOR_SHARE = 0.002
-MIN_WEIGHT = 0.45
+MIN_WEIGHT = 0.1
+
+# Before any label is seen, about this many words are expected to be abusive, and no more than this
+# share of all. So the larger the vocabulary, the more evidence a word needs.
+EXPECTED_TERMS = 100
+LARGEST_EXPECTED_SHARE = 0.01
+
+# The weight of a typical abusive word, against which chance is judged.
+TYPICAL_WEIGHT = 0.9
 
 # One in this many labelled documents calibrates a lexicon learned from the others.
 CALIBRATION_FOLDS = 4
@@ -51,6 +59,9 @@ CALIBRATION_FOLDS = 4
 CALIBRATION_PRIOR = 3.0
 NEWTON_STEPS = 100
 
+# The share of labels that calibration takes to be wrong, so that those do not flatten its curve.
+WRONG_LABELS = 0.01
+
 # A text without any hit is never taken for toxic, even if most labelled ones are.
 HIGHEST_INTERCEPT = -1.0
 
@@ -105,14 +116,15 @@ def fit_toxicity(
     labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
     labelled = labelled.withColumn("calibrates", hashed_into(CALIBRATION_FOLDS, "doc_id") == 0)
     evidence = materialize(_evidence(labelled))
-    toxic, clean = evidence.select(F.sum("toxic"), F.sum("clean")).first()
+    totals = evidence.select(*sums("toxic", "clean"), F.approx_count_distinct("term"))
+    toxic, clean, vocabulary = totals.first()
     if not toxic or not clean:
         return start
 
-    prior_uses = max(PRIOR_OBSERVATIONS, PRIOR_SHARE * labels.where("label = 1").count())
+    abusive_share = min(EXPECTED_TERMS / vocabulary, LARGEST_EXPECTED_SHARE)
 
     def learned_from(rows: DataFrame) -> ToxicityModel:
-        lexicon = _weigh_terms(rows, toxic / clean, start.lexicon, prior_uses, max_terms)
+        lexicon = _weigh_terms(rows, toxic / clean, abusive_share, start.lexicon, max_terms)
         return replace(start, lexicon=lexicon)
 
     trial = learned_from(evidence.where("NOT calibrates"))
@@ -150,22 +162,37 @@ def _evidence(labelled: DataFrame) -> DataFrame:
     )
 
 
+def _chance_of_abuse(usual_odds: float, abusive_share: float) -> Column:
+    """By Bayes' rule, how likely a word's ``toxic`` and ``clean`` uses are no coincidence."""
+    log_odds = (
+        math.log(abusive_share / (1 - abusive_share))
+        + F.col("toxic") * math.log1p(TYPICAL_WEIGHT / usual_odds)
+        + F.col("clean") * math.log1p(-TYPICAL_WEIGHT)
+    )
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def _weigh_terms(
     evidence: DataFrame,
     usual_odds: float,
+    abusive_share: float,
     lexicon: Mapping[str, float],
-    prior_uses: float,
     max_terms: int,
 ) -> dict[str, float]:
-    """A term's weight is the share of its uses that are toxic beyond those of any ordinary word."""
+    """A term's weight is the share of its uses that are toxic beyond those of any ordinary word.
+
+    Among many rare words, some occur only in toxic texts by chance. A new term's weight is
+    therefore multiplied by the chance that it is abusive at all.
+    """
     known = {folded(term): float(weight) for term, weight in lexicon.items()}
     priors = local_table(evidence.sparkSession, known.items(), "term string, prior double")
-    totals = evidence.groupBy("term").agg(
-        F.sum(F.col("toxic") - usual_odds * F.col("clean")).alias("excess"),
-        F.sum(F.col("toxic") + F.col("clean")).alias("uses"),
+    totals = evidence.groupBy("term").agg(*sums("toxic", "clean"))
+    excess = F.col("toxic") - usual_odds * F.col("clean")
+    believed = F.coalesce(
+        excess + PRIOR_OBSERVATIONS * F.col("prior"),
+        excess * _chance_of_abuse(usual_odds, abusive_share),
     )
-    believed = prior_uses * F.coalesce("prior", F.lit(0.0))
-    weight = (F.col("excess") + believed) / (F.col("uses") + prior_uses)
+    weight = believed / (F.col("toxic") + F.col("clean") + PRIOR_OBSERVATIONS)
     weighed = (
         totals.join(F.broadcast(priors), "term", "left")
         .withColumn("weight", weight)
@@ -187,8 +214,17 @@ def _calibrate(labelled: DataFrame, model: ToxicityModel) -> tuple[float, float]
     curve = prior = np.array([model.intercept, model.slope])
     for _ in range(NEWTON_STEPS):
         scores = (1 + np.tanh(design @ curve / 2)) / 2
-        gradient = design.T @ (toxic - total * scores) - (curve - prior) / CALIBRATION_PRIOR**2
+        errors = _truly_toxic(toxic, total - toxic, scores) - total * scores
+        gradient = design.T @ errors - (curve - prior) / CALIBRATION_PRIOR**2
         curvature = design.T * (total * scores * (1 - scores)) @ design
         step = np.linalg.solve(curvature + np.eye(2) / CALIBRATION_PRIOR**2, gradient)
         curve = curve + step / max(1, np.abs(step).max())
     return min(float(curve[0]), HIGHEST_INTERCEPT), max(float(curve[1]), 0.0)
+
+
+def _truly_toxic(toxic: np.ndarray, clean: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """How many documents of each score are expected to be toxic, given their fallible labels."""
+    doubt = WRONG_LABELS / (1 - WRONG_LABELS)
+    if_labelled_toxic = scores / (scores + doubt * (1 - scores))
+    if_labelled_clean = doubt * scores / (doubt * scores + 1 - scores)
+    return toxic * if_labelled_toxic + clean * if_labelled_clean
