@@ -17,7 +17,7 @@ from casewise.functions.expressions import sums
 from casewise.llm.corpus import per_text, training_labels, whole_text
 from casewise.llm.lexicon import LexiconMatcher, folded, folded_words
 from casewise.llm.spreading import hashed_into
-from casewise.storage import local_table, materialize
+from casewise.storage import cached, local_table
 
 # English abuse, by how surely it is meant as such.
 INSULTS = (
@@ -115,21 +115,19 @@ def fit_toxicity(
     labels = training_labels(labels, max_labelled)
     labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
     labelled = labelled.withColumn("calibrates", hashed_into(CALIBRATION_FOLDS, "doc_id") == 0)
-    evidence = materialize(_evidence(labelled))
-    totals = evidence.select(*sums("toxic", "clean"), F.approx_count_distinct("term"))
-    toxic, clean, vocabulary = totals.first()
-    if not toxic or not clean:
-        return start
-
-    abusive_share = min(EXPECTED_TERMS / vocabulary, LARGEST_EXPECTED_SHARE)
-
-    def learned_from(rows: DataFrame) -> ToxicityModel:
-        lexicon = _weigh_terms(rows, toxic / clean, abusive_share, start.lexicon, max_terms)
-        return replace(start, lexicon=lexicon)
-
-    trial = learned_from(evidence.where("NOT calibrates"))
-    intercept, slope = _calibrate(labelled.where("calibrates"), trial)
-    return replace(learned_from(evidence), intercept=intercept, slope=slope)
+    evidence = _evidence(labelled)
+    with cached(evidence):
+        totals = evidence.select(*sums("toxic", "clean"), F.approx_count_distinct("term"))
+        toxic, clean, vocabulary = totals.first()
+        if not toxic or not clean:
+            return start
+        abusive_share = min(EXPECTED_TERMS / vocabulary, LARGEST_EXPECTED_SHARE)
+        trial, lexicon = (
+            _weigh_terms(rows, toxic / clean, abusive_share, start.lexicon, max_terms)
+            for rows in (evidence.where("NOT calibrates"), evidence)
+        )
+    intercept, slope = _calibrate(labelled.where("calibrates"), replace(start, lexicon=trial))
+    return replace(start, lexicon=lexicon, intercept=intercept, slope=slope)
 
 
 def _intensity(hits: Column) -> Column:
