@@ -60,7 +60,7 @@ class LexiconMatcher:
     """One Aho-Corasick automaton of all terms and exception phrases. Only whole words match."""
 
     def __init__(self, weights: Mapping[str, float], exceptions: Iterable[str]):
-        entries = [*weights.items(), *((phrase, None) for phrase in exceptions)]
+        entries = [*sorted(weights.items()), *((phrase, None) for phrase in exceptions)]
         # A 1 is folded to i, but may stand for l. True spellings come last and so prevail.
         spellings = [(folded(term).replace("l", "i"), term, weight) for term, weight in entries]
         spellings += [(folded(term), term, weight) for term, weight in entries]

@@ -23,7 +23,7 @@ from casewise.llm.arrays import as_lists, equal_runs
 from casewise.llm.corpus import bounded_sample
 from casewise.llm.spreading import ShardLayout, every_part, parts_for
 from casewise.operators.joins import look_up
-from casewise.storage import materialize
+from casewise.storage import Folder, local_table, materialize
 
 ENTRIES_PER_CELL = 16
 KMEANS_ROUNDS = 12
@@ -34,6 +34,8 @@ MAX_CENTROIDS = 1024
 # Points are compared with all centroids this many at a time.
 POINTS_AT_ONCE = 4096
 
+_STORED_CELLS = "codebooks array<array<array<double>>>, sizes array<bigint>, shard_entries bigint"
+
 log = logging.getLogger(__name__)
 
 
@@ -126,6 +128,19 @@ class MultiIndex:
         shard = shard_of("cell", F.xxhash64("vec_id", "embedding"))
         return cls(quantizer, layout, entries.withColumn("shard", shard))
 
+    def save(self, folder: Folder) -> None:
+        """Write the tables ``entries`` and ``cells``, so that later jobs can search the index."""
+        codebooks = [codebook.tolist() for codebook in self.quantizer.codebooks]
+        row = codebooks, self.layout.sizes, self.layout.capacity
+        cells = local_table(folder.spark, [row], _STORED_CELLS)
+        folder.write_all(entries=self.entries, cells=cells)
+
+    @classmethod
+    def load(cls, folder: Folder) -> "MultiIndex":
+        codebooks, sizes, shard_entries = (folder / "cells").read(_STORED_CELLS).first()
+        layout = ShardLayout.of(np.array(sizes), shard_entries)
+        return cls(Quantizer(tuple(map(np.array, codebooks))), layout, (folder / "entries").read())
+
     def search(
         self, queries: DataFrame, k: int, depth: int, block_queries: int = vectors.BLOCK_QUERIES
     ) -> DataFrame:

@@ -18,12 +18,17 @@ from pyspark.sql import functions as F
 from casewise.llm.corpus import training_labels
 from casewise.llm.spreading import parts_for
 from casewise.llm.text_statistics import STATISTICS, text_statistics
-from casewise.storage import materialize
+from casewise.storage import Folder, local_table, materialize
 
 EXAMPLES_PER_TASK = 10_000
 THRESHOLDS_PER_STATISTIC = 128
 LASSO_ITERATIONS = 50
 
+_STORED = (
+    "intercept double, weights array<double>, "
+    "rules array<array<struct<statistic: string, comparison: string, threshold: double>>>"
+)
+
 
 class Condition(NamedTuple):
     statistic: str
@@ -54,6 +59,16 @@ class RuleEnsemble:
     def score(self) -> Column:
         return 1 / (1 + F.exp(-F.expr(self.log_odds_sql())))
 
+    def save(self, folder: Folder) -> None:
+        row = self.intercept, list(self.weights.values()), list(self.weights)
+        folder.write(local_table(folder.spark, [row], _STORED))
+
+    @classmethod
+    def load(cls, folder: Folder) -> "RuleEnsemble":
+        intercept, weights, stored_rules = folder.read(_STORED).first()
+        rules = (tuple(map(Condition._make, rule)) for rule in stored_rules)
+        return cls(intercept, dict(zip(rules, weights, strict=True)))
+
 
 def fit_quality(
     docs: DataFrame,

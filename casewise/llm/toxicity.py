@@ -17,7 +17,7 @@ from casewise.functions.expressions import sums
 from casewise.llm.corpus import per_text, training_labels, whole_text
 from casewise.llm.lexicon import LexiconMatcher, folded, folded_words
 from casewise.llm.spreading import hashed_into
-from casewise.storage import cached, local_table
+from casewise.storage import Folder, cached, local_table
 
 # English abuse, by how surely it is meant as such.
 INSULTS = (
@@ -65,6 +65,8 @@ WRONG_LABELS = 0.01
 # A text without any hit is never taken for toxic, even if most labelled ones are.
 HIGHEST_INTERCEPT = -1.0
 
+_STORED = "lexicon map<string, double>, exceptions array<string>, intercept double, slope double"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -84,6 +86,15 @@ class ToxicityModel:
     def score(self, hits: Column) -> Column:
         return 1 / (1 + F.exp(-(self.intercept + self.slope * _intensity(hits))))
 
+    def save(self, folder: Folder) -> None:
+        row = dict(self.lexicon), list(self.exceptions), self.intercept, self.slope
+        folder.write(local_table(folder.spark, [row], _STORED))
+
+    @classmethod
+    def load(cls, folder: Folder) -> "ToxicityModel":
+        lexicon, exceptions, intercept, slope = folder.read(_STORED).first()
+        return cls(lexicon, tuple(exceptions), intercept, slope)
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per document: ``doc_id``, a ``score`` from 0 to 1, and the ``terms`` that were found.

@@ -4,9 +4,9 @@ import random
 import pytest
 
 from casewise.llm import jobs
-from casewise.llm.quality import fit_quality, score_quality
+from casewise.llm.quality import RuleEnsemble, fit_quality, score_quality
 from casewise.llm.text_statistics import TextStatistics, measure
-from casewise.storage import local_table
+from casewise.storage import Folder, local_table
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force, made_up
 
@@ -115,3 +115,10 @@ def test_report_is_right_on_held_out_documents(spark, large_sample):
 
     judged = [row for row in report if row.held_out and row.doc_id in labels]
     assert sum(row.predicted == labels[row.doc_id] for row in judged) > 0.98 * len(judged)
+
+
+def test_a_saved_model_compiles_to_the_same_expression(spark, tmp_path, model):
+    for name, saved in {"fitted": model, "no_rules": RuleEnsemble(0.25, {})}.items():
+        folder = Folder(spark, str(tmp_path / name))
+        saved.save(folder)
+        assert RuleEnsemble.load(folder).log_odds_sql() == saved.log_odds_sql()

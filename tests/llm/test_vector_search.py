@@ -7,6 +7,7 @@ from pyspark.errors import PythonException
 from casewise.llm import jobs, jobs_sql
 from casewise.llm.multi_index import MultiIndex, Quantizer
 from casewise.llm.threshold_search import SortedLists, exact_top_k
+from casewise.storage import Folder
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm import brute_force, made_up
 
@@ -98,6 +99,20 @@ def test_a_full_depth_search_of_odd_vectors_in_small_shards_is_exact(spark):
     assert max(count for _, count in index.entries.groupBy("shard").count().collect()) < 60
 
 
+def test_a_saved_index_finds_the_same_neighbours(spark, tmp_path):
+    table = made_up.vector_table(spark, made_up.odd_vectors())
+    built, folder = MultiIndex.build(table, shard_components=240), Folder(spark, str(tmp_path))
+
+    built.save(folder)
+
+    before, after = (
+        index.search(table.where(IS_QUERY), 5, depth=40).collect()
+        for index in (built, MultiIndex.load(folder))
+    )
+    assert before
+    assert_same_rows(after, before)
+
+
 def test_clustered_vectors_need_only_a_small_part_of_the_index(spark):
     chance = np.random.default_rng(2)
     matrix = chance.normal(size=(40, 16))[chance.integers(40, size=6000)]
