@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from casewise.llm.corpus import whole_text
 from casewise.llm.ngram_counts import Role, Tokens, count_ngrams, into_blocks
-from casewise.llm.spreading import by_part, hashed_into
+from casewise.llm.spreading import hashed_into
 
 BLOCK_BYTES = 6 << 20
 BUCKETS = 64
@@ -47,11 +47,10 @@ class Estimates(NamedTuple):
 
 @dataclass(frozen=True)
 class CountedBlocks:
-    """A ``count`` of consecutive blocks of documents, and the ``answers`` to their n-grams."""
+    """Stored ``blocks`` of documents, bucketed by block, and the ``answers`` to their n-grams."""
 
     blocks: DataFrame
     answers: DataFrame
-    count: int
 
     def apply(
         self, function: Callable[[pa.Array, Tokens, pa.Table], pa.Table], schema: str
@@ -62,8 +61,7 @@ class CountedBlocks:
             doc_ids, texts = block["documents"][0].values.flatten()
             return function(doc_ids, Tokens(texts), answers)
 
-        blocks = by_part(self.blocks, "block", self.count)
-        answers = by_part(self.answers, "block", self.count)
+        blocks, answers = self.blocks.groupBy("block"), self.answers.groupBy("block")
         return blocks.cogroup(answers).applyInArrow(unpack, schema)
 
 
@@ -131,8 +129,7 @@ def fit_language_model(
     texts = docs.select(
         F.col("doc_id").cast("bigint"), whole_text().alias("text"), role.alias("role")
     )
-    blocks, blocks_per_role = into_blocks(texts, block_bytes)
-    block_count = sum(blocks_per_role)
+    blocks, block_count = into_blocks(texts, block_bytes)
     answers = count_ngrams(blocks, 1, key_ranges=block_count)
     retained, deleted, vocabulary = _training_size(answers)
 
@@ -142,13 +139,11 @@ def fit_language_model(
         if length > 1:
             answers = answers.unionByName(count_ngrams(blocks, length, key_ranges=block_count))
         held_back = CountedBlocks(
-            blocks.where(is_deleted),
-            answers.where(is_deleted).drop("pooled"),
-            blocks_per_role[Role.DELETED],
+            blocks.where(is_deleted), answers.where(is_deleted).drop("pooled")
         )
         tallies = _tally_deleted(held_back, retained, vocabulary, weights)
         weights.append(maximise_likelihood(*tallies))
-    corpus = CountedBlocks(blocks, answers.drop("retained"), block_count)
+    corpus = CountedBlocks(blocks, answers.drop("retained"))
     return CorpusModel(corpus, retained + deleted, vocabulary, weights)
 
 

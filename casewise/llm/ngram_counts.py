@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from casewise.functions.expressions import constant_array
 from casewise.llm.arrays import as_lists, combine, equal_runs, flat_values, hashed_words
-from casewise.llm.spreading import by_part, hashed_into, parts_for
-from casewise.storage import materialize_bulk
+from casewise.llm.spreading import bucket_key, buckets_for, by_part, hashed_into, parts_for
+from casewise.session import default_settings
+from casewise.storage import materialize_bucketed, materialize_bulk
 
 # Stand for the tokens before and after a text among the hashes of words.
 START, END = np.uint64(1), np.uint64(2)
@@ -27,9 +28,12 @@ START, END = np.uint64(1), np.uint64(2)
 # Counted for each document beside its text, which bounds the documents of a block.
 ROW_BYTES = 32
 
-_REQUEST_SCHEMA = "block int, role int, key_range bigint, keys array<bigint>, counts array<int>"
+# A scan that meets no other table needs no task per bucket, and fewer tasks shuffle larger pieces.
+_SPLIT_BY_SIZE = {"spark.sql.sources.bucketing.enabled": "false"}
+
+_REQUEST_SCHEMA = "block bigint, role int, key_range bigint, keys array<bigint>, counts array<int>"
 _ANSWER_SCHEMA = (
-    "block int, role int, key_range int, pooled array<bigint>, retained array<bigint>, "
+    "block bigint, role int, key_range int, pooled array<bigint>, retained array<bigint>, "
     "block_tokens bigint, range_vocabulary bigint"
 )
 
@@ -70,20 +74,23 @@ class Tokens:
         return np.add.reduceat(values, self.starts)
 
 
-def into_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, list[int]]:
-    """Store ``doc_id``, ``text`` and ``role`` as one row per ``block``; count the blocks by role.
+def into_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Store ``doc_id``, ``text`` and ``role`` as one row per ``block``, and count the blocks.
 
-    A block holds about ``block_bytes`` of ``documents`` of one role.
+    A block holds about ``block_bytes`` of ``documents`` of one role. The table is bucketed by
+    block, so answers travel to the texts and the texts are never shuffled again.
     """
     size = F.sum(F.octet_length("text") + ROW_BYTES)
     sizes = dict(texts.groupBy("role").agg(size).collect())
     counts = [parts_for(sizes.get(role, 0), block_bytes) for role in Role]
     first = F.get(constant_array(accumulate(counts, initial=0), "bigint"), "role")
     block = first + hashed_into(F.get(constant_array(counts, "bigint"), "role"), "doc_id", "text")
+    buckets = buckets_for(texts, sum(counts))
     blocks = by_part(texts.withColumn("block", block), "block", sum(counts)).agg(
         F.first("role").alias("role"), F.collect_list(F.struct("doc_id", "text")).alias("documents")
     )
-    return materialize_bulk(blocks), counts
+    keyed = blocks.withColumn("block", bucket_key(F.col("block"), buckets))
+    return materialize_bucketed(keyed, "block", buckets), sum(counts)
 
 
 def count_ngrams(blocks: DataFrame, order: int, key_ranges: int) -> DataFrame:
@@ -111,7 +118,8 @@ def count_ngrams(blocks: DataFrame, order: int, key_ranges: int) -> DataFrame:
 
     requests = blocks.select("block", "role", "documents.text").mapInArrow(ask, _REQUEST_SCHEMA)
     answers = by_part(requests, "key_range", key_ranges).applyInArrow(_answer, _ANSWER_SCHEMA)
-    return materialize_bulk(answers).withColumn("order", F.lit(order))
+    with default_settings(blocks.sparkSession, _SPLIT_BY_SIZE):
+        return materialize_bulk(answers).withColumn("order", F.lit(order))
 
 
 def _answer(requests: pa.Table) -> pa.Table:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # Work in Python costs more per byte than what the session's shuffle partitions are sized for.
 TASKS_PER_PARTITION = 4
 
+# Among this many numbers per bucket, a given bucket is missed once in nine million times.
+TRIES_PER_BUCKET = 16
+
 
 def parts_for(amount: int, per_part: int) -> int:
     """How many parts of at most ``per_part`` hold an amount; at least one."""
@@ -38,6 +41,26 @@ def by_part(rows: DataFrame, part: str, parts: int) -> GroupedData:
     return rows.withColumn(part, F.col(part).cast("int")).repartitionById(tasks, part).groupBy(part)
 
 
+def buckets_for(rows: DataFrame, parts: int) -> int:
+    """One bucket for each task of :func:`by_part`, up to the most that Spark allows."""
+    allowed = int(rows.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(parts, TASKS_PER_PARTITION * shuffle_partitions(rows), allowed)
+
+
+def bucket_key(part: Column, buckets: int) -> Column:
+    """A distinct key for each part number, which a bucketed table puts in ``part % buckets``.
+
+    Spark finds a bucket by hashing, which would pile several of the numbers themselves on one.
+    """
+    tries = TRIES_PER_BUCKET * buckets
+    first = part.cast("bigint") * tries
+    fitting = F.filter(
+        F.sequence(first, first + tries - 1),
+        lambda key: F.pmod(F.hash(key), F.lit(buckets)) == part % buckets,
+    )
+    return F.coalesce(F.get(fitting, 0), first)
+
+
 def join_spread(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner-join ``rows`` to a stored ``table`` with one row per key, salting only the hot keys.
 

@@ -40,6 +40,13 @@ BULK_TABLE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+BUCKETED_TABLE_SETTINGS = {
+    **WIDE_TABLE_SETTINGS,
+    **BULK_TABLE_SETTINGS,
+    # A task that may open a second file does not sort the rows of its only bucket.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -145,6 +152,22 @@ def materialize_bulk(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def materialize_bucketed(frame: DataFrame, key: str, buckets: int) -> DataFrame:
+    """As :func:`materialize_bulk`, in buckets, so that grouping by ``key`` needs no shuffle.
+
+    Each task writes one file per bucket that it has rows of, so deal the rows by bucket first.
+    """
+    spark, name = frame.sparkSession, f"spark_catalog.default.casewise_scratch_{uuid.uuid4().hex}"
+    folder = scratch_folder(spark) / "rows"
+    try:
+        with default_settings(spark, BUCKETED_TABLE_SETTINGS):
+            frame.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=folder.path)
+        return spark.table(name)
+    finally:
+        # Only a named table can get buckets. The frame and its files outlive the name.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[None]:
     """Keep a frame in the executors' memory for the length of the outermost such block."""

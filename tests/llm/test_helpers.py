@@ -3,11 +3,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from casewise.llm import arrays
 from casewise.llm.corpus import bounded_sample, training_labels
-from casewise.llm.spreading import ShardLayout, join_spread
-from casewise.storage import local_table
+from casewise.llm.spreading import ShardLayout, bucket_key, join_spread
+from casewise.storage import local_table, materialize_bucketed
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force, made_up
 
@@ -37,6 +38,17 @@ def test_a_hot_bucket_is_spread_over_even_shards():
     assert ((first <= shards) & (shards < first + count)).all()
 
 
+def test_parts_are_stored_in_even_buckets_and_leave_no_table_behind(spark):
+    parts = spark.range(30, numPartitions=1).withColumn("key", bucket_key(F.col("id"), 10))
+
+    stored = materialize_bucketed(parts, "key", 10)
+
+    grouped = stored.groupBy("key").agg(F.max("id").alias("part"))
+    tasks = grouped.select("part", F.spark_partition_id()).collect()
+    assert_same_rows(tasks, [(part, part % 10) for part in range(30)])
+    assert all(table.isTemporary for table in spark.catalog.listTables())
+
+
 def test_a_hot_key_is_joined_in_several_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "16")

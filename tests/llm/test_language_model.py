@@ -38,6 +38,12 @@ class Counts:
         known = sum(count > 0 for count in counts)
         return len(counts), known, sum(math.log10((count + 1) / total) for count in counts)
 
+    def scores(self, rows, weights):
+        def score(text):
+            return sum(math.log10(self.probability(gram, weights)) for gram in trigrams(text))
+
+        return [(doc_id, *self.baseline(text), score(text)) for doc_id, text in rows]
+
 
 def trigrams(text):
     tokens = [START, START, *brute_force.words(text), END]
@@ -105,6 +111,26 @@ def test_held_out_text_is_far_likelier_than_under_unigrams(model):
     assert 0.7 * baseline < score < 0
 
 
+def test_scoring_shuffles_the_answers_but_not_the_texts(model, capsys):
+    model.scores().explain()
+
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    assert "Bucketed: true" in plan.partition("Exchange")[0]
+
+
+@pytest.mark.parametrize("block_bytes", [40, 10_000])
+def test_null_empty_and_repeated_rows_are_counted_each_time(spark, block_bytes):
+    rows = [(None, "a b c"), (None, None), (1, ""), (2, "a b d"), (3, "e"), (3, "e f g h")]
+    rows += [(4, "p q r s")] * 2 + [(5, None)] * 2
+    counts = Counts(text for doc_id, text in rows if doc_id is not None)
+
+    docs = made_up.documents(spark, rows)
+    model = fit_language_model(docs, F.col("doc_id") > 0, block_bytes=block_bytes)
+
+    assert_same_rows(model.scores().collect(), counts.scores(rows, model.weights))
+
+
 def test_buckets_without_deleted_tokens_take_their_neighbours_weights():
     weights = maximise_likelihood(np.array([2, 4]), np.array([1e-9, 1e9]), np.array([98, 98]))
     assert weights[:7] == pytest.approx([0, 0.01, 0.01, 0.5, 0.99, 0.99, 0.99])
