exact_neighbours: let a block of queries share one reading of the lists

Symptom: Searching 51,282 vectors took 1,007 CPU seconds per GB, 781 of them in Python.
Evidence: The search stage took 17 s of task time. In a profile of it, every query walks the sorted lists and copies the rows that it meets on its own, seven times per shard.
Fix: Read the lists once per block and score each stretch for many queries in one matrix product. Each query still stops at its own threshold, now summed in doubles so that it cannot overflow.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 243 -> 186 s, shuffle 0.13 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5514 -> 1061 s, shuffle 11.28 -> 7.76 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 51 -> 17 s, peak JVM execution memory of a task 252 -> 193 MB; with hot keys, at 0.6 GB of input CPU 229 -> 179 s, shuffle 0.11 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -3,9 +3,13 @@
 Each shard of the rows keeps one sorted list per dimension. A query reads all lists in step, each
 from the end that helps it most, and scores every row that it meets. No unseen row can beat the sum
 of the values at the current depth, so the query stops once its kth best score exceeds that sum.
+
+The queries of a block read together, from every end that helps any of them. So a row is fetched
+once and scored for many queries in one matrix product, while each query stops at its own bound.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,46 +25,109 @@ FIRST_DEPTH = 8
 # By Cauchy-Schwarz, vectors whose squared lengths are below this have scores that fit in 64 bits.
 LARGEST_SQUARED_LENGTH = 2.0**62
 
+# Below every such score, and exact in each type that scores are computed in.
+NO_SCORE = -3 * 2**61
+
+# A bound can be too large to be exact, so it is raised by this share of its terms.
+ROUNDING_MARGIN = 2.0**-32
+
+# Queries are searched a few at a time, so that their scores stay in the CPU cache.
+SCORES_AT_ONCE = 1 << 18
+
+
+class Stretch(NamedTuple):
+    """The rows first met between two depths, and the values at which the lists then stand."""
+
+    ids: np.ndarray
+    matrix: np.ndarray
+    from_below: np.ndarray
+    from_above: np.ndarray
+
+    def bounds(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, a score that no row beyond this stretch can exceed."""
+        terms = np.where(queries < 0, self.from_below, self.from_above).astype(np.float64)
+        terms *= queries
+        return terms.sum(axis=1) + ROUNDING_MARGIN * np.abs(terms).sum(axis=1)
+
 
 class SortedLists:
     """The rows of one shard, in ascending order of each of their components."""
 
     def __init__(self, ids: np.ndarray, matrix: np.ndarray):
         self._ids, self._matrix = ids, matrix
-        self._ascending = np.argsort(matrix.T.copy(), axis=1)
-        self.rows_scored = 0
+        self._ascending = np.argsort(matrix.T.copy(), axis=1).astype(np.min_scalar_type(len(ids)))
+        self.rows_fetched = self.rows_scored = 0
 
     def top(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``k`` best rows other than those of ``own_id``."""
-        size = len(self._ids)
-        rising, falling = np.flatnonzero(query < 0), np.flatnonzero(query > 0)
-        dimensions = np.concatenate([rising, falling])
-        unseen = self._ids != own_id
-        if not len(dimensions):
-            return vectors.best_of(self._ids[unseen], np.zeros(unseen.sum(), np.int64), k)
-
-        ids, scores, depth = np.empty(0, np.int64), np.empty(0, np.int64), 0
+        return next(self.top_of_each(query[None], np.array([own_id]), k))
+
+    def top_of_each(
+        self, queries: np.ndarray, own_ids: np.ndarray, k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """As :meth:`top` for each of many queries, which share one reading of the lists."""
+        stretches = list(self._read((queries < 0).any(axis=0), (queries > 0).any(axis=0)))
+        step = parts_for(SCORES_AT_ONCE, max(self._matrix.shape))
+        for start in range(0, len(queries), step):
+            some = slice(start, start + step)
+            yield from self._search(stretches, queries[some], own_ids[some], k)
+
+    def _read(self, rising: np.ndarray, falling: np.ndarray) -> Iterator[Stretch]:
+        """Read the ``rising`` lists from below and the ``falling`` ones from above, in step."""
+        size, ascending, descending = len(self._ids), self._ascending, self._ascending[:, ::-1]
+        dimensions = np.arange(len(ascending))
+        unseen, depth = np.ones(size, bool), 0
         while unseen.any():
             read, depth = depth, min(size, max(FIRST_DEPTH, 2 * depth))
-            met = np.concatenate(
-                [self._ascending[rising, read:depth], self._ascending[:, ::-1][falling, read:depth]]
-            )
             was_unseen = unseen.copy()
-            unseen[met] = False
+            unseen[ascending[rising, read:depth]] = False
+            unseen[descending[falling, read:depth]] = False
             # Scoring the last few rows is cheaper than reading on until the lists reach them.
             if np.count_nonzero(unseen) < 2 * depth:
                 unseen[:] = False
             new = np.flatnonzero(was_unseen & ~unseen)
-            self.rows_scored += len(new)
-            new_scores = (self._matrix.take(new, axis=0) @ query).astype(np.int64)
-            ids, scores = vectors.best_of(
-                np.concatenate([ids, self._ids[new]]), np.concatenate([scores, new_scores]), k
+            self.rows_fetched += len(new)
+            yield Stretch(
+                self._ids[new],
+                self._matrix.take(new, axis=0),
+                self._matrix[ascending[:, depth - 1], dimensions],
+                self._matrix[descending[:, depth - 1], dimensions],
             )
-            bound = self._matrix[met[:, -1], dimensions] @ query[dimensions]
+
+    def _search(
+        self, stretches: list[Stretch], queries: np.ndarray, own_ids: np.ndarray, k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Score stretch after stretch for those queries that their bound has not yet stopped."""
+        size, number_type = len(self._ids), self._matrix.dtype
+        scores = np.empty((len(queries), size), number_type)
+        # Each query's k best scores so far, with the least of them first.
+        best = np.full((len(queries), min(k, size + 1)), NO_SCORE, number_type)
+        running, ends = np.flatnonzero(queries.any(axis=1)), np.zeros(len(queries), int)
+        met, end = [self._ids[:0]], 0
+        for stretch in stretches:
+            met.append(stretch.ids)
+            new = len(stretch.ids)
+            new_scores = queries[running] @ stretch.matrix.T
+            new_scores[own_ids[running, None] == stretch.ids] = NO_SCORE
+            self.rows_scored += new_scores.size
+            scores[running, end : end + new] = new_scores
+            ends[running] = end = end + new
+            best[running] = np.partition(np.hstack([best[running], new_scores]), new)[:, new:]
             # An unseen row that only equals the kth score could still win by its id.
-            if len(scores) == k and scores[-1] > bound:
+            running = running[best[running, 0] <= stretch.bounds(queries[running])]
+            if not len(running):
                 break
-        return ids, scores
+
+        ids = np.concatenate(met)
+        for of_query, end, kth_best, own_id in zip(scores, ends, best[:, 0], own_ids, strict=True):
+            if end:
+                kept = np.flatnonzero(of_query[:end] >= kth_best)
+                kept = kept[ids[kept] != own_id]
+                yield vectors.best_of(ids[kept], of_query[kept].astype(np.int64), k)
+            else:
+                # A zero query reads no list, and all rows tie.
+                others = self._ids[self._ids != own_id]
+                yield vectors.best_of(others, np.zeros(len(others), np.int64), k)
 
 
 def exact_top_k(
@@ -91,8 +158,7 @@ def exact_top_k(
             np.floor(scale * vectors.as_matrix(shard["embedding"], width)),
         )
         lists = SortedLists(shard["vec_id"].to_numpy(), matrix)
-        for query, own_id in zip(asked, block["vec_id"].to_numpy(), strict=True):
-            yield lists.top(query, own_id, k)
+        return lists.top_of_each(asked, block["vec_id"].to_numpy(), k)
 
     return vectors.search_tiles(
         queries.withColumns({"shard": every_part(shards), "blocks": blocks}),

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from casewise.llm import jobs, jobs_sql
+from casewise.llm import jobs, jobs_sql, threshold_search
 from casewise.llm.multi_index import MultiIndex, Quantizer
 from casewise.llm.threshold_search import SortedLists, exact_top_k
 from casewise.storage import Folder
@@ -45,6 +45,54 @@ def test_the_threshold_spares_most_rows_in_few_dimensions():
     assert lists.rows_scored < len(matrix) / 10
 
 
+@pytest.mark.parametrize("number_type", [np.float32, np.float64, np.int64])
+@pytest.mark.parametrize("k", [1, 4, 999])
+def test_a_block_fetches_each_row_once_despite_ties_zeros_and_repeated_ids(
+    monkeypatch, k, number_type
+):
+    monkeypatch.setattr(threshold_search, "SCORES_AT_ONCE", 2000)
+    chance = np.random.default_rng(k)
+    ids, matrix = chance.integers(-100, 100, size=300), chance.integers(-3, 4, size=(300, 3))
+    matrix[:10] = 0
+    lists = SortedLists(ids, matrix.astype(number_type))
+
+    answers = list(lists.top_of_each(matrix.astype(number_type), ids, k))
+
+    assert lists.rows_fetched == len(matrix)
+    for own_id, query, (found_ids, scores) in zip(ids, matrix, answers, strict=True):
+        others = [(-score, key) for key, score in zip(ids, matrix @ query) if key != own_id]
+        assert list(zip(-scores, found_ids)) == sorted(others)[:k]
+
+
+def test_each_query_of_a_block_stops_at_its_own_bound():
+    matrix = (1000 * np.random.default_rng(0).normal(size=(20_000, 3))).astype(np.int64)
+    lists = SortedLists(np.arange(len(matrix)), matrix)
+
+    answers = list(lists.top_of_each(matrix[:50], np.arange(50), 5))
+
+    for own_id, (_, scores) in enumerate(answers):
+        assert list(scores) == sorted(np.delete(matrix @ matrix[own_id], own_id), reverse=True)[:5]
+    assert lists.rows_scored < 50 * len(matrix) / 10
+
+
+def test_lists_without_rows_find_nothing():
+    lists = SortedLists(np.empty(0, np.int64), np.empty((0, 2)))
+
+    assert [len(found) for found in lists.top(np.array([1.0, -1.0]), 0, 3)] == [0, 0]
+
+
+def test_a_bound_beyond_64_bits_does_not_stop_the_search():
+    # Each list starts with rows that are large in its dimension alone. The best row comes later.
+    size, width = 2**31 - 2**10, 9
+    query = np.full(width, size // 3)
+    spikes = np.repeat(size * np.eye(width, dtype=np.int64), 8, axis=0)
+    matrix = np.vstack([query, spikes, np.zeros((50, width), np.int64)])
+
+    found_ids, scores = SortedLists(np.arange(len(matrix)), matrix).top(query, -1, 1)
+
+    assert (list(found_ids), list(scores)) == ([0], [query @ query])
+
+
 @pytest.mark.parametrize(("k", "shard_components", "block_queries"), [(7, 300, 5), (999, 9999, 99)])
 def test_exact_search_of_odd_vectors_matches_brute_force(spark, k, shard_components, block_queries):
     rows = made_up.odd_vectors()
