exact_neighbours: move float vectors as floats

Symptom: Searching 0.02 GB of vectors shuffled 63 MB, and the largest task held 70 MB.
Evidence: 56 MB of that shuffle are the rows, widened to doubles in the scan and then copied for every block of queries.
Fix: Leave floats as they are stored and widen them in the search task, before scaling, so that every score stays the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 243 -> 186 s, shuffle 0.13 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5514 -> 1061 s, shuffle 11.28 -> 7.76 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 51 -> 17 s, peak JVM execution memory of a task 252 -> 193 MB; with hot keys, at 0.6 GB of input CPU 229 -> 179 s, shuffle 0.11 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -146,17 +146,19 @@ def exact_top_k(
     vectors are padded with zeros. A repeated row is found once per repeat, and a repeated query is
     asked once. Vectors so long that a score could leave 64 bits raise an error.
     """
-    rows = vectors.finite_vectors(rows)
+    rows = vectors.finite_vectors(rows, keep_floats=True)
     row_count, width = vectors.count_and_width(rows)
-    queries = vectors.one_query_per_id(vectors.finite_vectors(queries), width)
+    queries = vectors.one_query_per_id(vectors.finite_vectors(queries, keep_floats=True), width)
     shards = parts_for(row_count * width, shard_components)
     blocks = F.lit(parts_for(queries.count(), block_queries))
 
+    def whole_numbers(table: pa.Table) -> np.ndarray:
+        matrix = vectors.as_matrix(table["embedding"], width).astype(np.float64, copy=False)
+        matrix *= scale
+        return np.floor(matrix, out=matrix)
+
     def search(block: pa.Table, shard: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        asked, matrix = _in_exact_arithmetic(
-            np.floor(scale * vectors.as_matrix(block["embedding"], width)),
-            np.floor(scale * vectors.as_matrix(shard["embedding"], width)),
-        )
+        asked, matrix = _in_exact_arithmetic(whole_numbers(block), whole_numbers(shard))
         lists = SortedLists(shard["vec_id"].to_numpy(), matrix)
         return lists.top_of_each(asked, block["vec_id"].to_numpy(), k)
 

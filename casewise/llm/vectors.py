@@ -18,9 +18,15 @@ BLOCK_QUERIES = 1024
 TileSearch = Callable[[pa.Table, pa.Table], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 
-def finite_vectors(rows: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` in doubles, for rows with an id and only finite components."""
-    vectors = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
+def finite_vectors(rows: DataFrame, keep_floats: bool = False) -> DataFrame:
+    """``vec_id`` and ``embedding`` in doubles, for rows with an id and only finite components.
+
+    With ``keep_floats``, vectors of floats stay as they are, which is half as much to move.
+    """
+    vectors = rows.select(F.col("vec_id").cast("bigint"), "embedding")
+    _, stored_type = vectors.dtypes[-1]
+    if not (keep_floats and stored_type == "array<float>"):
+        vectors = vectors.withColumn("embedding", F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
     return vectors.where(F.col("vec_id").isNotNull() & is_finite)
 

@@ -7,7 +7,8 @@ from pyspark.errors import PythonException
 from casewise.llm import jobs, jobs_sql, threshold_search
 from casewise.llm.multi_index import MultiIndex, Quantizer
 from casewise.llm.threshold_search import SortedLists, exact_top_k
-from casewise.storage import Folder
+from casewise.llm.vectors import finite_vectors
+from casewise.storage import Folder, materialize
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm import brute_force, made_up
 
@@ -103,6 +104,32 @@ def test_exact_search_of_odd_vectors_matches_brute_force(spark, k, shard_compone
     assert_same_rows(found.collect(), brute_force.top_k(rows, k, whole))
 
 
+def test_odd_float_vectors_travel_as_floats_but_are_scaled_as_doubles(spark, capsys):
+    table = made_up.documents(spark, made_up.odd_vectors(), "vec_id bigint, embedding array<float>")
+    rows = table.select("vec_id", "embedding").collect()
+
+    # Ten times the float 0.7 is just below 7, but would round to 7 as a float.
+    found = exact_top_k(table, table.where(IS_QUERY), 7, 10, shard_components=300, block_queries=5)
+
+    found.explain("extended")
+    assert "array<double>" not in capsys.readouterr().out
+    assert_same_rows(found.collect(), brute_force.top_k(rows, 7, lambda x: math.floor(10 * x)))
+
+
+@pytest.mark.parametrize("component", ["float", "double", "string"])
+def test_only_vectors_with_an_id_and_finite_components_are_kept(spark, component):
+    kept = [(1, []), (2, [0.0, -0.0]), (3, [3e38, -3e38]), (3, [3e38, -3e38])]
+    dropped = [(None, [1.0]), (4, None), (5, [None]), (6, [None, math.nan])]
+    dropped += [(7, [1.0, odd]) for odd in (None, math.nan, -math.nan, math.inf, -math.inf)]
+    table = made_up.vector_table(spark, kept + dropped)
+    stored = materialize(table.select("vec_id", table.embedding.cast(f"array<{component}>")))
+
+    usable = finite_vectors(stored, keep_floats=True)
+
+    assert sorted(row.vec_id for row in usable.collect()) == [1, 2, 3, 3]
+    assert dict(finite_vectors(stored).dtypes)["embedding"] == "array<double>"
+
+
 @pytest.mark.parametrize("size", [1e3, 1e7])
 def test_large_scores_stay_exact(spark, size):
     rows = [(no, [size + no / 64, 1 / 64 - size]) for no in range(5)]
